@@ -6,11 +6,20 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickertone.schemas import Schema, ddl
 from tickertone.sources.dataset import TABLES
 
 
+def frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame that is part of its plan, so that reading it starts no Python worker."""
+    declared = to_arrow_schema(StructType.fromDDL(ddl(schema)))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema, r)) for r in rows], declared))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:

@@ -1,10 +1,7 @@
 """Strict reading of JSON from outside services."""
 
-from collections.abc import Mapping
-
-from tickertone.functions.numbers import finite
+from tickertone.functions.numbers import finite, to_double
 from tickertone.functions.sql import literal
-from tickertone.functions.times import parse_instant
 
 # The JSON type, as schema_of_variant names it, that each declared type accepts.
 _JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
@@ -27,21 +24,15 @@ def parse_strictly(text: str, data_type: str) -> str:
     )
 
 
-def typed_value(variant: str, declared: str | Mapping) -> str:
-    """A variant as the declared type, or null if its JSON type is another.
-
-    A mapping declares an object, whose fields are checked one by one. Timestamps are JSON text.
-    """
-    if isinstance(declared, Mapping):
-        fields = (
-            typed_value(f"try_variant_get({variant}, '$.{name}')", field_type) + f" AS {name}"
-            for name, field_type in declared.items()
-        )
-        return f"struct({', '.join(fields)})"
-    if declared == "timestamp":
-        text = typed_value(variant, "string")
-        return f"transform(array({text}), written -> {parse_instant('written')})[0]"
-    kind, value = f"schema_of_variant({variant})", f"try_cast({variant} AS {declared})"
-    if declared == "double":
+def typed_value(variant: str, data_type: str) -> str:
+    """A variant as a scalar type, or null if its JSON type is another: "7" is no integer."""
+    kind, value = f"schema_of_variant({variant})", f"try_cast({variant} AS {data_type})"
+    if data_type == "double":
         return f"CASE WHEN {kind} NOT IN ('STRING', 'BOOLEAN') THEN {finite(value)} END"
-    return f"CASE WHEN {kind} = '{_JSON_TYPES[declared]}' THEN {value} END"
+    return f"CASE WHEN {kind} = '{_JSON_TYPES[data_type]}' THEN {value} END"
+
+
+def lenient_number(variant: str) -> str:
+    """A variant as a finite number, whether it is written with quotes or without."""
+    quoted = to_double(typed_value(variant, "string"))
+    return f"coalesce({typed_value(variant, 'double')}, {quoted})"

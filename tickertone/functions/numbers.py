@@ -9,8 +9,11 @@ DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def finite(number: str) -> str:
-    """The number, or null if it is NaN or infinite (zero times infinity is NaN)."""
-    return f"nanvl({number} + 0 * {number}, NULL)"
+    """The number, or null if it is NaN or infinite.
+
+    The remainder by infinity is the number itself or NaN, and mentions a costly argument once.
+    """
+    return f"nanvl(({number}) % double('infinity'), NULL)"
 
 
 def to_double(text: str) -> str:

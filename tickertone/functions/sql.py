@@ -12,6 +12,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def numbers(values: Iterable[float]) -> str:
+    """Finite numbers as an array literal that keeps every digit."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
 def identifier(name: str) -> str:
     """Quote a column name, which may hold dots or spaces."""
     return "`" + name.replace("`", "``") + "`"

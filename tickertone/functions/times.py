@@ -1,6 +1,6 @@
 """Instants, exchange times and time buckets."""
 
-from tickertone.functions.sql import literal
+from tickertone.functions.sql import is_in, literal
 from tickertone.functions.text import matches
 
 EXCHANGE_ZONE = "America/New_York"
@@ -79,22 +79,24 @@ def parse_trade_date(text: str) -> str:
 
 def parse_hour(text: str) -> str:
     """Two digits from 00 to 23 as a number; null for anything else."""
-    return f"CASE WHEN {matches(text, '[01][0-9]|2[0-3]')} THEN try_cast({text} AS INT) END"
+    return _two_digits(text, 24)
 
 
 def parse_minute(text: str) -> str:
     """Two digits from 00 to 59 as a number; null for anything else."""
-    return f"CASE WHEN {matches(text, '[0-5][0-9]')} THEN try_cast({text} AS INT) END"
+    return _two_digits(text, 60)
 
 
 def bar_timestamp(date: str, hour: str, minute: str, zone: str = EXCHANGE_ZONE) -> str:
     """The instant at which the exchange's clock shows this date, hour and minute.
 
-    A time that occurs twice is the earlier one. A time that a clock change skips gives null.
+    A time that occurs twice is the earlier one. A time that a clock change skips gives null;
+    clocks change at night, so the hours of the day are spared that test.
     """
     wall = f"timestamp_seconds((unix_date({date}) * 1440L + {hour} * 60 + {minute}) * 60)"
     instant = f"to_utc_timestamp({wall}, {literal(zone)})"
-    return f"CASE WHEN from_utc_timestamp({instant}, {literal(zone)}) = {wall} THEN {instant} END"
+    is_shown = f"from_utc_timestamp({instant}, {literal(zone)}) = {wall}"
+    return f"CASE WHEN ({hour} >= 5 AND {hour} < 22) OR {is_shown} THEN {instant} END"
 
 
 def bar_key(symbol: str, clock: str) -> dict[str, str]:
@@ -107,3 +109,8 @@ def bar_key(symbol: str, clock: str) -> dict[str, str]:
         "bar_hour": parse_hour(f"substr({clock}, 1, 2)"),
         "bar_minute": parse_minute(f"if(substr({clock}, 3, 1) = ':', substr({clock}, 4), NULL)"),
     }
+
+
+def _two_digits(text: str, limit: int) -> str:
+    is_valid = is_in(text, (f"{number:02d}" for number in range(limit)))
+    return f"CASE WHEN {is_valid} THEN try_cast({text} AS INT) END"

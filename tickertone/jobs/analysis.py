@@ -17,6 +17,7 @@ from tickertone.operators.companies import Company, company_sentiment
 from tickertone.operators.hashtags import hashtag_sentiment
 from tickertone.operators.post_reports import sentiment_histogram
 from tickertone.sources.tables import save_table
+from tickertone.workspace import side_by_side
 
 
 def run_analysis(
@@ -37,14 +38,23 @@ def run_analysis(
         tables[name] = save_table(rows, f"{output}/{name}")
         return tables[name]
 
-    series = save("price_buckets", price_series)
-    save("price_forecast", forecast(price_samples(series, study), study))
-    company_series = save("company_sentiment", company_sentiment(posts, companies))
-    rows = save("feature_panel", build_feature_rows(company_series, series, study))
-    save("sentiment_forecast", forecast(sentiment_samples(rows, series, study), study))
-    save("sentiment_histogram", sentiment_histogram(posts))
-    save("hashtag_sentiment", hashtag_sentiment(posts))
-    return reduce(DataFrame.unionByName, (_describe(*table) for table in tables.items()))
+    def forecast_with_sentiment() -> DataFrame:
+        rows = save("feature_panel", build_feature_rows(company_series, series, study))
+        return save("sentiment_forecast", forecast(sentiment_samples(rows, series, study), study))
+
+    series, company_series = side_by_side(
+        posts.sparkSession,
+        lambda: save("price_buckets", price_series),
+        lambda: save("company_sentiment", company_sentiment(posts, companies)),
+    )
+    side_by_side(
+        posts.sparkSession,
+        forecast_with_sentiment,
+        lambda: save("price_forecast", forecast(price_samples(series, study), study)),
+        lambda: save("sentiment_histogram", sentiment_histogram(posts)),
+        lambda: save("hashtag_sentiment", hashtag_sentiment(posts)),
+    )
+    return reduce(DataFrame.unionByName, (_describe(name, tables[name]) for name in sorted(tables)))
 
 
 def _describe(name: str, table: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Forecasting one target symbol from all prices, with or without company sentiment."""
+"""Forecasting one target symbol from all prices, with or without company sentiment.
+
+The price and company series are read several times here, so pass them materialised.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +29,7 @@ from tickertone.operators.samples import (
 )
 from tickertone.operators.series import keep_valid_rows
 from tickertone.sources.tables import save_table
-from tickertone.workspace import materialize
+from tickertone.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +65,7 @@ class PanelSamples:
 
 
 def price_samples(series: DataFrame, study: Study) -> PanelSamples:
-    """The samples of a price series, which should be materialised: it is read several times."""
+    """The samples of a price series alone."""
     return _labelled(price_panel(series), series, study)
 
 
@@ -79,7 +83,7 @@ def build_feature_rows(
         axis = time_axis(keep_valid_rows(prices, "anchor_change"))
         labels = target_labels(axis, series, study.target, study.lookback)
         fit_until = labels.where("split = 'train'")
-    return materialize(feature_rows(materialize(company_series), prices, study.companies, fit_until))
+    return materialize(feature_rows(company_series, prices, study.companies, fit_until))
 
 
 def forecast(samples: PanelSamples, study: Study) -> DataFrame:
@@ -105,18 +109,20 @@ def compare_forecasters(samples: PanelSamples, study: Study, predictions_table:
         "price": derive(sequences, x=f"filter(x, (v, i) -> i % {width} >= {len(study.companies)})"),
         "price_sentiment": sequences,
     }
-    without, with_sentiment = (
-        derive(_fit_and_predict(inputs, study), feature_set=literal(name))
-        for name, inputs in feature_sets.items()
-    )
-    tests = save_table(without.unionByName(with_sentiment).where("split = 'test'"), predictions_table)
-    without, with_sentiment = (
-        forecast_error(tests.where(f"feature_set = {literal(name)}")).selectExpr(
+
+    def test_predictions(name: str) -> DataFrame:
+        tests = _fit_and_predict(feature_sets[name], study).where("split = 'test'")
+        return derive(tests, feature_set=literal(name))
+
+    fits = side_by_side(sequences.sparkSession, *(partial(test_predictions, n) for n in feature_sets))
+    saved = save_table(reduce(DataFrame.unionByName, fits), predictions_table)
+    errors = (
+        forecast_error(saved.where(f"feature_set = {literal(name)}")).selectExpr(
             f"{literal(name)} AS feature_set", f"{n_train}L AS n_train", "*"
         )
         for name in feature_sets
     )
-    return without.unionByName(with_sentiment)
+    return reduce(DataFrame.unionByName, errors)
 
 
 def _labelled(panel: Panel, series: DataFrame, study: Study) -> PanelSamples:

@@ -26,7 +26,8 @@ BAR_TABLE = TableSpec(
     partition_by="trade_date",
 )
 
-# One price per symbol and minute, and what the last merge that touched it did.
+# One price per symbol and minute. Compared with the stored collection that the table started from,
+# its action is 'kept', 'updated' or 'inserted'.
 PRICE_TABLE = TableSpec(
     {
         "symbol": "string",
@@ -80,6 +81,7 @@ def upsert_prices(payloads: DataFrame, table: str, rejects: str) -> DataFrame:
         cached(latest_fetched(chart_bars(entries))) as updates,
     ):
         Table(spark, rejects, REJECT_TABLE).insert_missing(chart_rejects(entries), ["fetch_id"])
-        stored = prices.lookup(updates).selectExpr(*key, "'updated' AS action")
-        prices.upsert(derive(updates.join(stored, key, "left"), action="nvl(action, 'inserted')"))
+        stored = prices.lookup(updates).select(*key, "action")
+        action = "if(action IN ('kept', 'updated'), 'updated', 'inserted')"
+        prices.upsert(derive(updates.join(stored, key, "left"), action=action))
     return prices.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickertone.functions.numbers import dot
 from tickertone.functions.sentences import NEUTRAL
-from tickertone.functions.sql import derive
+from tickertone.functions.sql import derive, numbers
 from tickertone.operators.samples import symbol_samples
 from tickertone.workspace import materialize
 
@@ -50,5 +50,4 @@ def _fit_log_odds(train: DataFrame) -> str:
     model = LogisticRegression(regParam=PENALTY).fit(
         labelled.withColumn("features", array_to_vector("inputs"))
     )
-    weights = ", ".join(f"{weight!r}D" for weight in model.coefficients.toArray().tolist())
-    return f"double('{model.intercept!r}') + {dot('inputs', f'array({weights})')}"
+    return f"double('{model.intercept!r}') + {dot('inputs', numbers(model.coefficients.toArray()))}"

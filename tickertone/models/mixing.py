@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tickertone.models.arrays import to_matrix
+from tickertone.models.arrays import from_matrix, to_matrix
 from tickertone.workspace import materialize
 
 # What one task holds at a time, and the least that is worth a shard in a small training set.
@@ -80,4 +80,4 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_batch(total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"total": pa.ListArray.from_arrays([0, len(total)], total)})
+    return pa.record_batch({"total": from_matrix(total[None])})

@@ -11,7 +11,9 @@ from tickertone.models.recurrent import Forecaster, Training, fit_forecaster
 from tickertone.sources.tables import Table, TableSpec
 from tickertone.workspace import materialize
 
-POOLED_TRAINING = Training(batch_size=64, epochs=4, learning_rate=0.003)
+# The small network has learned what it can after seeing about this many samples.
+SAMPLES_TO_SEE = 50_000
+MIN_EPOCHS, MAX_EPOCHS = 2, 20
 
 # The network's parts have no symbol; each symbol has one row with its scale.
 MODEL_TABLE = TableSpec({"part": "string", "symbol": "string", "numbers": "array<double>"})
@@ -27,14 +29,14 @@ class PooledForecaster:
     scales: DataFrame
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, steps: int, training: Training = POOLED_TRAINING
-    ) -> "PooledForecaster":
+    def fit(cls, train: DataFrame, steps: int, seed: int = 0) -> "PooledForecaster":
         """Fit to symbol samples, each divided by the root mean square of its symbol's labels."""
         scales = materialize(train.groupBy("symbol").agg(*named(scale="sqrt(avg(label * label))")))
         scaled = derive(
             train.join(scales, "symbol"), x=_SCALED_INPUTS, label="nvl(try_divide(label, scale), 0)"
         )
+        epochs = min(MAX_EPOCHS, max(MIN_EPOCHS, SAMPLES_TO_SEE // max(train.count(), 1)))
+        training = Training(batch_size=128, epochs=epochs, learning_rate=0.005, seed=seed)
         return cls(fit_forecaster(scaled, ["symbol", "bucket"], steps, training), scales)
 
     def predict(self, samples: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -11,41 +12,83 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import derive, named
+from tickertone.functions.numbers import dot
+from tickertone.functions.sql import derive, numbers
+from tickertone.models.arrays import from_matrix, to_matrix
+from tickertone.workspace import materialize
 
-# Up to this many inputs the normal equations are solved in one pass; beyond, L-BFGS iterates.
-MAX_DIRECT_INPUTS = 2500
+# The most unknowns that are solved for directly, from a square matrix of at most 72 MB.
+MAX_UNKNOWNS = 3000
+
+INPUTS_PER_BLOCK = 1024
 
 
 def ridge_predictions(samples: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """Fit to the train samples and add a ``prediction`` to all of them.
+    """Fit to the train samples; return ``bucket``, ``split``, ``label`` and ``prediction`` of all.
 
     The fit minimises the mean squared error plus ``penalty`` times the sum of squared weights,
     on inputs scaled by their population standard deviation. Constant inputs are left out.
     """
+    train = samples.where("split = 'train'")
+    n, mean, spread = train.selectExpr("count(*)", "nvl(avg(label), 0)", "stddev_pop(label)").first()
+    if not spread:
+        scored = derive(samples, prediction=f"{mean!r}D")
+    elif n <= MAX_UNKNOWNS:
+        scored = _solve_per_sample(samples, n * penalty, mean)
+    else:
+        scored = _solve_per_input(samples, n, penalty * spread)
+    return scored.select("bucket", "split", "label", "prediction")
+
+
+def _solve_per_sample(samples: DataFrame, ridge: float, label_mean: float) -> DataFrame:
+    """The dual form, for a short history of any number of symbols: one unknown per train sample.
+
+    Tasks standardise a block of inputs each and take the samples' inner products over it.
+    """
+
+    def inner_products(block: pa.Table) -> pa.Table:
+        block = block.sort_by("bucket")
+        x, is_train = to_matrix(block["x"]), block["split"].to_numpy() == "train"
+        known = x[is_train]
+        spread = np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), np.inf)
+        scores = (x - known.mean(axis=0)) / spread
+        products = from_matrix(scores @ scores[is_train].T)
+        return block.select(["bucket", "split", "label"]).append_column("products", products)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = from_matrix(to_matrix(parts["products"]).sum(axis=0, keepdims=True))
+        return parts.slice(0, 1).drop_columns("products").append_column("products", total)
+
+    schema = "bucket bigint, split string, label double, products array<double>"
+    starts = samples.selectExpr("*", f"explode(sequence(1, size(x), {INPUTS_PER_BLOCK})) AS start")
+    blocks = derive(starts, bucket="unix_micros(bucket)", x=f"slice(x, start, {INPUTS_PER_BLOCK})")
+    partial_sums = blocks.groupBy("start").applyInArrow(inner_products, schema)
+    kernel = materialize(partial_sums.groupBy("bucket").applyInArrow(add_up, schema))
+    equations = kernel.where("split = 'train'").toArrow().sort_by("bucket")
+    gram, labels = to_matrix(equations["products"]), equations["label"].to_numpy()
+    weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), labels - label_mean)
+    prediction = f"{label_mean!r}D + {dot('products', numbers(weights))}"
+    return derive(kernel, bucket="timestamp_micros(bucket)", prediction=prediction)
+
+
+def _solve_per_input(samples: DataFrame, n_train: int, regularisation: float) -> DataFrame:
+    """The usual form, for a long history: one unknown per input, left to MLlib.
+
+    MLlib divides its penalty by the labels' spread, which its two solvers estimate differently.
+    """
     vectors = samples.withColumn("raw", array_to_vector("x"))
     train = vectors.where("split = 'train'")
-    if train.isEmpty():
-        return derive(samples, prediction="double(NULL)")
-    inputs, n, label_mean, label_spread = train.select(
-        Summarizer.metrics("std", "min", "max").summary(F.col("raw")),
-        *named(n="count(*)", mean="avg(label)", spread="stddev_pop(label)"),
-    ).first()
-    varies = inputs["min"].toArray() < inputs["max"].toArray()
-    if not label_spread or not varies.any():
-        return derive(samples, prediction=f"{label_mean!r}D")
-
-    to_population = math.sqrt((n - 1) / n)
-    gains = 1 / np.where(varies, inputs["std"].toArray() * to_population, np.inf)
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(gains), inputCol="raw", outputCol="features")
-    # MLlib divides its penalty by the label's spread, which its two solvers estimate differently.
-    is_direct = len(gains) <= MAX_DIRECT_INPUTS
+    summary = train.select(Summarizer.metrics("std", "min", "max").summary(F.col("raw"))).first()[0]
+    spread, low, high = (vector.toArray() for vector in summary)
+    to_population = math.sqrt((n_train - 1) / n_train)
+    gains = Vectors.dense(1 / np.where(low < high, spread * to_population, np.inf))
+    scaler = ElementwiseProduct(scalingVec=gains, inputCol="raw", outputCol="features")
+    is_direct = len(gains) <= MAX_UNKNOWNS
     regression = LinearRegression(
-        regParam=penalty * label_spread / (1 if is_direct else to_population),
+        regParam=regularisation / (1 if is_direct else to_population),
         solver="normal" if is_direct else "l-bfgs",
         standardization=False,
         tol=1e-15,
         maxIter=1000,
     )
-    model = regression.fit(scaler.transform(train))
-    return model.transform(scaler.transform(vectors)).drop("raw", "features")
+    return regression.fit(scaler.transform(train)).transform(scaler.transform(vectors))

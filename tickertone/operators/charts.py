@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickertone import schemas
-from tickertone.functions.json import parse_strictly
-from tickertone.functions.numbers import to_double
+from tickertone.functions.json import lenient_number, parse_strictly
 from tickertone.functions.sql import derive, derive_once, named
 from tickertone.functions.times import EXCHANGE_ZONE, bar_key, bar_timestamp, parse_trade_date
 
@@ -35,7 +34,7 @@ def change_or_default(entry: str, default: float = 0.0) -> dict[str, str]:
     """An entry's ``price_change``: the default if the key is absent, null if it is no number."""
     change = f"{entry}.marketChangeOverTime"
     return {
-        "price_change": f"nvl2({change}, {to_double(f'string({change})')}, {float(default)}D)",
+        "price_change": f"nvl2({change}, {lenient_number(change)}, {float(default)}D)",
         "is_defaulted": f"{change} IS NULL",
     }
 

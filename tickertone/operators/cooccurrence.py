@@ -18,7 +18,8 @@ _TOTALS = {"n_posts": "sum(n_posts)", "n_scored": "sum(n_scored)", "score_sum":
 
 def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """The pairs of tags that share two posts or more, with Jaccard index and mean sentiment."""
-    return _pairs(_tag_sets(posts)).selectExpr(
+    sets = _tag_sets(posts)
+    return _pairs(sets, _tag_counts(sets)).selectExpr(
         "tag_a",
         "tag_b",
         "n_posts",
@@ -32,11 +33,12 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
 def hashtag_topics(posts: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
     """Each tag's topic: the tags connected to it by chains of strongly overlapping pairs."""
     sets = _tag_sets(posts)
-    linked = _pairs(sets).where(f"n_posts >= {min_jaccard} * (n_a + n_b - n_posts)")
+    counts = _tag_counts(sets)
+    linked = _pairs(sets, counts).where(f"n_posts >= {min_jaccard} * (n_a + n_b - n_posts)")
     roots = connected_components(linked.selectExpr("tag_a AS source", "tag_b AS target"))
     members = roots.selectExpr("node AS hashtag", "root AS topic")
-    sizes = members.groupBy("topic").agg(*named(topic_size="count(*) + 1"))
-    tags = derive(_tag_counts(sets).join(members, "hashtag", "left"), topic="nvl(topic, hashtag)")
+    sizes = materialize(members.groupBy("topic").agg(*named(topic_size="count(*) + 1")))
+    tags = derive(counts.join(members, "hashtag", "left"), topic="nvl(topic, hashtag)")
     return tags.join(sizes, "topic", "left").selectExpr(
         "hashtag", "topic", "nvl(topic_size, 1) AS topic_size", "n_posts"
     )
@@ -51,7 +53,7 @@ def company_tag_expansion(
     """
     sets = _tag_sets(posts)
     counts = _tag_counts(sets)
-    both_ways = _pairs(sets).selectExpr(
+    both_ways = _pairs(sets, counts).selectExpr(
         "n_posts", "stack(2, tag_a, tag_b, n_b, tag_b, tag_a, n_a) AS (source, target, n_target)"
     )
     leads = both_ways.where(f"n_posts >= {min_share} * n_target").select("source", "target")
@@ -76,17 +78,17 @@ def _tag_sets(posts: DataFrame) -> DataFrame:
 
 def _tag_counts(sets: DataFrame) -> DataFrame:
     members = sets.selectExpr("explode(tags) AS hashtag", "n_posts")
-    return members.groupBy("hashtag").agg(*named(n_posts="sum(n_posts)"))
+    return materialize(members.groupBy("hashtag").agg(*named(n_posts="sum(n_posts)")))
 
 
-def _pairs(sets: DataFrame) -> DataFrame:
+def _pairs(sets: DataFrame, counts: DataFrame) -> DataFrame:
     """The totals of the pairs with two posts or more, and the posts ``n_a``, ``n_b`` of each tag."""
     sightings = _short_set_pairs(sets.where(f"size(tags) BETWEEN 2 AND {SHORT_SET}"))
     long_sets = sets.where(f"size(tags) > {SHORT_SET}")
     if not long_sets.isEmpty():
         sightings = _with_long_set_pairs(sightings, long_sets)
     pairs = sightings.groupBy("tag_a", "tag_b").agg(*named(**_TOTALS)).where("n_posts >= 2")
-    repeated = _tag_counts(sets).where("n_posts >= 2")
+    repeated = counts.where("n_posts >= 2")
     return pairs.join(repeated.toDF("tag_a", "n_a"), "tag_a").join(
         repeated.toDF("tag_b", "n_b"), "tag_b"
     )

@@ -1,16 +1,26 @@
 """Graph algorithms on tables of ``source`` and ``target``.
 
-No node's neighbours are ever gathered into one row: messages are combined by aggregation, and the
-joins that send them are plain equi-joins, which Spark splits where a hub makes them lopsided.
-Every step is saved to the shared folder, so a lost executor repeats one step at most.
+No node's neighbours are ever gathered into one row. Messages are combined on the map side, and
+the joins that send them shuffle both sides, so Spark splits the partition of a hub. Progress is
+saved to the shared folder every few steps, which is all that a lost executor can cost.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.functions.sql import named
-from tickertone.workspace import materialize
+from tickertone.workspace import broadcast_if_small, materialize
 
 DAMPING = 0.85
+STEPS_PER_CHECKPOINT = 5
+
+# The most edges that one task joins up in memory at a time.
+LOCAL_EDGES = 1_000_000
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
@@ -18,83 +28,113 @@ def page_rank(links: DataFrame, iterations: int, damping: float = DAMPING) -> Da
 
     Repeated links count once, and a null target only declares its source. A node without links
     shares its rank among all nodes, so the ranks sum to 1.
+
+    A rank is what came in over links plus a base that all nodes have alike. The base is held by
+    one more node, named null, whose links are the sum of everyone's. So an iteration is a single
+    join and sum, with no total over the graph to wait for.
     """
     links = materialize(links.distinct())
-    ends = links.selectExpr("stack(2, source, int(target IS NOT NULL), 0, target, 0, 1) AS (node, o, i)")
-    nodes = materialize(
-        ends.dropna().groupBy("node").agg(*named(out_degree="sum(o)", in_degree="sum(i)"))
-    )
+    ends = "stack(2, source, int(target IS NOT NULL), 0, target, 0, 1) AS (node, leaving, arriving)"
+    degrees = named(out_degree="sum(leaving)", in_degree="sum(arriving)")
+    nodes = materialize(links.selectExpr(ends).dropna().groupBy("node").agg(*degrees))
     n_nodes = max(nodes.count(), 1)
-    shares = materialize(
+    to_targets = (
         links.dropna()
         .withColumnRenamed("source", "node")
         .join(nodes, "node")
-        .selectExpr("node", "target", f"{damping}D / out_degree AS share")
+        .selectExpr("node AS source", "target", f"{damping}D / out_degree AS share")
     )
-    # A rank is what came in over links plus a base that is the same for all nodes.
-    received, base = nodes.selectExpr("node", "0D AS received").limit(0), 1 / n_nodes
-    for _ in range(iterations):
-        sent = shares.join(received, "node", "left").selectExpr(
-            "target AS node", f"share * ({base!r}D + nvl(received, 0)) AS amount"
-        )
-        received = materialize(sent.groupBy("node").agg(*named(received="sum(amount)")))
-        base = (1 - received.selectExpr("nvl(sum(received), 0)").first()[0]) / n_nodes
-    return nodes.join(received, "node", "left").selectExpr(
-        "node", f"{base!r}D + nvl(received, 0) AS rank", "in_degree"
+    to_base = nodes.selectExpr("node", "NULL", f"if(out_degree = 0, 1, 1 - {damping}D) / {n_nodes}")
+    shares = materialize(
+        to_targets.union(to_base)
+        .selectExpr("explode(array(source, NULL)) AS source", "target", "share")
+        .groupBy("source", "target")
+        .agg(*named(share="sum(share)"))
     )
+    shares = broadcast_if_small(shares)
+
+    held = links.sparkSession.sql(f"SELECT NULL AS node, 1D / {n_nodes} AS amount")
+    for iteration in range(1, iterations + 1):
+        sent = held.join(shares, F.expr("node <=> source"))
+        held = sent.groupBy(*named(node="target")).agg(*named(amount="sum(amount * share)"))
+        if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
+            held = materialize(held)
+    base = held.where("node IS NULL").select("amount").scalar()
+    ranked = nodes.join(held, "node", "left").withColumn("base", base)
+    return ranked.selectExpr("node", "base + nvl(amount, 0) AS rank", "in_degree")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node ``root`` of its component, for all nodes but the roots.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), so that a long chain
-    takes a logarithmic number of steps.
+    Tasks first join up the links that they happen to hold. The large-star and small-star steps of
+    Kiveris et al. (2014) do the rest, in a number of steps that is logarithmic even for a chain.
     """
-    edges = materialize(
-        links.where("source <> target")
-        .selectExpr("greatest(source, target) AS node", "least(source, target) AS root")
-        .distinct()
-    )
+    proper = links.where("source <> target").select("source", "target")
+    kind = proper.dtypes[0][1]
+    edges = materialize(proper.mapInArrow(_join_up_locally, f"node {kind}, root {kind}"))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _small_star(_large_star(edges))
     return edges
 
 
 def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``origin`` of ``starts``, every ``node`` it can reach and the fewest ``hops``."""
-    links = materialize(links)
+    go_or_stay = "stack(2, source, target, 1, target, target, 0) AS (node, target, cost)"
+    moves = broadcast_if_small(materialize(links.selectExpr(go_or_stay).distinct()))
     reached = frontier = materialize(starts.selectExpr("origin", "node", "0 AS hops"))
-    hops = 0
+    depth = 0
     while not frontier.isEmpty():
-        hops += 1
-        neighbours = links.withColumnRenamed("source", "node").join(frontier, "node")
-        found = neighbours.selectExpr("origin", "target AS node", "hops + 1 AS hops")
-        reached = materialize(
-            reached.unionByName(found).groupBy("origin", "node").agg(*named(hops="min(hops)"))
-        )
-        frontier = reached.where(f"hops = {hops}")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            arrivals = frontier.join(moves, "node").groupBy("origin", *named(node="target"))
+            frontier = arrivals.agg(*named(hops="min(hops + cost)"))
+        visits = reached.unionByName(frontier).groupBy("origin", "node")
+        reached = materialize(visits.agg(*named(hops="min(hops)")))
+        depth += STEPS_PER_CHECKPOINT
+        frontier = reached.where(f"hops = {depth}")
     return reached
 
 
+def _join_up_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.num_rows for part in held) >= LOCAL_EDGES:
+            yield _local_stars(held)
+            held = []
+    if held:
+        yield _local_stars(held)
+
+
+def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Edges that connect the same nodes as these links, each to the smallest that it reaches."""
+    ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in batches])
+    names = ends.unique().sort()
+    left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
+    root = np.arange(len(names))
+    while (root[left] != root[right]).any():
+        low, high = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    members = np.flatnonzero(root != np.arange(len(names)))
+    return pa.record_batch({"node": names.take(members), "root": names.take(root[members])})
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its smallest neighbour."""
-    lowest = edges.groupBy(*named(via="node")).agg(*named(lowest="min(root)"))
-    return (
-        edges.withColumnRenamed("root", "via")
-        .join(lowest, "via", "left")
-        .selectExpr("node", "nvl(lowest, via) AS root")
-        .distinct()
-    )
+    handed = edges.join(_lowest_roots(edges).toDF("root", "lowest"), "root", "left")
+    return materialize(handed.selectExpr("node", "nvl(lowest, root) AS root").distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(*named(lowest="min(root)"))
-    return (
-        edges.join(lowest, "node")
-        .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-        .distinct()
-    )
+    tied = edges.join(_lowest_roots(edges), "node")
+    return materialize(tied.selectExpr("if(root = lowest, node, root) node", "lowest root").distinct())
+
+
+def _lowest_roots(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("node").agg(*named(lowest="min(root)")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from tickertone.functions.sql import derive, identifier, literal, named
 from tickertone.functions.times import utc_date
 from tickertone.operators.rows import running_total
 from tickertone.operators.series import align_series, impute_mean, keep_valid_rows, pivot_panel
-from tickertone.workspace import materialize
+from tickertone.workspace import materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,16 @@ def symbol_axis(series: DataFrame) -> DataFrame:
     return _number_distinct(series, "symbol", "left(symbol, 3)", "feature_no")
 
 
+def panel_axes(rows: DataFrame, series: DataFrame) -> list[DataFrame]:
+    """The time axis of the rows and the symbol axis of the series."""
+    return side_by_side(rows.sparkSession, lambda: time_axis(rows), lambda: symbol_axis(series))
+
+
 def price_panel(series: DataFrame) -> Panel:
     """The panel of every bucket and symbol in a price series."""
-    symbols = symbol_axis(series)
+    axis, symbols = panel_axes(series, series)
     values = series.join(symbols, "symbol").selectExpr("bucket", "feature_no", "price_change value")
-    return Panel(time_axis(series), symbols.toDF("feature", "feature_no"), values)
+    return Panel(axis, symbols.toDF("feature", "feature_no"), values)
 
 
 def panel_coverage(series: DataFrame, listed: DataFrame) -> DataFrame:
@@ -132,7 +137,8 @@ def feature_rows(
 def sentiment_panel(rows: DataFrame, series: DataFrame, companies: Sequence[str]) -> Panel:
     """The panel of ``feature_rows``: the companies' sentiment first, then every symbol."""
     columns = [sentiment_column(company) for company in companies]
-    symbols = derive(symbol_axis(series), feature_no=f"feature_no + {len(columns)}")
+    axis, symbols = panel_axes(rows, series)
+    symbols = derive(symbols, feature_no=f"feature_no + {len(columns)}")
     names = f"CAST(array({', '.join(map(literal, columns))}) AS array<string>)"
     mood_features = rows.sparkSession.sql(
         f"SELECT col AS feature, pos + 1 AS feature_no FROM posexplode({names})"
@@ -140,7 +146,7 @@ def sentiment_panel(rows: DataFrame, series: DataFrame, companies: Sequence[str]
     moods = rows.selectExpr("bucket", f"posexplode(array({', '.join(map(identifier, columns))}))")
     prices = series.join(symbols, "symbol").selectExpr("bucket", "feature_no", "price_change value")
     return Panel(
-        rows=time_axis(rows),
+        rows=axis,
         features=mood_features.unionByName(symbols.toDF("feature", "feature_no")),
         values=prices.unionByName(moods.selectExpr("bucket", "pos + 1 feature_no", "col value")),
     )

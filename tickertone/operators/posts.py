@@ -24,7 +24,8 @@ def filter_language(statuses: DataFrame, lang: str = LANGUAGE) -> DataFrame:
 
 def filter_keywords(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """The statuses with a token equal to a keyword, ignoring case: '#Fund' matches 'fund'."""
-    return statuses.where(_has_keyword(keywords))
+    marked = derive_once(statuses, "has_keyword", _has_keyword(keywords))
+    return marked.where("has_keyword").drop("has_keyword")
 
 
 def filter_watchlist(posts: DataFrame, terms: Sequence[str]) -> DataFrame:

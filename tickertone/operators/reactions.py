@@ -47,7 +47,8 @@ def post_price_reaction(posts: DataFrame, bars: DataFrame, minutes: int = 30) ->
 
     Both bars lie within ``minutes`` of the post. Time is cut into spans of that length, and a post
     meets one row with the bars of its own span and the two beside it. So this as-of join is an
-    equi-join with one partner per post, and a busy symbol is spread over its spans.
+    equi-join with one partner per post. Both sides enter it freshly shuffled, which lets Spark
+    split a span that holds a large share of the posts.
     """
 
     def span(instant: str) -> str:
@@ -61,7 +62,7 @@ def post_price_reaction(posts: DataFrame, bars: DataFrame, minutes: int = 30) ->
         .groupBy("symbol", *named(span=span("bar_time")))
         .agg(*named(bars="collect_list(struct(bar_time, price_change))"))
     )
-    surroundings = (
+    surroundings = materialize(
         spans.selectExpr("symbol", "explode(sequence(span - 1, span + 1)) AS span", "bars")
         .groupBy("symbol", "span")
         .agg(*named(bars="flatten(collect_list(bars))"))

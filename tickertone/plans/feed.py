@@ -11,7 +11,7 @@ from tickertone.sources.feed import audit_feed_lines, feed_rejects, parse_feed_l
 def keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
     """What each tracked keyword brings in, and what would be lost without it."""
     data = Dataset(spark, folder)
-    return posts.keyword_yield(data.table("statuses"), data.keywords())
+    return posts.keyword_yield(data.table("statuses", spread=True), data.keywords())
 
 
 def spam_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +35,9 @@ def plain_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each landed file are posts, notices, blank or broken."""
-    return audit_feed_lines(Dataset(spark, folder).table("feed_lines"))
+    return audit_feed_lines(Dataset(spark, folder).table("feed_lines", spread=True))
 
 
 def feed_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines that a load would quarantine, each with the reason."""
-    return feed_rejects(parse_feed_lines(Dataset(spark, folder).table("feed_lines")))
+    return feed_rejects(parse_feed_lines(Dataset(spark, folder).table("feed_lines", spread=True)))

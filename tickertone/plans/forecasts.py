@@ -9,8 +9,9 @@ from tickertone.models.ridge import ridge_predictions
 from tickertone.operators import errors
 from tickertone.operators.panel import price_panel
 from tickertone.operators.samples import symbol_samples
-from tickertone.plans.companies import cashtag_sentiment_prices, company_sentiment
+from tickertone.plans.companies import cashtag_sentiment_prices
 from tickertone.plans.defaults import STUDY
+from tickertone.plans.panels import labelled_sentiment_panel
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.tables import save_table
 from tickertone.workspace import materialize, new_folder
@@ -102,6 +103,4 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sentiment_samples(spark: SparkSession, folder: str) -> forecasting.PanelSamples:
-    series = _series(spark, folder)
-    rows = forecasting.build_feature_rows(company_sentiment(spark, folder), series, STUDY)
-    return forecasting.sentiment_samples(rows, series, STUDY)
+    return labelled_sentiment_panel(Dataset(spark, folder))

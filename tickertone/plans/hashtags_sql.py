@@ -40,7 +40,7 @@ EXACT_HASHTAG_REACH = f"""
     FROM (SELECT *, created_at::DATE AS post_date FROM {_USES})
     GROUP BY hashtag, ROLLUP (post_date)"""
 
-FREQUENT_HASHTAGS = f"""
+APPROX_FREQUENT_HASHTAGS = f"""
     SELECT hashtag, count(*) AS approx_uses, (sum(count(*)) OVER ())::BIGINT AS total_uses
     FROM {tag_uses("post_docs")} GROUP BY hashtag QUALIFY approx_uses * 200 >= total_uses"""
 

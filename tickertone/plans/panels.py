@@ -10,7 +10,7 @@ from tickertone.plans.companies import company_sentiment
 from tickertone.plans.defaults import STUDY
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.tables import save_table
-from tickertone.workspace import materialize, new_folder
+from tickertone.workspace import materialize, new_folder, side_by_side
 
 
 def price_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,17 +37,15 @@ def feature_panel(spark: SparkSession, folder: str) -> DataFrame:
 
     The feature table is saved too, with these sentiments beside every symbol's change.
     """
-    series = materialize(Dataset(spark, folder).price_series())
-    rows = forecasting.build_feature_rows(company_sentiment(spark, folder), series, STUDY)
+    moods, series = _both_series(spark, folder)
+    rows = forecasting.build_feature_rows(moods, series, STUDY)
     save_table(rows.join(series.drop("n_bars"), "bucket"), new_folder(spark, "feature_table"))
     return rows
 
 
 def feature_panel_train_means(spark: SparkSession, folder: str) -> DataFrame:
     """``feature_panel`` with gaps filled from the training period only, so that nothing leaks."""
-    series = materialize(Dataset(spark, folder).price_series())
-    moods = company_sentiment(spark, folder)
-    return forecasting.build_feature_rows(moods, series, STUDY, train_means=True)
+    return forecasting.build_feature_rows(*_both_series(spark, folder), STUDY, train_means=True)
 
 
 def price_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +56,7 @@ def price_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_samples(spark: SparkSession, folder: str) -> DataFrame:
     """``price_samples`` with the companies' sentiment ahead of the prices."""
-    series = materialize(Dataset(spark, folder).price_series())
-    rows = forecasting.build_feature_rows(company_sentiment(spark, folder), series, STUDY)
-    return forecasting.sentiment_samples(rows, series, STUDY).cells()
+    return labelled_sentiment_panel(Dataset(spark, folder)).cells()
 
 
 def all_symbol_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +64,18 @@ def all_symbol_samples(spark: SparkSession, folder: str) -> DataFrame:
     inputs = (f"x[{step}] AS x{step + 1}" for step in range(STUDY.lookback.steps))
     samples = symbol_samples(Dataset(spark, folder).price_series(), STUDY.lookback)
     return samples.selectExpr("symbol", "bucket", *inputs, "label", "split")
+
+
+def labelled_sentiment_panel(data: Dataset) -> forecasting.PanelSamples:
+    """The panel and labels behind ``sentiment_samples``, for the forecasters."""
+    moods, series = _both_series(data.spark, data.folder)
+    rows = forecasting.build_feature_rows(moods, series, STUDY)
+    return forecasting.sentiment_samples(rows, series, STUDY)
+
+
+def _both_series(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return side_by_side(
+        spark,
+        lambda: materialize(company_sentiment(spark, folder)),
+        lambda: materialize(Dataset(spark, folder).price_series()),
+    )

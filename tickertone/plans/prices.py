@@ -12,7 +12,7 @@ from tickertone.workspace import new_folder
 
 def price_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table after loading the chart payloads into it, with bad ones set aside."""
-    payloads, output = Dataset(spark, folder).table("chart_payloads"), new_folder(spark, "ingest")
+    payloads, output = _payloads(spark, folder), new_folder(spark, "price_ingest")
     return ingest_prices(payloads, f"{output}/bars", f"{output}/rejects").drop("fetched_at")
 
 
@@ -20,18 +20,18 @@ def price_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored prices after merging the fetched charts into them by symbol and minute."""
     data, output = Dataset(spark, folder), new_folder(spark, "price_upsert")
     seed_prices(data.bars(), f"{output}/prices")
-    merged = upsert_prices(data.table("chart_payloads"), f"{output}/prices", f"{output}/rejects")
+    merged = upsert_prices(_payloads(spark, folder), f"{output}/prices", f"{output}/rejects")
     return merged.drop("trade_date")
 
 
 def chart_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each fetch worked, and how many entries were loaded, defaulted or rejected."""
-    return charts.audit_charts(Dataset(spark, folder).table("chart_payloads"))
+    return charts.audit_charts(_payloads(spark, folder))
 
 
 def chart_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The payloads and entries that a load would set aside, each with the reason."""
-    entries = charts.parse_charts(Dataset(spark, folder).table("chart_payloads"))
+    entries = charts.parse_charts(_payloads(spark, folder))
     return charts.chart_rejects(entries).drop("content")
 
 
@@ -67,3 +67,7 @@ def bar_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The centre and tails of each symbol's minute changes."""
     return prices.approx_change_quantiles(Dataset(spark, folder).bars())
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return Dataset(spark, folder).table("chart_payloads", spread=True)

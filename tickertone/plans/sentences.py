@@ -12,20 +12,21 @@ from tickertone.workspace import new_folder
 def sentence_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every sentence of every stored post, with its class from 0 to 4."""
     data = Dataset(spark, folder)
-    return sentiment.sentence_classes(data.table("post_docs"), ["doc_id"], data.lexicon())
+    docs = data.table("post_docs", spread=True)
+    return sentiment.sentence_classes(docs, ["doc_id"], data.lexicon())
 
 
 def post_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's length-weighted sentiment and the class of its longest sentence."""
     data = Dataset(spark, folder)
-    texts = data.table("statuses").select("post_id", "received_at", "text")
+    texts = data.table("statuses", spread=True).select("post_id", "received_at", "text")
     return sentiment.score_texts(texts, data.lexicon()).drop("text")
 
 
 def lexicon_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """How the word list's classes compare with people's ratings."""
     data = Dataset(spark, folder)
-    return sentiment.lexicon_confusion(data.table("rated_sentences"), data.lexicon())
+    return sentiment.lexicon_confusion(data.table("rated_sentences", spread=True), data.lexicon())
 
 
 def sentence_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +39,5 @@ def learned_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored post scored by the saved sentence model, beside its word-list score."""
     data, model_path = Dataset(spark, folder), new_folder(spark, "sentence_model")
     SentenceModel.fit(data.table("rated_sentences").where("NOT held_out")).save(model_path)
-    return sentiment.score_texts_with_model(
-        data.table("post_docs"), ["doc_id"], SentenceModel.load(model_path).classify, data.lexicon()
-    )
+    docs, model = data.table("post_docs", spread=True), SentenceModel.load(model_path)
+    return sentiment.score_texts_with_model(docs, ["doc_id"], model.classify, data.lexicon())

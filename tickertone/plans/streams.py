@@ -20,7 +20,8 @@ from tickertone.workspace import new_folder
 def post_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The post table after the feed was filtered, flattened, scored and flagged into it."""
     data = Dataset(spark, folder)
-    table = _catch_up(spark, posts.run_post_ingest, data.stream("statuses"), data.enrichment())
+    statuses = data.stream("statuses", spread=True)
+    table = _catch_up(spark, posts.run_post_ingest, statuses, data.enrichment())
     return read_post_table(spark, table)
 
 
@@ -51,14 +52,14 @@ def stream_closed_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_popular_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten hashtags of every sliding hour of the feed."""
     data = Dataset(spark, folder)
-    tracked = select_tracked(data.stream("statuses"), data.keywords())
+    tracked = select_tracked(data.stream("statuses", spread=True), data.keywords())
     output = _catch_up(spark, hashtags.run_popular_hashtags, tracked)
     return hashtags.read_popular_hashtags(spark, output)
 
 
 def stream_price_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The half-hour price series, kept current as charts land."""
-    payloads = Dataset(spark, folder).stream("chart_payloads")
+    payloads = Dataset(spark, folder).stream("chart_payloads", spread=True)
     return prices.LivePrices(spark, _catch_up(spark, prices.run_price_buckets, payloads)).series()
 
 
@@ -66,7 +67,8 @@ def stream_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts from the landing charts, by models that were fitted on the stored bars."""
     data, models = Dataset(spark, folder), new_folder(spark, "models")
     save_table(fit_symbol_models(symbol_samples(data.price_series())), models)
-    output = _catch_up(spark, prices.run_forecast_scoring, data.stream("chart_payloads"), models)
+    payloads = data.stream("chart_payloads", spread=True)
+    output = _catch_up(spark, prices.run_forecast_scoring, payloads, models)
     return prices.read_live_forecasts(spark, output)
 
 
@@ -95,7 +97,7 @@ def stream_replica_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFr
 
 
 def _live_posts(data: Dataset) -> DataFrame:
-    return data.enrichment().apply(data.stream("statuses"))
+    return data.enrichment().apply(data.stream("statuses", spread=True))
 
 
 def _catch_up(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs: object) -> str:

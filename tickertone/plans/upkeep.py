@@ -6,7 +6,7 @@ from tickertone.functions.numbers import to_double
 from tickertone.jobs import maintenance
 from tickertone.operators.versions import first_copies
 from tickertone.sources.dataset import Dataset
-from tickertone.sources.documents import export_posts, read_posts
+from tickertone.sources.documents import export_posts, parse_post_docs, read_posts
 from tickertone.sources.layout import write_bar_layout, write_post_layout
 from tickertone.sources.tables import save_table
 from tickertone.workspace import new_folder
@@ -47,7 +47,7 @@ def post_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def post_document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The posts exported as the store's JSON documents and imported again."""
     export = new_folder(spark, "post_export")
-    export_posts(Dataset(spark, folder).posts(), export)
+    export_posts(parse_post_docs(Dataset(spark, folder).table("post_docs", spread=True)), export)
     return read_posts(spark, export, "json")
 
 

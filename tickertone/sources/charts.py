@@ -53,6 +53,17 @@ def read_charts(requests: DataFrame, url_template: str, tasks: int | None = None
     )
 
 
+def as_payloads(charts: DataFrame) -> DataFrame:
+    """Fetched charts with a ``fetch_id`` and ``fetched_at``, as the price loaders take them."""
+    return charts.selectExpr(
+        "xxhash64(symbol, fetch_date, current_timestamp()) AS fetch_id",
+        "symbol",
+        "current_timestamp() AS fetched_at",
+        "payload",
+        "error",
+    )
+
+
 def chart_url(url_template: str, symbol: str, fetch_date: date) -> str:
     """The address of one chart, with the symbol escaped so that it stays one path segment."""
     escaped = quote(symbol, safe="")

@@ -9,7 +9,7 @@ from tickertone.functions.times import BUCKET_MINUTES
 from tickertone.operators.companies import Company
 from tickertone.operators.posts import Enrichment
 from tickertone.sources import documents, settings
-from tickertone.sources.readers import read_parquet, stream_parquet
+from tickertone.sources.readers import leaves_cores_idle, read_parquet, stream_parquet
 
 TABLES = {
     "statuses": schemas.STATUS,
@@ -36,11 +36,15 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(name), TABLES[name])
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        """A table; ask for ``spread`` before costly work per row, such as scoring or parsing."""
+        rows = read_parquet(self.spark, self.path(name), TABLES[name])
+        return self._spread(rows, scan=rows) if spread else rows
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(name), TABLES[name])
+    def stream(self, name: str, spread: bool = False) -> DataFrame:
+        """A table and the files that are added to it later, as a stream."""
+        rows = stream_parquet(self.spark, self.path(name), TABLES[name])
+        return self._spread(rows, scan=self.table(name)) if spread else rows
 
     def posts(self) -> DataFrame:
         return documents.read_posts(self.spark, self.path("post_docs"))
@@ -65,3 +69,7 @@ class Dataset:
 
     def companies(self) -> list[Company]:
         return settings.read_companies(self.spark, self.path("companies"))
+
+    def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if leaves_cores_idle(scan) else rows

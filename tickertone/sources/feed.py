@@ -6,6 +6,7 @@ from tickertone import schemas
 from tickertone.functions.json import parse_strictly, typed_value
 from tickertone.functions.sql import derive, derive_once, named
 from tickertone.functions.text import matches
+from tickertone.functions.times import parse_instant
 from tickertone.sources.readers import stream_lines, stream_parquet
 
 _REQUIRED = ("post_id", "user_id", "text", "created_at", "received_at")
@@ -18,14 +19,31 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     'other' for an object without usable ids, text or times, such as a service notice. Optional
     fields that are missing or mistyped are null.
     """
-    top_level = schemas.sql_type(dict.fromkeys(schemas.STATUS_JSON, "variant"))
-    objects = derive_once(lines, "object", parse_strictly("raw_line", top_level))
-    typed = derive(
+    objects = derive_once(lines, "object", parse_strictly("raw_line", _untyped(schemas.STATUS_JSON)))
+    user = schemas.STATUS_JSON["user"]
+    opened = derive(
         objects,
-        **{key: typed_value(f"object.{key}", kind) for key, kind in schemas.STATUS_JSON.items()},
+        author=f"try_cast(object.user AS {_untyped(user)})",
+        place=f"try_cast(object.geo AS {_untyped(schemas.GEO)})",
+    )
+    sources = {
+        **{name: f"object.{name}" for name in ("received_at", "created_at", "text", "lang")},
+        **{name: f"place.{name}" for name in schemas.GEO},
+        **{name: f"author.{name.removeprefix('user_')}" for name in ("user_id", *schemas.PROFILE)},
+        "post_id": "object.id",
+    }
+    types = {**schemas.STATUS, **schemas.GEO, **schemas.PROFILE}
+    times = [name for name in sources if types[name] == "timestamp"]
+    written = {
+        name: typed_value(source, "string" if name in times else types[name])
+        for name, source in sources.items()
+    }
+    flat = derive(derive(opened, **written), **{name: parse_instant(name) for name in times})
+    statuses = derive(
+        flat,
+        geo=f"struct({', '.join(schemas.GEO)})",
+        profile=f"struct({', '.join(schemas.PROFILE)})",
     )
-    profile = ", ".join(f"`user`.{name.removeprefix('user_')} AS {name}" for name in schemas.PROFILE)
-    statuses = derive(typed, post_id="id", user_id="`user`.id", profile=f"struct({profile})")
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)
     is_blank = matches("raw_line", r"(?U)\s*+")
     kind = f"""
@@ -82,3 +100,8 @@ def read_post_stream(
     if fmt == "json":
         return feed_statuses(parse_feed_lines(stream_lines(spark, path, files_per_batch)))
     raise ValueError(f"The feed is 'parquet' or 'json', not {fmt!r}")
+
+
+def _untyped(schema: schemas.Schema) -> str:
+    """A struct with the schema's keys that takes any JSON under them."""
+    return schemas.sql_type(dict.fromkeys(schema, "variant"))

@@ -9,6 +9,10 @@ from tickertone.sources.files import Files
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 MAX_BATCH_BYTES = 64 << 30
 
+# Below the first size a table isn't worth sharing out. From the second size per core on, Parquet's
+# row groups already give every core a piece.
+_TINY_BYTES, _ROW_GROUP_BYTES = 256 << 10, 128 << 20
+
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LINE_COLUMNS = ("_metadata.file_path AS file_name", "value AS raw_line")
 
@@ -18,6 +22,20 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a Parquet scan has rows for at most half of the cores.
+
+    A row group can't be split, so costly work per row on a modest table would run in one or two
+    tasks. A large table is recognised by its size alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    if not _TINY_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
+        return False
+    pieces = scan.selectExpr("spark_partition_id()")
+    return pieces.rdd.getNumPartitions() * 2 <= cores or pieces.distinct().count() * 2 <= cores
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:

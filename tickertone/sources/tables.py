@@ -20,7 +20,7 @@ from tickertone.functions.sql import derive, identifier, literal, named
 from tickertone.operators.rows import first_per_key, upsert_rows
 from tickertone.schemas import Schema, ddl, sql_type
 from tickertone.sources.files import Files
-from tickertone.workspace import cached
+from tickertone.workspace import cached, materialize
 
 SMALL_FILE_BYTES = 16 << 20
 TARGET_FILE_BYTES = 128 << 20
@@ -68,6 +68,8 @@ class Table:
         if spec is None and not newest:
             raise FileNotFoundError(f"There is no table at {path}")
         self.spec = spec or TableSpec(**self._seen.spec)
+        if newest and json.dumps(asdict(self.spec)) != json.dumps(self._seen.spec):
+            raise ValueError(f"{path} holds another kind of table: {self._seen.spec}")
 
     def is_empty(self) -> bool:
         """Whether no rows were ever written."""
@@ -98,6 +100,8 @@ class Table:
         skip the rest of the history. Cache ``wanted`` first: Spark then knows its true size, and
         broadcasts it only while it is small. In a keyed table, match on key columns only.
         """
+        if self.is_empty():
+            return self.read()
         on = list(on or self.spec.key)
         date = self.spec.partition_by if self.spec.partition_by in wanted.columns else None
         ids = [name for name in on if self.spec.schema[name] == "bigint"]
@@ -135,7 +139,8 @@ class Table:
             return
         date = [self.spec.partition_by] if self.spec.partition_by else []
         with cached(rows.select(*on, *date).distinct()) as keys:
-            self._add(rows.join(self.lookup(keys, on).select(*on).distinct(), list(on), "left_anti"))
+            known = materialize(self.lookup(keys, on).select(*on).distinct())
+        self._add(rows.join(known, list(on), "left_anti"))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: str = "false") -> None:
         """Insert or replace rows by key, or remove their key where ``delete`` is true.
@@ -169,6 +174,8 @@ class Table:
         Large files stay where they are, so the work follows the number of small files and not
         the size of the table. Frequent writers do this on their own from time to time.
         """
+        if self.is_empty():
+            return
         sizes = {row.folder: row for row in self.file_sizes().collect()}
         superseded, files_wanted = [], {}
         for partition, folders in self._folders_by_partition().items():
@@ -259,7 +266,7 @@ class Table:
         schema = ddl({**self.spec.schema, "is_deleted": "boolean", "table_write": "string"})
         reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet()
+            return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(
             *(f"{self.path}/{folder}" for folder in folders)
         )

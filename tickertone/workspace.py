@@ -1,12 +1,16 @@
-"""Where intermediate results are kept so that they outlive any one executor."""
+"""Computing intermediate results, and keeping them where they outlive any one executor."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_BROADCAST_BYTES = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
@@ -36,6 +40,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure materialised rows of text and numbers, and mark them for broadcast if they are few.
+
+    Left unmarked, they are joined by a shuffle.
+    """
+    widths = (f"nvl(octet_length({name}), 0)" for name, kind in df.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{16 * len(df.columns)}L", *widths])
+    n_bytes = df.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    return df.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions of a block; lost partitions are computed again."""
@@ -44,3 +59,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that one's small stages don't idle the cluster."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
