@@ -17,7 +17,8 @@ from tickertone.sources.dataset import TABLES
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> DataFrame:
     """A small DataFrame that is part of its plan, so that reading it starts no Python worker."""
     declared = to_arrow_schema(StructType.fromDDL(ddl(schema)))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema, r)) for r in rows], declared))
+    records = [dict(zip(schema, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, declared))
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

@@ -153,7 +153,8 @@ def _post_doc(doc_id: int, **changes) -> dict:
 
 
 def _post_docs() -> list[dict]:
-    scores = ["0", "1", "5", "5.01", "-2.7", "1.5E-4", "3e9", "1e999", " 2", "2f", "0x1p1", "", None]
+    scores = ["0", "1", "5", "5.01", "-2.7", "1.5E-4", "3e9"]
+    scores += ["1e999", " 2", "2f", "0x1p1", "1-2", "1e", "-", ".", "", None]
     times = [
         "2023-10-12T20:14:59.999+0545",
         "2023-10-12T14:30:00.000+0000",

@@ -107,7 +107,11 @@ CASES = {
     "bar_id": (times.bar_key("'QV'", "v")["bar_id"], {"09:30": "QV0930"}),
     "split_sentences": (
         sentences.split_sentences("v"),
-        {" Up 1.5%.  Really?!\nYes ": ["Up 1.5%.", "Really?!", "Yes"], " \n": [], "a.\xa0b": ["a.\xa0b"]},
+        {
+            " Up 1.5%.  Really?!\nYes ": ["Up 1.5%.", "Really?!", "Yes"],
+            " \n": [],
+            "a.\xa0b": ["a.\xa0b"],
+        },
     ),
     "lexicon_class": (
         sentences.lexicon_class("v", LEXICON),
@@ -117,7 +121,8 @@ CASES = {
     "parse_strictly": (
         json.parse_strictly("v", "array<struct<a: int>>"),
         {' [{"a": 1}] ': [{"a": 1}], "[]": []}
-        | dict.fromkeys(['[{"a": 1}] x', '[{"a": 1}', '{"a": 1}', "[], []", "[{'a': 1}]", "", None]),
+        | dict.fromkeys(['[{"a": 1}] x', '[{"a": 1}', '{"a": 1}', "[], []", "[{'a': 1}]"])
+        | dict.fromkeys(["", None]),
     ),
 }
 
@@ -156,12 +161,12 @@ PIECES = st.sampled_from([*LEXICON, "BAD", "x", "😀", ".", "!", "?", " ", " ",
 @given(st.lists(st.lists(PIECES, min_size=5, max_size=25).map("".join), min_size=40, max_size=40))
 def test_weighted_sentiment_agrees_with_plain_python(spark, texts):
     def weighted(post: str) -> float | None:
-        pieces = (p.strip(" \n") for p in re.split(r"(?<=[.!?])[ \n]", post))
-        scored = [
-            (len(p.encode("utf-16-le")) // 2, re.findall("[a-z0-9]+", p.lower())) for p in pieces if p
-        ]
-        total = sum(n * min(4, max(0, 2 + sum(LEXICON.get(w, 0) for w in ws))) for n, ws in scored)
-        return total / sum(n for n, _ in scored) if scored else None
+        total = length = 0
+        for piece in re.split(r"(?<=[.!?])[ \n]", post):
+            units = len(piece.strip(" \n").encode("utf-16-le")) // 2
+            polarity = sum(LEXICON.get(word, 0) for word in re.findall("[a-z0-9]+", piece.lower()))
+            total, length = total + units * min(4, max(0, 2 + polarity)), length + units
+        return total / length if length else None
 
     result = score_texts(spark.createDataFrame(pa.table({"text": texts})), LEXICON)
     assert_rows(result.select("text", "weighted_sentiment"), [(t, weighted(t)) for t in texts])

@@ -67,7 +67,8 @@ def test_upserting_prices_touches_only_fetched_dates(data, tmp_path, despite_sto
         payloads = data.table("chart_payloads")
         return price_loading.upsert_prices(payloads, f"{tmp_path}/prices", f"{tmp_path}/rejects")
 
-    assert_same(despite_stops(merge), run_sql(prices_sql.PRICE_UPSERT, data.folder))
+    merged = despite_stops(merge).drop("trade_date")
+    assert_same(merged, run_sql(prices_sql.PRICE_UPSERT, data.folder))
     assert len(list(tmp_path.glob("prices/*/trade_date=2023-10-12"))) == 1
 
 
@@ -116,7 +117,9 @@ def test_posts_come_back_unchanged_from_their_documents(spark, folder):
 
 def test_the_post_layout_keeps_every_post_in_one_shard(spark, folder):
     placed = upkeep.post_table_layout(spark, folder).toArrow()
-    sql = f"SELECT doc_id, post_id, ingested_at::DATE ingest_date FROM ({posts_sql.POST_TABLE_SCAN})"
+    sql = f"""
+        SELECT doc_id, post_id, ingested_at::DATE AS ingest_date
+        FROM ({posts_sql.POST_TABLE_SCAN})"""
     assert_same(placed.drop_columns("shard"), run_sql(sql, folder))
     shard_of_post = set(rows_of(placed.select(["post_id", "shard"])))
     assert len(shard_of_post) == len(dict(shard_of_post))

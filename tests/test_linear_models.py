@@ -8,7 +8,7 @@ from tests.comparing import assert_rows, rows_of, run_sql
 from tickertone.models import ridge, similarity
 from tickertone.models.autoregression import least_squares
 from tickertone.operators.panel import price_panel
-from tickertone.plans import forecasts, panels_sql, prices_sql, streams, streams_sql
+from tickertone.plans import companies_sql, forecasts, panels_sql, prices_sql, streams, streams_sql
 
 INPUTS = [f"x{step}" for step in range(1, 12)]
 
@@ -93,6 +93,23 @@ def test_the_sweep_keeps_six_hours_of_look_back(spark, folder):
     assert_rows(forecasts.bucket_width_sweep(spark, folder), expected)
 
 
+def test_the_lift_compares_fits_without_and_with_posts(spark, folder):
+    series = run_sql(companies_sql.CASHTAG_SENTIMENT_PRICES, folder).to_pandas()
+    expected = []
+    for symbol, own in series.dropna(subset="price_change").sort_values("bucket").groupby("symbol"):
+        y = own.price_change.to_numpy()[12:]
+        if (cut := round(len(y) * 9 / 10)) >= 100:
+            x = np.lib.stride_tricks.sliding_window_view(own.price_change, 11)[:-2]
+            posted = np.column_stack([np.log1p(own.n_posts), own.mean_sentiment.fillna(2) - 2])
+            plain, informed = (
+                errors(inputs[:cut], y[:cut], inputs[cut:], y[cut:])[-1]
+                for inputs in (x, np.hstack([x, posted[10:-2]]))
+            )
+            expected.append((symbol, cut, len(y) - cut, plain, informed, 1 - informed / plain))
+    assert any(abs(row[-1]) > 1e-6 for row in expected)
+    assert_rows(forecasts.symbol_sentiment_lift(spark, folder), expected)
+
+
 def test_streamed_charts_are_scored_by_the_stored_bars_models(spark, folder, samples):
     live = run_sql(streams_sql.STREAM_PRICE_BUCKETS, folder).to_pandas().dropna()
     expected = []
@@ -108,7 +125,8 @@ def test_streamed_charts_are_scored_by_the_stored_bars_models(spark, folder, sam
 
 def test_the_ridge_forecast_of_the_sentiment_samples(spark, folder):
     cells = run_sql(panels_sql.SENTIMENT_SAMPLES, folder).to_pandas()
-    wide = cells.pivot(index=["bucket", "split", "label"], columns=["step", "feature"], values="value")
+    sample = ["bucket", "split", "label"]
+    wide = cells.pivot(index=sample, columns=["step", "feature"], values="value")
     keys = wide.index.to_frame()
     found = ridge_by_numpy(wide.to_numpy(), keys.label.to_numpy(), keys.split.to_numpy() == "train")
     expected = [(key[0].to_pydatetime(), *key[1:], p) for key, p in zip(wide.index, found)]
@@ -160,7 +178,8 @@ def test_clustered_symbols_are_nearest_to_their_own_mean(spark, medium_folder):
     series = run_sql(prices_sql.PRICE_BUCKETS, medium_folder).to_pandas()
     changes = series.pivot(index="symbol", columns="bucket", values="price_change")
     vectors = changes.fillna(0).div(np.sqrt((changes**2).sum(axis=1)), axis=0).dropna()
-    found = forecasts.symbol_clusters(spark, medium_folder).toPandas().set_index("symbol").sort_index()
+    clusters = forecasts.symbol_clusters(spark, medium_folder)
+    found = clusters.toPandas().set_index("symbol").sort_index()
     assert found.n_buckets.to_dict() == changes.count(axis=1)[vectors.index].to_dict()
     assert set(found.cluster) == set(range(8))
     means = vectors.groupby(found.cluster).mean().to_numpy()
@@ -171,14 +190,17 @@ def test_clustered_symbols_are_nearest_to_their_own_mean(spark, medium_folder):
 
 def test_there_are_no_more_clusters_than_directions(spark):
     wide = pd.DataFrame({"A": [0.1, 0.7], "THRICE_A": [0.3, 2.1], "B": [1.0, 0], "STILL": [0.0, 0]})
-    found = {row.symbol: row.cluster for row in similarity.symbol_clusters(panel_of(spark, wide)).collect()}
+    clusters = similarity.symbol_clusters(panel_of(spark, wide))
+    found = {row.symbol: row.cluster for row in clusters.collect()}
     assert found.keys() == {"A", "THRICE_A", "B"}
     assert found["A"] == found["THRICE_A"] != found["B"]
 
 
 def test_directions_are_right_more_often_than_not(spark, medium_folder):
     found = forecasts.direction_forecast(spark, medium_folder)
-    tests = f"SELECT symbol, bucket, label > 0 FROM ({panels_sql.ALL_SYMBOL_SAMPLES}) WHERE split = 'test'"
+    tests = f"""
+        SELECT symbol, bucket, label > 0 FROM ({panels_sql.ALL_SYMBOL_SAMPLES})
+        WHERE split = 'test'"""
     assert_rows(found.select("symbol", "bucket", "went_up"), rows_of(run_sql(tests, medium_folder)))
     scores = found.drop("bucket").toPandas()
     assert scores.up_probability.between(0, 1).all()

@@ -24,7 +24,8 @@ from tickertone.sources.tables import Table
 def planted(spark):
     """Samples of three steps by two features, whose label is one of the oldest inputs."""
     x = np.random.default_rng(5).normal(0, 0.01, (600, 6))
-    return spark.createDataFrame(pd.DataFrame({"id": range(600), "x": x.tolist(), "label": x[:, 1]}))
+    samples = pd.DataFrame({"id": range(600), "x": x.tolist(), "label": x[:, 1]})
+    return spark.createDataFrame(samples)
 
 
 def test_the_gradient_matches_finite_differences():
@@ -67,8 +68,8 @@ def test_the_analysis_saves_forecasts_that_beat_zero_in_training(data, tmp_path)
         ("sentiment_forecast", panels_sql.SENTIMENT_SAMPLES),
     ]:
         saved = Table(data.spark, f"{tmp_path}/{name}").read()
-        labels = run_sql(f"SELECT DISTINCT bucket, split, label AS actual FROM ({sql})", data.folder)
-        assert_same(saved.drop("prediction"), labels)
+        labels = f"SELECT DISTINCT bucket, split, label AS actual FROM ({sql})"
+        assert_same(saved.drop("prediction"), run_sql(labels, data.folder))
         train = saved.where("split = 'train'").drop("bucket").toPandas()
         assert train.prediction.nunique() > 1
         assert ((train.prediction - train.actual) ** 2).mean() < (train.actual**2).mean()

@@ -48,7 +48,8 @@ def test_a_look_back_skips_the_latest_row(spark):
 def test_panel_sequences_place_values_by_bucket_and_symbol(spark):
     series, lookback = series_of(spark, B=[10, None, 30], A=[1, 2, 3, None, 5]), Lookback(2, gap=0)
     panel = price_panel(series)
-    sequences = lookback_sequences(panel, target_labels(panel.rows, series, "A", lookback), lookback)
+    labels = target_labels(panel.rows, series, "A", lookback)
+    sequences = lookback_sequences(panel, labels, lookback)
     assert_rows(
         sequences.select("bucket", "x", "label"),
         [(at(2), [1, 10, 2, 0], 3.0), (at(4), [3, 30, 0, 0], 5.0)],
@@ -66,7 +67,9 @@ def test_a_pivot_names_columns_exactly_and_leaves_gaps_empty(spark):
     series = series_of(spark, **{"KRZ.B": [1, 2], "QV": [3], "UNLISTED": [0, 0, 0]})
     wide = pivot_panel(series, "symbol", "price_change", ["KRZ.B", "QV", "NO BARS"])
     assert wide.columns == ["bucket", "KRZ.B", "QV", "NO BARS"]
-    assert_rows(wide, [(at(0), 1.0, 3.0, None), (at(1), 2.0, None, None), (at(2), None, None, None)])
+    assert_rows(
+        wide, [(at(0), 1.0, 3.0, None), (at(1), 2.0, None, None), (at(2), None, None, None)]
+    )
     filled = impute_mean(wide, ["KRZ.B", "NO BARS"]).drop("bucket", "QV")
     assert_rows(filled, [(1.0, None), (2.0, None), (1.5, None)])
 
@@ -94,8 +97,9 @@ def test_typed_bars_resample_like_stored_ones(data):
 
 
 def test_estimated_reach_is_close_to_the_exact_count(spark, medium_folder):
-    exact = {row[:3]: row[3] for row in rows_of(run_sql(hashtags_sql.EXACT_HASHTAG_REACH, medium_folder))}
-    found = {row[:3]: row[3] for row in rows_of(hashtags.approx_hashtag_reach(spark, medium_folder))}
+    counted = run_sql(hashtags_sql.EXACT_HASHTAG_REACH, medium_folder)
+    estimated = hashtags.approx_hashtag_reach(spark, medium_folder)
+    exact, found = ({row[:3]: row[3] for row in rows_of(rows)} for rows in (counted, estimated))
     assert found.keys() == exact.keys()
     assert all(abs(found[key] - n) <= max(2, 0.1 * n) and found[key] for key, n in exact.items())
 

@@ -228,7 +228,8 @@ def test_a_revised_bucket_revises_the_forecasts_that_use_it(spark, landing):
             f'{{"date":"20231128","minute":"{10 + hour}:00","marketChangeOverTime":{change}}}'
             for hour, change in changes.items()
         )
-        return {"fetch_id": fetch_id, "symbol": "QV", "fetched_at": START, "payload": f"[{entries}]"}
+        payload = f"[{entries}]"
+        return {"fetch_id": fetch_id, "symbol": "QV", "fetched_at": START, "payload": payload}
 
     def forecasts_after(landed: dict):
         landing.land("chart_payloads", [landed])
@@ -251,4 +252,5 @@ def test_an_append_only_copy_moves_each_row_once(spark, landing):
         if half is not None:
             landing.land_random_half("bar_docs", half)
         landing.run(replication.replicate_table, landing.stream("bar_docs"))
-    assert_same(read_parquet(spark, landing.output, schemas.BAR_DOC), landing.data.table("bar_docs"))
+    copy = read_parquet(spark, landing.output, schemas.BAR_DOC)
+    assert_same(copy, landing.data.table("bar_docs"))

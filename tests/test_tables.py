@@ -25,7 +25,8 @@ def test_upserts_replace_insert_and_delete(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), KEYED)
     assert_rows(table.read(), [])
     table.upsert(rows((1, "a", MONDAY), (2, "b", MONDAY), (3, "c", None)))
-    table.upsert(rows((2, None, MONDAY), (3, "gone", None), (4, "d", TUESDAY)), delete="value = 'gone'")
+    changes = rows((2, None, MONDAY), (3, "gone", None), (4, "d", TUESDAY))
+    table.upsert(changes, delete="value = 'gone'")
     table.upsert(rows((4, "e", TUESDAY)))
     reopened = Table(spark, str(tmp_path))
     assert_rows(reopened.read(), [(1, "a", MONDAY), (2, None, MONDAY), (4, "e", TUESDAY)])
@@ -52,6 +53,7 @@ def test_a_write_that_stops_before_its_manifest_leaves_no_trace(spark, tmp_path,
             with pytest.raises(InterruptedError):
                 write(rows((2, "b", MONDAY)))
     assert_rows(Table(spark, str(tmp_path)).read(), [row, row])
+    assert len(table.unused_folders()) == 3
 
 
 def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):

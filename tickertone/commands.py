@@ -90,7 +90,8 @@ def fetch_charts(
 
 def ingest_prices(spark: SparkSession, payloads: str, table: str, rejects: str) -> None:
     """Append the minute bars of new chart payloads to the bar table."""
-    price_loading.ingest_prices(read_parquet(spark, payloads, schemas.CHART_PAYLOAD), table, rejects)
+    fetched = read_parquet(spark, payloads, schemas.CHART_PAYLOAD)
+    price_loading.ingest_prices(fetched, table, rejects)
 
 
 def upsert_prices(
@@ -99,7 +100,8 @@ def upsert_prices(
     """Merge chart payloads into a table of one price per minute, first filled from stored bars."""
     if stored_bars:
         price_loading.seed_prices(read_bars(spark, stored_bars), table)
-    price_loading.upsert_prices(read_parquet(spark, payloads, schemas.CHART_PAYLOAD), table, rejects)
+    fetched = read_parquet(spark, payloads, schemas.CHART_PAYLOAD)
+    price_loading.upsert_prices(fetched, table, rejects)
 
 
 def copy_posts(spark: SparkSession, source: str, destination: str) -> None:
@@ -154,10 +156,13 @@ def train_sentence_model(spark: SparkSession, ratings: str, model: str) -> None:
     publishing.train_sentence_model(read_parquet(spark, ratings, schemas.RATED_SENTENCE), model)
 
 
-def score_posts(spark: SparkSession, posts: str, model: str, output: str, onnx: bool = False) -> None:
+def score_posts(
+    spark: SparkSession, posts: str, model: str, output: str, onnx: bool = False
+) -> None:
     """Score the post documents with a trained sentence model, or a pretrained one in ONNX."""
     scorer = PretrainedModel(model) if onnx else SentenceModel.load(model)
-    save_table(score_texts_with_model(read_posts(spark, posts), ["doc_id"], scorer.classify), output)
+    scores = score_texts_with_model(read_posts(spark, posts), ["doc_id"], scorer.classify)
+    save_table(scores, output)
 
 
 def forecast(

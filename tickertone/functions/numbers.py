@@ -5,7 +5,8 @@ from itertools import pairwise
 
 from tickertone.functions.text import matches
 
-DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# A cast checks the order of these characters, but on its own it also takes ' 1', '1f' or '0x1p1'.
+_DECIMAL = "[0-9.eE+-]++"
 
 
 def finite(number: str) -> str:
@@ -18,7 +19,7 @@ def finite(number: str) -> str:
 
 def to_double(text: str) -> str:
     """Decimal text as a finite number; null for anything else, such as '', 'NaN' or '1f'."""
-    return finite(f"CASE WHEN {matches(text, DECIMAL_NUMBER)} THEN try_cast({text} AS DOUBLE) END")
+    return finite(f"CASE WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS DOUBLE) END")
 
 
 def sentiment_to_int(text: str) -> str:

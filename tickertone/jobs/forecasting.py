@@ -104,9 +104,13 @@ def compare_forecasters(samples: PanelSamples, study: Study, predictions_table:
     """
     sequences = samples.sequences()
     n_train = sequences.where("split = 'train'").count()
-    width = samples.panel.features.count()
+    width, n_moods = samples.panel.features.count(), len(study.companies)
+    prices_by_step = (
+        f"slice(x, {step * width + n_moods + 1}, {width - n_moods})"
+        for step in range(samples.lookback.steps)
+    )
     feature_sets = {
-        "price": derive(sequences, x=f"filter(x, (v, i) -> i % {width} >= {len(study.companies)})"),
+        "price": derive(sequences, x=f"concat({', '.join(prices_by_step)})"),
         "price_sentiment": sequences,
     }
 
@@ -114,7 +118,8 @@ def compare_forecasters(samples: PanelSamples, study: Study, predictions_table:
         tests = _fit_and_predict(feature_sets[name], study).where("split = 'test'")
         return derive(tests, feature_set=literal(name))
 
-    fits = side_by_side(sequences.sparkSession, *(partial(test_predictions, n) for n in feature_sets))
+    trainings = (partial(test_predictions, name) for name in feature_sets)
+    fits = side_by_side(sequences.sparkSession, *trainings)
     saved = save_table(reduce(DataFrame.unionByName, fits), predictions_table)
     errors = (
         forecast_error(saved.where(f"feature_set = {literal(name)}")).selectExpr(

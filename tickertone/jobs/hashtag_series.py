@@ -28,7 +28,7 @@ IS_LATE = f"(ingested_at < {_BUCKET_END}) IS NOT TRUE"
 
 
 class HashtagSeries:
-    """Totals per hashtag and bucket, of which ``n_late_uses`` and ``n_late`` are from late posts."""
+    """Totals per hashtag and bucket; ``n_late_uses`` and ``n_late`` count those of late posts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = Table(spark, path, SERIES_TABLE)

@@ -35,7 +35,8 @@ def migrate_sentiment(docs: DataFrame, working_table: str) -> DataFrame:
     pending = derive(docs, sentiment_text="sentiment", sentiment="NULL")
     table = copy_table(pending, working_table, MIGRATION_TABLE)
     scored = filter_present(table.read(), "sentiment_text")
-    table.upsert(derive(scored, sentiment=sentiment_to_int("sentiment_text"), sentiment_text="NULL"))
+    whole = sentiment_to_int("sentiment_text")
+    table.upsert(derive(scored, sentiment=whole, sentiment_text="NULL"))
     return table.read().drop("sentiment_text")
 
 

@@ -58,5 +58,6 @@ def publish_next_moves(
         series = materialize(series)
         train_pooled_forecaster(series, model_path, lookback)
     forecasts = Table(spark, table, NEXT_MOVE_TABLE)
-    forecasts.upsert(PooledForecaster.load(spark, model_path).predict(next_inputs(series, lookback)))
+    model = PooledForecaster.load(spark, model_path)
+    forecasts.upsert(model.predict(next_inputs(series, lookback)))
     return forecasts.read()

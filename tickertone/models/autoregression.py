@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickertone.functions.numbers import dot
+from tickertone.functions.sentences import NEUTRAL
 from tickertone.functions.sql import derive, named
 from tickertone.functions.times import time_bucket, utc_week
 from tickertone.models.arrays import to_matrix
@@ -61,6 +62,26 @@ def bucket_width_sweep(fine_series: DataFrame, widths: tuple[int, ...]) -> DataF
     return derive(errors, relative_mae="try_divide(mae, mean_abs_target)")
 
 
+def sentiment_lift(series: DataFrame) -> DataFrame:
+    """Per symbol, the test RMSE without and with what is posted about it, and the share saved.
+
+    The price series also has ``n_posts`` and ``mean_sentiment``. Both enter with their values at a
+    sample's newest input; a bucket without scores counts as neutral.
+    """
+    samples = symbol_samples(series, context=["n_posts", "mean_sentiment"])
+    posted = f"array(log1p(n_posts), nvl(mean_sentiment - {NEUTRAL}, 0))"
+    both_ways = f"stack(2, false, x, true, x || {posted}) AS (has_posts, x)"
+    samples = materialize(samples.selectExpr("symbol", "bucket", "label", "split", both_ways))
+    errors = symbol_model_errors(samples, fit_symbol_models(samples, "has_posts"), "has_posts")
+    compared = errors.groupBy("symbol", "n_train", "n_test").agg(
+        *named(
+            price_rmse="max(if(has_posts, NULL, rmse))",
+            sentiment_rmse="max(if(has_posts, rmse, NULL))",
+        )
+    )
+    return derive(compared, lift="1 - try_divide(sentiment_rmse, price_rmse)")
+
+
 def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """The intercept and weights of least squared error; of equal fits, the smallest weights.
 

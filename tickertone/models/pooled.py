@@ -42,7 +42,8 @@ class PooledForecaster:
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add each sample's ``prediction``. A new symbol is scaled by the sample's own inputs."""
         own_size = f"sqrt({dot('x', 'x')} / size(x))"
-        scaled = derive(samples.join(self.scales, "symbol", "left"), scale=f"nvl(scale, {own_size})")
+        matched = samples.join(self.scales, "symbol", "left")
+        scaled = derive(matched, scale=f"nvl(scale, {own_size})")
         scored = self.forecaster.predict(scaled, _SCALED_INPUTS)
         return derive(scored, prediction="prediction * scale").drop("scale")
 

@@ -119,7 +119,8 @@ def _untrained(train: DataFrame, steps: int, training: Training) -> tuple[Foreca
     network = Network(steps, len(features), training.units)
     weights = network.initial_weights(training.seed)
     label_scale = LABEL_RANGE * label_sizes[0]
-    return Forecaster(network, weights, np.float32(means), np.float32(gains), label_scale), counts[0]
+    start = Forecaster(network, weights, np.float32(means), np.float32(gains), label_scale)
+    return start, counts[0]
 
 
 def _train_shard(

@@ -4,13 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import dot
 from tickertone.functions.sql import derive, numbers
@@ -29,63 +26,65 @@ def ridge_predictions(samples: DataFrame, penalty: float = 1.0) -> DataFrame:
     The fit minimises the mean squared error plus ``penalty`` times the sum of squared weights,
     on inputs scaled by their population standard deviation. Constant inputs are left out.
     """
-    train = samples.where("split = 'train'")
-    n, mean, spread = train.selectExpr("count(*)", "nvl(avg(label), 0)", "stddev_pop(label)").first()
+    moments = "count(*)", "nvl(avg(label), 0)", "stddev_pop(label)"
+    n_train, mean, spread = samples.where("split = 'train'").selectExpr(*moments).first()
     if not spread:
-        scored = derive(samples, prediction=f"{mean!r}D")
-    elif n <= MAX_UNKNOWNS:
-        scored = _solve_per_sample(samples, n * penalty, mean)
-    else:
-        scored = _solve_per_input(samples, n, penalty * spread)
-    return scored.select("bucket", "split", "label", "prediction")
+        return samples.selectExpr("bucket", "split", "label", f"{mean!r}D AS prediction")
+    scaled = derive(samples, scaled_label=f"(label - {mean!r}D) / {spread!r}D")
+    solve = _solve_per_sample if n_train <= MAX_UNKNOWNS else _solve_per_input
+    return solve(scaled, n_train, penalty).selectExpr(
+        "bucket", "split", "label", f"{mean!r}D + {spread!r}D * scaled_prediction AS prediction"
+    )
 
 
-def _solve_per_sample(samples: DataFrame, ridge: float, label_mean: float) -> DataFrame:
+def _solve_per_sample(samples: DataFrame, n_train: int, penalty: float) -> DataFrame:
     """The dual form, for a short history of any number of symbols: one unknown per train sample.
 
     Tasks standardise a block of inputs each and take the samples' inner products over it.
     """
 
     def inner_products(block: pa.Table) -> pa.Table:
-        block = block.sort_by("bucket")
+        block = block.sort_by("moment")
         x, is_train = to_matrix(block["x"]), block["split"].to_numpy() == "train"
         known = x[is_train]
         spread = np.where(np.ptp(known, axis=0) > 0, known.std(axis=0), np.inf)
         scores = (x - known.mean(axis=0)) / spread
         products = from_matrix(scores @ scores[is_train].T)
-        return block.select(["bucket", "split", "label"]).append_column("products", products)
+        return pa.table({"moment": block["moment"], "products": products})
 
     def add_up(parts: pa.Table) -> pa.Table:
         total = from_matrix(to_matrix(parts["products"]).sum(axis=0, keepdims=True))
-        return parts.slice(0, 1).drop_columns("products").append_column("products", total)
+        return pa.table({"moment": parts["moment"][:1], "products": total})
 
-    schema = "bucket bigint, split string, label double, products array<double>"
-    starts = samples.selectExpr("*", f"explode(sequence(1, size(x), {INPUTS_PER_BLOCK})) AS start")
-    blocks = derive(starts, bucket="unix_micros(bucket)", x=f"slice(x, start, {INPUTS_PER_BLOCK})")
+    schema = "moment bigint, products array<double>"
+    timed = derive(samples, moment="unix_micros(bucket)")
+    starts = timed.selectExpr("*", f"explode(sequence(1, size(x), {INPUTS_PER_BLOCK})) AS start")
+    blocks = starts.selectExpr("start", "moment", "split", f"slice(x, start, {INPUTS_PER_BLOCK}) x")
     partial_sums = blocks.groupBy("start").applyInArrow(inner_products, schema)
-    kernel = materialize(partial_sums.groupBy("bucket").applyInArrow(add_up, schema))
-    equations = kernel.where("split = 'train'").toArrow().sort_by("bucket")
-    gram, labels = to_matrix(equations["products"]), equations["label"].to_numpy()
-    weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), labels - label_mean)
-    prediction = f"{label_mean!r}D + {dot('products', numbers(weights))}"
-    return derive(kernel, bucket="timestamp_micros(bucket)", prediction=prediction)
+    sums = partial_sums.groupBy("moment").applyInArrow(add_up, schema)
+    kernel = materialize(timed.drop("x").join(sums, "moment"))
+
+    equations = kernel.where("split = 'train'").toArrow().sort_by("moment")
+    gram = to_matrix(equations["products"]) + n_train * penalty * np.eye(n_train)
+    weights = np.linalg.solve(gram, equations["scaled_label"].to_numpy())
+    return derive(kernel, scaled_prediction=dot("products", numbers(weights)))
 
 
-def _solve_per_input(samples: DataFrame, n_train: int, regularisation: float) -> DataFrame:
+def _solve_per_input(samples: DataFrame, n_train: int, penalty: float) -> DataFrame:
     """The usual form, for a long history: one unknown per input, left to MLlib.
 
-    MLlib divides its penalty by the labels' spread, which its two solvers estimate differently.
+    Its scaler estimates spreads from a sample, and so does its iterative solver for the label.
+    The penalty is adjusted to what it would be with those of the population.
     """
-    vectors = samples.withColumn("raw", array_to_vector("x"))
+    vectors = samples.withColumn("inputs", array_to_vector("x"))
     train = vectors.where("split = 'train'")
-    summary = train.select(Summarizer.metrics("std", "min", "max").summary(F.col("raw"))).first()[0]
-    spread, low, high = (vector.toArray() for vector in summary)
+    scaler = StandardScaler(withMean=True, inputCol="inputs", outputCol="features").fit(train)
+    is_direct = len(scaler.mean) <= MAX_UNKNOWNS
     to_population = math.sqrt((n_train - 1) / n_train)
-    gains = Vectors.dense(1 / np.where(low < high, spread * to_population, np.inf))
-    scaler = ElementwiseProduct(scalingVec=gains, inputCol="raw", outputCol="features")
-    is_direct = len(gains) <= MAX_UNKNOWNS
     regression = LinearRegression(
-        regParam=regularisation / (1 if is_direct else to_population),
+        labelCol="scaled_label",
+        predictionCol="scaled_prediction",
+        regParam=penalty * (to_population**2 if is_direct else to_population),
         solver="normal" if is_direct else "l-bfgs",
         standardization=False,
         tol=1e-15,

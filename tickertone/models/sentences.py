@@ -53,7 +53,8 @@ class SentenceModel:
     def classify(self, sentences: DataFrame) -> DataFrame:
         """Add the class of each ``sentence`` as ``predicted``."""
         scored = self.stages.transform(_with_terms(sentences))
-        return derive(scored, predicted=clamp_class("rint(score)")).drop("terms", "features", "score")
+        classified = derive(scored, predicted=clamp_class("rint(score)"))
+        return classified.drop("terms", "features", "score")
 
     def save(self, path: str) -> None:
         """Save the model to a new folder."""

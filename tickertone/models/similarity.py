@@ -23,6 +23,7 @@ BLOCK_VALUES = 4_000_000
 
 # Correlations that agree to this many decimals are ties; the rest is rounding.
 _DECIMALS = 12
+_CANDIDATE = "symbol string, peer string, correlation double, n_buckets bigint"
 _SEEDS_TO_TRY = 10
 
 
@@ -59,7 +60,7 @@ def symbol_peers(panel: Panel, limit: int = 5, min_shared: int = 30) -> DataFram
     candidates = (
         derive(blocks, low="least(block, other)", high="greatest(block, other)")
         .groupBy("low", "high")
-        .applyInArrow(best_in_tile, "symbol string, peer string, correlation double, n_buckets long")
+        .applyInArrow(best_in_tile, _CANDIDATE)
     )
     return top_per_key(candidates, ["symbol"], "correlation DESC, peer", limit).selectExpr(
         "symbol", "peer", "rank", "correlation", "n_buckets"
@@ -106,7 +107,8 @@ def symbol_clusters(panel: Panel, k: int = 8, seed: int = 0) -> DataFrame:
     means = assigned.groupBy("cluster").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     )
-    offsets = derive(assigned.join(means, "cluster"), offset="zip_with(direction, mean, (a, b) -> a - b)")
+    offset = "zip_with(direction, mean, (a, b) -> a - b)"
+    offsets = derive(assigned.join(means, "cluster"), offset=offset)
     return offsets.selectExpr(
         "symbol", "n_buckets", "cluster", f"sqrt({dot('offset', 'offset')}) AS distance"
     )
@@ -127,7 +129,8 @@ def _fit_clusters(symbols: DataFrame, k: int, seed: int) -> KMeansModel | None:
     if not n_points:
         return None
     dealt = points.repartition(math.ceil(n_points / BLOCK_SYMBOLS), "symbol")
-    vectors = dealt.sortWithinPartitions("symbol").withColumn("features", array_to_vector("direction"))
+    ordered = dealt.sortWithinPartitions("symbol")
+    vectors = ordered.withColumn("features", array_to_vector("direction"))
     for attempt in range(_SEEDS_TO_TRY):
         model = KMeans(
             k=k,
@@ -156,7 +159,8 @@ def _correlate_closely(row: np.ndarray, others: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore", invalid="ignore"):
         for side in (row, others):
             values, present = _centred(np.where(gaps, np.nan, side))
-            deviations.append(values - present * (values.sum(axis=1) / present.sum(axis=1))[:, None])
+            means = values.sum(axis=1) / present.sum(axis=1)
+            deviations.append(values - present * means[:, None])
         a, b = deviations
         return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
 

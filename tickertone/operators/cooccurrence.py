@@ -82,7 +82,7 @@ def _tag_counts(sets: DataFrame) -> DataFrame:
 
 
 def _pairs(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """The totals of the pairs with two posts or more, and the posts ``n_a``, ``n_b`` of each tag."""
+    """The totals of the pairs with two posts or more, and each tag's posts ``n_a`` and ``n_b``."""
     sightings = _short_set_pairs(sets.where(f"size(tags) BETWEEN 2 AND {SHORT_SET}"))
     long_sets = sets.where(f"size(tags) > {SHORT_SET}")
     if not long_sets.isEmpty():
@@ -115,7 +115,7 @@ def _with_long_set_pairs(sightings: DataFrame, sets: DataFrame) -> DataFrame:
     partners = members.selectExpr(
         "set_id", f"place div {SHORT_SET} AS block", "tag_a AS tag_b", *_TOTALS
     )
-    skipped = (
+    skipped = materialize(
         members.where("n_posts = 1")
         .groupBy("tag_a")
         .agg(*named(set_id="max(struct(n_tags, set_id)).set_id"))
@@ -127,11 +127,8 @@ def _with_long_set_pairs(sightings: DataFrame, sets: DataFrame) -> DataFrame:
         .join(partners, ["set_id", "block"])
         .where("tag_a < tag_b")
     )
-    found = (
-        sightings.unionByName(expanded.drop("set_id", "block"))
-        .groupBy("tag_a", "tag_b")
-        .agg(*named(**_TOTALS))
-    )
-    found = materialize(found)
-    confirmed = found.select("tag_a", "tag_b").join(skipped, "tag_a").join(partners, ["set_id", "tag_b"])
+    together = sightings.unionByName(expanded.drop("set_id", "block"))
+    found = materialize(together.groupBy("tag_a", "tag_b").agg(*named(**_TOTALS)))
+    questions = found.select("tag_a", "tag_b").join(skipped, "tag_a")
+    confirmed = questions.join(partners, ["set_id", "tag_b"])
     return found.unionByName(confirmed.drop("set_id", "block"))

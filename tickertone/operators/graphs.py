@@ -51,9 +51,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float = DAMPING) -> Da
         .groupBy("source", "target")
         .agg(*named(share="sum(share)"))
     )
-    shares = broadcast_if_small(shares)
 
-    held = links.sparkSession.sql(f"SELECT NULL AS node, 1D / {n_nodes} AS amount")
+    held = shares.where("source IS NULL AND target IS NULL").selectExpr(
+        "target AS node", f"1D / {n_nodes} AS amount"
+    )
+    shares = broadcast_if_small(shares)
     for iteration in range(1, iterations + 1):
         sent = held.join(shares, F.expr("node <=> source"))
         held = sent.groupBy(*named(node="target")).agg(*named(amount="sum(amount * share)"))
@@ -130,7 +132,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     tied = edges.join(_lowest_roots(edges), "node")
-    return materialize(tied.selectExpr("if(root = lowest, node, root) node", "lowest root").distinct())
+    retied = tied.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+    return materialize(retied.distinct())
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def hashtag_totals(posts: DataFrame, minutes: int = BUCKET_MINUTES, **more: str)
 
 def totals_to_means(totals: DataFrame, *more: str) -> DataFrame:
     """Turn ``hashtag_totals`` into the report, followed by further columns."""
-    return totals.selectExpr("hashtag", "bucket", "try_divide(score_sum, n) mean_sentiment", "n", *more)
+    mean = "try_divide(score_sum, n) AS mean_sentiment"
+    return totals.selectExpr("hashtag", "bucket", mean, "n", *more)
 
 
 def rolling_hashtag_sentiment(
@@ -88,7 +89,8 @@ def trending_hashtags(
         f"nvl(sum(n_uses) {_trailing(buckets, 1, minutes)}, 0) AS prior_uses",
         "try_divide(score_sum, n) AS mean_sentiment",
     )
-    return compared.where(f"n_uses >= {min_uses} AND n_uses * {buckets} >= prior_uses * {min_ratio}")
+    is_surge = f"n_uses * {buckets} >= prior_uses * {min_ratio}"
+    return compared.where(f"n_uses >= {min_uses} AND {is_surge}")
 
 
 def top_hashtags(posts: DataFrame, limit: int = 10) -> DataFrame:

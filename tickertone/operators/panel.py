@@ -129,9 +129,7 @@ def feature_rows(
     n_gaps = " + ".join(f"int({identifier(column)} IS NULL)" for column in columns)
     aligned = derive(align_series(moods, prices), n_imputed=n_gaps or "0")
     filled = keep_valid_rows(impute_mean(aligned, columns, fit_on=known), "anchor_change")
-    return filled.selectExpr(
-        "bucket", *map(identifier, columns), "n_imputed", "target_change", "anchor_change", "n_prices"
-    )
+    return filled.selectExpr("bucket", *map(identifier, columns), "n_imputed", *prices.columns[1:])
 
 
 def sentiment_panel(rows: DataFrame, series: DataFrame, companies: Sequence[str]) -> Panel:

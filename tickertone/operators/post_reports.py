@@ -96,7 +96,8 @@ def ingest_lag_report(posts: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFr
         )
         .agg(*named(n="count(*)", n_late=f"count_if(ingested_at >= {bucket_end})"))
     )
-    ranked = running_total(materialize(lags), "n", "lag", f"lag div {_LAG_BAND_MS}", ["ingest_date"])
+    band = f"lag div {_LAG_BAND_MS}"
+    ranked = running_total(materialize(lags), "n", "lag", band, by=["ingest_date"])
     return ranked.groupBy("ingest_date").agg(
         *named(
             n_posts="sum(n)",

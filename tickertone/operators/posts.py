@@ -101,7 +101,7 @@ def keyword_yield(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
     spellings = Counter(keyword.lower() for keyword in keywords)
     has_twin = is_in("word", (word for word, n in spellings.items() if n > 1))
     listed = f"CAST(array({', '.join(map(literal, keywords))}) AS array<string>)"
-    terms = statuses.sparkSession.sql(f"SELECT term, lower(term) word FROM explode({listed}) t(term)")
+    terms = statuses.sparkSession.sql(f"SELECT col term, lower(col) word FROM explode({listed})")
     return terms.join(counts, "word", "left").selectExpr(
         "term",
         "nvl(n_matches, 0) AS n_matches",

@@ -42,7 +42,7 @@ def missing_buckets(series: DataFrame, guide: DataFrame) -> DataFrame:
 
 
 def fill_gaps(series: DataFrame, guide: DataFrame, value: str) -> DataFrame:
-    """The series plus the guide's other buckets, which get its mean and are marked ``is_filled``."""
+    """The series plus the guide's other buckets, which get its mean and ``is_filled``."""
     gaps = missing_buckets(series, guide).selectExpr("bucket", f"NULL AS {value}", "true is_filled")
     known = series.selectExpr("bucket", value, "false AS is_filled")
     return impute_mean(known.unionByName(gaps), [value], fit_on=series)

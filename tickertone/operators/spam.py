@@ -52,7 +52,8 @@ def flag_spam(
 
 
 def _tests(as_of: str, limits: SpamThresholds) -> dict[str, str]:
-    has_audience = f"{follower_ratio('followers_count', 'friends_count')} > {limits.follower_ratio}D"
+    ratio = follower_ratio("followers_count", "friends_count")
+    has_audience = f"{ratio} > {limits.follower_ratio}D"
     tests = {
         "age_ok": f"{account_age_days('user_created_at', as_of)} > {limits.account_days}",
         "activity_ok": f"statuses_count > {limits.statuses}",

@@ -45,10 +45,7 @@ def replica_drift(docs: DataFrame, changes: DataFrame) -> DataFrame:
     )
     compared = current.join(docs.selectExpr("doc_id", f"{content} AS old"), "doc_id", "left")
     differing = ", ".join(f"if(old.{n} <=> new.{n}, NULL, '{n}')" for n in sorted(_CONTENT))
-    drifted = derive(
-        compared.where("NOT old <=> new"),
-        drift="CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END",
-    )
-    return drifted.selectExpr(
-        "doc_id", "drift", f"if(drift = 'changed', concat_ws(',', {differing}), NULL) changed_fields"
-    )
+    drift = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    fields = f"if(drift = 'changed', concat_ws(',', {differing}), NULL)"
+    drifted = derive(compared.where("NOT old <=> new"), drift=drift)
+    return drifted.selectExpr("doc_id", "drift", f"{fields} AS changed_fields")

@@ -81,7 +81,8 @@ def sentences(rows: str) -> str:
         WITH cut AS (
             SELECT text, list_filter(
                 list_transform(
-                    string_split(regexp_replace(text, '([.!?])[\s\v]', '\1' || chr(1), 'g'), chr(1)),
+                    string_split(regexp_replace(text, '([.!?])[\s\v]', '\1' || chr(1), 'g'),
+                                 chr(1)),
                     lambda piece: regexp_replace(piece, '^[\s\v]+|[\s\v]+$', '', 'g')),
                 lambda piece: piece <> '') AS pieces
             FROM (SELECT DISTINCT text FROM {rows})),

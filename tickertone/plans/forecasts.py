@@ -71,6 +71,11 @@ def bucket_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return autoregression.bucket_width_sweep(finest, SWEPT_WIDTHS)
 
 
+def symbol_sentiment_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """For which symbols the posts that name them improve the linear forecast, and by how much."""
+    return autoregression.sentiment_lift(cashtag_sentiment_prices(spark, folder))
+
+
 def pooled_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every symbol's held-out changes as forecast by one network trained on all symbols."""
     series = Dataset(spark, folder).price_series()

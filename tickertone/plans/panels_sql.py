@@ -5,9 +5,11 @@ from tickertone.plans.prices_sql import PRICE_BUCKETS
 
 _SERIES = f"""
     series AS MATERIALIZED ({PRICE_BUCKETS}),
-    axis AS (SELECT bucket, (rank() OVER (ORDER BY bucket))::INT row_no FROM series GROUP BY bucket),
+    axis AS (
+        SELECT bucket, (rank() OVER (ORDER BY bucket))::INT AS row_no FROM series GROUP BY bucket),
     symbols AS (
-        SELECT symbol, (rank() OVER (ORDER BY symbol))::INT column_no FROM series GROUP BY symbol)"""
+        SELECT symbol, (rank() OVER (ORDER BY symbol))::INT AS column_no
+        FROM series GROUP BY symbol)"""
 
 _ANCHOR_AXIS = """(
     SELECT bucket, rank() OVER (ORDER BY bucket) AS row_no
@@ -40,7 +42,8 @@ def _feature_rows(fill_from: str) -> str:
     }
     filled = (
         f"""coalesce({own[name]},
-                     (SELECT avg(mean_sentiment) FROM moods WHERE company = '{name}' AND {fill_from}))
+                     (SELECT avg(mean_sentiment) FROM moods
+                      WHERE company = '{name}' AND {fill_from}))
             AS {name.lower()}_sentiment"""
         for name in names
     )

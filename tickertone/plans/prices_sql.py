@@ -74,7 +74,8 @@ PRICE_INGEST = f"""
 
 PRICE_UPSERT = f"""
     WITH stored AS (
-        SELECT * FROM {TIMED_BARS} QUALIFY doc_id = max(doc_id) OVER (PARTITION BY symbol, bar_time))
+        SELECT * FROM {TIMED_BARS}
+        QUALIFY doc_id = max(doc_id) OVER (PARTITION BY symbol, bar_time))
     SELECT symbol, bar_time, if(f.symbol IS NULL, s.price_change, f.price_change) AS price_change,
            CASE WHEN f.symbol IS NULL THEN 'kept' WHEN s.symbol IS NULL THEN 'inserted'
                 ELSE 'updated' END AS action

@@ -50,7 +50,8 @@ STREAM_CLOSED_BUCKETS = f"""
 
 STREAM_POPULAR_HASHTAGS = f"""
     SELECT window_start,
-           (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, hashtag))::INT rank,
+           (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, hashtag))::INT
+               AS rank,
            hashtag, count(*) AS n_uses
     FROM (SELECT hashtag, unnest([bucket, bucket - INTERVAL 30 MINUTE]) AS window_start
           FROM {tag_uses(_LIVE_POSTS)})

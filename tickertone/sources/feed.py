@@ -19,7 +19,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     'other' for an object without usable ids, text or times, such as a service notice. Optional
     fields that are missing or mistyped are null.
     """
-    objects = derive_once(lines, "object", parse_strictly("raw_line", _untyped(schemas.STATUS_JSON)))
+    parsed = parse_strictly("raw_line", _untyped(schemas.STATUS_JSON))
+    objects = derive_once(lines, "object", parsed)
     user = schemas.STATUS_JSON["user"]
     opened = derive(
         objects,

@@ -6,6 +6,7 @@ writes just the changed rows, and reading lets them take the place of older rows
 Nothing is ever deleted. A table has one writer at a time and any number of readers.
 """
 
+import datetime
 import json
 import math
 import uuid
@@ -93,31 +94,31 @@ class Table:
             rows = upsert_rows(rows, self._newest(self._scan(later)), self.spec.key)
         return self._visible(rows)
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, on: Sequence[str] = (), since: datetime.date | None = None
+    ) -> DataFrame:
         """The current rows that match a row of ``wanted``, by default on the whole key.
 
-        Only the dates that ``wanted`` names are opened, and the range of its ids lets Parquet
-        skip the rest of the history. Cache ``wanted`` first: Spark then knows its true size, and
-        broadcasts it only while it is small. In a keyed table, match on key columns only.
+        Only the dates that ``wanted`` names are opened, or those from ``since`` on, and the range
+        of its ids lets Parquet skip the rest of the history. ``wanted`` should be free of repeats
+        and cached: Spark then knows its true size, and broadcasts it only while it is small. In a
+        keyed table, match on key columns only.
         """
         if self.is_empty():
             return self.read()
-        on = list(on or self.spec.key)
-        date = self.spec.partition_by if self.spec.partition_by in wanted.columns else None
+        on, date = list(on or self.spec.key), self.spec.partition_by
         ids = [name for name in on if self.spec.schema[name] == "bigint"]
-        dates = f"collect_set({self._partition_folder()})" if date else "count(*)"
-        partitions, *ranges = wanted.selectExpr(
-            dates, *(f"array(min({name}), max({name}))" for name in ids)
-        ).first()
-        rows = self._scan(
-            [
-                folder
-                for partition, folders in self._folders_by_partition().items()
-                if not date or partition in partitions
-                for folder in folders
-            ]
-        )
-        for name, (low, high) in zip(ids, ranges):
+        dates = f"collect_set({self._partition_folder()})" if date in wanted.columns else "count(*)"
+        ranges = (f"array(min({name}), max({name}))" for name in ids)
+        partitions, *id_ranges = wanted.selectExpr(dates, *ranges).first()
+
+        folders = self._manifest().folders
+        if date in wanted.columns:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        if since:
+            folders = [folder for folder in folders if _partition_of(folder) >= f"{date}={since}"]
+        rows = self._scan(folders)
+        for name, (low, high) in zip(ids, id_ranges):
             rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
         rows = rows.join(wanted.select(*on), on, "left_semi")
         return self._visible(self._newest(rows) if self.spec.key else rows)
@@ -199,6 +200,12 @@ class Table:
             *named(n_files="count(*)", n_bytes="sum(length)")
         )
 
+    def unused_folders(self) -> list[str]:
+        """The paths of replaced and abandoned writes, for a retention job to remove in due time."""
+        in_use = {folder.partition("/")[0] for folder in self._manifest().folders}
+        written = self._files.names(f"{self.path}/table_write=*")
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
+
     def _add(
         self,
         rows: DataFrame,
@@ -288,7 +295,7 @@ class Table:
         """Each date's folders, oldest first."""
         histories = defaultdict(list)
         for folder in self._manifest().folders:
-            histories[folder.partition("/")[2]].append(folder)
+            histories[_partition_of(folder)].append(folder)
         return histories
 
     def _manifest(self) -> _Manifest:
@@ -311,3 +318,8 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, TableSpec(dict(rows.dtypes)))
     table.overwrite(rows)
     return table.read()
+
+
+def _partition_of(folder: str) -> str:
+    """The date part of a folder such as 'table_write=.../trade_date=2023-10-02', if it has one."""
+    return folder.partition("/")[2]

@@ -19,7 +19,9 @@ BatchWriter = Callable[[DataFrame, Batch], object]
 def scheduled(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs at the interval, or, without one, until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def for_each_batch(
@@ -76,11 +78,10 @@ class Quarantine:
         return guarded_sink
 
     def replay(self, **changes: str) -> None:
-        """Append the batches that weren't replayed yet, with ``changes`` applied to their columns."""
+        """Append the batches that weren't replayed yet, with ``changes`` to their columns."""
         for stream_id, last_number in self.held.last_batches().items():
             writer = f"replay of {stream_id}"
             done = self._target.last_batches().get(writer, -1)
-            rows = self.held.read().where(
-                f"stream_id = {literal(stream_id)} AND batch_id BETWEEN {done + 1} AND {last_number}"
-            )
+            is_due = f"batch_id BETWEEN {done + 1} AND {last_number}"
+            rows = self.held.read().where(f"stream_id = {literal(stream_id)} AND {is_due}")
             self._target.append(derive(rows, **changes), Batch(writer, last_number))

@@ -18,14 +18,22 @@ SEEN_TABLE = TableSpec(
     partition_by="post_date",
 )
 
-# Runs of every length are kept, since a late post can lengthen one or join two.
+# Runs of every length are kept, since a late post can lengthen one or join two. They are filed by
+# their end, so that a batch opens only the dates that its posts can reach.
 RUN_TABLE = TableSpec(
-    {"user_id": "bigint", "burst_start": "timestamp", "burst_end": "timestamp", "n_posts": "bigint"},
-    key=("user_id", "burst_start"),
+    {
+        "user_id": "bigint",
+        "burst_start": "timestamp",
+        "burst_end": "timestamp",
+        "n_posts": "bigint",
+        "end_date": "date",
+    },
+    key=("user_id", "burst_end"),
+    partition_by="end_date",
 )
 
 _POST = ["user_id", "post_id", "created_at"]
-_SPAN = {"burst_start": "min(burst_start)", "burst_end": "max(burst_end)", "n_posts": "sum(n_posts)"}
+_RUN = {"burst_start": "min(burst_start)", "burst_end": "max(burst_end)", "n_posts": "sum(n_posts)"}
 
 
 def run_author_bursts(
@@ -36,22 +44,27 @@ def run_author_bursts(
     gap_minutes: int = GAP_MINUTES,
 ) -> StreamingQuery:
     """Keep every author's runs of posts that follow each other within ``gap_minutes``."""
-    spark = statuses.sparkSession
-    seen, runs = Table(spark, f"{output}/seen", SEEN_TABLE), Table(spark, f"{output}/runs", RUN_TABLE)
+    seen = Table(statuses.sparkSession, f"{output}/seen", SEEN_TABLE)
+    runs = Table(statuses.sparkSession, f"{output}/runs", RUN_TABLE)
+    reach = named(since=plus_minutes("min(created_at)", -gap_minutes))
+
+    def extend_runs(posts: DataFrame, batch: Batch) -> None:
+        with cached(posts.groupBy("user_id").agg(*reach)) as authors:
+            first_date = authors.selectExpr(utc_date("min(since)")).first()[0]
+            stored = runs.lookup(authors, ["user_id"], since=first_date).join(authors, "user_id")
+            old = stored.where("burst_end >= since").select("user_id", *_RUN)
+            new = join_runs(old.unionByName(short_runs(posts, gap_minutes)), gap_minutes)
+            changes = upsert_rows(derive(old, n_posts="0L"), new, RUN_TABLE.key)
+            runs.upsert(derive(changes, end_date=utc_date("burst_end")), batch, "n_posts = 0")
 
     def update(deliveries: DataFrame, batch: Batch) -> None:
         # Posts are marked as seen last, so that a batch that is run again finds the same new ones.
         with (
             cached(derive(deliveries.distinct(), post_date=utc_date("created_at"))) as posts,
-            cached(posts.join(seen.lookup(posts, _POST), _POST, "left_anti")) as new,
+            cached(posts.join(seen.lookup(posts, _POST), _POST, "left_anti")) as unseen,
         ):
-            earliest = new.groupBy("user_id").agg(*named(since="min(created_at)"))
-            reachable = f"{plus_minutes('burst_end', gap_minutes)} >= since"
-            old = runs.lookup(new, ["user_id"]).join(earliest, "user_id").where(reachable).drop("since")
-            joined = join_runs(old.unionByName(short_runs(new, gap_minutes)), gap_minutes)
-            changes = upsert_rows(derive(old, n_posts="0L"), joined, RUN_TABLE.key)
-            runs.upsert(changes, batch, delete="n_posts = 0")
-            seen.append(new, batch)
+            extend_runs(unseen, batch)
+            seen.append(unseen, batch)
 
     return for_each_batch(statuses.select(*_POST), update, checkpoint, interval)
 
@@ -60,7 +73,8 @@ def read_author_bursts(
     spark: SparkSession, output: str, min_posts: int = MIN_BURST_POSTS
 ) -> DataFrame:
     """The runs that are long enough to be bursts, those still going on included."""
-    return Table(spark, f"{output}/runs", RUN_TABLE).read().where(f"n_posts >= {min_posts}")
+    runs = Table(spark, f"{output}/runs", RUN_TABLE).read()
+    return runs.where(f"n_posts >= {min_posts}").drop("end_date")
 
 
 def short_runs(posts: DataFrame, gap_minutes: int) -> DataFrame:
@@ -68,15 +82,16 @@ def short_runs(posts: DataFrame, gap_minutes: int) -> DataFrame:
 
     However much an author posts, the calendar bounds the rows that are left to sort.
     """
-    singles = posts.selectExpr("user_id", "created_at burst_start", "created_at burst_end", "1 n_posts")
+    singles = derive(posts, burst_start="created_at", burst_end="created_at", n_posts="1")
     span = f"floor(unix_seconds(burst_start) / {gap_minutes * 60})"
-    return singles.groupBy("user_id", *named(span=span)).agg(*named(**_SPAN)).drop("span")
+    return singles.groupBy("user_id", *named(span=span)).agg(*named(**_RUN)).drop("span")
 
 
 def join_runs(runs: DataFrame, gap_minutes: int) -> DataFrame:
     """Join each author's runs that overlap or lie at most ``gap_minutes`` apart."""
-    in_order = "PARTITION BY user_id ORDER BY burst_start, burst_end ROWS BETWEEN UNBOUNDED PRECEDING"
+    order = "PARTITION BY user_id ORDER BY burst_start, burst_end"
+    in_order = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING"
     reach = plus_minutes(f"max(burst_end) OVER ({in_order} AND 1 PRECEDING)", gap_minutes)
     marked = derive(runs, is_first=f"(burst_start <= {reach}) IS NOT TRUE")
     numbered = derive(marked, run=f"count_if(is_first) OVER ({in_order} AND CURRENT ROW)")
-    return numbered.groupBy("user_id", "run").agg(*named(**_SPAN)).drop("run")
+    return numbered.groupBy("user_id", "run").agg(*named(**_RUN)).drop("run")

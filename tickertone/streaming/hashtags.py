@@ -38,7 +38,8 @@ def run_hashtag_sentiment(
 ) -> StreamingQuery:
     """Keep a ``HashtagSeries`` current. A post counts in its own bucket, however late it is."""
     series = HashtagSeries(posts.sparkSession, table)
-    tagged = posts.where("hashtags <> ''").select("hashtags", "created_at", "ingested_at", "sentiment")
+    narrow = posts.select("hashtags", "created_at", "ingested_at", "sentiment")
+    tagged = narrow.where("hashtags <> ''")
     return for_each_batch(tagged, series.add, checkpoint, interval)
 
 
@@ -89,18 +90,17 @@ def run_popular_hashtags(
     starts = ", ".join(plus_minutes("bucket", -i * BUCKET_MINUTES) for i in range(window_buckets))
 
     def update(uses: DataFrame, batch: Batch) -> None:
-        windowed = uses.selectExpr(f"explode(array({starts})) AS window_start", "hashtag", "1 n_uses")
+        windowed = derive(uses, window_start=f"explode(array({starts}))", n_uses="1")
         with cached(_add_up_uses(windowed)) as used:
             counts.merge(used, _add_up_uses, batch)
+            leaders = ranking.lookup(used.select("window_start").distinct(), ["window_start"])
             contenders = (
-                counts.lookup(used)
-                .unionByName(ranking.lookup(used, ["window_start"]), allowMissingColumns=True)
+                leaders.unionByName(counts.lookup(used), allowMissingColumns=True)
                 .groupBy("window_start", "hashtag")
                 .agg(*named(n_uses="max(n_uses)"))
             )
-            ranking.upsert(
-                top_per_key(contenders, ["window_start"], "n_uses DESC, hashtag", limit), batch
-            )
+            ranked = top_per_key(contenders, ["window_start"], "n_uses DESC, hashtag", limit)
+            ranking.upsert(ranked, batch)
 
     uses = explode_hashtags(with_bucket(posts)).select("hashtag", "bucket")
     return for_each_batch(uses, update, checkpoint, interval)

@@ -71,7 +71,8 @@ def run_running_count(
         else:
             log.info("%d posts received, %d stored", *history.append(totals, batch).first())
 
-    counts = statuses.selectExpr("count(*) AS n_received", f"count_if({is_tracked(keywords)}) n_stored")
+    n_stored = f"count_if({is_tracked(keywords)})"
+    counts = statuses.agg(*named(n_received="count(*)", n_stored=n_stored))
     return for_each_batch(counts, report, checkpoint, interval, "complete")
 
 

@@ -101,15 +101,16 @@ def run_replica_hashtag_sentiment(
         return explode_hashtags(with_bucket(_surviving(versions)))
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        # The replica is written last, so that a batch that is run again finds the same old versions.
+        # The replica is written last, so that a batch that is run again finds the same old rows.
         with (
             cached(deciding_changes(entries)) as arrived,
             cached(replica.lookup(arrived)) as old,
             cached(deciding_changes(old.unionByName(arrived))) as new,
             cached(uses(old.unionByName(new)).select(*key).distinct()) as affected,
         ):
-            affected.count()
-            current = uses(upsert_rows(replica.read(), new, ["doc_id"]))
+            earliest = affected.selectExpr("nvl(unix_seconds(min(bucket)), 0)").first()[0]
+            recent = replica.read().where(f"created_at >= timestamp_seconds({earliest})")
+            current = uses(upsert_rows(recent, new, ["doc_id"]))
             rows = hashtag_means(current.join(affected, key, "left_semi"))
             revised = derive(affected.join(rows, key, "left"), week=utc_week("bucket"))
             report.upsert(revised, batch, delete="n IS NULL")

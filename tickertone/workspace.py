@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
@@ -61,7 +64,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that one's small stages don't idle the cluster."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as threads:
