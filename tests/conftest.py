@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.market import write_market
 from tests.odd_rows import write_with_odd_rows
 from tickertone.session import build_session
 from tickertone.sources.dataset import Dataset
@@ -13,6 +14,9 @@ from tickertone.sources.files import Files
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Hundreds of tiny jobs run faster on the JVM's quick compiler alone.
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_compiler)
     # The zone has clock changes and an offset of half an hour, so any reliance on it shows.
     session = build_session(
         "local[*]",
@@ -43,6 +47,12 @@ def folder(data_root, tmp_path_factory) -> str:
     return write_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def market_folder(tmp_path_factory) -> str:
+    """A small made-up market in which the posts about the target foretell its price."""
+    return write_market(tmp_path_factory.mktemp("market"))
+
+
 @pytest.fixture(scope="session")
 def data(spark, folder) -> Dataset:
     return Dataset(spark, folder)

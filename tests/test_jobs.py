@@ -127,6 +127,16 @@ def test_the_post_layout_keeps_every_post_in_one_shard(spark, folder):
     assert all(0.15 < sizes[shard] / len(shard_of_post) < 0.35 for shard in range(4))
 
 
+def test_the_bar_layout_keeps_every_bar_id_in_one_shard(spark, market_folder):
+    placed = upkeep.bar_table_layout(spark, market_folder).toArrow()
+    sql = """
+        SELECT doc_id, bar_id, symbol, try_strptime(trade_date, '%Y%m%d')::DATE AS trade_date
+        FROM bar_docs"""
+    assert_same(placed.drop_columns("shard"), run_sql(sql, market_folder))
+    shard_of_bar = set(rows_of(placed.select(["bar_id", "shard"])))
+    assert len(shard_of_bar) == len(dict(shard_of_bar))
+
+
 def test_the_bar_layout_is_sorted_and_pruned_by_date(data, tmp_path):
     docs = data.table("bar_docs").where("trade_date < '20231005' OR trade_date > '20231130'")
     table = write_bar_layout(docs, f"{tmp_path}/bars")

@@ -174,6 +174,12 @@ def test_peers_across_blocks_match_all_pairwise_correlations(spark, monkeypatch)
     assert_rows(similarity.symbol_peers(panel_of(spark, wide)), expected)
 
 
+def test_still_and_rare_symbols_have_no_peers(spark, market_folder):
+    closest = forecasts.symbol_peers(spark, market_folder).where("rank = 1")
+    expected = [("WXB", "WILD"), ("WILD", "WXB"), ("QV", "WILD")]
+    assert_rows(closest.select("symbol", "peer"), expected)
+
+
 def test_clustered_symbols_are_nearest_to_their_own_mean(spark, medium_folder):
     series = run_sql(prices_sql.PRICE_BUCKETS, medium_folder).to_pandas()
     changes = series.pivot(index="symbol", columns="bucket", values="price_change")

@@ -8,7 +8,6 @@ import pytest
 
 from tests.comparing import assert_rows, assert_same, rows_of, run_sql
 from tickertone.jobs import publishing
-from tickertone.jobs.analysis import run_analysis
 from tickertone.models import mixing
 from tickertone.models.lstm import Network
 from tickertone.models.pooled import PooledForecaster
@@ -56,34 +55,66 @@ def test_no_samples_give_no_predictions(planted):
     assert fit_forecaster(none, ["id"], 3).predict(none).count() == 0
 
 
-def test_the_analysis_saves_forecasts_that_beat_zero_in_training(data, tmp_path):
-    study = replace(STUDY, training=Training(epochs=1))
-    inputs = data.posts(), data.price_series(), data.companies()
-    first = run_analysis(*inputs, study, str(tmp_path)).toArrow()
-    assert first.num_rows == 7 and min(first["n_rows"].to_pylist()) > 0
-    assert_same(run_analysis(*inputs, STUDY, str(tmp_path)), first)
-
-    for name, sql in [
-        ("price_forecast", panels_sql.PRICE_SAMPLES),
-        ("sentiment_forecast", panels_sql.SENTIMENT_SAMPLES),
-    ]:
-        saved = Table(data.spark, f"{tmp_path}/{name}").read()
-        labels = f"SELECT DISTINCT bucket, split, label AS actual FROM ({sql})"
-        assert_same(saved.drop("prediction"), run_sql(labels, data.folder))
-        train = saved.where("split = 'train'").drop("bucket").toPandas()
-        assert train.prediction.nunique() > 1
-        assert ((train.prediction - train.actual) ** 2).mean() < (train.actual**2).mean()
-
-
-def test_the_comparison_scores_both_models_on_the_same_samples(spark, folder):
-    without, with_sentiment = sorted(forecasts.forecast_comparison(spark, folder).collect())
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (forecasts.price_forecast, panels_sql.PRICE_SAMPLES),
+        (forecasts.sentiment_forecast, panels_sql.SENTIMENT_SAMPLES),
+    ],
+    ids=["prices", "sentiment"],
+)
+def test_forecasts_cover_all_samples_and_beat_zero_in_training(spark, folder, query, sql):
+    found = query(spark, folder).toArrow()
+    labels = f"SELECT DISTINCT bucket, split, label AS actual FROM ({sql})"
+    assert_same(found.drop_columns("prediction"), run_sql(labels, folder))
+    train = found.to_pandas().query("split == 'train'")
+    assert train.prediction.nunique() > 1
+    assert ((train.prediction - train.actual) ** 2).mean() < (train.actual**2).mean()
+
+
+def test_the_test_period_has_no_influence_on_the_model(spark, market_folder, tmp_path):
+    usual, shocked = (
+        forecasts.price_forecast(spark, folder).toArrow().sort_by("bucket").to_pandas()
+        for folder in (market_folder, write_market(tmp_path, last_day_shock=5))
+    )
+    assert not usual.actual.equals(shocked.actual)
+    assert usual.query("split == 'train'").equals(shocked.query("split == 'train'"))
+
+
+def test_the_comparison_finds_sentiment_that_foretells_the_price(spark, market_folder):
+    without, with_sentiment = sorted(forecasts.forecast_comparison(spark, market_folder).collect())
     assert (without.feature_set, with_sentiment.feature_set) == ("price", "price_sentiment")
-    assert without[1:4] == pytest.approx(with_sentiment[1:4]) and without.n_test > 0
-    assert without.mse != with_sentiment.mse
+    assert without[1:4] == pytest.approx(with_sentiment[1:4])
+    assert with_sentiment.mse < 0.5 * without.mse
     for row in (without, with_sentiment):
         assert row.mae <= row.rmse == pytest.approx(row.mse**0.5)
 
 
+def test_a_second_analysis_leaves_the_same_tables(spark, market_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(forecasts, "STUDY", replace(STUDY, training=Training(epochs=1)))
+    monkeypatch.setattr(forecasts, "new_folder", lambda *_: str(tmp_path))
+    first = forecasts.analysis_run(spark, market_folder).toArrow()
+    assert sorted(first["output"].to_pylist()) == sorted(path.name for path in tmp_path.iterdir())
+    assert first.num_rows == 7 and min(first["n_rows"].to_pylist()) > 0
+    assert_same(forecasts.analysis_run(spark, market_folder), first)
+    saved = Table(spark, f"{tmp_path}/feature_panel").read()
+    assert_same(saved, run_sql(panels_sql.FEATURE_PANEL, market_folder))
+
+
+def test_pooled_forecasts_are_in_each_symbols_own_units(spark, market_folder):
+    found = forecasts.pooled_forecast(spark, market_folder).toArrow().to_pandas()
+    assert (found.query("symbol == 'STILL'").prediction == 0).all()
+    for symbol in ("WXB", "WILD"):
+        own = found[found.symbol == symbol]
+        assert ((own.prediction - own.actual) ** 2).mean() < 0.3 * (own.actual**2).mean()
+
+
+def test_next_moves_are_published_for_symbols_with_enough_history(spark, market_folder):
+    moves = forecasts.next_move_forecast(spark, market_folder).toArrow().to_pandas()
+    assert sorted(moves.symbol) == ["QV", "STILL", "WILD", "WXB"]
+    assert np.isfinite(moves.prediction).all() and (moves.input_to < moves.last_bucket).all()
+
+
 def test_the_pooled_network_beats_zero_and_is_saved_exactly(spark, medium_folder, tmp_path):
     series, model = Dataset(spark, medium_folder).price_series(), f"{tmp_path}/model"
     tested = publishing.train_pooled_forecaster(series, model)

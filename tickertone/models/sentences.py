@@ -34,7 +34,10 @@ class SentenceModel:
 
     @classmethod
     def fit(cls, rated: DataFrame) -> "SentenceModel":
-        """Fit to the rows with a valid ``rating``. Repeats are fitted as one heavier row."""
+        """Fit to the rows with a valid ``rating``. Repeats are fitted as one heavier row.
+
+        The one thing known beforehand is that saying nothing is neutral.
+        """
         silence = rated.sparkSession.sql(f"SELECT '' AS sentence, {NEUTRAL} AS rating")
         examples = (
             rated.where(IS_RATED)

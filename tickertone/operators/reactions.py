@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickertone.functions.sql import derive, derive_once, named
+from tickertone.functions.sql import derive, named
 from tickertone.functions.text import cashtags
 from tickertone.functions.times import BUCKET_MINUTES, plus_minutes, utc_date
 from tickertone.operators.companies import (
@@ -15,7 +15,9 @@ from tickertone.operators.companies import (
 )
 from tickertone.operators.hashtags import with_bucket
 from tickertone.operators.prices import daily_price_summary, priced_minutes
-from tickertone.workspace import materialize
+from tickertone.workspace import broadcast_if_small, materialize
+
+SALTS = 256
 
 
 def explode_cashtags(posts: DataFrame) -> DataFrame:
@@ -45,46 +47,34 @@ def cashtag_sentiment_prices(
 def post_price_reaction(posts: DataFrame, bars: DataFrame, minutes: int = 30) -> DataFrame:
     """Per post and named symbol, the move between its last bars before and after the post.
 
-    Both bars lie within ``minutes`` of the post. Time is cut into spans of that length, and a post
-    meets one row with the bars of its own span and the two beside it. So this as-of join is an
-    equi-join with one partner per post. Both sides enter it freshly shuffled, which lets Spark
-    split a span that holds a large share of the posts.
+    Both bars lie within ``minutes`` of the post. They are looked up once per symbol and minute
+    that posts ask about, and a salt spreads the posts of a busy minute over many tasks.
     """
-
-    def span(instant: str) -> str:
-        return f"floor(unix_seconds({instant}) / {minutes * 60})"
-
-    def last_bar(condition: str) -> str:
-        return f"array_max(filter(bars, bar -> {condition}))"
-
-    spans = (
-        priced_minutes(bars)
-        .groupBy("symbol", *named(span=span("bar_time")))
-        .agg(*named(bars="collect_list(struct(bar_time, price_change))"))
-    )
-    surroundings = materialize(
-        spans.selectExpr("symbol", "explode(sequence(span - 1, span + 1)) AS span", "bars")
-        .groupBy("symbol", "span")
-        .agg(*named(bars="flatten(collect_list(bars))"))
+    mentions = materialize(
+        explode_cashtags(with_bucket(posts)).selectExpr(
+            "doc_id",
+            "symbol",
+            "sentiment",
+            "created_at",
+            f"{_minute_number('created_at')} AS minute",
+            f"pmod(xxhash64(doc_id), {SALTS}) AS salt",
+        )
     )
-    mentions = explode_cashtags(with_bucket(posts)).selectExpr(
-        "doc_id", "symbol", "sentiment", "created_at", f"{span('created_at')} AS span"
-    )
-    before = last_bar(f"bar.bar_time BETWEEN {plus_minutes('created_at', -minutes)} AND created_at")
-    after = last_bar(
-        f"bar.bar_time > created_at AND bar.bar_time <= {plus_minutes('created_at', minutes)}"
-    )
-    joined = mentions.join(surroundings, ["symbol", "span"])
-    matched = derive_once(joined, "bar", f"struct({before} AS before, {after} AS after)")
-    return matched.where("bar.before IS NOT NULL AND bar.after IS NOT NULL").selectExpr(
-        "doc_id",
-        "symbol",
-        "sentiment",
-        "bar.before.bar_time AS before_time",
-        "bar.after.bar_time AS after_time",
-        "bar.before.price_change AS change_before",
-        "bar.after.price_change AS change_after",
-        "bar.after.price_change - bar.before.price_change AS move",
+    key = ["symbol", "minute", "salt"]
+    answers = _bars_around(mentions.select(*key).distinct(), priced_minutes(bars), minutes)
+    return (
+        mentions.join(answers.dropna(), key)
+        .where(f"before.bar_time >= {plus_minutes('created_at', -minutes)}")
+        .selectExpr(
+            "doc_id",
+            "symbol",
+            "sentiment",
+            "before.bar_time AS before_time",
+            "after.bar_time AS after_time",
+            "before.price_change AS change_before",
+            "after.price_change AS change_after",
+            "after.price_change - before.price_change AS move",
+        )
     )
 
 
@@ -144,8 +134,9 @@ def overnight_sentiment(
     said = tag_companies(with_bucket(posts), companies).selectExpr(
         "company", "created_at", "sentiment", f"unix_date({utc_date('created_at')}) AS day"
     )
+    nights_by_day = broadcast_if_small(nights.selectExpr("*", f"explode({dates}) AS day"))
     moods = (
-        said.join(nights.selectExpr("*", f"explode({dates}) AS day"), ["company", "day"])
+        said.join(nights_by_day, ["company", "day"])
         .where("created_at > closed_at AND created_at < opened_at")
         .groupBy("company", "trade_date")
         .agg(*named(n_posts="count(*)", mean_sentiment="avg(sentiment)"))
@@ -153,3 +144,31 @@ def overnight_sentiment(
     return nights.join(moods, ["company", "trade_date"], "left").selectExpr(
         "company", "trade_date", "nvl(n_posts, 0) AS n_posts", "mean_sentiment", "close_change"
     )
+
+
+def _bars_around(questions: DataFrame, bars: DataFrame, minutes: int) -> DataFrame:
+    """Add the symbol's last bar ``before``, up to the ``minute``, and its last one ``after``.
+
+    Time is cut into spans of ``minutes``, and a question meets the bars of its own span and of
+    the two beside it, one short array each. So this as-of join is an equi-join.
+    """
+
+    def last_bar(first: int, last: int) -> str:
+        is_near = f"{_minute_number('bar.bar_time')} - minute BETWEEN {first} AND {last}"
+        return f"max(array_max(filter(bars, bar -> {is_near})))"
+
+    span = f"floor({_minute_number('bar_time')} / {minutes})"
+    spans = bars.groupBy("symbol", *named(span=span)).agg(
+        *named(bars="collect_list(struct(bar_time, price_change))")
+    )
+    own_span = f"floor(minute / {minutes})"
+    return (
+        derive(questions, span=f"explode(sequence({own_span} - 1, {own_span} + 1))")
+        .join(spans, ["symbol", "span"])
+        .groupBy(*questions.columns)
+        .agg(*named(before=last_bar(-minutes, 0), after=last_bar(1, minutes)))
+    )
+
+
+def _minute_number(instant: str) -> str:
+    return f"floor(unix_seconds({instant}) / 60)"

@@ -11,7 +11,7 @@ MAX_BATCH_BYTES = 64 << 30
 
 # Below the first size a table isn't worth sharing out. From the second size per core on, Parquet's
 # row groups already give every core a piece.
-_TINY_BYTES, _ROW_GROUP_BYTES = 256 << 10, 128 << 20
+SMALL_TABLE_BYTES, ROW_GROUP_BYTES = 4 << 20, 128 << 20
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LINE_COLUMNS = ("_metadata.file_path AS file_name", "value AS raw_line")
@@ -30,10 +30,9 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if not _TINY_BYTES < n_bytes < cores * _ROW_GROUP_BYTES:
+    if not SMALL_TABLE_BYTES < n_bytes < cores * ROW_GROUP_BYTES:
         return False
-    pieces = scan.selectExpr("spark_partition_id()")
-    return pieces.rdd.getNumPartitions() * 2 <= cores or pieces.distinct().count() * 2 <= cores
+    return scan.selectExpr("spark_partition_id()").distinct().count() * 2 <= cores
 
 
 def stream_parquet(

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.sql import derive, identifier, literal, named
-from tickertone.operators.rows import first_per_key, upsert_rows
+from tickertone.operators.rows import first_per_key
 from tickertone.schemas import Schema, ddl, sql_type
 from tickertone.sources.files import Files
 from tickertone.workspace import cached, materialize
@@ -85,13 +85,15 @@ class Table:
         return batch is not None and self.last_batches().get(batch.writer, -1) >= batch.number
 
     def read(self) -> DataFrame:
-        """The current rows. Only rows written after a date's first write are sorted by key."""
+        """The current rows. A date's first write, usually its largest, is only filtered."""
         if not self.spec.key:
             return self._visible(self._scan(self._manifest().folders))
         histories = self._folders_by_partition().values()
         rows = self._scan([folders[0] for folders in histories])
         if later := [folder for folders in histories for folder in folders[1:]]:
-            rows = upsert_rows(rows, self._newest(self._scan(later)), self.spec.key)
+            changes = self._scan(later)
+            unchanged = rows.join(changes, list(self.spec.key), "left_anti")
+            rows = unchanged.unionByName(self._newest(changes, later))
         return self._visible(rows)
 
     def lookup(
@@ -121,7 +123,7 @@ class Table:
         for name, (low, high) in zip(ids, id_ranges):
             rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
         rows = rows.join(wanted.select(*on), on, "left_semi")
-        return self._visible(self._newest(rows) if self.spec.key else rows)
+        return self._visible(self._newest(rows, folders))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
@@ -235,9 +237,7 @@ class Table:
 
     def _regroup(self, folders: list[str], files_wanted: dict[str, int]) -> DataFrame:
         """The folders' rows, arranged so that each date is written as the wanted few files."""
-        rows = self._scan(folders)
-        if self.spec.key:
-            rows = self._newest(rows)
+        rows = self._newest(self._scan(folders), folders)
         identity = ", ".join(self.spec.key) or "_metadata.file_path, _metadata.row_index"
         counts = ", ".join(f"{literal(name)}, {n}" for name, n in files_wanted.items())
         partition = self._partition_folder()
@@ -278,7 +278,10 @@ class Table:
             *(f"{self.path}/{folder}" for folder in folders)
         )
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Each key's last version among rows of the folders; a single write needs no shuffle."""
+        if not self.spec.key or len(set(map(_partition_of, folders))) == len(folders):
+            return rows
         return first_per_key(rows, self.spec.key, "table_write DESC")
 
     def _visible(self, rows: DataFrame) -> DataFrame:
