@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.schemas import Schema, ddl
-from tickertone.sources.dataset import TABLES
 
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> DataFrame:
@@ -24,10 +23,9 @@ def frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> Data
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

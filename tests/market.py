@@ -12,6 +12,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tickertone.schemas import TEXT_ENCODED
+
 DAYS, BUCKETS_PER_DAY = 16, 12
 
 
@@ -36,9 +38,10 @@ def write_market(folder: Path, last_day_shock: float = 0) -> str:
         for time, mood in zip(times, moods)
     ]
     posts += [posts[0] | {"sentiment": "NaN"}, posts[0] | {"created_at": None}]
+    blank = dict.fromkeys(TEXT_ENCODED, "")
     tables = {
         "bar_docs": [bar | {"doc_id": number} for number, bar in enumerate(bars)],
-        "post_docs": [post | {"doc_id": number} for number, post in enumerate(posts)],
+        "post_docs": [blank | post | {"doc_id": number} for number, post in enumerate(posts)],
         "companies": [{"company": "Quvio", "symbol": "QV", "aliases": ["quvio"]}],
     }
     for name, rows in tables.items():

@@ -97,6 +97,15 @@ def test_only_small_tables_are_broadcast(spark, monkeypatch):
     assert workspace.broadcast_if_small(long) is long
 
 
+def test_repeated_self_joins_keep_their_size_estimate_small(spark):
+    rows = spark.range(10)
+    for _ in range(3):
+        rows = workspace.write_intermediate(rows.join(rows, "id"))
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", printed.getvalue())
+
+
 def test_an_overlong_settings_list_is_refused(data, monkeypatch):
     monkeypatch.setattr(settings, "MAX_ENTRIES", 10)
     with pytest.raises(ValueError, match="settings list"):

@@ -39,9 +39,9 @@ def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
 
 
 def derive_once(df: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add or replace a costly column that later steps filter on.
+    """Add or replace a costly column that a later filter or lambda mentions.
 
-    Spark moves a filter below the projection it depends on by copying the expression into it, so
-    a parse would run once per mention. Filters don't move past a generator of their column.
+    Spark copies a projected expression into such places, so it would run once per mention or once
+    per array element. A column that comes out of a generator is never copied.
     """
     return df.withColumn(name, F.expr(f"explode(array({expression}))"))

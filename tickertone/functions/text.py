@@ -4,7 +4,10 @@ from collections.abc import Iterable
 
 from tickertone.functions.sql import literal
 
-TOKEN = "[A-Za-z0-9]+"
+# Java's Alnum class holds the ASCII letters and digits only.
+TOKEN = r"\p{Alnum}++"
+PLAIN_WORD = f"(?<![^ ]){TOKEN}(?![^ ])"
+HASHTAG = "#(?<![^ ]#)[^ ]*+"
 CASHTAG = r"\$([A-Za-z]+(?:\.[A-Za-z]+)?)"
 MENTION = "@([A-Za-z0-9_]+)"
 
@@ -28,18 +31,19 @@ def string_or_empty(text: str) -> str:
 
 def text_length(text: str) -> str:
     """Length in UTF-16 units, as the stored posts count it: most emoji are two."""
-    return f"int(octet_length(encode({text}, 'UTF-16BE')) div 2)"
+    units = f"int(octet_length(encode({text}, 'UTF-16BE')) div 2)"
+    return f"if(octet_length({text}) = length({text}), octet_length({text}), {units})"
 
 
 def extract_hashtags(text: str) -> str:
     """The space-separated pieces that start with '#', keeping order, case and repeats."""
-    tags = f"filter(split({text}, ' '), piece -> startswith(piece, '#'))"
+    tags = f"regexp_extract_all({text}, {literal(HASHTAG)}, 0)"
     return f"if(NOT contains({text}, '#'), array(), {tags})"
 
 
 def only_words(text: str) -> str:
     """The text without the space-separated pieces that aren't wholly ASCII letters and digits."""
-    words = f"filter(split({text}, ' '), piece -> {matches('piece', TOKEN)})"
+    words = f"regexp_extract_all({text}, {literal(PLAIN_WORD)}, 0)"
     return string_or_empty(f"array_join({words}, ' ')")
 
 

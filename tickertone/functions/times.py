@@ -6,40 +6,23 @@ from tickertone.functions.text import matches
 EXCHANGE_ZONE = "America/New_York"
 BUCKET_MINUTES = 30
 
-# yyyy-MM-ddTHH:mm:ss.SSS and an offset of at most 18 hours, as in 2023-10-02T09:31:05.000-0500.
-INSTANT = (
-    r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
-    r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
-)
+# Times are written with milliseconds and an offset, as in 2023-10-02T09:31:05.000-0500.
+INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
+_INSTANT_SHAPE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d{4}"
 
 
 def parse_instant(text: str) -> str:
-    """The instant named by text in the ``INSTANT`` format; null for anything else.
-
-    The fields have fixed positions, and adding them up is several times faster than a formatter.
-    """
-
-    def field(start: int, width: int = 2) -> str:
-        return f"try_cast(substr({text}, {start}, {width}) AS INT)"
-
-    days = f"unix_date(try_cast(substr({text}, 1, 10) AS DATE))"
-    offset = f"if(substr({text}, 24, 1) = '-', -1, 1) * ({field(25)} * 60 + {field(27)})"
-    minutes = f"{days} * 1440L + {field(12)} * 60 + {field(15)} - {offset}"
-    millis = f"({minutes}) * 60000 + {field(18)} * 1000 + {field(21, 3)}"
-    return f"CASE WHEN {matches(text, INSTANT)} THEN timestamp_millis({millis}) END"
+    """The instant named by text in ``INSTANT_FORMAT``; null for anything else."""
+    return f"CASE WHEN {matches(text, _INSTANT_SHAPE)} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def format_instant(instant: str) -> str:
-    """The instant as text in the ``INSTANT`` format, at offset +0000."""
-
-    def field(cycle_ms: int, unit_ms: int, width: int = 2) -> str:
-        return f"lpad(pmod(unix_millis({instant}), {cycle_ms}) div {unit_ms}, {width}, '0')"
+    """The instant as text in ``INSTANT_FORMAT``, at offset +0000.
 
-    return (
-        f"concat(string({utc_date(instant)}), 'T', {field(86_400_000, 3_600_000)}, ':', "
-        f"{field(3_600_000, 60_000)}, ':', {field(60_000, 1000)}, '.', {field(1000, 1, 3)}, "
-        "'+0000')"
-    )
+    ``to_json`` can be told a zone, whereas ``date_format`` always uses the session's.
+    """
+    options = f"map('timeZone', 'UTC', 'timestampFormat', {literal(INSTANT_FORMAT)})"
+    return f"""nvl2({instant}, btrim(to_json(array({instant}), {options}), '["]'), NULL)"""
 
 
 def time_bucket(instant: str, minutes: int = BUCKET_MINUTES) -> str:

@@ -38,9 +38,11 @@ def backfill_posts(
 ) -> None:
     """Append the posts in the JSON-lines files under ``source``, and quarantine the bad lines.
 
-    A file that a table already has rows from adds none, so landed files mustn't change.
+    Posts are written last, and a file that has some in the table isn't parsed again. So landed
+    files mustn't change.
     """
     posts, rejects = Table(spark, table, POST_TABLE), Table(spark, quarantine, LINE_QUARANTINE)
-    with cached(parse_feed_lines(read_lines(spark, source))) as lines:
+    new_lines = posts.without_stored(read_lines(spark, source), ["file_name"])
+    with cached(parse_feed_lines(new_lines)) as lines:
         rejects.insert_missing(feed_rejects(lines), ["file_name"])
-        posts.insert_missing(to_post_rows(feed_statuses(lines), enrichment), ["file_name"])
+        posts.append(to_post_rows(feed_statuses(lines), enrichment))

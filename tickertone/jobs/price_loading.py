@@ -54,12 +54,15 @@ REJECT_TABLE = TableSpec(
 
 
 def ingest_prices(payloads: DataFrame, table: str, rejects: str) -> DataFrame:
-    """Append the bars of the fetches that the table doesn't have yet; return it as read back."""
+    """Append the bars of the fetches that the table doesn't have yet; return it as read back.
+
+    Bars are written last, so a fetch that has some is complete and isn't even parsed again.
+    """
     spark = payloads.sparkSession
     bars = Table(spark, table, BAR_TABLE)
-    with cached(parse_charts(payloads)) as entries:
+    with cached(parse_charts(bars.without_stored(payloads, ["fetch_id"]))) as entries:
         Table(spark, rejects, REJECT_TABLE).insert_missing(chart_rejects(entries), ["fetch_id"])
-        bars.insert_missing(chart_bars(entries), ["fetch_id"])
+        bars.append(chart_bars(entries))
     return bars.read()
 
 

@@ -22,11 +22,12 @@ class PretrainedModel:
     """A folder that all executors can read, with ``model.onnx`` and ``tokenizer.json``.
 
     The model takes ``input_ids`` and, if it likes, ``attention_mask`` and ``token_type_ids``. It
-    returns five logits per row, from very negative to very positive.
+    returns five logits per row, from very negative to very positive. ``max_tokens`` is the longest
+    row that it can take, or None if it has no limit.
     """
 
     folder: str
-    max_tokens: int = 512
+    max_tokens: int | None = 512
 
     def classify(self, sentences: DataFrame) -> DataFrame:
         """Add the class of each ``sentence`` as ``predicted``. A task loads the model once."""
@@ -47,7 +48,10 @@ class PretrainedModel:
 
         tokenizer = Tokenizer.from_buffer(read_bytes(f"{self.folder}/tokenizer.json"))
         tokenizer.no_padding()
-        tokenizer.enable_truncation(self.max_tokens)
+        tokenizer.no_truncation()
+        if self.max_tokens:
+            # What is cut off comes back as further windows.
+            tokenizer.enable_truncation(self.max_tokens)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         model = read_bytes(f"{self.folder}/model.onnx")

@@ -25,7 +25,7 @@ _ANY_SENTENCE = "."
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Learns a weight per term, and rounds a sentence's sum of weights to the nearest class.
+    """Learns a weight per term, and gives a sentence the class nearest to its sum of weights.
 
     Regression uses the order of the classes, which separate classifiers would have to learn.
     """

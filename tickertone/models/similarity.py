@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import dot
-from tickertone.functions.sql import derive, named
+from tickertone.functions.sql import derive, derive_once, named
 from tickertone.models.arrays import to_matrix
 from tickertone.operators.panel import Panel
 from tickertone.operators.rows import top_per_key
@@ -96,7 +96,7 @@ def symbol_clusters(panel: Panel, k: int = 8, seed: int = 0) -> DataFrame:
         "bigint(size(array_compact(history))) AS n_buckets",
         "transform(history, change -> nvl(change, 0)) AS changes",
     )
-    moving = derive(filled, length=f"sqrt({dot('changes', 'changes')})").where("length > 0")
+    moving = derive_once(filled, "length", f"sqrt({dot('changes', 'changes')})").where("length > 0")
     symbols = materialize(
         moving.selectExpr("symbol", "n_buckets", "transform(changes, c -> c / length) AS direction")
     )

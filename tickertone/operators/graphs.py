@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import named
-from tickertone.workspace import broadcast_if_small, materialize
+from tickertone.workspace import broadcast_if_small, materialize, write_intermediate
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 5
@@ -38,20 +38,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = DAMPING) -> Da
     degrees = named(out_degree="sum(leaving)", in_degree="sum(arriving)")
     nodes = materialize(links.selectExpr(ends).dropna().groupBy("node").agg(*degrees))
     n_nodes = max(nodes.count(), 1)
-    to_targets = (
-        links.dropna()
-        .withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .selectExpr("node AS source", "target", f"{damping}D / out_degree AS share")
-    )
-    to_base = nodes.selectExpr("node", "NULL", f"if(out_degree = 0, 1, 1 - {damping}D) / {n_nodes}")
-    shares = materialize(
-        to_targets.union(to_base)
-        .selectExpr("explode(array(source, NULL)) AS source", "target", "share")
-        .groupBy("source", "target")
-        .agg(*named(share="sum(share)"))
-    )
-
+    shares = materialize(_shares(links.dropna(), nodes, n_nodes, damping))
     held = shares.where("source IS NULL AND target IS NULL").selectExpr(
         "target AS node", f"1D / {n_nodes} AS amount"
     )
@@ -97,6 +84,23 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     return reached
 
 
+def _shares(links: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The ``share`` of what a ``source`` holds that goes to a ``target``; null is the base."""
+    to_targets = (
+        links.withColumnRenamed("source", "node")
+        .join(nodes, "node")
+        .selectExpr("node", "target", f"{damping}D / out_degree AS share")
+    )
+    kept_back = f"if(out_degree = 0, 1, 1 - {damping}D)"
+    to_base = nodes.selectExpr("node", "NULL AS target", f"{kept_back} / {n_nodes} AS share")
+    return (
+        to_targets.unionByName(to_base)
+        .selectExpr("explode(array(node, NULL)) AS source", "target", "share")
+        .groupBy("source", "target")
+        .agg(*named(share="sum(share)"))
+    )
+
+
 def _join_up_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -137,7 +141,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_roots(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(*named(lowest="min(root)")))
+    return write_intermediate(edges.groupBy("node").agg(*named(lowest="min(root)")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

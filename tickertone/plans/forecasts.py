@@ -1,4 +1,4 @@
-"""Queries that fit and judge forecasters."""
+"""Queries that fit and score forecasters."""
 
 from pyspark.sql import DataFrame, SparkSession
 

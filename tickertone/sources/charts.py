@@ -33,7 +33,8 @@ def read_charts(requests: DataFrame, url_template: str, tasks: int | None = None
 
     The template has the fields ``{symbol}`` and ``{date}``, as in
     ``https://prices.example/{symbol}/{date:%Y%m%d}``, and may also point into a file system.
-    ``tasks`` limits the number of requests in flight. A failure is recorded, never raised.
+    ``tasks`` limits the number of requests in flight. A failure is recorded, never raised. Every
+    action on the result fetches anew, so write it once and work with what was written.
     """
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,10 +67,7 @@ def as_payloads(charts: DataFrame) -> DataFrame:
 
 def chart_url(url_template: str, symbol: str, fetch_date: date) -> str:
     """The address of one chart, with the symbol escaped so that it stays one path segment."""
-    escaped = quote(symbol, safe="")
-    if not _is_web(url_template):
-        # The address is decoded once into a path, and the file's name keeps the escapes.
-        escaped = quote(escaped.replace(".", "%2E") if not symbol.strip(".") else escaped)
+    escaped = quote(symbol, safe="") if symbol.strip(".") else "%2E" * len(symbol)
     return url_template.format(symbol=escaped, date=fetch_date)
 
 
@@ -94,12 +92,8 @@ def fetch(url: str) -> tuple[str | None, str | None]:
     return None, error
 
 
-def _is_web(url: str) -> bool:
-    return urlsplit(url).scheme in ("http", "https")
-
-
 def _download(url: str) -> bytes:
-    if _is_web(url):
+    if urlsplit(url).scheme in ("http", "https"):
         with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
             return response.read()
     return read_bytes(url)

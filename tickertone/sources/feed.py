@@ -20,31 +20,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     fields that are missing or mistyped are null.
     """
     parsed = parse_strictly("raw_line", _untyped(schemas.STATUS_JSON))
-    objects = derive_once(lines, "object", parsed)
-    user = schemas.STATUS_JSON["user"]
-    opened = derive(
-        objects,
-        author=f"try_cast(object.user AS {_untyped(user)})",
-        place=f"try_cast(object.geo AS {_untyped(schemas.GEO)})",
-    )
-    sources = {
-        **{name: f"object.{name}" for name in ("received_at", "created_at", "text", "lang")},
-        **{name: f"place.{name}" for name in schemas.GEO},
-        **{name: f"author.{name.removeprefix('user_')}" for name in ("user_id", *schemas.PROFILE)},
-        "post_id": "object.id",
-    }
-    types = {**schemas.STATUS, **schemas.GEO, **schemas.PROFILE}
-    times = [name for name in sources if types[name] == "timestamp"]
-    written = {
-        name: typed_value(source, "string" if name in times else types[name])
-        for name, source in sources.items()
-    }
-    flat = derive(derive(opened, **written), **{name: parse_instant(name) for name in times})
-    statuses = derive(
-        flat,
-        geo=f"struct({', '.join(schemas.GEO)})",
-        profile=f"struct({', '.join(schemas.PROFILE)})",
-    )
+    statuses = _with_status_columns(derive_once(lines, "object", parsed))
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)
     is_blank = matches("raw_line", r"(?U)\s*+")
     kind = f"""
@@ -52,7 +28,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
              WHEN object IS NOT NULL THEN 'other'
              WHEN {is_blank} THEN 'blank'
              ELSE 'malformed' END"""
-    return statuses.selectExpr(*lines.columns, f"{kind} AS kind", *schemas.STATUS)
+    return derive_once(statuses, "kind", kind).selectExpr(*lines.columns, "kind", *schemas.STATUS)
 
 
 def feed_statuses(parsed_lines: DataFrame) -> DataFrame:
@@ -103,6 +79,33 @@ def read_post_stream(
     raise ValueError(f"The feed is 'parquet' or 'json', not {fmt!r}")
 
 
+def _with_status_columns(objects: DataFrame) -> DataFrame:
+    """Check every field of the parsed ``object`` against its declared type, and name it anew."""
+    opened = derive(
+        objects,
+        author=f"try_cast(object.user AS {_untyped(schemas.STATUS_JSON['user'])})",
+        place=f"try_cast(object.geo AS {_untyped(schemas.GEO)})",
+    )
+    sources = {
+        "post_id": "object.id",
+        **{name: f"object.{name}" for name in ("received_at", "created_at", "text", "lang")},
+        **{name: f"place.{name}" for name in schemas.GEO},
+        **{name: f"author.{name.removeprefix('user_')}" for name in ("user_id", *schemas.PROFILE)},
+    }
+    types = {**schemas.STATUS, **schemas.GEO, **schemas.PROFILE}
+    times = [name for name in sources if types[name] == "timestamp"]
+    written = {
+        name: typed_value(source, "string" if name in times else types[name])
+        for name, source in sources.items()
+    }
+    flat = derive(derive(opened, **written), **{name: parse_instant(name) for name in times})
+    return derive(
+        flat,
+        geo=f"struct({', '.join(schemas.GEO)})",
+        profile=f"struct({', '.join(schemas.PROFILE)})",
+    )
+
+
 def _untyped(schema: schemas.Schema) -> str:
     """A struct with the schema's keys that takes any JSON under them."""
     return schemas.sql_type(dict.fromkeys(schema, "variant"))

@@ -1,15 +1,17 @@
 """The few file operations that DataFrames don't offer."""
 
+import os
 import uuid
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 def locate(url: str) -> tuple[FileSystem, str]:
-    """The file system and path behind a URL or an absolute path, for use inside tasks."""
-    return FileSystem.from_uri(url if urlsplit(url).scheme else unquote(url))
+    """The file system and path behind a path as Spark would take it, for use inside tasks."""
+    has_scheme = bool(urlsplit(url).scheme)
+    return FileSystem.from_uri(quote(url, safe=":/@") if has_scheme else os.path.abspath(url))
 
 
 def read_bytes(url: str) -> bytes:

@@ -1,0 +1,57 @@
+"""The numbered JSON files that say which folders make up a table."""
+
+import json
+from collections import defaultdict
+from dataclasses import asdict, dataclass, field
+
+from tickertone.sources.files import Files
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One state of a table. Version 0 is the state before the first write."""
+
+    version: int = 0
+    spec: dict = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    def histories(self) -> dict[str, list[str]]:
+        """Each date's folders, oldest first."""
+        histories = defaultdict(list)
+        for folder in self.folders:
+            histories[partition_of(folder)].append(folder)
+        return histories
+
+
+class Manifests:
+    """A table's manifests, of which the newest counts. Their folder is listed only once."""
+
+    def __init__(self, files: Files, table_path: str):
+        self._files, self._folder = files, f"{table_path}/_manifests"
+        newest = files.last_name(f"{self._folder}/*.json")
+        self._seen = self._load(int(newest.removesuffix(".json"))) if newest else Manifest()
+
+    def newest(self) -> Manifest:
+        version = self._seen.version
+        while self._files.exists(self._path(version + 1)):
+            version += 1
+        if version != self._seen.version:
+            self._seen = self._load(version)
+        return self._seen
+
+    def publish(self, manifest: Manifest) -> None:
+        """Make this the table's state; fails if another writer has taken its version."""
+        self._files.publish_text(self._path(manifest.version), json.dumps(asdict(manifest)))
+        self._seen = manifest
+
+    def _load(self, version: int) -> Manifest:
+        return Manifest(**json.loads(self._files.read_text(self._path(version))))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"
+
+
+def partition_of(folder: str) -> str:
+    """The date part of a folder such as 'table_write=.../trade_date=2023-10-02', if it has one."""
+    return folder.partition("/")[2]

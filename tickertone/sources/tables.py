@@ -10,9 +10,8 @@ import datetime
 import json
 import math
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,8 @@ from tickertone.functions.sql import derive, identifier, literal, named
 from tickertone.operators.rows import first_per_key
 from tickertone.schemas import Schema, ddl, sql_type
 from tickertone.sources.files import Files
-from tickertone.workspace import cached, materialize
+from tickertone.sources.manifest import Manifest, Manifests, partition_of
+from tickertone.workspace import broadcast_if_small, cached, materialize
 
 SMALL_FILE_BYTES = 16 << 20
 TARGET_FILE_BYTES = 128 << 20
@@ -49,14 +49,6 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    spec: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-
 class Table:
     """A table at a path. Without a spec, the table must exist and brings its own."""
 
@@ -64,21 +56,21 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark, self.path)
-        newest = self._files.last_name(f"{self.path}/_manifests/*.json")
-        self._seen = self._load(int(newest.removesuffix(".json"))) if newest else _Manifest()
-        if spec is None and not newest:
+        self._manifests = Manifests(self._files, self.path)
+        stored = self._manifests.newest().spec
+        if spec is None and not stored:
             raise FileNotFoundError(f"There is no table at {path}")
-        self.spec = spec or TableSpec(**self._seen.spec)
-        if newest and json.dumps(asdict(self.spec)) != json.dumps(self._seen.spec):
-            raise ValueError(f"{path} holds another kind of table: {self._seen.spec}")
+        self.spec = spec or TableSpec(**stored)
+        if stored and json.dumps(asdict(self.spec)) != json.dumps(stored):
+            raise ValueError(f"{path} holds another kind of table: {stored}")
 
     def is_empty(self) -> bool:
-        """Whether no rows were ever written."""
-        return not self._manifest().folders
+        """Whether the table has no files yet."""
+        return not self._manifests.newest().folders
 
     def last_batches(self) -> dict[str, int]:
         """The number of the last batch that each writer has stored."""
-        return dict(self._manifest().last_batches)
+        return dict(self._manifests.newest().last_batches)
 
     def has_batch(self, batch: Batch | None) -> bool:
         """Whether this write, or a later one of its writer, is already in the table."""
@@ -87,8 +79,8 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. A date's first write, usually its largest, is only filtered."""
         if not self.spec.key:
-            return self._visible(self._scan(self._manifest().folders))
-        histories = self._folders_by_partition().values()
+            return self._visible(self._scan(self._manifests.newest().folders))
+        histories = self._manifests.newest().histories().values()
         rows = self._scan([folders[0] for folders in histories])
         if later := [folder for folders in histories for folder in folders[1:]]:
             changes = self._scan(later)
@@ -114,11 +106,11 @@ class Table:
         ranges = (f"array(min({name}), max({name}))" for name in ids)
         partitions, *id_ranges = wanted.selectExpr(dates, *ranges).first()
 
-        folders = self._manifest().folders
+        folders = self._manifests.newest().folders
         if date in wanted.columns:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+            folders = [folder for folder in folders if partition_of(folder) in partitions]
         if since:
-            folders = [folder for folder in folders if _partition_of(folder) >= f"{date}={since}"]
+            folders = [folder for folder in folders if partition_of(folder) >= f"{date}={since}"]
         rows = self._scan(folders)
         for name, (low, high) in zip(ids, id_ranges):
             rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
@@ -135,15 +127,16 @@ class Table:
         """
         return self._visible(self._scan(self._add(rows, batch, "false", rebalance)))
 
+    def without_stored(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose ``on`` values the table doesn't have yet."""
+        if self.is_empty():
+            return rows
+        stored = materialize(self.read().select(*on).distinct())
+        return rows.join(broadcast_if_small(stored), list(on), "left_anti")
+
     def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
         """Add the rows whose ``on`` values the table doesn't have yet."""
-        if self.is_empty():
-            self._add(rows)
-            return
-        date = [self.spec.partition_by] if self.spec.partition_by else []
-        with cached(rows.select(*on, *date).distinct()) as keys:
-            known = materialize(self.lookup(keys, on).select(*on).distinct())
-        self._add(rows.join(known, list(on), "left_anti"))
+        self._add(self.without_stored(rows, on))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: str = "false") -> None:
         """Insert or replace rows by key, or remove their key where ``delete`` is true.
@@ -169,7 +162,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
-        self._publish(self._write(self._conform(rows)), superseded=self._manifest().folders)
+        before = self._manifests.newest()
+        self._commit(self._conform(rows), before, replaced=before.folders)
 
     def compact(self) -> None:
         """Rewrite the small files at the end of each date's history into few large ones.
@@ -177,25 +171,26 @@ class Table:
         Large files stay where they are, so the work follows the number of small files and not
         the size of the table. Frequent writers do this on their own from time to time.
         """
-        if self.is_empty():
+        before = self._manifests.newest()
+        if not before.folders:
             return
         sizes = {row.folder: row for row in self.file_sizes().collect()}
-        superseded, files_wanted = [], {}
-        for partition, folders in self._folders_by_partition().items():
+        replaced, files_wanted = [], {}
+        for partition, folders in before.histories().items():
             n_files = sum(sizes[folder].n_files for folder in folders)
             n_bytes = sum(sizes[folder].n_bytes for folder in folders)
             while folders and n_bytes >= n_files * SMALL_FILE_BYTES:
                 oldest = sizes[folders.pop(0)]
                 n_files, n_bytes = n_files - oldest.n_files, n_bytes - oldest.n_bytes
             if n_files > 1:
-                superseded += folders
+                replaced += folders
                 files_wanted[partition] = math.ceil(n_bytes / TARGET_FILE_BYTES)
-        if superseded:
-            self._publish(self._write(self._regroup(superseded, files_wanted)), superseded)
+        if replaced:
+            self._commit(self._regroup(replaced, files_wanted), before, replaced)
 
     def file_sizes(self) -> DataFrame:
         """One row per folder in use, with its ``n_files`` and ``n_bytes``. No file is opened."""
-        paths = [f"{self.path}/{folder}" for folder in self._manifest().folders]
+        paths = [f"{self.path}/{folder}" for folder in self._manifests.newest().folders]
         listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         folder = "regexp_extract(path, '.*/(table_write=.*)/', 1)"
         return listing.groupBy(*named(folder=folder)).agg(
@@ -204,7 +199,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced and abandoned writes, for a retention job to remove in due time."""
-        in_use = {folder.partition("/")[0] for folder in self._manifest().folders}
+        in_use = {folder.partition("/")[0] for folder in self._manifests.newest().folders}
         written = self._files.names(f"{self.path}/table_write=*")
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
@@ -217,9 +212,9 @@ class Table:
     ) -> list[str]:
         if self.has_batch(batch):
             return []
-        folders = self._write(self._conform(rows, delete, rebalance))
-        self._publish(folders, batch=batch)
-        if self._seen.version % WRITES_PER_COMPACTION == 0:
+        before = self._manifests.newest()
+        folders = self._commit(self._conform(rows, delete, rebalance), before, batch=batch)
+        if (before.version + 1) % WRITES_PER_COMPACTION == 0:
             self.compact()
         return folders
 
@@ -247,27 +242,28 @@ class Table:
             "output_file", "table_write"
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows under a name that sorts after all earlier writes; return the new folders."""
-        name = f"table_write={self._manifest().version + 1:010d}-{uuid.uuid4().hex[:8]}"
+    def _commit(
+        self,
+        rows: DataFrame,
+        before: Manifest,
+        replaced: Sequence[str] = (),
+        batch: Batch | None = None,
+    ) -> list[str]:
+        """Write rows under a name that sorts after all earlier ones; return the new folders."""
+        name = f"table_write={before.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         date = self.spec.partition_by
         rows.write.parquet(f"{self.path}/{name}", partitionBy=date)
-        if not date:
-            return [name]
-        return [f"{name}/{part}" for part in self._files.names(f"{self.path}/{name}/{date}=*")]
-
-    def _publish(
-        self, added: list[str], superseded: Sequence[str] = (), batch: Batch | None = None
-    ) -> None:
-        before, gone = self._seen, set(superseded)
-        after = _Manifest(
+        added = [name]
+        if date:
+            added = [f"{name}/{part}" for part in self._files.names(f"{self.path}/{name}/{date}=*")]
+        after = Manifest(
             version=before.version + 1,
             spec=asdict(self.spec),
-            folders=[folder for folder in before.folders if folder not in gone] + added,
+            folders=sorted(set(before.folders).difference(replaced)) + added,
             last_batches=before.last_batches | ({batch.writer: batch.number} if batch else {}),
         )
-        self._files.publish_text(self._manifest_path(after.version), json.dumps(asdict(after)))
-        self._seen = after
+        self._manifests.publish(after)
+        return added
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**self.spec.schema, "is_deleted": "boolean", "table_write": "string"})
@@ -280,7 +276,7 @@ class Table:
 
     def _newest(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         """Each key's last version among rows of the folders; a single write needs no shuffle."""
-        if not self.spec.key or len(set(map(_partition_of, folders))) == len(folders):
+        if not self.spec.key or len(set(map(partition_of, folders))) == len(folders):
             return rows
         return first_per_key(rows, self.spec.key, "table_write DESC")
 
@@ -294,35 +290,9 @@ class Table:
         date = self.spec.partition_by
         return f"concat('{date}=', nvl(string({date}), '{_NULL_PARTITION}'))" if date else "''"
 
-    def _folders_by_partition(self) -> dict[str, list[str]]:
-        """Each date's folders, oldest first."""
-        histories = defaultdict(list)
-        for folder in self._manifest().folders:
-            histories[_partition_of(folder)].append(folder)
-        return histories
-
-    def _manifest(self) -> _Manifest:
-        version = self._seen.version
-        while self._files.exists(self._manifest_path(version + 1)):
-            version += 1
-        if version != self._seen.version:
-            self._seen = self._load(version)
-        return self._seen
-
-    def _load(self, version: int) -> _Manifest:
-        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:010d}.json"
-
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at the path with these rows, and return it as read back."""
     table = Table(rows.sparkSession, path, TableSpec(dict(rows.dtypes)))
     table.overwrite(rows)
     return table.read()
-
-
-def _partition_of(folder: str) -> str:
-    """The date part of a folder such as 'table_write=.../trade_date=2023-10-02', if it has one."""
-    return folder.partition("/")[2]

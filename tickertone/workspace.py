@@ -43,6 +43,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_intermediate(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that Spark knows the true size of the rows.
+
+    A checkpoint keeps the estimate of the plan that made it. A loop that joins rows with
+    themselves squares that estimate every time, until planning is spent on multiplying it.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure materialised rows of text and numbers, and mark them for broadcast if they are few.
 
