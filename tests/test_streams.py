@@ -3,9 +3,9 @@
 import logging
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,50 +14,49 @@ import pytest
 
 from tests.comparing import assert_rows, assert_same, frame, run_sql
 from tickertone import schemas
-from tickertone.jobs.hashtag_series import HashtagSeries
 from tickertone.jobs.post_loading import POST_TABLE, read_post_table
-from tickertone.operators.hashtags import totals_to_means
 from tickertone.plans import streams_sql
 from tickertone.sources.dataset import TABLES, Dataset
 from tickertone.sources.readers import read_parquet, stream_parquet
 from tickertone.sources.tables import Table, save_table
 from tickertone.streaming import bursts, hashtags, posts, prices, replication
 from tickertone.streaming.batches import Quarantine
+from tickertone.streaming.live_jobs import LIVE_JOBS
 
 START = datetime(2023, 11, 28, 15, 0)
 
 
-class Landing:
-    """Folders that streams watch, and in which a test lands rows."""
+@dataclass(frozen=True)
+class Landing(Dataset):
+    """A data folder whose streams watch other folders, in which a test lands rows."""
 
-    def __init__(self, data: Dataset, root: Path):
-        self.data, self.root = data, root
-        self.output, self.checkpoint = str(root / "output"), str(root / "checkpoint")
+    root: Path
+
+    @property
+    def output(self) -> str:
+        return str(self.root / "output")
 
     def land(self, name: str, rows: pa.Table | list[dict]) -> None:
         if isinstance(rows, list):
-            rows = pa.Table.from_pylist(rows, pq.read_table(self.data.path(name)).schema)
+            rows = pa.Table.from_pylist(rows, pq.read_table(self.path(name)).schema)
         (self.root / name).mkdir(exist_ok=True)
         pq.write_table(rows, self.root / name / f"{uuid.uuid4().hex}.parquet")
 
     def land_random_half(self, name: str, half: int) -> None:
-        rows = pq.read_table(self.data.path(name))
+        rows = pq.read_table(self.path(name))
         order = np.random.default_rng(0).permutation(rows.num_rows)
         self.land(name, rows.take(np.array_split(order, 2)[half]))
 
-    def stream(self, name: str):
-        return stream_parquet(self.data.spark, str(self.root / name), TABLES[name], 1)
-
-    def posts(self):
-        return self.data.enrichment().apply(self.stream("statuses"))
+    def stream(self, name: str, spread: bool = False):
+        return stream_parquet(self.spark, str(self.root / name), TABLES[name], files_per_batch=1)
 
     def run(self, job: Callable, *inputs, **options) -> None:
-        job(*inputs, self.output, self.checkpoint, None, **options).awaitTermination()
+        job(*inputs, self.output, f"{self.root}/checkpoint", None, **options).awaitTermination()
 
 
 @pytest.fixture
-def landing(data, tmp_path) -> Landing:
-    return Landing(data, tmp_path)
+def landing(spark, folder, tmp_path) -> Landing:
+    return Landing(spark, folder, tmp_path)
 
 
 def status(post_id: int, minute: float, text: str = "good fund #a", late_by: int = 0) -> dict:
@@ -72,92 +71,41 @@ def status(post_id: int, minute: float, text: str = "good fund #a", late_by: int
     }
 
 
-class Case(NamedTuple):
-    feeds: list[str]
-    job: Callable
-    inputs: Callable[[Landing], list]
-    read: Callable
-    sql: str
-
-
-CASES = [
-    Case(
-        ["statuses"],
-        posts.run_post_ingest,
-        lambda at: [at.stream("statuses"), at.data.enrichment()],
-        read_post_table,
-        streams_sql.POST_INGEST_STREAM,
-    ),
-    Case(
-        ["statuses"],
-        posts.run_post_dedup,
-        lambda at: [at.stream("statuses")],
-        posts.read_unique_posts,
-        streams_sql.STREAM_POST_DEDUP,
-    ),
-    Case(
-        ["statuses"],
-        bursts.run_author_bursts,
-        lambda at: [at.stream("statuses")],
-        bursts.read_author_bursts,
-        streams_sql.STREAM_AUTHOR_BURSTS,
-    ),
-    Case(
-        ["statuses"],
-        hashtags.run_hashtag_sentiment,
-        lambda at: [at.posts()],
-        lambda spark, path: totals_to_means(HashtagSeries(spark, path).totals()),
-        streams_sql.STREAM_HASHTAG_SENTIMENT,
-    ),
-    Case(
-        ["statuses"],
-        hashtags.run_popular_hashtags,
-        lambda at: [at.posts()],
-        hashtags.read_popular_hashtags,
-        streams_sql.STREAM_POPULAR_HASHTAGS,
-    ),
-    Case(
-        ["chart_payloads"],
-        prices.run_price_buckets,
-        lambda at: [at.stream("chart_payloads")],
-        lambda spark, path: prices.LivePrices(spark, path).series(),
-        streams_sql.STREAM_PRICE_BUCKETS,
-    ),
-    Case(
+FEEDS_AND_RESULTS = {
+    "post_ingest": (["statuses"], streams_sql.POST_INGEST_STREAM),
+    "post_dedup": (["statuses"], streams_sql.STREAM_POST_DEDUP),
+    "author_bursts": (["statuses"], streams_sql.STREAM_AUTHOR_BURSTS),
+    "hashtag_sentiment": (["statuses"], streams_sql.STREAM_HASHTAG_SENTIMENT),
+    "popular_hashtags": (["statuses"], streams_sql.STREAM_POPULAR_HASHTAGS),
+    "price_buckets": (["chart_payloads"], streams_sql.STREAM_PRICE_BUCKETS),
+    "sentiment_price_join": (
         ["statuses", "chart_payloads"],
-        prices.run_sentiment_price_join,
-        lambda at: [at.posts(), at.stream("chart_payloads"), at.data.companies()],
-        prices.read_aligned_series,
         streams_sql.STREAM_SENTIMENT_PRICE_JOIN,
     ),
-    Case(
-        ["post_oplog"],
-        replication.run_post_replication,
-        lambda at: [at.data.table("post_docs"), at.stream("post_oplog")],
-        replication.read_replica,
-        streams_sql.POST_REPLICATION,
-    ),
-    Case(
-        ["post_oplog"],
-        replication.run_replica_hashtag_sentiment,
-        lambda at: [at.data.table("post_docs"), at.stream("post_oplog")],
-        replication.read_replica_report,
-        streams_sql.STREAM_REPLICA_HASHTAG_SENTIMENT,
-    ),
-]
+    "post_replication": (["post_oplog"], streams_sql.POST_REPLICATION),
+    "replica_hashtag_sentiment": (["post_oplog"], streams_sql.STREAM_REPLICA_HASHTAG_SENTIMENT),
+}
+
+
+@pytest.mark.parametrize("name", FEEDS_AND_RESULTS)
+def test_shuffled_batches_and_stops_give_the_batch_result(spark, landing, despite_stops, name):
+    job, (feeds, sql) = LIVE_JOBS[name], FEEDS_AND_RESULTS[name]
+    for feed in feeds:
+        landing.land_random_half(feed, 0)
+    inputs = job.inputs(landing)
+    landing.run(job.run, *inputs)
+    for feed in feeds:
+        landing.land_random_half(feed, 1)
+    despite_stops(lambda: landing.run(job.run, *inputs))
+    assert_same(job.read(spark, landing.output), run_sql(sql, landing.folder))
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_shuffled_batches_and_stops_give_the_batch_result(landing, despite_stops, case):
-    for name in case.feeds:
-        landing.land_random_half(name, 0)
-    inputs = case.inputs(landing)
-    landing.run(case.job, *inputs)
-    for name in case.feeds:
-        landing.land_random_half(name, 1)
-    despite_stops(lambda: landing.run(case.job, *inputs))
-    result = case.read(landing.data.spark, landing.output)
-    assert_same(result, run_sql(case.sql, landing.data.folder))
+def test_a_late_older_change_does_not_undo_a_delete(spark, landing):
+    job = LIVE_JOBS["post_replication"]
+    for log_pos, op in [(9, "d"), (3, "u")]:
+        landing.land("post_oplog", [{"log_pos": log_pos, "shard": "a", "op": op, "doc_id": 1}])
+        landing.run(job.run, *job.inputs(landing))
+    assert_rows(job.read(spark, landing.output).where("doc_id < 3").select("doc_id"), [(0,), (2,)])
 
 
 def test_the_running_count_survives_restarts(spark, landing, despite_stops):
@@ -178,7 +126,7 @@ def test_ingest_skips_empty_batches_and_replays_failed_ones(spark, landing, monk
 
     def ingest(*statuses: dict) -> None:
         landing.land("statuses", list(statuses))
-        inputs = landing.stream("statuses"), landing.data.enrichment()
+        inputs = landing.stream("statuses"), landing.enrichment()
         landing.run(posts.run_post_ingest, *inputs, quarantine=quarantine)
 
     def append_unless_posts(table, *arguments):
@@ -210,7 +158,7 @@ def test_a_closed_bucket_is_published_once_and_ignores_later_posts(spark, landin
     ]
     for wave in waves:
         landing.land("statuses", wave)
-        landing.run(hashtags.run_closed_buckets, landing.posts())
+        landing.run(hashtags.run_closed_buckets, *LIVE_JOBS["closed_buckets"].inputs(landing))
     assert_rows(hashtags.read_closed_buckets(spark, landing.output), [("#a", START, 2.0, 2)])
 
 
@@ -253,4 +201,4 @@ def test_an_append_only_copy_moves_each_row_once(spark, landing):
             landing.land_random_half("bar_docs", half)
         landing.run(replication.replicate_table, landing.stream("bar_docs"))
     copy = read_parquet(spark, landing.output, schemas.BAR_DOC)
-    assert_same(copy, landing.data.table("bar_docs"))
+    assert_same(copy, landing.table("bar_docs"))

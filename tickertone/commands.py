@@ -24,6 +24,7 @@ from tickertone.sources.settings import read_companies
 from tickertone.sources.tables import Table, save_table
 from tickertone.streaming import replication
 from tickertone.streaming.batches import INTERVAL, Quarantine
+from tickertone.streaming.live_jobs import LIVE_JOBS
 from tickertone.streaming.posts import run_post_ingest
 from tickertone.workspace import materialize
 
@@ -151,6 +152,23 @@ def replicate_bars(
     ).awaitTermination()
 
 
+def follow(
+    spark: SparkSession,
+    job: str,
+    data: str,
+    output: str,
+    checkpoint: str,
+    interval: str = INTERVAL,
+    once: bool = False,
+) -> None:
+    """Keep a live report current from the files that land in a data folder's feed tables."""
+    if job not in LIVE_JOBS:
+        raise SystemExit(f"There is no job {job!r}. Choose one of: {', '.join(LIVE_JOBS)}")
+    LIVE_JOBS[job].start(
+        Dataset(spark, data), output, checkpoint, None if once else interval
+    ).awaitTermination()
+
+
 def train_sentence_model(spark: SparkSession, ratings: str, model: str) -> None:
     """Train a sentence model on rated sentences, save it, and report its held-out accuracy."""
     publishing.train_sentence_model(read_parquet(spark, ratings, schemas.RATED_SENTENCE), model)
@@ -246,6 +264,7 @@ COMMANDS = (
     back_up_sentiment,
     replicate_posts,
     replicate_bars,
+    follow,
     train_sentence_model,
     score_posts,
     forecast,

@@ -1,7 +1,7 @@
 """Whether a symbol's next change is positive, from its prices and what is posted about it."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from tickertone.functions.numbers import dot
@@ -43,11 +43,11 @@ def direction_forecast(series: DataFrame) -> DataFrame:
 
 
 def _fit_log_odds(train: DataFrame) -> str:
-    """The fitted model as an expression over ``inputs``."""
+    """The fitted model as an expression over ``inputs``; Newton steps need only a few passes."""
     if train.isEmpty():
         return "0D"
     labelled = train.selectExpr("inputs", "double(went_up) AS label")
-    model = LogisticRegression(regParam=PENALTY).fit(
+    model = GeneralizedLinearRegression(family="binomial", regParam=PENALTY, tol=1e-3).fit(
         labelled.withColumn("features", array_to_vector("inputs"))
     )
-    return f"double('{model.intercept!r}') + {dot('inputs', numbers(model.coefficients.toArray()))}"
+    return f"{model.intercept!r}D + {dot('inputs', numbers(model.coefficients.toArray()))}"

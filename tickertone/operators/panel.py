@@ -12,7 +12,7 @@ from tickertone.functions.sql import derive, identifier, literal, named
 from tickertone.functions.times import utc_date
 from tickertone.operators.rows import running_total
 from tickertone.operators.series import align_series, impute_mean, keep_valid_rows, pivot_panel
-from tickertone.workspace import materialize, side_by_side
+from tickertone.workspace import side_by_side, write_intermediate
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def sentiment_panel(rows: DataFrame, series: DataFrame, companies: Sequence[str]
 
 def _number_distinct(df: DataFrame, column: str, block: str, name: str) -> DataFrame:
     numbered = running_total(df.select(column).distinct(), "1", column, block)
-    return materialize(numbered.selectExpr(column, f"int(running_total) AS {name}"))
+    return write_intermediate(numbered.selectExpr(column, f"int(running_total) AS {name}"))
 
 
 def _with_run_ends(cells: DataFrame, axis: DataFrame, key: str) -> DataFrame:

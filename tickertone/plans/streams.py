@@ -1,107 +1,76 @@
 """Queries that run a streaming job until it has caught up, and return its table as read back."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.jobs.hashtag_series import HashtagSeries
-from tickertone.jobs.post_loading import read_post_table
 from tickertone.models.autoregression import fit_symbol_models
-from tickertone.operators.hashtags import totals_to_means
-from tickertone.operators.posts import select_tracked
 from tickertone.operators.samples import symbol_samples
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.tables import save_table
-from tickertone.streaming import bursts, hashtags, posts, prices, replication
+from tickertone.streaming import live_jobs
+from tickertone.streaming.live_jobs import LiveJob
+from tickertone.streaming.prices import read_live_forecasts, run_forecast_scoring
 from tickertone.workspace import new_folder
 
 
 def post_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The post table after the feed was filtered, flattened, scored and flagged into it."""
-    data = Dataset(spark, folder)
-    statuses = data.stream("statuses", spread=True)
-    table = _catch_up(spark, posts.run_post_ingest, statuses, data.enrichment())
-    return read_post_table(spark, table)
+    return _catch_up(live_jobs.POST_INGEST, Dataset(spark, folder))
 
 
 def stream_post_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each post of the feed once, although some are delivered again."""
-    table = _catch_up(spark, posts.run_post_dedup, Dataset(spark, folder).stream("statuses"))
-    return posts.read_unique_posts(spark, table)
+    return _catch_up(live_jobs.POST_DEDUP, Dataset(spark, folder))
 
 
 def stream_author_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts of five or more posts by one author, each within ten minutes of the last."""
-    output = _catch_up(spark, bursts.run_author_bursts, Dataset(spark, folder).stream("statuses"))
-    return bursts.read_author_bursts(spark, output)
+    return _catch_up(live_jobs.AUTHOR_BURSTS, Dataset(spark, folder))
 
 
 def stream_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every hashtag's half-hour sentiment, kept current straight from the feed."""
-    table = _catch_up(spark, hashtags.run_hashtag_sentiment, _live_posts(Dataset(spark, folder)))
-    return totals_to_means(HashtagSeries(spark, table).totals())
+    return _catch_up(live_jobs.HASHTAG_SENTIMENT, Dataset(spark, folder))
 
 
 def stream_closed_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Every hashtag's half-hour sentiment, published once after an hour's grace."""
-    table = _catch_up(spark, hashtags.run_closed_buckets, _live_posts(Dataset(spark, folder)))
-    return hashtags.read_closed_buckets(spark, table)
+    return _catch_up(live_jobs.CLOSED_BUCKETS, Dataset(spark, folder))
 
 
 def stream_popular_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten hashtags of every sliding hour of the feed."""
-    data = Dataset(spark, folder)
-    tracked = select_tracked(data.stream("statuses", spread=True), data.keywords())
-    output = _catch_up(spark, hashtags.run_popular_hashtags, tracked)
-    return hashtags.read_popular_hashtags(spark, output)
+    return _catch_up(live_jobs.POPULAR_HASHTAGS, Dataset(spark, folder))
 
 
 def stream_price_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The half-hour price series, kept current as charts land."""
-    payloads = Dataset(spark, folder).stream("chart_payloads", spread=True)
-    return prices.LivePrices(spark, _catch_up(spark, prices.run_price_buckets, payloads)).series()
+    return _catch_up(live_jobs.PRICE_BUCKETS, Dataset(spark, folder))
 
 
 def stream_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts from the landing charts, by models that were fitted on the stored bars."""
     data, models = Dataset(spark, folder), new_folder(spark, "models")
     save_table(fit_symbol_models(symbol_samples(data.price_series())), models)
-    payloads = data.stream("chart_payloads", spread=True)
-    output = _catch_up(spark, prices.run_forecast_scoring, payloads, models)
-    return prices.read_live_forecasts(spark, output)
+    inputs = [data.stream("chart_payloads", spread=True), models]
+    return _catch_up(LiveJob(run_forecast_scoring, lambda _: inputs, read_live_forecasts), data)
 
 
 def stream_sentiment_price_join(spark: SparkSession, folder: str) -> DataFrame:
     """Company sentiment from the post feed beside prices from the chart feed, by half hour."""
-    data = Dataset(spark, folder)
-    inputs = _live_posts(data), data.stream("chart_payloads"), data.companies()
-    table = _catch_up(spark, prices.run_sentiment_price_join, *inputs)
-    return prices.read_aligned_series(spark, table)
+    return _catch_up(live_jobs.SENTIMENT_PRICE_JOIN, Dataset(spark, folder))
 
 
 def post_replication(spark: SparkSession, folder: str) -> DataFrame:
     """The serving copy of the post collection after its change log was applied."""
-    data = Dataset(spark, folder)
-    inputs = data.table("post_docs"), data.stream("post_oplog")
-    table = _catch_up(spark, replication.run_post_replication, *inputs)
-    return replication.read_replica(spark, table)
+    return _catch_up(live_jobs.POST_REPLICATION, Dataset(spark, folder))
 
 
 def stream_replica_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The hashtag report after rescored and deleted posts were taken back out of it."""
-    data = Dataset(spark, folder)
-    inputs = data.table("post_docs"), data.stream("post_oplog")
-    output = _catch_up(spark, replication.run_replica_hashtag_sentiment, *inputs)
-    return replication.read_replica_report(spark, output)
-
-
-def _live_posts(data: Dataset) -> DataFrame:
-    return data.enrichment().apply(data.stream("statuses", spread=True))
+    return _catch_up(live_jobs.REPLICA_HASHTAG_SENTIMENT, Dataset(spark, folder))
 
 
-def _catch_up(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs: object) -> str:
-    """Run a job over all that has arrived, in a new folder, and return the path of its output."""
-    run = new_folder(spark, job.__name__.removeprefix("run_"))
-    job(*inputs, f"{run}/output", f"{run}/checkpoint", interval=None).awaitTermination()
-    return f"{run}/output"
+def _catch_up(job: LiveJob, data: Dataset) -> DataFrame:
+    run = new_folder(data.spark, job.name)
+    job.start(data, f"{run}/output", f"{run}/checkpoint", interval=None).awaitTermination()
+    return job.read(data.spark, f"{run}/output")

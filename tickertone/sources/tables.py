@@ -100,22 +100,7 @@ class Table:
         """
         if self.is_empty():
             return self.read()
-        on, date = list(on or self.spec.key), self.spec.partition_by
-        ids = [name for name in on if self.spec.schema[name] == "bigint"]
-        dates = f"collect_set({self._partition_folder()})" if date in wanted.columns else "count(*)"
-        ranges = (f"array(min({name}), max({name}))" for name in ids)
-        partitions, *id_ranges = wanted.selectExpr(dates, *ranges).first()
-
-        folders = self._manifests.newest().folders
-        if date in wanted.columns:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
-        if since:
-            folders = [folder for folder in folders if partition_of(folder) >= f"{date}={since}"]
-        rows = self._scan(folders)
-        for name, (low, high) in zip(ids, id_ranges):
-            rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
-        rows = rows.join(wanted.select(*on), on, "left_semi")
-        return self._visible(self._newest(rows, folders))
+        return self._visible(self._matching(wanted, list(on or self.spec.key), since))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
@@ -152,13 +137,18 @@ class Table:
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        delete: str = "false",
     ) -> None:
-        """Upsert rows after ``combine`` has reduced each and its stored namesake to one row."""
+        """Upsert rows after ``combine`` has reduced each and the stored row of its key to one.
+
+        ``combine`` also gets the row that deleted a key, so that it can overrule an older one.
+        """
         if self.is_empty():
-            self.upsert(rows, batch)
+            self.upsert(rows, batch, delete)
         elif not self.has_batch(batch):
             with cached(rows):
-                self.upsert(combine(self.lookup(rows).unionByName(rows)), batch)
+                stored = self._matching(rows, list(self.spec.key)).drop("is_deleted", "table_write")
+                self.upsert(combine(stored.unionByName(rows)), batch, delete)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
@@ -265,6 +255,27 @@ class Table:
         self._manifests.publish(after)
         return added
 
+    def _matching(
+        self, wanted: DataFrame, on: list[str], since: datetime.date | None = None
+    ) -> DataFrame:
+        """The last versions of the rows that ``lookup`` asks for, deleted ones included."""
+        date = self.spec.partition_by
+        ids = [name for name in on if self.spec.schema[name] == "bigint"]
+        dates = f"collect_set({self._partition_folder()})" if date in wanted.columns else "count(*)"
+        ranges = (f"array(min({name}), max({name}))" for name in ids)
+        partitions, *id_ranges = wanted.selectExpr(dates, *ranges).first()
+
+        folders = self._manifests.newest().folders
+        if date in wanted.columns:
+            folders = [folder for folder in folders if partition_of(folder) in partitions]
+        if since:
+            folders = [folder for folder in folders if partition_of(folder) >= f"{date}={since}"]
+        rows = self._scan(folders)
+        for name, (low, high) in zip(ids, id_ranges):
+            rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
+        rows = rows.join(wanted.select(*on), on, "left_semi")
+        return self._newest(rows, folders)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**self.spec.schema, "is_deleted": "boolean", "table_write": "string"})
         reader = self.spark.read.schema(schema)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.sql import derive, named
 from tickertone.functions.times import BUCKET_MINUTES, plus_minutes, utc_week
 from tickertone.jobs.hashtag_series import HashtagSeries
-from tickertone.operators.hashtags import explode_hashtags, with_bucket
+from tickertone.operators.hashtags import explode_hashtags, totals_to_means, with_bucket
 from tickertone.operators.rows import top_per_key
 from tickertone.sources.readers import read_parquet
 from tickertone.sources.tables import Batch, Table, TableSpec
@@ -43,6 +43,11 @@ def run_hashtag_sentiment(
     return for_each_batch(tagged, series.add, checkpoint, interval)
 
 
+def read_hashtag_sentiment(spark: SparkSession, table: str) -> DataFrame:
+    """The report that ``run_hashtag_sentiment`` keeps."""
+    return totals_to_means(HashtagSeries(spark, table).totals())
+
+
 def run_closed_buckets(
     posts: DataFrame,
     table: str,

@@ -65,9 +65,6 @@ class LivePrices:
             series = resample_prices(latest_fetched(self.bars.lookup(sessions, sessions.columns)))
             self.buckets.upsert(derive(series, week=utc_week("bucket")), batch)
 
-    def series(self) -> DataFrame:
-        return self.buckets.read().drop("week")
-
 
 def run_price_buckets(
     payloads: DataFrame, output: str, checkpoint: str, interval: str | None = INTERVAL
@@ -82,6 +79,11 @@ def run_price_buckets(
     return for_each_batch(payloads, update, checkpoint, interval)
 
 
+def read_price_buckets(spark: SparkSession, output: str) -> DataFrame:
+    """The series that ``run_price_buckets`` keeps."""
+    return LivePrices(spark, output).buckets.read().drop("week")
+
+
 def run_forecast_scoring(
     payloads: DataFrame,
     model_table: str,

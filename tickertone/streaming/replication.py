@@ -69,14 +69,14 @@ def run_post_replication(
     replica.upsert(as_initial_changes(docs), INITIAL_COPY)
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        replica.merge(deciding_changes(entries), deciding_changes, batch)
+        replica.merge(deciding_changes(entries), deciding_changes, batch, delete="op = 'd'")
 
     return for_each_batch(changes.drop("logged_at"), apply, checkpoint, interval)
 
 
 def read_replica(spark: SparkSession, destination: str) -> DataFrame:
     """The surviving documents of the copy that ``run_post_replication`` keeps."""
-    return _surviving(Table(spark, destination, REPLICA_TABLE).read())
+    return Table(spark, destination, REPLICA_TABLE).read().drop(*_CHANGE)
 
 
 def run_replica_hashtag_sentiment(
@@ -98,7 +98,7 @@ def run_replica_hashtag_sentiment(
     report.upsert(derive(hashtag_sentiment(replica.read()), week=utc_week("bucket")), INITIAL_COPY)
 
     def uses(versions: DataFrame) -> DataFrame:
-        return explode_hashtags(with_bucket(_surviving(versions)))
+        return explode_hashtags(with_bucket(versions.where("op <> 'd'")))
 
     def apply(entries: DataFrame, batch: Batch) -> None:
         # The replica is written last, so that a batch that is run again finds the same old rows.
@@ -123,7 +123,3 @@ def run_replica_hashtag_sentiment(
 def read_replica_report(spark: SparkSession, output: str) -> DataFrame:
     """The report that ``run_replica_hashtag_sentiment`` keeps."""
     return Table(spark, f"{output}/report", REPORT_TABLE).read().drop("week")
-
-
-def _surviving(versions: DataFrame) -> DataFrame:
-    return versions.where("op <> 'd'").drop(*_CHANGE)

@@ -46,8 +46,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def write_intermediate(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that Spark knows the true size of the rows.
 
-    A checkpoint keeps the estimate of the plan that made it. A loop that joins rows with
-    themselves squares that estimate every time, until planning is spent on multiplying it.
+    A checkpoint keeps the estimate of the plan that made it. So a small result of a large input
+    isn't broadcast, and a loop of self-joins squares the estimate until planning chokes on it.
     """
     spark = df.sparkSession
     path = new_folder(spark, "intermediate")
