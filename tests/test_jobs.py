@@ -14,7 +14,9 @@ from tickertone.jobs.hashtag_series import HashtagSeries
 from tickertone.jobs.post_loading import backfill_posts, read_post_table
 from tickertone.operators.hashtags import totals_to_means
 from tickertone.plans import feed_sql, hashtags_sql, posts_sql, prices_sql, upkeep, upkeep_sql
+from tickertone.plans.streams_sql import STREAM_PRICE_BUCKETS
 from tickertone.sources import charts
+from tickertone.sources.documents import read_posts, read_price_series
 from tickertone.sources.feed import feed_statuses, parse_feed_lines
 from tickertone.sources.layout import write_bar_layout
 from tickertone.sources.tables import Batch, Table
@@ -72,6 +74,14 @@ def test_upserting_prices_touches_only_fetched_dates(data, tmp_path, despite_sto
     assert len(list(tmp_path.glob("prices/*/trade_date=2023-10-12"))) == 1
 
 
+def test_copied_posts_and_merged_prices_can_feed_the_analysis(data, tmp_path):
+    maintenance.copy_table(data.table("post_docs"), f"{tmp_path}/posts")
+    assert_same(read_posts(data.spark, f"{tmp_path}/posts", "table"), data.posts())
+    price_loading.upsert_prices(data.table("chart_payloads"), f"{tmp_path}/a", f"{tmp_path}/b")
+    series = read_price_series(data.spark, f"{tmp_path}/a", "table")
+    assert_same(series, run_sql(STREAM_PRICE_BUCKETS, data.folder))
+
+
 def test_backfilling_again_adds_only_new_files(data, tmp_path, despite_stops):
     lines, enrichment = data.table("feed_lines"), data.enrichment()
     paths = [str(tmp_path / name) for name in ("landed", "posts", "quarantine")]

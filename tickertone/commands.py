@@ -29,6 +29,12 @@ from tickertone.streaming.posts import run_post_ingest
 from tickertone.workspace import materialize
 
 
+def list_queries(spark: SparkSession) -> None:
+    """List the ready-made queries, with what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query over a data folder, and show the result or write it as Parquet."""
     queries = all_queries()
@@ -197,7 +203,7 @@ def forecast(
 ) -> None:
     """Forecast a symbol from prices, and from sentiment too if posts and companies are given.
 
-    The inputs are 'parquet' or 'json' collections, or the 'table' that the ingest commands write.
+    The inputs are 'parquet' or 'json' collections, or each a 'table' that another command keeps.
     """
     if bool(posts) != bool(companies):
         raise SystemExit("Give both --posts and --companies, or neither")
@@ -252,6 +258,7 @@ def export(spark: SparkSession, table: str, output: str) -> None:
 
 
 COMMANDS = (
+    list_queries,
     query,
     ingest_posts,
     replay_posts,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tickertone.functions.sql import derive
 from tickertone.operators.charts import chart_bars, chart_rejects, parse_charts
 from tickertone.operators.prices import latest_fetched, latest_stored, timed_bars
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.tables import Table, TableSpec
 from tickertone.workspace import cached
 
 # Every usable entry of every fetch, repeated minutes included.
@@ -67,9 +67,10 @@ def ingest_prices(payloads: DataFrame, table: str, rejects: str) -> DataFrame:
 
 
 def seed_prices(stored_bars: DataFrame, table: str) -> None:
-    """Start a price table from the stored collection, with the last stored bar of each minute."""
-    prices = derive(latest_stored(timed_bars(stored_bars)), action="'kept'")
-    Table(stored_bars.sparkSession, table, PRICE_TABLE).upsert(prices, Batch("seed", 0))
+    """Fill a price table, if it is still empty, with the last stored bar of each minute."""
+    prices = Table(stored_bars.sparkSession, table, PRICE_TABLE)
+    if prices.is_empty():
+        prices.upsert(derive(latest_stored(timed_bars(stored_bars)), action="'kept'"))
 
 
 def upsert_prices(payloads: DataFrame, table: str, rejects: str) -> DataFrame:

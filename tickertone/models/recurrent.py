@@ -21,6 +21,9 @@ DECAY, EPSILON = 0.9, 1e-7
 # Shards are averaged after every epoch, or, if they are small, after about this many updates.
 UPDATES_BETWEEN_MIXES = 80
 
+# Few enough for the gates of all their steps to stay in the processor's cache.
+SAMPLES_PER_PREDICTION = 128
+
 # Inputs are cut off at this many standard deviations. The output's range of -1 to 1 stands for
 # this many times the root mean square of the labels.
 INPUT_LIMIT, LABEL_RANGE = 10.0, 4.0
@@ -52,8 +55,10 @@ class Forecaster:
 
         @F.arrow_udf("double")
         def forecast(x: pa.Array) -> pa.Array:
-            output = self.network.predict(self.weights.astype(np.float64), self.scale(to_matrix(x)))
-            return pa.array(output * self.label_scale)
+            weights = self.weights.astype(np.float64)
+            parts = np.array_split(to_matrix(x), math.ceil(len(x) / SAMPLES_PER_PREDICTION))
+            outputs = [self.network.predict(weights, self.scale(part)) for part in parts]
+            return pa.array(np.concatenate(outputs) * self.label_scale)
 
         return samples.withColumn("prediction", forecast(F.expr(inputs)))
 

@@ -39,8 +39,8 @@ def symbol_peers(panel: Panel, limit: int = 5, min_shared: int = 30) -> DataFram
     def best_in_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("feature_no")
         low, high = (tile.filter(tile["block"].to_numpy() == block.as_py()) for block in key)
-        correlation, shared = correlate(to_matrix(low["history"]), to_matrix(high["history"]))
-        correlation[shared < min_shared] = np.nan
+        left, right = to_matrix(low["history"]), to_matrix(high["history"])
+        correlation, shared = correlate(left, right, min_shared)
         if key[0] == key[1]:
             correlation = np.triu(correlation) + np.triu(correlation).T
             np.fill_diagonal(correlation, np.nan)
@@ -67,10 +67,12 @@ def symbol_peers(panel: Panel, limit: int = 5, min_shared: int = 30) -> DataFram
     )
 
 
-def correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def correlate(
+    left: np.ndarray, right: np.ndarray, min_shared: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pearson correlations between rows over the columns in which neither is NaN, and their number.
 
-    A correlation is NaN if a side is constant there.
+    A correlation is NaN if a side is constant there, or if there are too few such columns.
     """
     (a, has_a), (b, has_b) = _centred(left), _centred(right)
     shared = has_a @ has_b.T
@@ -81,6 +83,8 @@ def correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
         correlation = (a @ b.T - sum_a * sum_b / shared) / np.sqrt(spread_a * spread_b)
     # Where a spread nearly cancels out, sums can't tell constant from almost constant.
     doubtful = (spread_a < 1e-4 * squares_a) | (spread_b < 1e-4 * squares_b)
+    doubtful &= shared >= min_shared
+    correlation[shared < min_shared] = np.nan
     for row in np.flatnonzero(doubtful.any(axis=1)):
         correlation[row, doubtful[row]] = _correlate_closely(left[row], right[doubtful[row]])
     return np.round(np.clip(correlation, -1, 1), _DECIMALS), shared.astype(np.int64)

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import derive, identifier
+from tickertone.functions.sql import derive, identifier, is_in
 
 
 def pivot_panel(series: DataFrame, key: str, value: str, keys: Sequence[str]) -> DataFrame:
     """One row per bucket and one column per listed key; values are placed by key, gaps are null."""
     if not keys:
         return series.select("bucket").distinct()
-    return series.groupBy("bucket").pivot(key, list(keys)).agg(F.max(value))
+    # Rows of other keys only contribute their bucket, so they are merged before the shuffle.
+    listed = derive(series, **{key: f"if({is_in(key, keys)}, {key}, NULL)"})
+    return listed.groupBy("bucket").pivot(key, list(keys)).agg(F.max(value))
 
 
 def align_series(left: DataFrame, right: DataFrame) -> DataFrame:

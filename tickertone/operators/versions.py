@@ -6,6 +6,7 @@ from tickertone import schemas
 from tickertone.functions.sql import derive, named
 from tickertone.functions.times import parse_instant
 from tickertone.operators.rows import first_per_key
+from tickertone.workspace import broadcast_if_small, materialize
 
 _CONTENT = [name for name in schemas.POST_DOC if name != "doc_id"]
 
@@ -37,13 +38,16 @@ def as_initial_changes(docs: DataFrame) -> DataFrame:
 def replica_drift(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """The documents that the change log has 'added', 'removed' or 'changed' since an export.
 
-    Only documents in the log can differ, so the current copy is never built in full.
+    Only documents in the log can differ, so the current copy is never built in full, and while
+    the log is small the other documents aren't even shuffled.
     """
     content = f"struct({', '.join(_CONTENT)})"
     current = deciding_changes(changes).selectExpr(
         "doc_id", f"if(op = 'd', NULL, {content}) AS new"
     )
-    compared = current.join(docs.selectExpr("doc_id", f"{content} AS old"), "doc_id", "left")
+    logged = broadcast_if_small(materialize(changes.select("doc_id").distinct()))
+    touched = docs.join(logged, "doc_id", "left_semi")
+    compared = current.join(touched.selectExpr("doc_id", f"{content} AS old"), "doc_id", "left")
     differing = ", ".join(f"if(old.{n} <=> new.{n}, NULL, '{n}')" for n in sorted(_CONTENT))
     drift = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     fields = f"if(drift = 'changed', concat_ws(',', {differing}), NULL)"

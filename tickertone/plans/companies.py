@@ -11,25 +11,38 @@ from tickertone.workspace import materialize
 
 
 def company_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's mean sentiment per half hour."""
+    """Each company's mean sentiment per half hour.
+
+    A post counts once for every company that has an alias somewhere in its hashtags.
+    """
     data = Dataset(spark, folder)
     return companies.company_sentiment(data.posts(), data.companies())
 
 
 def weighted_company_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Company sentiment that one busy account can't dominate."""
+    """Company sentiment that one busy account can't dominate.
+
+    Each author has one opinion per half hour. ``author_sentiment`` weighs them equally and
+    ``audience_sentiment`` by their followers.
+    """
     data = Dataset(spark, folder)
     return companies.weighted_company_sentiment(data.posts(), data.companies())
 
 
 def spam_effect(spark: SparkSession, folder: str) -> DataFrame:
-    """How far spam shifts each company's daily sentiment."""
+    """How far spam shifts each company's daily sentiment.
+
+    The spam tests are applied to the stored posts as of the time at which they were stored.
+    """
     data = Dataset(spark, folder)
     return companies.spam_effect(data.posts(), data.companies())
 
 
 def sentiment_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """One company's series, with its mean in the half hours that only another company has."""
+    """One company's series, with its mean in the half hours that only another company has.
+
+    The mean is over half hours, not posts, so filling leaves it unchanged.
+    """
     scored = materialize(company_sentiment(spark, folder).where("n > 0"))
     series, guide = (
         scored.where(f"company = {literal(name)}").selectExpr("bucket", "mean_sentiment sentiment")
@@ -39,19 +52,30 @@ def sentiment_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cashtag_sentiment_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every symbol's price series beside the sentiment of the posts that name it."""
+    """Every symbol's price series beside the sentiment of the posts that name it.
+
+    Cashtags such as '$QV' need no list of aliases, so this covers all symbols. Half hours without
+    bars are left out.
+    """
     data = Dataset(spark, folder)
     return reactions.cashtag_sentiment_prices(data.posts(), data.price_series())
 
 
 def post_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
-    """How the symbols that a post names moved over the following half hour."""
+    """How the symbols that a post names moved over the following half hour.
+
+    One row per post and symbol that has a bar in both the half hour before the post and the one
+    after it.
+    """
     data = Dataset(spark, folder)
     return reactions.post_price_reaction(data.posts(), data.bars())
 
 
 def sentiment_price_lags(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether a company's sentiment leads or follows its price, by up to six hours."""
+    """Whether a company's sentiment leads or follows its price, by up to six hours.
+
+    One row per company and ``shift`` in half hours. A positive shift puts the sentiment first.
+    """
     data = Dataset(spark, folder)
     followed = data.companies()
     moods = companies.company_sentiment(data.posts(), followed)
@@ -59,6 +83,9 @@ def sentiment_price_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overnight_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """What was posted about a company while the market was closed, beside its next session."""
+    """What was posted about a company while the market was closed, beside its next session.
+
+    A night lasts from one session's last bar to the next one's first, across weekends and holidays.
+    """
     data = Dataset(spark, folder)
     return reactions.overnight_sentiment(data.posts(), data.bars(), data.companies())

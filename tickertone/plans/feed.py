@@ -9,13 +9,21 @@ from tickertone.sources.feed import audit_feed_lines, feed_rejects, parse_feed_l
 
 
 def keyword_yield(spark: SparkSession, folder: str) -> DataFrame:
-    """What each tracked keyword brings in, and what would be lost without it."""
+    """What each tracked keyword brings in, and what would be lost without it.
+
+    One row per keyword, zeros included. A keyword whose ``n_sole`` is 0 can be dropped from the
+    filter without losing a post.
+    """
     data = Dataset(spark, folder)
     return posts.keyword_yield(data.table("statuses", spread=True), data.keywords())
 
 
 def spam_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of the seven spam tests each delivery passes, and the verdict."""
+    """Which of the seven spam tests each delivery passes, and the verdict.
+
+    The tests look at the account's age, activity, audience and description, and at the text's tags,
+    length and follow bait. Use it to see which test flags how much before tuning one.
+    """
     statuses = Dataset(spark, folder).table("statuses")
     inputs = statuses.selectExpr("post_id", "received_at", "text", "profile.*")
     return spam.spam_rules(inputs, as_of="received_at").selectExpr(
@@ -24,7 +32,10 @@ def spam_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plain_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivery's text and author description, reduced to plain words."""
+    """Each delivery's text and author description, reduced to plain words.
+
+    A piece with any punctuation is dropped whole, which removes tags, mentions and links.
+    """
     statuses = Dataset(spark, folder).table("statuses")
     return statuses.selectExpr(
         "post_id",
@@ -34,7 +45,10 @@ def plain_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How many lines of each landed file are posts, notices, blank or broken."""
+    """How many lines of each landed file are posts, notices, blank or broken.
+
+    One row per file. ``n_posts`` below ``n_statuses`` means that the feed repeated itself.
+    """
     return audit_feed_lines(Dataset(spark, folder).table("feed_lines", spread=True))
 
 

@@ -20,23 +20,36 @@ SWEPT_WIDTHS = (15, 30, 60)
 
 
 def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The target's change as forecast by a recurrent network from prices alone."""
+    """The target's change as forecast by a recurrent network from prices alone.
+
+    One row per sample of ``price_samples``, train and test. The test errors are logged.
+    """
     return forecasting.forecast(forecasting.price_samples(_series(spark, folder), STUDY), STUDY)
 
 
 def sentiment_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The target's change as forecast by a recurrent network from sentiment and prices."""
+    """The target's change as forecast by a recurrent network from sentiment and prices.
+
+    One row per sample of ``sentiment_samples``, train and test. The test errors are logged.
+    """
     return forecasting.forecast(_sentiment_samples(spark, folder), STUDY)
 
 
 def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether sentiment helps: the same network's test errors without and with it."""
+    """Whether sentiment helps: the same network's test errors without and with it.
+
+    Two rows. A model is of use only if its ``mae`` is below ``mean_abs_target``, which is the error
+    of always predicting 0.
+    """
     predictions = new_folder(spark, "compared_predictions")
     return forecasting.compare_forecasters(_sentiment_samples(spark, folder), STUDY, predictions)
 
 
 def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The target's change as forecast by ridge regression from sentiment and prices."""
+    """The target's change as forecast by ridge regression from sentiment and prices.
+
+    It takes the same samples as ``sentiment_forecast``, and shows what the network adds.
+    """
     scored = ridge_predictions(_sentiment_samples(spark, folder).sequences())
     return errors.pair_predictions(scored, "bucket", "split")
 
@@ -48,25 +61,37 @@ def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_baselines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's errors with naive forecasts, which a trained model has to beat."""
+    """Each symbol's errors with naive forecasts, which a trained model has to beat.
+
+    The baselines predict 'zero', the 'latest' input, or the 'train_mean' of the labels.
+    """
     return errors.forecast_baselines(symbol_samples(Dataset(spark, folder).price_series()))
 
 
 def per_symbol_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The test errors of a linear forecaster per symbol; the models are saved as a table."""
+    """The test errors of a linear forecaster per symbol; the models are saved as a table.
+
+    Symbols with fewer than 100 train samples are left out.
+    """
     samples = materialize(symbol_samples(Dataset(spark, folder).price_series()))
     models = save_table(autoregression.fit_symbol_models(samples), new_folder(spark, "models"))
     return autoregression.symbol_model_errors(samples, models)
 
 
 def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's weekly errors with a forecaster that has only seen the weeks before."""
+    """Each symbol's weekly errors with a forecaster that has only seen the weeks before.
+
+    Unlike a single split, this shows whether a model's edge lasts. Weeks start on Monday in UTC.
+    """
     samples = symbol_samples(Dataset(spark, folder).price_series())
     return autoregression.walk_forward_backtest(samples)
 
 
 def bucket_width_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's forecast errors with buckets of 15, 30 and 60 minutes."""
+    """Each symbol's forecast errors with buckets of 15, 30 and 60 minutes.
+
+    Wider buckets have larger sums, so compare them by ``relative_mae``.
+    """
     finest = Dataset(spark, folder).price_series(min(SWEPT_WIDTHS))
     return autoregression.bucket_width_sweep(finest, SWEPT_WIDTHS)
 
@@ -77,13 +102,19 @@ def symbol_sentiment_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pooled_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Every symbol's held-out changes as forecast by one network trained on all symbols."""
+    """Every symbol's held-out changes as forecast by one network trained on all symbols.
+
+    One symbol has few samples, but all together have many, and the model doesn't grow with them.
+    """
     series = Dataset(spark, folder).price_series()
     return publishing.train_pooled_forecaster(series, new_folder(spark, "pooled_model"))
 
 
 def next_move_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Every symbol's forecast for its next half hour, from the saved pooled network."""
+    """Every symbol's forecast for its next half hour, from the saved pooled network.
+
+    The inputs run from ``input_from`` to ``input_to`` and skip ``last_bucket``, as in training.
+    """
     series, output = Dataset(spark, folder).price_series(), new_folder(spark, "next_moves")
     return publishing.publish_next_moves(series, f"{output}/model", f"{output}/forecasts")
 
@@ -94,12 +125,18 @@ def direction_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symbol_peers(spark: SparkSession, folder: str) -> DataFrame:
-    """The five symbols that move most like each symbol, as candidate features."""
+    """The five symbols that move most like each symbol, as candidate features.
+
+    A pair needs 30 shared half hours in which both move. Correlations are exact and signed.
+    """
     return similarity.symbol_peers(price_panel(_series(spark, folder)))
 
 
 def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight groups of symbols that move alike, to find sectors."""
+    """Eight groups of symbols that move alike, to find sectors.
+
+    Only the direction of a symbol's changes matters, not their size. Still symbols are left out.
+    """
     return similarity.symbol_clusters(price_panel(_series(spark, folder)))
 
 

@@ -10,53 +10,86 @@ from tickertone.workspace import new_folder
 
 
 def hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The main report: mean sentiment and volume of every hashtag in every half hour."""
+    """The main report: mean sentiment and volume of every hashtag in every half hour.
+
+    Posts count in the half hour of their creation. ``n`` counts the uses that have a score, so a
+    tag used only in unscored posts has ``n`` 0 and no mean.
+    """
     return hashtags.hashtag_sentiment(Dataset(spark, folder).posts())
 
 
 def rolling_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hashtag's sentiment, smoothed over the trailing six hours."""
+    """Every hashtag's sentiment, smoothed over the trailing six hours.
+
+    The mean is over uses, so a busy half hour weighs more than a quiet one.
+    """
     return hashtags.rolling_hashtag_sentiment(Dataset(spark, folder).posts())
 
 
 def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    """The half hours in which a hashtag is used far more than in the six hours before."""
+    """The half hours in which a hashtag is used far more than in the six hours before.
+
+    Far more means five uses or more, and at least three times the earlier average.
+    """
     return hashtags.trending_hashtags(Dataset(spark, folder).posts())
 
 
 def top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten most used hashtags."""
+    """Each day's ten most used hashtags.
+
+    Ties go to the tag that sorts first. ``n_authors`` shows whether one account made the trend.
+    """
     return hashtags.top_hashtags(Dataset(spark, folder).posts())
 
 
 def approx_hashtag_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different authors use each hashtag, per day and overall."""
+    """About how many different authors use each hashtag, per day and overall.
+
+    ``period`` is a date or 'all'. Uses are counted exactly, authors to within a few percent.
+    """
     return hashtags.approx_hashtag_reach(Dataset(spark, folder).posts())
 
 
 def approx_frequent_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    """The hashtags that dominate the archive, found in little memory."""
+    """The hashtags that dominate the archive, found in little memory.
+
+    These are the tags with at least half a percent of all uses.
+    """
     return hashtags.frequent_hashtags(Dataset(spark, folder).table("post_docs"))
 
 
 def hashtag_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashtags that are used together, how strongly, and with what sentiment."""
+    """Hashtags that are used together, how strongly, and with what sentiment.
+
+    One row per pair that shares two posts or more. A tag counts once per post here.
+    """
     return cooccurrence.hashtag_pairs(Dataset(spark, folder).posts())
 
 
 def hashtag_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Hashtags grouped into topics by how often they are used together."""
+    """Hashtags grouped into topics by how often they are used together.
+
+    Two tags are linked if at least two posts, and a tenth of those with either, have both. A topic
+    is whatever such links connect, and is named after its first tag.
+    """
     return cooccurrence.hashtag_topics(Dataset(spark, folder).posts())
 
 
 def company_tag_expansion(spark: SparkSession, folder: str) -> DataFrame:
-    """Further hashtags for each company, found by following the tags that come with its own."""
+    """Further hashtags for each company, found by following the tags that come with its own.
+
+    ``hops`` is 0 for a tag that contains an alias. The fewer the hops, the safer the suggestion.
+    """
     data = Dataset(spark, folder)
     return cooccurrence.company_tag_expansion(data.posts(), data.companies())
 
 
 def late_post_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The series saved from on-time posts, after the late ones were merged into it."""
+    """The series saved from on-time posts, after the late ones were merged into it.
+
+    The means equal those of ``hashtag_sentiment``. ``action`` says whether the late posts left a
+    row alone, changed it or created it.
+    """
     posts = Dataset(spark, folder).posts().where("hashtags <> ''")
     series = HashtagSeries(spark, new_folder(spark, "hashtag_series"))
     series.add(posts.where(f"NOT ({IS_LATE})"), Batch("on-time posts", 0))

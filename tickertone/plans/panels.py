@@ -14,7 +14,10 @@ from tickertone.workspace import materialize, new_folder, side_by_side
 
 
 def price_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cell of the panel of time by symbol. The listed symbols are also saved as columns."""
+    """Every cell of the panel of time by symbol. The listed symbols are also saved as columns.
+
+    A cell without a change is null. Rows are numbered in time order and columns in symbol order.
+    """
     data = Dataset(spark, folder)
     series = materialize(data.price_series())
     wide = pivot_panel(series, "symbol", "price_change", data.symbols())
@@ -27,7 +30,10 @@ def price_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How completely each symbol covers the time axis, for choosing a target and an anchor."""
+    """How completely each symbol covers the time axis, for choosing a target and an anchor.
+
+    Listed symbols without any bars appear too, and miss the whole axis.
+    """
     data = Dataset(spark, folder)
     return panel.panel_coverage(materialize(data.price_series()), data.table("tickers"))
 
@@ -44,23 +50,37 @@ def feature_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_panel_train_means(spark: SparkSession, folder: str) -> DataFrame:
-    """``feature_panel`` with gaps filled from the training period only, so that nothing leaks."""
+    """``feature_panel`` with gaps filled from the training period only, so that nothing leaks.
+
+    That period ends with the last train sample of ``sentiment_samples``.
+    """
     return forecasting.build_feature_rows(*_both_series(spark, folder), STUDY, train_means=True)
 
 
 def price_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Six-hour look-backs over all prices, labelled with the target's change and split by time."""
+    """Six-hour look-backs over all prices, labelled with the target's change and split by time.
+
+    One row per sample, step and symbol, with 0 for a gap. The 11 steps end two rows before the
+    label's, and the earliest 90% of the samples are for training.
+    """
     series = materialize(Dataset(spark, folder).price_series())
     return forecasting.price_samples(series, STUDY).cells().drop("feature_no")
 
 
 def sentiment_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """``price_samples`` with the companies' sentiment ahead of the prices."""
+    """``price_samples`` with the companies' sentiment ahead of the prices.
+
+    Only the half hours of ``feature_panel`` count as rows.
+    """
     return labelled_sentiment_panel(Dataset(spark, folder)).cells()
 
 
 def all_symbol_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Look-back samples of every symbol from its own series, split by time."""
+    """Look-back samples of every symbol from its own series, split by time.
+
+    One row per sample, with its inputs ``x1`` to ``x11`` oldest first. A symbol needs 13 half hours
+    with a change to have any.
+    """
     inputs = (f"x[{step}] AS x{step + 1}" for step in range(STUDY.lookback.steps))
     samples = symbol_samples(Dataset(spark, folder).price_series(), STUDY.lookback)
     return samples.selectExpr("symbol", "bucket", *inputs, "label", "split")

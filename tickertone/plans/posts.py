@@ -10,43 +10,67 @@ from tickertone.sources.documents import audit_post_docs
 
 
 def post_table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored posts with proper types, and the fields of each that couldn't be read."""
+    """The stored posts with proper types, and the fields of each that couldn't be read.
+
+    No row is dropped. ``bad_fields`` leaves out fields that were null or empty to begin with.
+    """
     return audit_post_docs(Dataset(spark, folder).table("post_docs"))
 
 
 def watchlist_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored posts whose hashtags mention a watched symbol."""
+    """The stored posts whose hashtags mention a watched symbol.
+
+    A symbol also counts inside a longer tag. The text itself isn't searched.
+    """
     return filter_watchlist(Dataset(spark, folder).posts(), WATCHLIST).selectExpr(
         "doc_id", "post_id", "lower(hashtags) AS hashtags", "created_at", "sentiment"
     )
 
 
 def sentiment_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of stored posts in each sentiment band."""
+    """The number of stored posts in each sentiment band.
+
+    Five bands from (0, 1] to (4, 5], so a score of exactly 0 is in none.
+    """
     return post_reports.sentiment_histogram(Dataset(spark, folder).posts())
 
 
 def geo_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume and sentiment of located posts on a one-degree grid."""
+    """Volume and sentiment of located posts on a one-degree grid.
+
+    A cell is named by its south-west corner. Impossible coordinates are skipped; 0, 0 is kept.
+    """
     return post_reports.geo_sentiment(Dataset(spark, folder).posts())
 
 
 def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """An author table built from the profile snapshots on stored posts."""
+    """An author table built from the profile snapshots on stored posts.
+
+    One row per author. The profile is that of the post stored last, nulls included.
+    """
     return post_reports.author_profiles(Dataset(spark, folder).posts())
 
 
 def author_influence(spark: SparkSession, folder: str) -> DataFrame:
-    """Whose sentiment carries weight, by PageRank in the network of mentions."""
+    """Whose sentiment carries weight, by PageRank in the network of mentions.
+
+    One row per lower-cased account name that posts or is mentioned. Influence sums to 1.
+    """
     return post_reports.author_influence(Dataset(spark, folder).table("post_docs"))
 
 
 def ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each day's posts took to be stored, and how many missed their half hour."""
+    """How long each day's posts took to be stored, and how many missed their half hour.
+
+    The quantiles are exact. They show how long a live report should wait before closing a bucket.
+    """
     return post_reports.ingest_lag_report(Dataset(spark, folder).posts())
 
 
 def replica_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in which the export differs from the current serving copy."""
+    """The documents in which the export differs from the current serving copy.
+
+    Values are compared as stored, so '2' differs from '2.0' and null from empty text.
+    """
     data = Dataset(spark, folder)
     return versions.replica_drift(data.table("post_docs"), data.table("post_oplog"))

@@ -11,13 +11,21 @@ from tickertone.workspace import new_folder
 
 
 def price_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar table after loading the chart payloads into it, with bad ones set aside."""
+    """The bar table after loading the chart payloads into it, with bad ones set aside.
+
+    One row per entry with a real date and minute, refetches too. An entry without a change gets 0
+    and ``is_defaulted``; one with an unreadable change gets null.
+    """
     payloads, output = _payloads(spark, folder), new_folder(spark, "price_ingest")
     return ingest_prices(payloads, f"{output}/bars", f"{output}/rejects").drop("fetched_at")
 
 
 def price_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored prices after merging the fetched charts into them by symbol and minute."""
+    """The stored prices after merging the fetched charts into them by symbol and minute.
+
+    The latest fetch of a minute wins. ``action`` says whether the stored bar was kept or updated,
+    or the minute is new.
+    """
     data, output = Dataset(spark, folder), new_folder(spark, "price_upsert")
     seed_prices(data.bars(), f"{output}/prices")
     merged = upsert_prices(_payloads(spark, folder), f"{output}/prices", f"{output}/rejects")
@@ -25,7 +33,10 @@ def price_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each fetch worked, and how many entries were loaded, defaulted or rejected."""
+    """Whether each fetch worked, and how many entries were loaded, defaulted or rejected.
+
+    One row per fetch, whose ``status`` is 'ok', 'empty', 'malformed' or 'failed'.
+    """
     return charts.audit_charts(_payloads(spark, folder))
 
 
@@ -36,7 +47,10 @@ def chart_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bar_table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The price collection exported as JSON lines and read back as typed bars."""
+    """The price collection exported as JSON lines and read back as typed bars.
+
+    No row is dropped: an unreadable time or change is null.
+    """
     export = new_folder(spark, "bar_export")
     export_bar_docs(Dataset(spark, folder).table("bar_docs"), export)
     return read_bars(spark, export, "json").selectExpr(
@@ -50,22 +64,34 @@ def bar_table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's summed change per half hour."""
+    """Each symbol's summed change per half hour.
+
+    This series feeds every panel and forecast. A minute that was stored twice counts twice.
+    """
     return Dataset(spark, folder).price_series()
 
 
 def daily_price_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each symbol's trading days: first, last, highest and lowest change, and the deepest fall."""
+    """Each symbol's trading days: first, last, highest and lowest change, and the deepest fall.
+
+    Of several bars with a change for one minute, the one stored last counts.
+    """
     return prices.daily_price_summary(Dataset(spark, folder).bars())
 
 
 def bar_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated, conflicting and missing minutes per symbol and day."""
+    """Repeated, conflicting and missing minutes per symbol and day.
+
+    ``longest_gap`` is in minutes, so 1 means that no minute is missing between first and last bar.
+    """
     return prices.bar_quality_report(Dataset(spark, folder).bars())
 
 
 def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The centre and tails of each symbol's minute changes."""
+    """The centre and tails of each symbol's minute changes.
+
+    Each estimate is one of the symbol's own values. Use them to scale features or spot outliers.
+    """
     return prices.approx_change_quantiles(Dataset(spark, folder).bars())
 
 

@@ -10,33 +10,49 @@ from tickertone.workspace import new_folder
 
 
 def sentence_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sentence of every stored post, with its class from 0 to 4."""
+    """Every sentence of every stored post, with its class from 0 to 4.
+
+    The class comes from the word list; the stored sentiment plays no part. Blank texts give no
+    rows.
+    """
     data = Dataset(spark, folder)
     docs = data.table("post_docs", spread=True)
     return sentiment.sentence_classes(docs, ["doc_id"], data.lexicon())
 
 
 def post_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each delivery's length-weighted sentiment and the class of its longest sentence."""
+    """Each delivery's length-weighted sentiment and the class of its longest sentence.
+
+    Covers the feed before any filter, repeats too. Both scores are null for a blank text.
+    """
     data = Dataset(spark, folder)
     texts = data.table("statuses", spread=True).select("post_id", "received_at", "text")
     return sentiment.score_texts(texts, data.lexicon()).drop("text")
 
 
 def lexicon_confusion(spark: SparkSession, folder: str) -> DataFrame:
-    """How the word list's classes compare with people's ratings."""
+    """How the word list's classes compare with people's ratings.
+
+    Always 25 rows. ``share`` is the part of a rating's sentences that got the predicted class.
+    """
     data = Dataset(spark, folder)
     return sentiment.lexicon_confusion(data.table("rated_sentences", spread=True), data.lexicon())
 
 
 def sentence_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """The held-out sentences, classified by a model that is trained on the others and saved."""
+    """The held-out sentences, classified by a model that is trained on the others and saved.
+
+    Unlike the word list, the model picks up slang and negation. Its accuracy is logged.
+    """
     rated = Dataset(spark, folder).table("rated_sentences")
     return train_sentence_model(rated, new_folder(spark, "sentence_model"))
 
 
 def learned_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored post scored by the saved sentence model, beside its word-list score."""
+    """Every stored post scored by the saved sentence model, beside its word-list score.
+
+    One row per document. The model is first trained and saved as in ``sentence_classifier``.
+    """
     data, model_path = Dataset(spark, folder), new_folder(spark, "sentence_model")
     SentenceModel.fit(data.table("rated_sentences").where("NOT held_out")).save(model_path)
     docs, model = data.table("post_docs", spread=True), SentenceModel.load(model_path)

@@ -13,12 +13,18 @@ from tickertone.workspace import new_folder
 
 
 def post_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The post table after the feed was filtered, flattened, scored and flagged into it."""
+    """The post table after the feed was filtered, flattened, scored and flagged into it.
+
+    English posts with a tracked keyword are stored, repeats and spam included.
+    """
     return _catch_up(live_jobs.POST_INGEST, Dataset(spark, folder))
 
 
 def stream_post_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post of the feed once, although some are delivered again."""
+    """Each post of the feed once, although some are delivered again.
+
+    The earliest delivery is kept even if it is read last, and ``n_deliveries`` counts them all.
+    """
     return _catch_up(live_jobs.POST_DEDUP, Dataset(spark, folder))
 
 
@@ -28,27 +34,42 @@ def stream_author_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hashtag's half-hour sentiment, kept current straight from the feed."""
+    """Every hashtag's half-hour sentiment, kept current straight from the feed.
+
+    No post is too late to count, so any row may still change.
+    """
     return _catch_up(live_jobs.HASHTAG_SENTIMENT, Dataset(spark, folder))
 
 
 def stream_closed_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hashtag's half-hour sentiment, published once after an hour's grace."""
+    """Every hashtag's half-hour sentiment, published once after an hour's grace.
+
+    Rows never change. In return, later posts are dropped and the newest buckets aren't there yet.
+    """
     return _catch_up(live_jobs.CLOSED_BUCKETS, Dataset(spark, folder))
 
 
 def stream_popular_hashtags(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten hashtags of every sliding hour of the feed."""
+    """The top ten hashtags of every sliding hour of the feed.
+
+    A window starts every half hour, so each post counts in two.
+    """
     return _catch_up(live_jobs.POPULAR_HASHTAGS, Dataset(spark, folder))
 
 
 def stream_price_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """The half-hour price series, kept current as charts land."""
+    """The half-hour price series, kept current as charts land.
+
+    Unlike in ``price_buckets``, a minute counts once: its latest fetch replaces earlier ones.
+    """
     return _catch_up(live_jobs.PRICE_BUCKETS, Dataset(spark, folder))
 
 
 def stream_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecasts from the landing charts, by models that were fitted on the stored bars."""
+    """Forecasts from the landing charts, by models that were fitted on the stored bars.
+
+    A row's prediction uses its own bucket and the ten before, and is for two rows ahead.
+    """
     data, models = Dataset(spark, folder), new_folder(spark, "models")
     save_table(fit_symbol_models(symbol_samples(data.price_series())), models)
     inputs = [data.stream("chart_payloads", spread=True), models]
@@ -56,12 +77,18 @@ def stream_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sentiment_price_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Company sentiment from the post feed beside prices from the chart feed, by half hour."""
+    """Company sentiment from the post feed beside prices from the chart feed, by half hour.
+
+    A row appears as soon as either side has something, and nothing is filled in.
+    """
     return _catch_up(live_jobs.SENTIMENT_PRICE_JOIN, Dataset(spark, folder))
 
 
 def post_replication(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving copy of the post collection after its change log was applied."""
+    """The serving copy of the post collection after its change log was applied.
+
+    The change with the greatest log position decides, in whatever order changes arrive.
+    """
     return _catch_up(live_jobs.POST_REPLICATION, Dataset(spark, folder))
 
 

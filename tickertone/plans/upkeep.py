@@ -13,13 +13,19 @@ from tickertone.workspace import new_folder
 
 
 def post_table_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """A full copy of the post collection, the first step of a migration."""
+    """A full copy of the post collection, the first step of a migration.
+
+    Values are copied as they are, invalid ones too.
+    """
     docs = Dataset(spark, folder).table("post_docs")
     return maintenance.copy_table(docs, new_folder(spark, "post_copy")).read()
 
 
 def sentiment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """A working copy of the posts, migrated in place to integer sentiment."""
+    """A working copy of the posts, migrated in place to integer sentiment.
+
+    Scores are cut toward zero. Text that is no number becomes null, and its document stays.
+    """
     docs = Dataset(spark, folder).table("post_docs")
     return maintenance.migrate_sentiment(docs, new_folder(spark, "migrated_posts"))
 
@@ -31,7 +37,10 @@ def sentiment_backup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_rescore(spark: SparkSession, folder: str) -> DataFrame:
-    """A working copy of the posts in which those without a usable sentiment were scored."""
+    """A working copy of the posts in which those without a usable sentiment were scored.
+
+    Usable means a number from 0 through 4. The others get the word-list score of their text.
+    """
     data, output = Dataset(spark, folder), new_folder(spark, "rescored_posts")
     return maintenance.rescore_posts(data.table("post_docs"), data.lexicon(), output).selectExpr(
         "doc_id", "post_id", f"{to_double('sentiment')} AS sentiment", "is_rescored"
@@ -39,13 +48,19 @@ def post_rescore(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The post collection with every post stored once."""
+    """The post collection with every post stored once.
+
+    The copy that was ingested first is kept, and ``n_copies`` says how many there were.
+    """
     docs = Dataset(spark, folder).table("post_docs")
     return save_table(first_copies(docs), new_folder(spark, "unique_posts"))
 
 
 def post_document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """The posts exported as the store's JSON documents and imported again."""
+    """The posts exported as the store's JSON documents and imported again.
+
+    The columns equal those of ``post_table_scan``, and ``document`` is the exported line.
+    """
     export = new_folder(spark, "post_export")
     export_posts(parse_post_docs(Dataset(spark, folder).table("post_docs", spread=True)), export)
     return read_posts(spark, export, "json")

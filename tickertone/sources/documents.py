@@ -1,7 +1,7 @@
 """The post and price collections of the document store, and their JSON-lines exports.
 
 Readers take a format: 'parquet' for a copy of the collection, 'json' for its export, or 'table'
-for the typed table that this library's own ingest writes.
+for a table that one of this library's jobs keeps.
 """
 
 from collections.abc import Mapping
@@ -64,13 +64,13 @@ BAR_KEYS = {
 def parse_post_docs(docs: DataFrame) -> DataFrame:
     """Give the times and numbers of stored posts their types; what can't be read becomes null."""
     parsers = {"timestamp": parse_instant, "double": to_double}
-    present = set(docs.columns)
+    as_text = {name for name, kind in docs.dtypes if kind == "string"}
     return derive(
         docs,
         **{
             name: parsers[kind](name)
             for name, kind in schemas.TEXT_ENCODED.items()
-            if name in present
+            if name in as_text
         },
     )
 
@@ -86,7 +86,7 @@ def audit_post_docs(docs: DataFrame) -> DataFrame:
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """All posts with proper types. Bad values never stop the read."""
     if fmt == "table":
-        return Table(spark, path).read()
+        return parse_post_docs(Table(spark, path).read())
     return parse_post_docs(_read_collection(spark, path, fmt, schemas.POST_DOC, POST_KEYS))
 
 
@@ -102,7 +102,9 @@ def read_price_series(
 ) -> DataFrame:
     """Each symbol's summed change per bucket. In an ingested table, refetches replace minutes."""
     if fmt == "table":
-        return resample_prices(latest_fetched(Table(spark, path).read()), minutes)
+        bars = read_bars(spark, path, fmt)
+        has_refetches = "fetch_id" in bars.columns
+        return resample_prices(latest_fetched(bars) if has_refetches else bars, minutes)
     return resample_bar_docs(_read_collection(spark, path, fmt, schemas.BAR_DOC, BAR_KEYS), minutes)
 
 

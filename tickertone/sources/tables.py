@@ -138,17 +138,20 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
         delete: str = "false",
+        against: str = "true",
     ) -> None:
         """Upsert rows after ``combine`` has reduced each and the stored row of its key to one.
 
         ``combine`` also gets the row that deleted a key, so that it can overrule an older one.
+        Stored rows for which ``against`` doesn't hold are replaced without being read.
         """
         if self.is_empty():
             self.upsert(rows, batch, delete)
         elif not self.has_batch(batch):
             with cached(rows):
-                stored = self._matching(rows, list(self.spec.key)).drop("is_deleted", "table_write")
-                self.upsert(combine(stored.unionByName(rows)), batch, delete)
+                stored = self._matching(rows, list(self.spec.key), condition=against)
+                both = stored.drop("is_deleted", "table_write").unionByName(rows)
+                self.upsert(combine(both), batch, delete)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""
@@ -256,7 +259,11 @@ class Table:
         return added
 
     def _matching(
-        self, wanted: DataFrame, on: list[str], since: datetime.date | None = None
+        self,
+        wanted: DataFrame,
+        on: list[str],
+        since: datetime.date | None = None,
+        condition: str = "true",
     ) -> DataFrame:
         """The last versions of the rows that ``lookup`` asks for, deleted ones included."""
         date = self.spec.partition_by
@@ -270,7 +277,7 @@ class Table:
             folders = [folder for folder in folders if partition_of(folder) in partitions]
         if since:
             folders = [folder for folder in folders if partition_of(folder) >= f"{date}={since}"]
-        rows = self._scan(folders)
+        rows = self._scan(folders).where(condition)
         for name, (low, high) in zip(ids, id_ranges):
             rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
         rows = rows.join(wanted.select(*on), on, "left_semi")

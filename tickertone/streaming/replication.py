@@ -69,7 +69,9 @@ def run_post_replication(
     replica.upsert(as_initial_changes(docs), INITIAL_COPY)
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        replica.merge(deciding_changes(entries), deciding_changes, batch, delete="op = 'd'")
+        # Any change beats the initial copy, so Parquet's statistics let the merge skip all of it.
+        arrived, is_logged = deciding_changes(entries), "log_pos IS NOT NULL"
+        replica.merge(arrived, deciding_changes, batch, delete="op = 'd'", against=is_logged)
 
     return for_each_batch(changes.drop("logged_at"), apply, checkpoint, interval)
 
