@@ -9,7 +9,7 @@ import pytest
 
 from tickertone import workspace
 from tickertone.plans.catalog import all_queries
-from tickertone.sources import readers, settings
+from tickertone.sources import dataset, settings
 from tickertone.sources.dataset import Dataset
 
 QUERIES = all_queries()
@@ -80,7 +80,7 @@ def test_rankings_are_cut_before_the_shuffle(spark, folder, name):
 
 
 def test_a_table_in_one_piece_is_spread_only_if_it_is_worth_it(spark, data_root, monkeypatch):
-    monkeypatch.setattr(readers, "SMALL_TABLE_BYTES", 1 << 20)
+    monkeypatch.setattr(dataset, "SMALL_TABLE_BYTES", 1 << 20)
 
     def is_spread(size: str) -> bool:
         rows = Dataset(spark, str(data_root / size)).table("statuses", spread=True)

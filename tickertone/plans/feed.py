@@ -24,7 +24,7 @@ def spam_rules(spark: SparkSession, folder: str) -> DataFrame:
     The tests look at the account's age, activity, audience and description, and at the text's tags,
     length and follow bait. Use it to see which test flags how much before tuning one.
     """
-    statuses = Dataset(spark, folder).table("statuses")
+    statuses = Dataset(spark, folder).table("statuses", spread=True)
     inputs = statuses.selectExpr("post_id", "received_at", "text", "profile.*")
     return spam.spam_rules(inputs, as_of="received_at").selectExpr(
         "post_id", "received_at", *spam.TEST_COLUMNS, "is_spam"
@@ -36,7 +36,7 @@ def plain_words(spark: SparkSession, folder: str) -> DataFrame:
 
     A piece with any punctuation is dropped whole, which removes tags, mentions and links.
     """
-    statuses = Dataset(spark, folder).table("statuses")
+    statuses = Dataset(spark, folder).table("statuses", spread=True)
     return statuses.selectExpr(
         "post_id",
         f"{only_words('text')} AS plain_text",

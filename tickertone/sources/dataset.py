@@ -25,6 +25,10 @@ TABLES = {
     "companies": schemas.COMPANY,
 }
 
+# Up to these sizes one task is done before a shuffle would pay. Raw JSON is more work per byte.
+SMALL_TABLE_BYTES, SMALL_JSON_BYTES = 4 << 20, 512 << 10
+_RAW_JSON = ("feed_lines", "chart_payloads")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -37,14 +41,17 @@ class Dataset:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
-        """A table; ask for ``spread`` before costly work per row, such as scoring or parsing."""
+        """A table. Ask for ``spread`` before costly work per row, such as scoring or parsing.
+
+        That shuffles the rows only if they are stored in too few pieces to keep the cores busy.
+        """
         rows = read_parquet(self.spark, self.path(name), TABLES[name])
-        return self._spread(rows, scan=rows) if spread else rows
+        return self._spread(rows, name) if spread else rows
 
     def stream(self, name: str, spread: bool = False) -> DataFrame:
         """A table and the files that are added to it later, as a stream."""
         rows = stream_parquet(self.spark, self.path(name), TABLES[name])
-        return self._spread(rows, scan=self.table(name)) if spread else rows
+        return self._spread(rows, name) if spread else rows
 
     def posts(self) -> DataFrame:
         return documents.read_posts(self.spark, self.path("post_docs"))
@@ -70,6 +77,8 @@ class Dataset:
     def companies(self) -> list[Company]:
         return settings.read_companies(self.spark, self.path("companies"))
 
-    def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if leaves_cores_idle(scan) else rows
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        min_bytes = SMALL_JSON_BYTES if name in _RAW_JSON else SMALL_TABLE_BYTES
+        if leaves_cores_idle(self.table(name), min_bytes):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows

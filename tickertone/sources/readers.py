@@ -9,9 +9,8 @@ from tickertone.sources.files import Files
 # A backlog is worked off in batches of this size, so that a failure repeats little work.
 MAX_BATCH_BYTES = 64 << 30
 
-# Below the first size a table isn't worth sharing out. From the second size per core on, Parquet's
-# row groups already give every core a piece.
-SMALL_TABLE_BYTES, ROW_GROUP_BYTES = 4 << 20, 128 << 20
+# The usual size of a Parquet row group. A table with this much per core has a piece for each.
+ROW_GROUP_BYTES = 128 << 20
 
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _LINE_COLUMNS = ("_metadata.file_path AS file_name", "value AS raw_line")
@@ -22,17 +21,18 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a Parquet scan has rows for at most half of the cores.
+def leaves_cores_idle(scan: DataFrame, min_bytes: int) -> bool:
+    """Whether a Parquet scan of more than ``min_bytes`` has rows for at most half of the cores.
 
     A row group can't be split, so costly work per row on a modest table would run in one or two
     tasks. A large table is recognised by its size alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if not SMALL_TABLE_BYTES < n_bytes < cores * ROW_GROUP_BYTES:
+    if not min_bytes < n_bytes < cores * ROW_GROUP_BYTES:
         return False
-    return scan.selectExpr("spark_partition_id()").distinct().count() * 2 <= cores
+    busy_tasks = scan.selectExpr("spark_partition_id()").distinct().take(cores)
+    return len(busy_tasks) * 2 <= cores
 
 
 def stream_parquet(
