@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import assert_same, run_sql
 from tickertone.cli import build_parser
-from tickertone.plans import posts_sql
+from tickertone.plans import feed_sql, posts_sql
 from tickertone.sources.tables import Table
 
 
@@ -23,6 +23,13 @@ def run(spark):
     return run_command
 
 
+@pytest.fixture
+def feed_file(folder, tmp_path):
+    lines = pq.read_table(f"{folder}/feed_lines.parquet")["raw_line"].to_pylist()
+    (tmp_path / "feed.jsonl").write_text("\n".join(lines))
+    return tmp_path / "feed.jsonl"
+
+
 def test_a_query_is_run_by_name(spark, run, folder, tmp_path):
     run(f"query --name sentiment_histogram --data {folder} --output {tmp_path}/bands")
     written = spark.read.parquet(f"{tmp_path}/bands")
@@ -31,22 +38,30 @@ def test_a_query_is_run_by_name(spark, run, folder, tmp_path):
         run(f"query --name nonsense --data {folder}")
 
 
-def test_fetched_charts_and_a_json_feed_lead_to_a_forecast(spark, run, folder, tmp_path):
+def test_a_json_feeds_bad_lines_are_quarantined_once(spark, run, folder, feed_file, tmp_path):
+    for _ in range(2):
+        run(f"""quarantine-lines --source {feed_file} --table {tmp_path}/bad
+                --checkpoint {tmp_path}/checkpoint --once""")
+    assert_same(
+        Table(spark, f"{tmp_path}/bad").read().drop("file_name"),
+        run_sql(feed_sql.FEED_LINE_REJECTS, folder).drop_columns("file_name"),
+    )
+
+
+def test_fetched_charts_and_a_json_feed_lead_to_a_forecast(spark, run, folder, feed_file, tmp_path):
     chart = [
         {"date": "20231128", "minute": f"{hour:02d}:00", "marketChangeOverTime": math.sin(hour)}
         for hour in range(24)
     ]
     (tmp_path / "QV-2023-11-29.json").write_text(json.dumps(chart))
     pq.write_table(pa.table({"symbol": ["QV", "GONE"]}), tmp_path / "symbols.parquet")
-    lines = pq.read_table(f"{folder}/feed_lines.parquet")["raw_line"].to_pylist()
-    (tmp_path / "feed.jsonl").write_text("\n".join(lines))
 
     here = tmp_path
     for _ in range(2):
         run(f"""fetch-charts --symbols {here}/symbols.parquet --date 2023-11-29
                 --url-template {here}/{{symbol}}-{{date}}.json --payloads {here}/payloads""")
     run(f"ingest-prices --payloads {here}/payloads --table {here}/bars --rejects {here}/rejects")
-    run(f"""ingest-posts --source {here}/feed.jsonl --source-format json --settings {folder}
+    run(f"""ingest-posts --source {feed_file} --source-format json --settings {folder}
             --table {here}/posts --checkpoint {here}/checkpoint --once""")
     run(f"compact --table {here}/posts")
     run(f"""forecast --bars {here}/bars --posts {here}/posts --input-format table --target QV

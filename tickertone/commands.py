@@ -19,13 +19,13 @@ from tickertone.sources import charts
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.documents import read_bars, read_posts, read_price_series
 from tickertone.sources.feed import read_post_stream
-from tickertone.sources.readers import read_parquet, stream_parquet
+from tickertone.sources.readers import read_parquet, stream_lines, stream_parquet
 from tickertone.sources.settings import read_companies
 from tickertone.sources.tables import Table, save_table
 from tickertone.streaming import replication
 from tickertone.streaming.batches import INTERVAL, Quarantine
 from tickertone.streaming.live_jobs import LIVE_JOBS
-from tickertone.streaming.posts import run_post_ingest
+from tickertone.streaming.posts import run_line_quarantine, run_post_ingest
 from tickertone.workspace import materialize
 
 
@@ -70,6 +70,20 @@ def ingest_posts(
     ).awaitTermination()
 
 
+def quarantine_lines(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    interval: str = INTERVAL,
+    once: bool = False,
+) -> None:
+    """Collect the lines of a landing JSON feed that ingest-posts can't use, with the reason."""
+    run_line_quarantine(
+        stream_lines(spark, source), table, checkpoint, None if once else interval
+    ).awaitTermination()
+
+
 def replay_posts(spark: SparkSession, table: str, quarantine: str) -> None:
     """Store the batches that ingest-posts had to set aside. Stop the ingest first."""
     Quarantine(quarantine, Table(spark, table, post_loading.POST_TABLE)).replay()
@@ -261,6 +275,7 @@ COMMANDS = (
     list_queries,
     query,
     ingest_posts,
+    quarantine_lines,
     replay_posts,
     backfill_posts,
     fetch_charts,

@@ -69,8 +69,8 @@ def read_post_stream(
 ) -> DataFrame:
     """The statuses that land at the path, as a stream.
 
-    With ``fmt='json'``, lines that are no status are passed over. They stay in the landed files,
-    where ``audit_feed_lines`` counts them and ``feed_rejects`` lists them.
+    With ``fmt='json'``, lines that are no status are passed over; ``run_line_quarantine`` collects
+    them from the same files.
     """
     if fmt == "parquet":
         return stream_parquet(spark, path, schemas.STATUS, files_per_batch)

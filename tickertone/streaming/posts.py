@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.sql import derive, named
-from tickertone.jobs.post_loading import POST_TABLE, to_post_rows
+from tickertone.jobs.post_loading import LINE_QUARANTINE, POST_TABLE, to_post_rows
 from tickertone.operators.posts import Enrichment, is_tracked
+from tickertone.sources.feed import feed_rejects, parse_feed_lines
 from tickertone.sources.tables import Batch, Table, TableSpec
 from tickertone.streaming.batches import INTERVAL, Quarantine, finish, for_each_batch
+from tickertone.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +57,20 @@ def run_post_ingest(
     return for_each_batch(to_post_rows(statuses, enrichment), write, checkpoint, interval)
 
 
+def run_line_quarantine(
+    lines: DataFrame, table: str, checkpoint: str, interval: str | None = INTERVAL
+) -> StreamingQuery:
+    """Keep the lines of a JSON feed that the ingest can't use, each with the reason."""
+    quarantine = Table(lines.sparkSession, table, LINE_QUARANTINE)
+
+    def store(rejects: DataFrame, batch: Batch) -> None:
+        with cached(rejects):
+            if not rejects.isEmpty():
+                quarantine.append(rejects, batch)
+
+    return for_each_batch(feed_rejects(parse_feed_lines(lines)), store, checkpoint, interval)
+
+
 def run_running_count(
     statuses: DataFrame,
     keywords: Sequence[str],
