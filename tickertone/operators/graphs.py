@@ -67,6 +67,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def spanning_stars(sources: pa.Array, targets: pa.Array) -> pa.RecordBatch:
+    """Within a task: ``node`` and ``root`` edges that connect the same nodes as these links."""
+    ends = pa.concat_arrays([sources, targets])
+    names = ends.unique().sort()
+    left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
+    root = np.arange(len(names))
+    while (root[left] != root[right]).any():
+        low, high = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    members = np.flatnonzero(root != np.arange(len(names)))
+    return pa.record_batch({"node": names.take(members), "root": names.take(root[members])})
+
+
 def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each ``origin`` of ``starts``, every ``node`` it can reach and the fewest ``hops``."""
     go_or_stay = "stack(2, source, target, 1, target, target, 0) AS (node, target, cost)"
@@ -113,18 +128,7 @@ def _join_up_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _local_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Edges that connect the same nodes as these links, each to the smallest that it reaches."""
-    ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in batches])
-    names = ends.unique().sort()
-    left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
-    root = np.arange(len(names))
-    while (root[left] != root[right]).any():
-        low, high = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, high, low)
-        while (root != root[root]).any():
-            root = root[root]
-    members = np.flatnonzero(root != np.arange(len(names)))
-    return pa.record_batch({"node": names.take(members), "root": names.take(root[members])})
+    return spanning_stars(*pa.concat_batches(batches).columns)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
