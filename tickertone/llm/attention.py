@@ -9,7 +9,9 @@ Tokens are numbered by falling frequency and cut into classes. The network predi
 the token within it (Goodman 2001), which is exactly normalised at a fraction of the cost.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,8 +19,13 @@ from tickertone.llm.fitting import Weights
 
 NO_TARGET = -1
 
-# Attention scores stay within this range, so that their exponentials need no other guard.
-_SCORE_LIMIT = 40.0
+# Scores stay within this range, so that their exponentials need no other guard.
+_SCORE_LIMIT = 30.0
+
+# Batches are worked through in pieces of these sizes, whose arrays fit the processor's cache.
+_WINDOWS_PER_PASS, _MAX_ODDS = 64, 60_000
+
+_DENSE_LAYERS = ("query", "mix", "expand", "contract")
 
 
 @dataclass(frozen=True)
@@ -63,142 +70,158 @@ class Network:
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, 0 for ``NO_TARGET``."""
-        hidden = _Layers(self.weights, inputs, targets.shape[1]).hidden
+        layers = _Layers(self.weights, targets.shape[1])
+        hidden = np.concatenate([layers.run(some)[0] for some in _in_passes(inputs)])
         return self._predict(hidden, targets.ravel(), None).reshape(targets.shape)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the negative sum of ``log_probabilities``."""
-        layers = _Layers(self.weights, inputs, targets.shape[1])
-        outputs = ("class", "class_bias", "token", "token_bias")
-        gradients = {name: np.zeros_like(self.weights[name]) for name in outputs}
-        d_hidden = self._predict(layers.hidden, targets.ravel(), gradients)
-        return gradients | layers.gradients(d_hidden)
+        layers = _Layers(self.weights, targets.shape[1])
+        gradients = {name: np.zeros_like(array) for name, array in self.weights.items()}
+        hidden, ways_back = zip(*map(layers.run, _in_passes(inputs)))
+        d_hidden = self._predict(np.concatenate(hidden), targets.ravel(), gradients)
+        by_pass = _in_passes(d_hidden.reshape(*targets.shape, -1))
+        d_seen = np.concatenate([back(own, gradients) for back, own in zip(ways_back, by_pass)])
+        _sum_by_token(d_seen, inputs, gradients["embedding"])
+        return gradients
 
     def _predict(
         self, hidden: np.ndarray, targets: np.ndarray, gradients: Weights | None
     ) -> np.ndarray:
         """Per position, the sum over both choices of what ``_choose`` returns."""
-        offsets = self.class_offsets
+        offsets = self.class_offsets.tolist()
         n_classes = len(offsets) - 1
-        class_of = np.append(np.repeat(np.arange(n_classes), np.diff(offsets)), n_classes)
-        classes = class_of.astype(np.uint8)[targets]
-        order = np.argsort(classes, kind="stable")
-        classes, targets, hidden = classes[order], targets[order], hidden.take(order, axis=0)
-        bounds = np.searchsorted(classes, np.arange(n_classes + 1, dtype=np.uint8)).tolist()
+        class_of = np.repeat(np.arange(n_classes + 1, dtype=np.uint8), [*np.diff(offsets), 1])
+        order = np.argsort(class_of.take(targets), kind="stable")[: np.count_nonzero(targets >= 0)]
         results = np.zeros(len(hidden) if gradients is None else hidden.shape, hidden.dtype)
-        real = slice(0, bounds[-1])
-        results[real] = self._choose("class", slice(None), hidden[real], classes[real], gradients)
-        for start, stop, first, last in zip(bounds, bounds[1:], offsets, offsets[1:]):
-            if start < stop and last - first > 1:
-                own, tokens = slice(start, stop), slice(first, last)
-                choices = targets[own] - first
-                results[own] += self._choose("token", tokens, hidden[own], choices, gradients)
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return results.take(places, axis=0)
+        targets, hidden = targets.take(order), hidden.take(order, axis=0)
+        classes = class_of.take(targets)
+        starts = np.searchsorted(classes, np.arange(n_classes + 1, dtype=np.uint8)).tolist()
+        both = self._choose("class", [0, len(order)], [0, n_classes], hidden, classes, gradients)
+        both += self._choose("token", starts, offsets, hidden, targets, gradients)
+        results[order] = both
+        return results
 
     def _choose(
         self,
         name: str,
-        options: slice,
+        starts: list[int],
+        offsets: list[int],
         hidden: np.ndarray,
         choices: np.ndarray,
         gradients: Weights | None,
     ) -> np.ndarray:
-        """A softmax over some rows of an output layer.
+        """Softmaxes: positions between two ``starts`` choose among rows between two ``offsets``.
 
         Returns the log probabilities of the choices. Given ``gradients``, it fills in those of the
-        rows instead, and returns that of ``hidden``.
+        rows instead, and returns that of ``hidden``. Biases and totals are applied as factors
+        outside the matrix of odds, which is by far the largest array.
         """
-        rows, n_positions = self.weights[name][options], len(hidden)
-        logits = rows @ hidden.T
-        logits += self.weights[f"{name}_bias"][options]
-        logits -= logits.max(axis=0)
-        cells = choices.astype(np.intp) * n_positions + np.arange(n_positions)
-        if gradients is None:
-            chosen = logits.take(cells)
-            return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        errors = np.exp(logits, out=logits)
-        errors *= 1 / errors.sum(axis=0)
-        errors.ravel()[cells] -= 1
-        gradients[name][options] = errors @ hidden
-        gradients[f"{name}_bias"][options] = _row_sums(errors)
-        return errors.T @ rows
+        rows, bias = self.weights[name], self.weights[f"{name}_bias"][:, 0]
+        columns, priors = np.ascontiguousarray(rows.T), np.exp(bias)
+        results = np.empty(len(hidden) if gradients is None else hidden.shape, hidden.dtype)
+        for own, options in _small_products(starts, offsets):
+            odds = _exp(hidden[own] @ columns[:, options])
+            totals, chosen = odds @ priors[options], choices[own]
+            cells = np.arange(-options.start, odds.size - options.start, odds.shape[1]) + chosen
+            if gradients is None:
+                results[own] = np.log(odds.take(cells) / totals) + bias.take(chosen)
+                continue
+            odds.ravel()[cells] -= totals / priors.take(chosen)
+            shares, factors = 1 / totals[:, None], priors[options, None]
+            spread = shares.repeat(hidden.shape[1], axis=1)
+            gradients[name][options] += factors * (odds.T @ (hidden[own] * spread))
+            gradients[f"{name}_bias"][options] += factors * (odds.T @ shares)
+            np.multiply(odds @ (factors * rows[options]), spread, out=results[own])
+        return results
 
 
 class _Layers:
-    """One pass from input tokens to ``hidden`` vectors, with what its gradients need."""
-
-    def __init__(self, weights: Weights, inputs: np.ndarray, n_targets: int):
-        n_windows, window = inputs.shape
-        width = weights["embedding"].shape[1]
-        self.weights, self.inputs = weights, inputs
-        self.by_window, self.flat = (n_windows, n_targets, width), (n_windows * n_targets, width)
-        self.distances = np.arange(window - n_targets, window)[:, None] - np.arange(window)
-
-        self.seen = weights["embedding"].take(inputs, axis=0)
-        self.own = self.seen[:, -n_targets:].reshape(self.flat)
-        self.keys = np.ascontiguousarray(self.seen.swapaxes(1, 2))
-        self.queries = (self.own @ weights["query"]).reshape(self.by_window)
-        scores = self.queries @ self.keys
-        np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
-        scores += np.where(self.distances >= 0, weights["distance"][self.distances, 0], -np.inf)
-        self.odds = np.exp(scores, out=scores)
-        self.scale = 1 / _row_sums(self.odds.reshape(-1, window), width)
-        self.context = (self.odds @ self.seen).reshape(self.flat)
-        self.context *= self.scale
-
-        self.mixed = self.context @ weights["mix"]
-        self.mixed += self.own
-        self.active = self.mixed @ weights["expand"]
-        self.active *= self.active > 0
-        self.hidden = self.active @ weights["contract"]
-        self.hidden += self.mixed
-
-    def gradients(self, d_hidden: np.ndarray) -> Weights:
-        weights, window = self.weights, self.inputs.shape[1]
-        d_active = d_hidden @ weights["contract"].T
-        d_active *= self.active > 0
-        d_mixed = d_active @ weights["expand"].T
-        d_mixed += d_hidden
-
-        d_weighted = d_mixed @ weights["mix"].T
-        d_weighted *= self.scale
-        d_scores = d_weighted.reshape(self.by_window) @ self.keys
-        d_scores -= _row_sums(d_weighted * self.context, window).reshape(d_scores.shape)
-        d_scores *= self.odds
-        d_queries = (d_scores @ self.seen).reshape(self.flat)
-        d_seen = self.odds.swapaxes(1, 2) @ d_weighted.reshape(self.by_window)
-        d_seen += d_scores.swapaxes(1, 2) @ self.queries
-        d_own = d_queries @ weights["query"].T
-        d_own += d_mixed
-        d_seen[:, -self.by_window[1] :] += d_own.reshape(self.by_window)
-
-        visible = self.distances >= 0
-        d_distance = np.bincount(self.distances[visible], d_scores.sum(axis=0)[visible], window)
-        return {
-            "embedding": _sum_by_token(d_seen, self.inputs, weights["embedding"]),
-            "query": self.own.T @ d_queries,
-            "distance": d_distance[:, None].astype(d_hidden.dtype),
-            "mix": self.context.T @ d_mixed,
-            "expand": self.mixed.T @ d_active,
-            "contract": self.active.T @ d_hidden,
-        }
-
-
-def _row_sums(matrix: np.ndarray, copies: int = 1) -> np.ndarray:
-    """Each row's sum in so many columns. For short rows a product is faster than a reduction."""
-    return matrix @ np.ones((matrix.shape[1], copies), matrix.dtype)
-
-
-def _sum_by_token(d_seen: np.ndarray, inputs: np.ndarray, embedding: np.ndarray) -> np.ndarray:
-    tokens = inputs.ravel().astype(np.min_scalar_type(len(embedding)))
+    """The way from input tokens to hidden vectors."""
+
+    def __init__(self, weights: Weights, n_targets: int):
+        window, width = len(weights["distance"]), len(weights["query"])
+        self._weights, self._n_targets = weights, n_targets
+        self._turned = {name: weights[name].T.copy() for name in _DENSE_LAYERS}
+        distances = np.arange(window - n_targets, window)[:, None] - np.arange(window)
+        self._distances = np.maximum(distances, 0)
+        self._nearness = np.exp(weights["distance"][self._distances, 0]) * (distances >= 0)
+        # A product with ones adds up short rows, and spreads their sums, faster than a reduction.
+        self._ones = np.ones((window, width), self._nearness.dtype)
+
+    def run(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """The hidden vector of each target, and the way back from their gradient.
+
+        That adds to the gradients of the weights, and returns that of the inputs' embeddings.
+        """
+        weights, turned, (window, width) = self._weights, self._turned, self._ones.shape
+        by_window, flat = (len(inputs), self._n_targets, -1), (-1, width)
+        seen = weights["embedding"].take(inputs, axis=0)
+        own, keys = seen[:, -self._n_targets :].reshape(flat), seen.swapaxes(1, 2).copy()
+        queries = (own @ weights["query"]).reshape(by_window)
+        odds = _exp(queries @ keys)
+        odds *= self._nearness
+        totals = odds.reshape(-1, window) @ self._ones
+        context = (odds @ seen).reshape(flat)
+        context /= totals
+        mixed = context @ weights["mix"]
+        mixed += own
+        # Twice the rectified values, which takes fewer passes to compute.
+        active = mixed @ weights["expand"]
+        active += np.abs(active)
+        hidden = active @ (0.5 * weights["contract"])
+        hidden += mixed
+
+        def way_back(d_hidden: np.ndarray, gradients: Weights) -> np.ndarray:
+            d_hidden = d_hidden.reshape(flat)
+            gradients["contract"] += 0.5 * (active.T @ d_hidden)
+            d_active = d_hidden @ turned["contract"]
+            d_active *= active > 0
+            gradients["expand"] += mixed.T @ d_active
+            d_mixed = d_active @ turned["expand"]
+            d_mixed += d_hidden
+            gradients["mix"] += context.T @ d_mixed
+
+            d_weighted = d_mixed @ turned["mix"]
+            d_weighted /= totals
+            d_scores = d_weighted.reshape(by_window) @ keys
+            d_scores -= (d_weighted * context @ self._ones.reshape(width, -1)).reshape(by_window)
+            d_scores *= odds
+            by_place = d_scores.sum(axis=0).ravel()
+            gradients["distance"][:, 0] += np.bincount(self._distances.ravel(), by_place, window)
+            d_queries = (d_scores @ seen).reshape(flat)
+            gradients["query"] += own.T @ d_queries
+            d_seen = odds.swapaxes(1, 2) @ d_weighted.reshape(by_window)
+            d_seen += d_scores.swapaxes(1, 2) @ queries
+            d_mixed += d_queries @ turned["query"]
+            d_seen[:, -self._n_targets :] += d_mixed.reshape(by_window)
+            return d_seen
+
+        return hidden, way_back
+
+
+def _exp(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+
+
+def _in_passes(by_window: np.ndarray) -> list[np.ndarray]:
+    return np.split(by_window, range(_WINDOWS_PER_PASS, len(by_window), _WINDOWS_PER_PASS))
+
+
+def _small_products(starts: list[int], offsets: list[int]) -> Iterator[tuple[slice, slice]]:
+    """Positions and their options, cut so that their odds stay within ``_MAX_ODDS`` numbers."""
+    for (start, stop), (first, last) in zip(pairwise(starts), pairwise(offsets)):
+        step = max(1, _MAX_ODDS // (last - first))
+        for position in range(start, stop, step):
+            yield slice(position, min(position + step, stop)), slice(first, last)
+
+
+def _sum_by_token(d_seen: np.ndarray, inputs: np.ndarray, sums: np.ndarray) -> None:
+    tokens = inputs.ravel().astype(np.min_scalar_type(len(sums)))
     order = np.argsort(tokens, kind="stable")
-    tokens, rows = tokens[order], d_seen.reshape(len(order), -1).take(order, axis=0)
+    tokens, rows = tokens.take(order), d_seen.reshape(len(order), -1).take(order, axis=0)
     starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
-    sums = np.zeros_like(embedding)
     sums[tokens[starts]] = np.add.reduceat(rows, starts)
-    return sums
 
 
 def _class_offsets(shares: np.ndarray) -> np.ndarray:

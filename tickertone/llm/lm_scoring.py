@@ -27,8 +27,8 @@ from tickertone.llm.token_counts import MergeEncoder
 from tickertone.llm.word_counts import PARTIAL_SCORES, WordCounts, count_words, lower_case_words
 from tickertone.models.arrays import from_matrix, to_matrix
 
-# So many windows are scored together; their attention scores fit the processor's cache.
-_WINDOWS_AT_ONCE = 256
+# So many windows are scored together, which bounds the memory that a long text takes.
+_WINDOWS_AT_ONCE = 1024
 
 # Copies of the network are added up in slices of this many weights, each slice in its own group.
 _SLICE = 1024
