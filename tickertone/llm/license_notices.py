@@ -53,6 +53,7 @@ TAILS = (
 
 # Sentences that use the same words and grant or reserve nothing. A name fills the gap.
 MENTIONS = (
+    "The {}",
     "She wrote an essay about the {}",
     "Is {} better for business",
     "They compared {} with two others",
