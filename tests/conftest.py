@@ -1,10 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
+from tests.landing import Landing
 from tests.market import write_market
 from tests.odd_rows import write_with_odd_rows
 from tickertone.session import build_session
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,23 +62,28 @@ def data(spark, folder) -> Dataset:
     return Dataset(spark, folder)
 
 
+@pytest.fixture
+def landing(spark, folder, tmp_path) -> Landing:
+    return Landing(spark, folder, tmp_path)
+
+
 @pytest.fixture
 def despite_stops(monkeypatch):
-    """Run a job again and again, stopping it right after each write, until it gets through."""
+    """Run a job again and again, stopping it halfway into each table, until it gets through."""
 
     def run(job, max_stops: int = 12):
-        publish = Files.publish_text
+        move = Files.move
         stopped_tables = set()
 
-        def publish_and_stop(files, path, text):
-            publish(files, path, text)
-            table = Path(path).parent
-            if table not in stopped_tables:
-                stopped_tables.add(table)
+        def move_and_stop(files, source, target):
+            move(files, source, target)
+            table = re.search("^(.*)/_(staged|replaced)/", f"{source}\n{target}", re.MULTILINE)
+            if table and table[1] not in stopped_tables and not target.endswith("_READY"):
+                stopped_tables.add(table[1])
                 raise InterruptedError("staged stop")
 
         with monkeypatch.context() as patch:
-            patch.setattr(Files, "publish_text", publish_and_stop)
+            patch.setattr(Files, "move", move_and_stop)
             for _ in range(max_stops):
                 try:
                     result = job()

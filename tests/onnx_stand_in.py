@@ -1,59 +1,28 @@
-"""Pretrained scoring, with a tiny ONNX model standing in for one that a user would bring.
+"""A tiny ONNX model that is made up for the tests, in place of one that a user would bring.
 
-The container has no pretrained model and no ``onnx`` package, so the graph is written in the
-protocol buffer wire format. It embeds each token as its lexicon polarity and returns the logits
-``-|2 + sum - class|``, which makes the result equal to the word-list score and thus checkable.
-A sum over tokens has no limit on their number, so sentences reach it in one piece.
+It embeds each token as its polarity and returns the logits ``-|2 + sum - class|``, so it has to
+score as the word list does. Writing the graph by hand spares the tests the ``onnx`` package.
 """
 
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-
-from tickertone.models.pretrained import PretrainedModel
-from tickertone.operators.sentiment import score_texts_with_model
-from tickertone.plans.sentences_sql import POST_SENTIMENT_SCORES
-from tickertone.sources.dataset import Dataset
-from tickertone.sources.files import locate
-from tickertone.workspace import new_folder
-
-PRETRAINED_SENTIMENT_SCORING = f"""
-    SELECT DISTINCT post_id, received_at, n_sentences, weighted_sentiment AS model_sentiment
-    FROM ({POST_SENTIMENT_SCORES})"""
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 _FLOAT, _INT64 = 1, 7
 
 
-def pretrained_sentiment_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct delivery's sentences and their classes by the model, weighted by length."""
-    data, folder = Dataset(spark, sf_dir), new_folder(spark, "pretrained_model")
-    write_stand_in(folder, data.lexicon())
-    key = ["post_id", "received_at"]
-    deliveries = data.table("statuses").select(*key, "text").distinct()
-    model = PretrainedModel(folder, max_tokens=None)
-    return score_texts_with_model(deliveries, key, model.classify)
-
-
-def write_stand_in(folder: str, lexicon: Mapping[str, int]) -> None:
-    """Write ``tokenizer.json`` and ``model.onnx`` to a new folder."""
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
-
+def write_stand_in(folder: Path, lexicon: Mapping[str, int]) -> None:
+    """Write ``tokenizer.json`` and ``model.onnx`` to the folder."""
     vocabulary = {word: number for number, word in enumerate(["[UNK]", *lexicon])}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, "[UNK]"))
     tokenizer.normalizer = normalizers.Sequence(
         [normalizers.Replace(Regex("[^A-Za-z0-9]+"), " "), normalizers.Lowercase()]
     )
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    files = {
-        "tokenizer.json": tokenizer.to_str().encode(),
-        "model.onnx": _model(np.float32([0, *lexicon.values()])),
-    }
-    system, path = locate(folder)
-    system.create_dir(path)
-    for name, content in files.items():
-        with system.open_output_stream(f"{path}/{name}") as file:
-            file.write(content)
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "model.onnx").write_bytes(_model(np.float32([0, *lexicon.values()])))
 
 
 def _model(polarities: np.ndarray) -> bytes:

@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,6 @@ import pytest
 from tests.comparing import assert_same, run_sql
 from tickertone.cli import build_parser
 from tickertone.plans import feed_sql, posts_sql
-from tickertone.sources.tables import Table
 
 
 @pytest.fixture
@@ -43,7 +43,7 @@ def test_a_json_feeds_bad_lines_are_quarantined_once(spark, run, folder, feed_fi
         run(f"""quarantine-lines --source {feed_file} --table {tmp_path}/bad
                 --checkpoint {tmp_path}/checkpoint --once""")
     assert_same(
-        Table(spark, f"{tmp_path}/bad").read().drop("file_name"),
+        spark.read.parquet(f"{tmp_path}/bad").drop("file_name"),
         run_sql(feed_sql.FEED_LINE_REJECTS, folder).drop_columns("file_name"),
     )
 
@@ -66,11 +66,32 @@ def test_fetched_charts_and_a_json_feed_lead_to_a_forecast(spark, run, folder, f
     run(f"compact --table {here}/posts")
     run(f"""forecast --bars {here}/bars --posts {here}/posts --input-format table --target QV
             --companies {folder}/companies.parquet --epochs 2 --output {here}/forecast""")
-    run(f"export --table {here}/forecast --output {here}/plain")
+    for _ in range(2):
+        run(f"export-documents --table {here}/bars --output {here}/documents")
 
-    assert Table(spark, f"{here}/bars").read().count() == 48
-    assert Table(spark, f"{here}/rejects").read().count() == 2
-    assert Table(spark, f"{here}/posts").read().count() > 0
-    forecast = pq.read_table(here / "plain").sort_by("bucket")
+    assert pq.read_table(here / "bars").num_rows == 48
+    assert spark.read.json(f"{here}/documents").count() == 48
+    assert pq.read_table(here / "rejects").num_rows == 2
+    assert pq.read_table(here / "posts").num_rows > 0
+    forecast = pq.read_table(here / "forecast").sort_by("bucket")
     assert forecast["actual"].to_pylist() == [math.sin(hour) for hour in range(12, 24)]
     assert all(map(math.isfinite, forecast["prediction"].to_pylist()))
+
+
+def test_a_forecast_takes_a_bucket_width_and_a_zone(run, market_folder, tmp_path):
+    run(f"""forecast --bars {market_folder}/bar_docs.parquet --target QV --epochs 1
+            --bucket-minutes 60 --zone Asia/Tokyo --output {tmp_path}""")
+    buckets = pq.read_table(tmp_path)["bucket"].to_pylist()
+    # Sessions have six hours from 10:00, and the first one is the first look-back.
+    assert len(buckets) == 15 * 6 and min(buckets) == datetime(2023, 10, 3, 1, tzinfo=UTC)
+
+
+def test_posts_are_found_by_id_and_by_word(run, tmp_path):
+    docs = {"doc_id": [1, 2], "post_id": [10, 2**62 + 1], "text": ["gold", "oil"]}
+    pq.write_table(pa.table(docs | {"ingested_at": ["", ""]}), tmp_path / "docs")
+    run(f"shard --source {tmp_path}/docs --output {tmp_path}/sharded --shards 7")
+    run(f"look-up --table {tmp_path}/sharded --ids 11,{2**62 + 1} --output {tmp_path}/by_id")
+    run(f"index-posts --posts {tmp_path}/docs --index {tmp_path}/index")
+    run(f"search-posts --index {tmp_path}/index --searches Gold,tin --output {tmp_path}/by_word")
+    assert pq.read_table(tmp_path / "by_id").sort_by("post_id")["doc_id"].to_pylist() == [None, 2]
+    assert pq.read_table(tmp_path / "by_word")["doc_id"].to_pylist() == [1]

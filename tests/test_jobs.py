@@ -2,24 +2,24 @@
 
 import json
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, assert_same, frame, rows_of, run_sql
+from tickertone import schemas
 from tickertone.jobs import maintenance, price_loading
-from tickertone.jobs.hashtag_series import HashtagSeries
+from tickertone.jobs.hashtag_series import merge_documents, read_totals
 from tickertone.jobs.post_loading import backfill_posts, read_post_table
 from tickertone.operators.hashtags import totals_to_means
 from tickertone.plans import feed_sql, hashtags_sql, posts_sql, prices_sql, upkeep, upkeep_sql
-from tickertone.plans.streams_sql import STREAM_PRICE_BUCKETS
+from tickertone.plans.streams_sql import POST_INGEST_STREAM, STREAM_PRICE_BUCKETS
 from tickertone.sources import charts
 from tickertone.sources.documents import read_posts, read_price_series
 from tickertone.sources.feed import feed_statuses, parse_feed_lines
 from tickertone.sources.layout import write_bar_layout
-from tickertone.sources.tables import Batch, Table
 
 
 def test_a_copy_is_completed_by_a_second_run(data, tmp_path):
@@ -41,15 +41,15 @@ def test_a_copy_is_completed_by_a_second_run(data, tmp_path):
 def test_conversions_survive_a_stop_and_a_second_run(data, tmp_path, despite_stops, job, sql):
     docs = data.table("post_docs")
     despite_stops(lambda: job(docs, str(tmp_path)))
-    n_written = data.spark.read.parquet(str(tmp_path)).count()
+    written = data.spark.read.parquet(str(tmp_path))
     assert_same(job(docs, str(tmp_path)), run_sql(sql, data.folder))
-    assert data.spark.read.parquet(str(tmp_path)).count() == n_written
+    assert_same(written.select(*docs.columns), run_sql(sql, data.folder))
 
 
 def test_rescoring_keeps_the_other_columns_and_settles(data, tmp_path):
     docs, lexicon = data.table("post_docs"), data.lexicon()
-    first = maintenance.rescore_posts(docs, lexicon, str(tmp_path))
-    assert_same(first.drop("sentiment", "is_rescored"), docs.drop("sentiment"))
+    first = maintenance.rescore_posts(docs, lexicon, str(tmp_path)).toArrow()
+    assert_same(first.drop_columns(["sentiment", "is_rescored"]), docs.drop("sentiment"))
     assert_same(maintenance.rescore_posts(docs, lexicon, str(tmp_path)), first)
 
 
@@ -58,7 +58,7 @@ def test_ingesting_prices_again_adds_only_new_fetches(data, tmp_path, despite_st
     price_loading.ingest_prices(payloads.where("symbol <> 'QV'"), *paths)
     bars = despite_stops(lambda: price_loading.ingest_prices(payloads, *paths))
     assert_same(bars.drop("fetched_at"), run_sql(prices_sql.PRICE_INGEST, data.folder))
-    rejects = Table(data.spark, paths[1]).read()
+    rejects = data.spark.read.parquet(paths[1]).drop("day")
     assert_same(rejects.drop("content"), run_sql(prices_sql.CHART_REJECTS, data.folder))
     assert rejects.where("content IS NULL AND reason <> 'fetch failed'").isEmpty()
 
@@ -69,9 +69,18 @@ def test_upserting_prices_touches_only_fetched_dates(data, tmp_path, despite_sto
         payloads = data.table("chart_payloads")
         return price_loading.upsert_prices(payloads, f"{tmp_path}/prices", f"{tmp_path}/rejects")
 
-    merged = despite_stops(merge).drop("trade_date")
+    merged = despite_stops(merge).select("symbol", "bar_time", "price_change", "action")
     assert_same(merged, run_sql(prices_sql.PRICE_UPSERT, data.folder))
-    assert len(list(tmp_path.glob("prices/*/trade_date=2023-10-12"))) == 1
+    assert len(list(tmp_path.rglob("trade_date=2023-10-12"))) == 1
+
+
+def test_an_older_fetch_that_is_loaded_later_loses(spark, tmp_path):
+    for fetch_id, day, change in [(1, 30, 2.0), (2, 29, 1.0)]:
+        entry = {"date": "20231128", "minute": "10:00", "marketChangeOverTime": change}
+        fetch = (fetch_id, "QV", datetime(2023, 11, day, tzinfo=UTC), json.dumps([entry]))
+        payloads = frame(spark, schemas.CHART_PAYLOAD, [fetch])
+        merged = price_loading.upsert_prices(payloads, f"{tmp_path}/prices", f"{tmp_path}/rejects")
+    assert_rows(merged.select("price_change", "action"), [(2.0, "inserted")])
 
 
 def test_copied_posts_and_merged_prices_can_feed_the_analysis(data, tmp_path):
@@ -93,7 +102,7 @@ def test_backfilling_again_adds_only_new_files(data, tmp_path, despite_stops):
     expected = enrichment.apply(feed_statuses(parse_feed_lines(lines)))
     assert_same(read_post_table(data.spark, paths[1]), expected)
     assert_same(
-        Table(data.spark, paths[2]).read().drop("file_name"),
+        data.spark.read.parquet(paths[2]).drop("file_name"),
         run_sql(feed_sql.FEED_LINE_REJECTS, data.folder).drop_columns("file_name"),
     )
 
@@ -106,13 +115,31 @@ def test_mistyped_optional_fields_of_a_status_become_null(data):
     assert tuple(mistyped_place.geo) == (1.0, None)
 
 
-def test_merging_the_same_posts_again_changes_nothing(data, tmp_path):
-    series, posts = HashtagSeries(data.spark, str(tmp_path)), data.posts()
-    series.add(posts.where("user_id <> 7"), Batch("archive", 0))
-    for _ in range(2):
-        series.add(posts.where("user_id = 7"), Batch("late", 0))
+def test_merging_the_same_posts_in_another_run_changes_nothing(data, tmp_path, despite_stops):
+    posts, series = data.posts(), str(tmp_path)
+    merge_documents(posts.where("user_id <> 7"), series)
+    despite_stops(lambda: merge_documents(posts.where("user_id = 7"), series))
+    merge_documents(posts.where("user_id = 7 OR doc_id % 50 = 0"), series)
     expected = run_sql(hashtags_sql.HASHTAG_SENTIMENT, data.folder)
-    assert_same(totals_to_means(series.totals()), expected)
+    assert_same(totals_to_means(read_totals(data.spark, series)), expected)
+
+
+def test_ingested_rows_become_documents_without_a_store_key(spark, folder):
+    exported = upkeep.ingest_document_export(spark, folder).toArrow()
+    sql = f"""
+        SELECT 'posts' AS collection, post_id::VARCHAR AS record_id,
+               strftime(ingested_at, '%Y-%m-%dT%H:%M:%S.%g+0000') AS date_text, sentiment AS value
+        FROM ({POST_INGEST_STREAM})
+        UNION ALL
+        SELECT 'bars', bar_id, strftime(trade_date, '%Y%m%d'), price_change
+        FROM ({prices_sql.PRICE_INGEST})"""
+    assert_same(exported.drop_columns("document"), run_sql(sql, folder))
+    documents = list(map(json.loads, exported["document"].to_pylist()))
+    bars = [doc for doc in documents if "hour" in doc]
+    assert not any("_id" in doc for doc in documents)
+    assert {(len(bar), len(bar["hour"]), len(bar["minute"])) for bar in bars} == {(6, 2, 2)}
+    changes = {bar["marketChangeOverTime"] for bar in bars}
+    assert "null" in changes and {c for c in changes if not isinstance(c, str)} == {0}
 
 
 def test_posts_come_back_unchanged_from_their_documents(spark, folder):

@@ -1,5 +1,6 @@
 """The recurrent forecasters: gradients, repeatability, and what they learn."""
 
+import logging
 from dataclasses import replace
 
 import numpy as np
@@ -8,16 +9,15 @@ import pytest
 
 from tests.comparing import assert_rows, assert_same, rows_of, run_sql
 from tests.market import write_market
-from tickertone.jobs import publishing
+from tickertone.jobs import forecasting, publishing
 from tickertone.models import mixing
 from tickertone.models.lstm import Network
 from tickertone.models.pooled import PooledForecaster
 from tickertone.models.recurrent import Training, fit_forecaster
 from tickertone.operators.samples import next_inputs, symbol_samples
-from tickertone.plans import forecasts, panels_sql
+from tickertone.plans import forecasts, forecasts_sql, panels_sql
 from tickertone.plans.defaults import STUDY
 from tickertone.sources.dataset import Dataset
-from tickertone.sources.tables import Table
 
 
 @pytest.fixture(scope="module")
@@ -42,18 +42,52 @@ def test_the_gradient_matches_finite_differences():
 
 def test_a_planted_signal_is_learned_the_same_on_any_layout(planted, monkeypatch):
     train, training = planted.where("id < 500"), Training(epochs=20, learning_rate=0.01)
-    model = fit_forecaster(train, ["id"], 3, training)
+    model = fit_forecaster(train, ["id"], 3, 2, training)
     held_out = model.predict(planted.where("id >= 500")).toPandas()
     assert ((held_out.prediction - held_out.label) ** 2).mean() < 0.1 * (held_out.label**2).mean()
 
     monkeypatch.setattr(mixing, "FAN_IN", 2)
-    again = fit_forecaster(train.repartition(7), ["id"], 3, training)
+    again = fit_forecaster(train.repartition(7), ["id"], 3, 2, training)
     assert np.array_equal(again.weights, model.weights)
 
 
+@pytest.mark.parametrize("n_samples", [30, 600])
+def test_the_schedule_is_the_same_at_any_size(planted, monkeypatch, caplog, n_samples):
+    mix, shard_counts = mixing.Shards.mix, []
+
+    def counted_mix(shards, train):
+        shard_counts.append(shards.n_shards)
+        return mix(shards, train)
+
+    monkeypatch.setattr(mixing.Shards, "mix", counted_mix)
+    with caplog.at_level(logging.INFO, "tickertone"):
+        fit_forecaster(planted.where(f"id < {n_samples}"), ["id"], 3, 2, Training(epochs=25))
+    epochs, losses = zip(*(record.args for record in caplog.records))
+    assert (epochs, shard_counts) == ((10, 20, 25), [4, 4, 4]) and losses[-1] < losses[0]
+
+
+def test_an_extreme_input_is_scaled_and_not_cut_off(planted):
+    model = fit_forecaster(planted, ["id"], 3, 2, Training(epochs=0))
+    zero, one, many = model.scale(np.array([[0.0] * 6, [1.0] * 6, [1000.0] * 6]))
+    assert many - zero == pytest.approx(1000 * (one - zero))
+
+
+def test_a_wide_sparse_panel_is_never_filled_in(spark):
+    n_symbols, n_rows = 120_000, 40
+    others = spark.range(n_symbols).selectExpr("string(id) AS symbol", f"id % {n_rows} AS row")
+    series = others.union(spark.range(n_rows).selectExpr("'QV'", "id")).selectExpr(
+        "symbol", "timestamp_seconds(row * 1800) AS bucket", "sin(row) AS price_change"
+    )
+    study = replace(STUDY, training=Training(units=2, epochs=1))
+    samples = forecasting.price_samples(series, study)
+    sizes = samples.sequences().selectExpr("size(x)", "n_inputs").distinct()
+    assert_rows(sizes, [(11 * (n_symbols // n_rows + 1), 11 * (n_symbols + 1))])
+    assert forecasting.forecast(samples, study).where("abs(prediction) < 9").count() == n_rows - 12
+
+
 def test_no_samples_give_no_predictions(planted):
     none = planted.limit(0)
-    assert fit_forecaster(none, ["id"], 3).predict(none).count() == 0
+    assert fit_forecaster(none, ["id"], 3, 2).predict(none).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -82,6 +116,29 @@ def test_the_test_period_has_no_influence_on_the_model(spark, market_folder, tmp
     assert usual.query("split == 'train'").equals(shocked.query("split == 'train'"))
 
 
+def test_the_training_history_ends_with_the_errors_of_the_forecast(spark, market_folder):
+    history = forecasts.forecast_training_history(spark, market_folder).toArrow().to_pandas()
+    assert sorted(history.epoch) == sorted([*range(1, 51)] * 2)
+    first, *_, last = history.query("feature_set == 'price'").sort_values("epoch").itertuples()
+    assert last.train_mse < min(first.train_mse, last.zero_train_mse)
+    found = forecasts.price_forecast(spark, market_folder).toArrow().to_pandas()
+    for split, own in found.groupby("split"):
+        expected = len(own), ((own.prediction - own.actual) ** 2).mean(), (own.actual**2).mean()
+        names = f"n_{split}", f"{split}_mse", f"zero_{split}_mse"
+        assert [getattr(last, name) for name in names] == pytest.approx(expected)
+
+
+def test_archive_and_feeds_are_forecast_together_also_on_a_rerun(
+    spark, folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(forecasts, "STUDY", replace(STUDY, training=Training(epochs=1)))
+    monkeypatch.setattr(forecasts, "new_folder", lambda *_: str(tmp_path))
+    first, second = (forecasts.feeds_to_forecast(spark, folder).toArrow() for _ in range(2))
+    assert_same(first.drop_columns("prediction"), run_sql(forecasts_sql.GROWN_FEATURES, folder))
+    assert first["prediction"].is_null() == first["split"].is_null()
+    assert_same(second, first)
+
+
 def test_the_comparison_finds_sentiment_that_foretells_the_price(spark, market_folder):
     without, with_sentiment = sorted(forecasts.forecast_comparison(spark, market_folder).collect())
     assert (without.feature_set, with_sentiment.feature_set) == ("price", "price_sentiment")
@@ -98,7 +155,7 @@ def test_a_second_analysis_leaves_the_same_tables(spark, market_folder, tmp_path
     assert sorted(first["output"].to_pylist()) == sorted(path.name for path in tmp_path.iterdir())
     assert first.num_rows == 7 and min(first["n_rows"].to_pylist()) > 0
     assert_same(forecasts.analysis_run(spark, market_folder), first)
-    saved = Table(spark, f"{tmp_path}/feature_panel").read()
+    saved = spark.read.parquet(f"{tmp_path}/feature_panel")
     assert_same(saved, run_sql(panels_sql.FEATURE_PANEL, market_folder))
 
 
@@ -130,4 +187,4 @@ def test_the_pooled_network_beats_zero_and_is_saved_exactly(spark, medium_folder
     for _ in range(2):
         published = publishing.publish_next_moves(series, model, f"{tmp_path}/moves")
     assert_same(published, loaded.predict(next_inputs(series)).drop("x"))
-    assert len(list(tmp_path.glob("model/_manifests/*.json"))) == 1
+    assert not (tmp_path / "model/_replaced").exists()

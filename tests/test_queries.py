@@ -43,6 +43,7 @@ STATED_RESULTS = {
     posts.author_influence: posts_sql.AUTHOR_INFLUENCE,
     posts.ingest_lag_report: posts_sql.INGEST_LAG_REPORT,
     posts.replica_drift: posts_sql.REPLICA_DRIFT,
+    posts.post_search: posts_sql.POST_SEARCH,
     hashtags.hashtag_sentiment: hashtags_sql.HASHTAG_SENTIMENT,
     hashtags.rolling_hashtag_sentiment: hashtags_sql.ROLLING_HASHTAG_SENTIMENT,
     hashtags.trending_hashtags: hashtags_sql.TRENDING_HASHTAGS,
@@ -60,6 +61,7 @@ STATED_RESULTS = {
     companies.post_price_reaction: companies_sql.POST_PRICE_REACTION,
     companies.sentiment_price_lags: companies_sql.SENTIMENT_PRICE_LAGS,
     companies.overnight_sentiment: companies_sql.OVERNIGHT_SENTIMENT,
+    companies.sentiment_trading_backtest: companies_sql.SENTIMENT_TRADING_BACKTEST,
     prices.price_ingest: prices_sql.PRICE_INGEST,
     prices.price_upsert: prices_sql.PRICE_UPSERT,
     prices.chart_load_audit: prices_sql.CHART_LOAD_AUDIT,
@@ -81,11 +83,11 @@ STATED_RESULTS = {
     upkeep.sentiment_backup: upkeep_sql.SENTIMENT_BACKUP,
     upkeep.post_rescore: upkeep_sql.POST_RESCORE,
     upkeep.post_dedup: upkeep_sql.POST_DEDUP,
+    upkeep.post_id_lookup: upkeep_sql.POST_ID_LOOKUP,
     streams.post_ingest_stream: streams_sql.POST_INGEST_STREAM,
     streams.stream_post_dedup: streams_sql.STREAM_POST_DEDUP,
     streams.stream_author_bursts: streams_sql.STREAM_AUTHOR_BURSTS,
     streams.stream_hashtag_sentiment: streams_sql.STREAM_HASHTAG_SENTIMENT,
-    streams.stream_closed_buckets: streams_sql.STREAM_CLOSED_BUCKETS,
     streams.stream_popular_hashtags: streams_sql.STREAM_POPULAR_HASHTAGS,
     streams.stream_price_buckets: streams_sql.STREAM_PRICE_BUCKETS,
     streams.stream_sentiment_price_join: streams_sql.STREAM_SENTIMENT_PRICE_JOIN,
@@ -108,3 +110,12 @@ def test_the_wide_panel_has_a_column_per_listed_symbol(data, tmp_path, monkeypat
     assert wide.columns == ["bucket", *data.symbols()]
     target = cells.where("symbol = 'QV'").selectExpr("bucket", "price_change AS QV")
     assert_same(wide.select("bucket", "QV"), target)
+
+
+def test_the_feature_table_has_every_symbol_beside_the_sentiments(data, tmp_path, monkeypatch):
+    monkeypatch.setattr(panels, "new_folder", lambda *_: str(tmp_path))
+    panels.feature_panel(data.spark, data.folder)
+    sql = f"""
+        SELECT * EXCLUDE (n_bars)
+        FROM ({panels_sql.FEATURE_PANEL}) JOIN ({prices_sql.PRICE_BUCKETS}) USING (bucket)"""
+    assert_same(data.spark.read.parquet(str(tmp_path)), run_sql(sql, data.folder))

@@ -6,8 +6,11 @@ import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.comparing import assert_rows, assert_same, frame, run_sql
+from tests.onnx_stand_in import write_stand_in
+from tests.test_scaling import plan_of, steps
 from tickertone.models import pretrained
 from tickertone.models.sentences import SentenceModel
+from tickertone.operators.sentiment import classify_sentences, score_texts
 from tickertone.plans import sentences
 from tickertone.plans.common_sql import text_scores
 
@@ -35,7 +38,24 @@ def test_learned_scores_follow_the_word_list(spark, medium_folder):
 
 def test_a_model_without_ratings_calls_everything_neutral(spark):
     unrated = frame(spark, {"sentence": "string", "rating": "int"}, [("good", None), ("", 7)])
-    assert_rows(SentenceModel.fit(unrated).classify(unrated), [("good", None, 2), ("", 7, 2)])
+    classified = classify_sentences(unrated, SentenceModel.fit(unrated))
+    assert_rows(classified, [("good", None, 2), ("", 7, 2)])
+
+
+def test_a_rare_term_counts_and_scoring_needs_no_shuffle(spark):
+    ratings = [("plain words", 2)] * 50 + [("moonshot", 4), ("not moonshot", 0)]
+    model = SentenceModel.fit(frame(spark, {"sentence": "string", "rating": "int"}, ratings))
+    texts = frame(spark, {"text": "string"}, [("Moonshot! Not moonshot",), ("",), (None,)])
+    scored = score_texts(texts.coalesce(1), model)
+    assert_rows(scored.drop("text"), [(2, 4 * 9 / 21, 0), (0, None, None), (None, None, None)])
+    assert steps(plan_of(scored), "Exchange") == 0
+
+
+def test_a_pretrained_model_scores_every_sentence_of_every_text(data, tmp_path):
+    write_stand_in(tmp_path, data.lexicon())
+    texts = data.table("statuses").select("text").union(data.spark.sql("SELECT NULL"))
+    model = pretrained.PretrainedModel(str(tmp_path), max_tokens=None)
+    assert_same(score_texts(texts, model), score_texts(texts, data.lexicon()))
 
 
 class CountingSession:

@@ -16,6 +16,8 @@ from tickertone.operators.samples import (
     next_inputs,
     symbol_samples,
     target_labels,
+    with_dense_inputs,
+    without_first_features,
 )
 from tickertone.operators.series import fill_gaps, impute_mean, pivot_panel
 from tickertone.plans import hashtags, hashtags_sql, prices, prices_sql
@@ -51,9 +53,22 @@ def test_panel_sequences_place_values_by_bucket_and_symbol(spark):
     labels = target_labels(panel.rows, series, "A", lookback)
     sequences = lookback_sequences(panel, labels, lookback)
     assert_rows(
-        sequences.select("bucket", "x", "label"),
+        with_dense_inputs(sequences).select("bucket", "x", "label"),
         [(at(2), [1, 10, 2, 0], 3.0), (at(4), [3, 30, 0, 0], 5.0)],
     )
+    only_b = without_first_features(sequences, 1, lookback.steps)
+    assert_rows(with_dense_inputs(only_b).select("x"), [([10, 0],), ([30, 0],)])
+
+
+def test_panel_sequences_reach_across_blocks(spark):
+    series, lookback = series_of(spark, A=range(60), B=range(0, -60, -1)), Lookback(3)
+    panel = price_panel(series)
+    labels = target_labels(panel.rows, series, "A", lookback)
+    sequences = lookback_sequences(panel, labels, lookback)
+    assert_rows(
+        without_first_features(sequences, 1, lookback.steps).select("bucket", "x", "x_at"),
+        [(at(row), [3 - row, 2 - row], [0, 1]) for row in range(3, 60)],
+    )
 
 
 def test_the_train_share_rounds_half_to_even_and_comes_first(spark):

@@ -1,76 +1,22 @@
 """Streaming jobs: arrival order, batch boundaries, stops and restarts don't change the result."""
 
 import logging
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, assert_same, frame, run_sql
+from tests.landing import START, status
 from tickertone import schemas
 from tickertone.jobs.post_loading import POST_TABLE, read_post_table
 from tickertone.plans import streams_sql
-from tickertone.sources.dataset import TABLES, Dataset
 from tickertone.sources.readers import read_parquet, stream_parquet
 from tickertone.sources.tables import Table, save_table
 from tickertone.streaming import bursts, hashtags, posts, prices, replication
 from tickertone.streaming.batches import Quarantine
 from tickertone.streaming.live_jobs import LIVE_JOBS
 
-START = datetime(2023, 11, 28, 15, 0)
-
-
-@dataclass(frozen=True)
-class Landing(Dataset):
-    """A data folder whose streams watch other folders, in which a test lands rows."""
-
-    root: Path
-
-    @property
-    def output(self) -> str:
-        return str(self.root / "output")
-
-    def land(self, name: str, rows: pa.Table | list[dict]) -> None:
-        if isinstance(rows, list):
-            rows = pa.Table.from_pylist(rows, pq.read_table(self.path(name)).schema)
-        (self.root / name).mkdir(exist_ok=True)
-        pq.write_table(rows, self.root / name / f"{uuid.uuid4().hex}.parquet")
-
-    def land_random_half(self, name: str, half: int) -> None:
-        rows = pq.read_table(self.path(name))
-        order = np.random.default_rng(0).permutation(rows.num_rows)
-        self.land(name, rows.take(np.array_split(order, 2)[half]))
-
-    def stream(self, name: str, spread: bool = False):
-        return stream_parquet(self.spark, str(self.root / name), TABLES[name], files_per_batch=1)
-
-    def run(self, job: Callable, *inputs, **options) -> None:
-        job(*inputs, self.output, f"{self.root}/checkpoint", None, **options).awaitTermination()
-
-
-@pytest.fixture
-def landing(spark, folder, tmp_path) -> Landing:
-    return Landing(spark, folder, tmp_path)
-
-
-def status(post_id: int, minute: float, text: str = "good fund #a", late_by: int = 0) -> dict:
-    created_at = (START + timedelta(minutes=minute)).replace(tzinfo=UTC)
-    return {
-        "post_id": post_id,
-        "user_id": 1,
-        "created_at": created_at,
-        "received_at": created_at + timedelta(minutes=late_by),
-        "text": text,
-        "lang": "en",
-    }
-
-
 FEEDS_AND_RESULTS = {
     "post_ingest": (["statuses"], streams_sql.POST_INGEST_STREAM),
     "post_dedup": (["statuses"], streams_sql.STREAM_POST_DEDUP),
@@ -122,22 +68,20 @@ def test_the_running_count_survives_restarts(spark, landing, despite_stops):
 
 
 def test_ingest_skips_empty_batches_and_replays_failed_ones(spark, landing, monkeypatch, caplog):
-    quarantine, append = str(landing.root / "quarantine"), Table.append
+    quarantine = str(landing.root / "quarantine")
 
     def ingest(*statuses: dict) -> None:
         landing.land("statuses", list(statuses))
         inputs = landing.stream("statuses"), landing.enrichment()
         landing.run(posts.run_post_ingest, *inputs, quarantine=quarantine)
 
-    def append_unless_posts(table, *arguments):
-        if table.path == landing.output:
-            raise OSError("staged outage")
-        return append(table, *arguments)
+    def fail(*_):
+        raise OSError("staged outage")
 
     ingest(status(1, 0, "nothing tracked"))
-    assert not Path(landing.output).exists()
+    assert not any(path.is_file() for path in Path(landing.output).rglob("*"))
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "append", append_unless_posts)
+        patch.setattr(Table, "append_and_count", fail)
         ingest(status(2, 0), status(2, 0))
     with caplog.at_level(logging.INFO, "tickertone"):
         ingest(status(3, 0))
@@ -159,7 +103,7 @@ def test_a_closed_bucket_is_published_once_and_ignores_later_posts(spark, landin
     for wave in waves:
         landing.land("statuses", wave)
         landing.run(hashtags.run_closed_buckets, *LIVE_JOBS["closed_buckets"].inputs(landing))
-    assert_rows(hashtags.read_closed_buckets(spark, landing.output), [("#a", START, 2.0, 2)])
+    assert_rows(hashtags.read_closed_buckets(spark, landing.output), [("#a", START, 2.0, 2, 1)])
 
 
 def test_a_late_post_joins_two_runs(spark, landing):

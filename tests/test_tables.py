@@ -1,18 +1,22 @@
 """Tables: upserts, repeated and interrupted writes, lookups and compaction."""
 
+import itertools
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, frame
-from tickertone.sources import tables
-from tickertone.sources.files import Files
-from tickertone.sources.tables import Batch, Table, TableSpec, save_table
+from tickertone.jobs import compaction
+from tickertone.jobs.compaction import compact_table
+from tickertone.sources.files import Files, locate, qualify
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_date, by_id_range, save_table
 
 SCHEMA = {"id": "bigint", "value": "string", "day": "date"}
-KEYED = TableSpec(SCHEMA, key=("id",), partition_by="day")
-PLAIN = TableSpec(SCHEMA, partition_by="day")
+KEYED = TableSpec(SCHEMA, key=("id",), partitioning=by_date("day"))
+PLAIN = TableSpec(SCHEMA, partitioning=by_date("day"))
 MONDAY, TUESDAY = date(2023, 10, 2), date(2023, 10, 3)
 
 
@@ -21,47 +25,62 @@ def rows(spark):
     return lambda *values: frame(spark, SCHEMA, values)
 
 
-def test_upserts_replace_insert_and_delete(spark, tmp_path, rows):
+def is_stopped(write, n_moves: int) -> bool:
+    """Run a write, stopping it in place of the move after so many."""
+    move, counter = Files.move, itertools.count()
+
+    def move_or_stop(files, source, target):
+        if next(counter) == n_moves:
+            raise InterruptedError
+        move(files, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "move", move_or_stop)
+        try:
+            write()
+        except InterruptedError:
+            return True
+    return False
+
+
+def test_upserts_leave_plain_parquet(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), KEYED)
     assert_rows(table.read(), [])
     table.upsert(rows((1, "a", MONDAY), (2, "b", MONDAY), (3, "c", None)))
     changes = rows((2, None, MONDAY), (3, "gone", None), (4, "d", TUESDAY))
     table.upsert(changes, delete="value = 'gone'")
     table.upsert(rows((4, "e", TUESDAY)))
-    reopened = Table(spark, str(tmp_path))
-    assert_rows(reopened.read(), [(1, "a", MONDAY), (2, None, MONDAY), (4, "e", TUESDAY)])
+    expected = [(1, "a", MONDAY), (2, None, MONDAY), (4, "e", TUESDAY)]
+    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert pq.read_table(tmp_path).num_rows == 3
 
 
 def test_a_repeated_batch_is_skipped(spark, tmp_path, rows):
     table, row = Table(spark, str(tmp_path), PLAIN), (1, "a", MONDAY)
-    assert table.append(rows(row), Batch("feed", 0)).count() == 1
-    assert table.append(rows(row), Batch("feed", 0)).count() == 0
-    table.append(rows(row), Batch("other feed", 0))
-    assert_rows(table.read(), [row, row])
-
-
-def test_a_write_that_stops_before_its_manifest_leaves_no_trace(spark, tmp_path, rows, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
+    for batch in [("feed", 0), ("feed", 0), ("feed", 1), ("feed", 0), ("other/feed", 0)]:
+        assert table.append_and_count(rows(row), Batch(*batch)) == 1
+    assert_rows(table.read(), [row] * 3)
+    assert table.last_batches() == {"feed": 1, "other/feed": 0}
+    assert not list(tmp_path.glob("_staged/*"))
 
-    table, row = Table(spark, str(tmp_path), PLAIN), (1, "a", MONDAY)
-    table.append(rows(row))
-    table.append(rows(row))
-    with monkeypatch.context() as patch:
-        patch.setattr(Files, "publish_text", stop)
-        for write in (table.append, table.overwrite, lambda _: table.compact()):
-            with pytest.raises(InterruptedError):
-                write(rows((2, "b", MONDAY)))
-    assert_rows(Table(spark, str(tmp_path)).read(), [row, row])
-    assert len(table.unused_folders()) == 3
 
+def test_a_write_that_stops_at_any_move_happens_wholly_or_not_at_all(spark, tmp_path, rows):
+    def version(number: int) -> list[tuple]:
+        return [(1, str(number), MONDAY), (2, str(number), TUESDAY)]
 
-def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
-    files, manifest = Files(spark, str(tmp_path)), str(tmp_path / "1.json")
-    files.publish_text(manifest, "first")
-    with pytest.raises(FileExistsError):
-        files.publish_text(manifest, "second")
-    assert files.read_text(manifest) == "first"
+    table = Table(spark, str(tmp_path), KEYED)
+    table.upsert(rows(*version(-1)))
+    assert is_stopped(lambda: table.upsert(rows(*version(0)), Batch("feed", 0)), 0)
+    assert_rows(Table(spark, str(tmp_path), KEYED).read(), version(-1))
+    for n_moves in itertools.count(1):
+        batch, new = Batch("feed", n_moves), rows(*version(n_moves))
+        stopped = is_stopped(lambda: table.upsert(new, batch), n_moves)
+        reopened = Table(spark, str(tmp_path), KEYED)
+        assert reopened.has_batch(batch)
+        assert_rows(reopened.read(), version(n_moves))
+        if not stopped:
+            break
+    assert n_moves > 5
 
 
 def test_a_lookup_opens_only_the_wanted_dates(spark, tmp_path, rows):
@@ -73,42 +92,59 @@ def test_a_lookup_opens_only_the_wanted_dates(spark, tmp_path, rows):
     assert {Path(file).parent.name for file in found.inputFiles()} == {"day=2023-10-03"}
 
 
-def test_compaction_keeps_rows_and_leaves_tidy_dates_alone(spark, tmp_path, rows):
+def test_id_ranges_widen_with_the_ids(spark):
+    starts = {0: 0, 2**20 - 1: 0, 2**20: 2**20, -1: -(2**20), 2**62 + 2**53 + 7: 2**62 + 2**53}
+    ids = frame(spark, {"id": "bigint"}, zip(starts))
+    assert_rows(ids.selectExpr("id", by_id_range("id").value), starts.items())
+
+
+def test_compaction_keeps_rows_despite_a_stop_and_leaves_tidy_dates_alone(spark, tmp_path, rows):
     table, twin, other = Table(spark, str(tmp_path), PLAIN), (1, "a", None), (2, "b", TUESDAY)
-    table.compact()
-    table.append(rows(twin, other))
-    table.append(rows(twin))
+    compact_table(spark, table.path)
+    table.append(rows(twin, other, (3, "c", MONDAY)))
+    table.append(rows(twin, (4, "d", MONDAY)))
+    before = table.read().collect()
     tidy = {file for file in table.read().inputFiles() if "2023-10-03" in file}
-    table.compact()
+    assert is_stopped(lambda: compact_table(spark, table.path), 2)
+    compact_table(spark, table.path)
     files = set(table.read().inputFiles())
-    assert len(files) == 2 and tidy < files
-    assert_rows(table.read(), [twin, twin, other])
+    assert len(files) == 3 and tidy < files
+    assert_rows(spark.read.parquet(table.path), before)
 
 
-def test_compaction_leaves_large_files_and_remembers_deletes(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 5000)
-    monkeypatch.setattr(tables, "WRITES_PER_COMPACTION", 3)
-    table = Table(spark, str(tmp_path), TableSpec(SCHEMA, key=("id",)))
-    table.upsert(spark.range(0, 1000, 1, 1).selectExpr("id", "sha(string(id)) value", "NULL day"))
-    (large,) = table.read().inputFiles()
-    table.upsert(rows((0, "gone", None), (1, "old", None)), delete="id = 0")
-    table.upsert(rows((1, "newer", None)))
-    assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
-    table.upsert(rows((2, "newest", None)))
-    assert_rows(table.read().where("id < 3"), [(1, "newer", None), (2, "newest", None)])
+def test_compaction_leaves_large_files(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", 5000)
+    table = Table(spark, str(tmp_path), PLAIN)
+    large = spark.range(1000).selectExpr("id", "sha(string(id)) value", f"DATE '{MONDAY}' day")
+    for _ in range(2):
+        table.append(large.union(rows((1, "a", None))))
+    compact_table(spark, table.path)
+    sizes = compaction.partition_sizes(spark, table.path).drop("n_bytes")
+    assert_rows(sizes, [(f"day={MONDAY}", 2), ("day=__HIVE_DEFAULT_PARTITION__", 1)])
 
 
-def test_saving_again_replaces_the_rows(tmp_path, rows):
+def test_saving_again_replaces_the_rows_and_sets_the_old_files_aside(tmp_path, rows):
     save_table(rows((1, "a", MONDAY)), str(tmp_path))
     assert_rows(save_table(rows((2, "b", MONDAY)), str(tmp_path)), [(2, "b", MONDAY)])
+    assert list(tmp_path.glob("_replaced/*/*.parquet"))
 
 
 def test_misuse_is_refused(spark, tmp_path, rows):
-    with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path))
-    table = Table(spark, str(tmp_path), PLAIN)
     with pytest.raises(ValueError, match="no key"):
-        table.upsert(rows())
-    table.append(rows((1, "a", MONDAY)))
-    with pytest.raises(ValueError, match="another kind"):
-        Table(spark, str(tmp_path), KEYED)
+        Table(spark, str(tmp_path), PLAIN).upsert(rows())
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="notes.txt"):
+        save_table(rows(), str(tmp_path))
+
+
+def test_a_path_without_a_scheme_is_given_that_of_the_session(spark, tmp_path):
+    assert locate(qualify(spark, f"{tmp_path}/a b/{{date}}"))[1] == f"{tmp_path}/a b/{{date}}"
+    with pytest.raises(ValueError, match="no scheme"):
+        locate(str(tmp_path))
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.shared.link./scratch", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert qualify(spark, "/scratch/run") == "viewfs://shared/scratch/run"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")

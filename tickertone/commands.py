@@ -2,20 +2,24 @@
 
 import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import schemas
+from tickertone.functions.times import BUCKET_MINUTES, EXCHANGE_ZONE
 from tickertone.jobs import forecasting, maintenance, post_loading, price_loading, publishing
 from tickertone.jobs.analysis import run_analysis
+from tickertone.jobs.collection import Collections
+from tickertone.jobs.compaction import compact_table
 from tickertone.jobs.forecasting import Study
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.recurrent import Training
 from tickertone.models.sentences import SentenceModel
-from tickertone.operators.companies import company_sentiment
-from tickertone.operators.sentiment import score_texts_with_model
+from tickertone.operators import search
+from tickertone.operators.companies import Company, company_sentiment
+from tickertone.operators.sentiment import SentenceClassifier, score_texts
 from tickertone.plans.catalog import all_queries
-from tickertone.sources import charts
+from tickertone.sources import charts, documents, layout
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.documents import read_bars, read_posts, read_price_series
 from tickertone.sources.feed import read_post_stream
@@ -40,11 +44,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"There is no query {name!r}. Choose one of: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    _show_or_write(queries[name](spark, data), output)
 
 
 def ingest_posts(
@@ -55,16 +55,21 @@ def ingest_posts(
     settings: str,
     source_format: str = "parquet",
     quarantine: str | None = None,
+    model: str | None = None,
+    ratings: str | None = None,
+    onnx: bool = False,
     interval: str = INTERVAL,
     once: bool = False,
 ) -> None:
     """Filter, score and store the post feed as it lands, as 'parquet' or 'json' files.
 
-    The settings folder holds track_terms.parquet and lexicon.parquet. With --once, the job ends
-    when it has caught up.
+    The settings folder holds track_terms.parquet and lexicon.parquet. A sentence model takes the
+    place of the lexicon; given ratings, it is first trained if it isn't saved yet. With --once, the
+    job ends when it has caught up.
     """
     statuses = read_post_stream(spark, source, source_format)
-    enrichment = Dataset(spark, settings).enrichment()
+    scorer = _sentence_model(spark, model, onnx, ratings) if model else None
+    enrichment = Dataset(spark, settings).enrichment(scorer)
     run_post_ingest(
         statuses, enrichment, table, checkpoint, None if once else interval, quarantine
     ).awaitTermination()
@@ -109,20 +114,27 @@ def fetch_charts(
     charts.as_payloads(charts.read_charts(requests, url_template)).write.parquet(payloads, "append")
 
 
-def ingest_prices(spark: SparkSession, payloads: str, table: str, rejects: str) -> None:
+def ingest_prices(
+    spark: SparkSession, payloads: str, table: str, rejects: str, zone: str = EXCHANGE_ZONE
+) -> None:
     """Append the minute bars of new chart payloads to the bar table."""
     fetched = read_parquet(spark, payloads, schemas.CHART_PAYLOAD)
-    price_loading.ingest_prices(fetched, table, rejects)
+    price_loading.ingest_prices(fetched, table, rejects, zone)
 
 
 def upsert_prices(
-    spark: SparkSession, payloads: str, table: str, rejects: str, stored_bars: str | None = None
+    spark: SparkSession,
+    payloads: str,
+    table: str,
+    rejects: str,
+    stored_bars: str | None = None,
+    zone: str = EXCHANGE_ZONE,
 ) -> None:
     """Merge chart payloads into a table of one price per minute, first filled from stored bars."""
     if stored_bars:
-        price_loading.seed_prices(read_bars(spark, stored_bars), table)
+        price_loading.seed_prices(read_bars(spark, stored_bars, zone=zone), table)
     fetched = read_parquet(spark, payloads, schemas.CHART_PAYLOAD)
-    price_loading.upsert_prices(fetched, table, rejects)
+    price_loading.upsert_prices(fetched, table, rejects, zone)
 
 
 def copy_posts(spark: SparkSession, source: str, destination: str) -> None:
@@ -198,8 +210,8 @@ def score_posts(
     spark: SparkSession, posts: str, model: str, output: str, onnx: bool = False
 ) -> None:
     """Score the post documents with a trained sentence model, or a pretrained one in ONNX."""
-    scorer = PretrainedModel(model) if onnx else SentenceModel.load(model)
-    scores = score_texts_with_model(read_posts(spark, posts), ["doc_id"], scorer.classify)
+    scored = score_texts(read_posts(spark, posts), _sentence_model(spark, model, onnx))
+    scores = scored.selectExpr("doc_id", "n_sentences", "weighted_sentiment AS model_sentiment")
     save_table(scores, output)
 
 
@@ -212,6 +224,8 @@ def forecast(
     companies: str | None = None,
     anchor: str | None = None,
     input_format: str = "parquet",
+    bucket_minutes: int = BUCKET_MINUTES,
+    zone: str = EXCHANGE_ZONE,
     epochs: int = Training.epochs,
     seed: int = Training.seed,
 ) -> None:
@@ -222,11 +236,11 @@ def forecast(
     if bool(posts) != bool(companies):
         raise SystemExit("Give both --posts and --companies, or neither")
     followed = read_companies(spark, companies) if companies else []
-    training = Training(epochs=epochs, seed=seed)
-    study = Study(target, anchor or target, [c.name for c in followed], training=training)
-    series = materialize(read_price_series(spark, bars, input_format))
+    study = _study(target, anchor, followed, bucket_minutes, epochs, seed)
+    series = materialize(read_price_series(spark, bars, input_format, bucket_minutes, zone))
     if posts:
-        moods = materialize(company_sentiment(read_posts(spark, posts, input_format), followed))
+        posted = read_posts(spark, posts, input_format)
+        moods = materialize(company_sentiment(posted, followed, bucket_minutes))
         rows = forecasting.build_feature_rows(moods, series, study)
         samples = forecasting.sentiment_samples(rows, series, study)
     else:
@@ -235,10 +249,16 @@ def forecast(
 
 
 def next_moves(
-    spark: SparkSession, bars: str, model: str, table: str, input_format: str = "parquet"
+    spark: SparkSession,
+    bars: str,
+    model: str,
+    table: str,
+    input_format: str = "parquet",
+    zone: str = EXCHANGE_ZONE,
 ) -> None:
     """Publish every symbol's forecast for its next half hour, training first if need be."""
-    publishing.publish_next_moves(read_price_series(spark, bars, input_format), model, table)
+    series = read_price_series(spark, bars, input_format, zone=zone)
+    publishing.publish_next_moves(series, model, table)
 
 
 def analyse(
@@ -250,25 +270,102 @@ def analyse(
     anchor: str,
     output: str,
     input_format: str = "parquet",
+    bucket_minutes: int = BUCKET_MINUTES,
+    zone: str = EXCHANGE_ZONE,
     epochs: int = Training.epochs,
     seed: int = Training.seed,
 ) -> None:
     """Write the series, the feature table, both forecasts and both reports under one folder."""
     followed = read_companies(spark, companies)
-    training = Training(epochs=epochs, seed=seed)
-    study = Study(target, anchor, [c.name for c in followed], training=training)
-    series = read_price_series(spark, bars, input_format)
+    study = _study(target, anchor, followed, bucket_minutes, epochs, seed)
+    series = read_price_series(spark, bars, input_format, bucket_minutes, zone)
     run_analysis(read_posts(spark, posts, input_format), series, followed, study, output).show()
 
 
+def collect_and_forecast(
+    spark: SparkSession,
+    data: str,
+    tables: str,
+    target: str,
+    anchor: str,
+    output: str,
+    bucket_minutes: int = BUCKET_MINUTES,
+    zone: str = EXCHANGE_ZONE,
+    epochs: int = Training.epochs,
+    seed: int = Training.seed,
+) -> None:
+    """Add a data folder's archive and feeds to the post and bar tables, and forecast from these."""
+    inputs, stored = Dataset(spark, data, zone=zone), Collections(spark, tables)
+    followed, payloads = inputs.companies(), inputs.table("chart_payloads", spread=True)
+    study = _study(target, anchor, followed, bucket_minutes, epochs, seed)
+    stored.add_archive(inputs.posts(), inputs.bars())
+    stored.catch_up(inputs.stream("statuses", spread=True), inputs.enrichment(), payloads, zone)
+    stored.forecast(followed, study, output)
+
+
 def compact(spark: SparkSession, table: str) -> None:
-    """Rewrite a table's small files into few large ones. Stop its writer first."""
-    Table(spark, table).compact()
+    """Rewrite a partitioned table's small files into few large ones. Stop its writer first."""
+    compact_table(spark, table)
+
+
+def export_documents(spark: SparkSession, table: str, output: str) -> None:
+    """Write an ingested post or bar table as JSON lines in the document store's names."""
+    rows = spark.read.parquet(table)
+    if "post_id" in rows.columns:
+        documents.export_posts(documents.parse_post_docs(rows), output)
+    else:
+        documents.export_bars(rows, output)
+
+
+def shard(spark: SparkSession, source: str, output: str, shards: int = layout.SHARDS) -> None:
+    """Store post or bar documents in a new table that is divided by date and sharded by id."""
+    docs = spark.read.parquet(source)
+    write = layout.write_post_layout if "post_id" in docs.columns else layout.write_bar_layout
+    write(docs, output, shards)
+
+
+def look_up(spark: SparkSession, table: str, ids: str, output: str | None = None) -> None:
+    """Fetch the rows of a sharded table by their post or bar ids, separated by commas."""
+    wanted = spark.range(1).select(F.explode(F.lit(ids.split(","))))
+    _show_or_write(layout.look_up_ids(table, wanted), output)
+
+
+def index_posts(spark: SparkSession, posts: str, index: str, shards: int = search.SHARDS) -> None:
+    """Write a search index of post documents, or of their serving copy, to a new folder."""
+    search.write_search_index(read_parquet(spark, posts, schemas.POST_DOC), index, shards)
+
+
+def search_posts(
+    spark: SparkSession, index: str, searches: str, limit: int = 10, output: str | None = None
+) -> None:
+    """Find the most relevant posts for each of the searches, separated by commas."""
+    asked = spark.range(1).select(F.explode(F.lit(searches.split(","))).alias("query")).distinct()
+    _show_or_write(search.search(index, asked, ["query"], limit).sort("query", "rank"), output)
+
+
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _sentence_model(
+    spark: SparkSession, path: str, onnx: bool, ratings: str | None = None
+) -> SentenceClassifier:
+    if onnx:
+        return PretrainedModel(path)
+    if ratings:
+        rated = read_parquet(spark, ratings, schemas.RATED_SENTENCE)
+        return publishing.saved_sentence_model(rated, path)
+    return SentenceModel.load(spark, path)
 
 
-def export(spark: SparkSession, table: str, output: str) -> None:
-    """Write a table's current rows to a new folder of plain Parquet files."""
-    Table(spark, table).read().write.parquet(output)
+def _study(
+    target: str, anchor: str | None, followed: list[Company], minutes: int, epochs: int, seed: int
+) -> Study:
+    names = [company.name for company in followed]
+    return Study(target, anchor or target, names, minutes, Training(epochs=epochs, seed=seed))
 
 
 COMMANDS = (
@@ -292,6 +389,11 @@ COMMANDS = (
     forecast,
     next_moves,
     analyse,
+    collect_and_forecast,
     compact,
-    export,
+    export_documents,
+    shard,
+    look_up,
+    index_posts,
+    search_posts,
 )

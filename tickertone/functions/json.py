@@ -1,5 +1,7 @@
 """Strict reading of JSON from outside services."""
 
+from pyspark.sql import SparkSession
+
 from tickertone.functions.numbers import finite, to_double
 from tickertone.functions.sql import literal
 
@@ -7,6 +9,14 @@ from tickertone.functions.sql import literal
 _JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read objects that repeat a key as variants; the last value stands.
+
+    JSON allows them. Spark refuses them by default, and has no reader option for it.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_strictly(text: str, data_type: str) -> str:
     """The text as one complete JSON value of the given type; null if it is anything else.
 
@@ -16,7 +26,8 @@ def parse_strictly(text: str, data_type: str) -> str:
     """
     envelope = f"""concat('{{"items":[', {text}, '],"size":', octet_length({text}), '}}')"""
     schema = literal(f"items array<{data_type}>, size int, damage string")
-    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
+    options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                     'columnNameOfCorruptRecord', 'damage')"""
     is_whole = f"doc.damage IS NULL AND doc.size = octet_length({text}) AND size(doc.items) = 1"
     return (
         f"transform(array(from_json({envelope}, {schema}, {options})), "

@@ -42,17 +42,18 @@ def run_analysis(
         rows = save("feature_panel", build_feature_rows(company_series, series, study))
         return save("sentiment_forecast", forecast(sentiment_samples(rows, series, study), study))
 
+    moods = company_sentiment(posts, companies, study.bucket_minutes)
     series, company_series = side_by_side(
         posts.sparkSession,
         lambda: save("price_buckets", price_series),
-        lambda: save("company_sentiment", company_sentiment(posts, companies)),
+        lambda: save("company_sentiment", moods),
     )
     side_by_side(
         posts.sparkSession,
         forecast_with_sentiment,
         lambda: save("price_forecast", forecast(price_samples(series, study), study)),
         lambda: save("sentiment_histogram", sentiment_histogram(posts)),
-        lambda: save("hashtag_sentiment", hashtag_sentiment(posts)),
+        lambda: save("hashtag_sentiment", hashtag_sentiment(posts, study.bucket_minutes)),
     )
     return reduce(DataFrame.unionByName, (_describe(name, tables[name]) for name in sorted(tables)))
 

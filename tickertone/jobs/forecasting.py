@@ -7,11 +7,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickertone.functions.sql import derive, literal
-from tickertone.models.recurrent import Training, fit_forecaster
+from tickertone.functions.sql import derive, literal, named
+from tickertone.functions.times import BUCKET_MINUTES
+from tickertone.models.recurrent import Forecaster, Monitor, Training, fit_forecaster
 from tickertone.operators.errors import forecast_error, pair_predictions
 from tickertone.operators.panel import (
     Panel,
@@ -26,6 +30,7 @@ from tickertone.operators.samples import (
     lookback_cells,
     lookback_sequences,
     target_labels,
+    without_first_features,
 )
 from tickertone.operators.series import keep_valid_rows
 from tickertone.sources.tables import save_table
@@ -33,21 +38,33 @@ from tickertone.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
+# The columns of a training history, each once for the train and once for the test samples.
+_HISTORY = {
+    "n_{}": "count(*)",
+    "{}_mse": "avg(pow(label - prediction, 2))",
+    "zero_{}_mse": "avg(label * label)",
+}
+
 
 @dataclass(frozen=True)
 class Study:
     """What to forecast, and from what.
 
     ``anchor`` is the symbol whose change marks a bucket as usable, and ``companies`` name the
-    sentiment features in order. Neither matters for a forecast from prices alone.
+    sentiment features in order. Neither matters for a forecast from prices alone. The series have to
+    be built with the same ``bucket_minutes``, which set how many rows six hours are.
     """
 
     target: str
     anchor: str
     companies: Sequence[str] = ()
-    lookback: Lookback = Lookback()
+    bucket_minutes: int = BUCKET_MINUTES
     training: Training = Training()
 
+    @property
+    def lookback(self) -> Lookback:
+        return Lookback.for_bucket_width(self.bucket_minutes)
+
 
 @dataclass(frozen=True)
 class PanelSamples:
@@ -104,13 +121,8 @@ def compare_forecasters(samples: PanelSamples, study: Study, predictions_table:
     """
     sequences = samples.sequences()
     n_train = sequences.where("split = 'train'").count()
-    width, n_moods = samples.panel.features.count(), len(study.companies)
-    prices_by_step = (
-        f"slice(x, {step * width + n_moods + 1}, {width - n_moods})"
-        for step in range(samples.lookback.steps)
-    )
     feature_sets = {
-        "price": derive(sequences, x=f"concat({', '.join(prices_by_step)})"),
+        "price": without_first_features(sequences, len(study.companies), samples.lookback.steps),
         "price_sentiment": sequences,
     }
 
@@ -130,12 +142,43 @@ def compare_forecasters(samples: PanelSamples, study: Study, predictions_table:
     return reduce(DataFrame.unionByName, errors)
 
 
+def training_history(samples: PanelSamples, study: Study) -> DataFrame:
+    """Train as ``forecast`` does, and log and return the errors on all samples after each epoch."""
+    sequences, epochs = samples.sequences(), []
+
+    def errors(predictions: Column) -> DataFrame:
+        scored = sequences.select("split", "label", predictions.alias("predictions"))
+        by_epoch = scored.selectExpr("*", "explode(predictions) AS (epoch, prediction)")
+        measures = {
+            name.format(split): f"{measure} FILTER (WHERE split = '{split}')"
+            for name, measure in _HISTORY.items()
+            for split in ("train", "test")
+        }
+        return by_epoch.groupBy("epoch").agg(*named(**measures))
+
+    def measure(models: dict[int, Forecaster]) -> None:
+        pairs = ((F.lit(epoch), model.prediction("x", "x_at")) for epoch, model in models.items())
+        epochs.append(errors(F.create_map(*chain(*pairs))).toArrow().sort_by("epoch"))
+        for row in epochs[-1].to_pylist():
+            log.info("Epoch %(epoch)d: train MSE %(train_mse)s, test MSE %(test_mse)s", row)
+
+    _fit(sequences, study, measure)
+    if not epochs:
+        return errors(F.create_map().cast("map<int, double>"))
+    return sequences.sparkSession.createDataFrame(pa.concat_tables(epochs))
+
+
 def _labelled(panel: Panel, series: DataFrame, study: Study) -> PanelSamples:
     labels = target_labels(panel.rows, series, study.target, study.lookback)
     return PanelSamples(panel, labels, study.lookback)
 
 
+def _fit(sequences: DataFrame, study: Study, monitor: Monitor | None = None) -> Forecaster:
+    steps, train = study.lookback.steps, sequences.where("split = 'train'")
+    (n_inputs,) = sequences.select("n_inputs").first() or (0,)
+    return fit_forecaster(train, ["bucket"], steps, n_inputs // steps, study.training, monitor)
+
+
 def _fit_and_predict(sequences: DataFrame, study: Study) -> DataFrame:
-    train = sequences.where("split = 'train'")
-    model = fit_forecaster(train, ["bucket"], study.lookback.steps, study.training)
-    return materialize(pair_predictions(model.predict(sequences), "bucket", "split"))
+    scored = _fit(sequences, study).predict(sequences)
+    return materialize(pair_predictions(scored, "bucket", "split"))

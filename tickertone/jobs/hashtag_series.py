@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.sql import derive, named
-from tickertone.functions.times import BUCKET_MINUTES, plus_minutes, time_bucket, utc_week
+from tickertone.functions.times import BUCKET_MINUTES, plus_minutes, time_bucket
 from tickertone.operators.hashtags import hashtag_totals
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_day_of, read_table
+from tickertone.workspace import cached
 
 _TOTALS = {
     "n_uses": "bigint",
@@ -16,9 +18,21 @@ _TOTALS = {
 }
 
 SERIES_TABLE = TableSpec(
-    {"hashtag": "string", "bucket": "timestamp", **_TOTALS, "week": "date"},
+    {"hashtag": "string", "bucket": "timestamp", **_TOTALS},
     key=("hashtag", "bucket"),
-    partition_by="week",
+    partitioning=by_day_of("bucket"),
+)
+
+# What the series needs of the documents that have been merged into it.
+MERGED_TABLE = TableSpec(
+    {
+        "doc_id": "bigint",
+        "created_at": "timestamp",
+        "ingested_at": "timestamp",
+        "hashtags": "string",
+        "sentiment": "double",
+    },
+    partitioning=by_day_of("created_at"),
 )
 
 _BUCKET_END = plus_minutes(time_bucket("created_at"), BUCKET_MINUTES)
@@ -27,25 +41,38 @@ _BUCKET_END = plus_minutes(time_bucket("created_at"), BUCKET_MINUTES)
 IS_LATE = f"(ingested_at < {_BUCKET_END}) IS NOT TRUE"
 
 
-class HashtagSeries:
-    """Totals per hashtag and bucket; ``n_late_uses`` and ``n_late`` count those of late posts."""
+def merge_documents(posts: DataFrame, table: str) -> None:
+    """Merge stored posts into the series. A ``doc_id`` counts once, in whichever runs it comes.
+
+    Only the days on which these posts were created are summed up anew.
+    """
+    series = Table(posts.sparkSession, table, SERIES_TABLE)
+    merged = Table(posts.sparkSession, f"{series.path}/_loaded/posts", MERGED_TABLE)
+    tagged = posts.where("hashtags <> '' AND created_at IS NOT NULL")
+    with cached(tagged.select(*MERGED_TABLE.schema)) as arrived:
+        merged.insert_missing(arrived, ["doc_id"])
+        days = merged.partitions_of(arrived)
+    series.replace(days, _totals(merged.read(days)))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, SERIES_TABLE)
 
-    def add(self, posts: DataFrame, batch: Batch) -> None:
-        """Add the posts' uses, touching only their own rows. A repeated batch changes nothing."""
-        totals = hashtag_totals(
-            derive(posts, is_late=IS_LATE),
-            n_late_uses="count_if(is_late)",
-            n_late="count(if(is_late, sentiment, NULL))",
-        )
-        self._table.merge(derive(totals, week=utc_week("bucket")), _add_up, batch)
+def add_deliveries(series: Table, posts: DataFrame, batch: Batch) -> None:
+    """Add a batch of the feed, in which every delivery counts. A repeated batch changes nothing."""
+    series.merge(_totals(posts), _add_up, batch)
+
+
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Totals per hashtag and bucket; ``n_late_uses`` and ``n_late`` count those of late posts."""
+    return read_table(spark, table, SERIES_TABLE)
+
 
-    def totals(self) -> DataFrame:
-        return self._table.read()
+def _totals(posts: DataFrame) -> DataFrame:
+    return hashtag_totals(
+        derive(posts, is_late=IS_LATE),
+        n_late_uses="count_if(is_late)",
+        n_late="count(if(is_late, sentiment, NULL))",
+    )
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
     sums = named(**{name: f"sum({name})" for name in _TOTALS})
-    return totals.groupBy("hashtag", "bucket", "week").agg(*sums)
+    return totals.groupBy("hashtag", "bucket").agg(*sums)

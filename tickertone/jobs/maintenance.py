@@ -10,17 +10,21 @@ from tickertone.functions.sentences import VERY_NEGATIVE, VERY_POSITIVE
 from tickertone.functions.sql import derive
 from tickertone.operators.rows import filter_present
 from tickertone.operators.sentiment import score_texts
-from tickertone.sources.tables import Table, TableSpec
+from tickertone.sources.tables import Table, TableSpec, by_id_range
+from tickertone.workspace import cached
+
+# The store numbers its documents densely, so its ids are worth telling apart finely.
+BY_DOC_ID = by_id_range("doc_id", leading_bits=14)
 
 _KEY = ("doc_id",)
 _CONVERTED = {**schemas.POST_DOC, "sentiment": "int"}
 
-COPY_TABLE = TableSpec(schemas.POST_DOC, _KEY)
-BACKUP_TABLE = TableSpec(_CONVERTED, _KEY)
-RESCORE_TABLE = TableSpec({**schemas.POST_DOC, "is_rescored": "boolean"}, _KEY)
+COPY_TABLE = TableSpec(schemas.POST_DOC, _KEY, BY_DOC_ID)
+BACKUP_TABLE = TableSpec(_CONVERTED, _KEY, BY_DOC_ID)
+RESCORE_TABLE = TableSpec({**schemas.POST_DOC, "is_rescored": "boolean"}, _KEY, BY_DOC_ID)
 
 # A column has one type, so a document keeps its old score in ``sentiment_text`` until migrated.
-MIGRATION_TABLE = TableSpec({**_CONVERTED, "sentiment_text": "string"}, _KEY)
+MIGRATION_TABLE = TableSpec({**_CONVERTED, "sentiment_text": "string"}, _KEY, BY_DOC_ID)
 
 
 def copy_table(docs: DataFrame, destination: str, spec: TableSpec = COPY_TABLE) -> Table:
@@ -44,9 +48,11 @@ def back_up_sentiment(docs: DataFrame, backup_table: str) -> DataFrame:
     """Save the documents that have a score, with it as an integer; write only what differs."""
     table = Table(docs.sparkSession, backup_table, BACKUP_TABLE)
     converted = derive(filter_present(docs, "sentiment"), sentiment=sentiment_to_int("sentiment"))
-    if not table.is_empty():
-        converted = converted.selectExpr(*_CONVERTED).subtract(table.read())
-    table.upsert(converted)
+    if table.entries():
+        with cached(converted.selectExpr(*_CONVERTED).subtract(table.read())) as changed:
+            table.upsert(changed)
+    else:
+        table.upsert(converted)
     return table.read()
 
 
@@ -55,6 +61,6 @@ def rescore_posts(docs: DataFrame, lexicon: Mapping[str, int], working_table: st
     table = copy_table(derive(docs, is_rescored="false"), working_table, RESCORE_TABLE)
     is_usable = f"{to_double('sentiment')} BETWEEN {VERY_NEGATIVE} AND {VERY_POSITIVE}"
     unscored = table.read().where(f"NOT is_rescored AND ({is_usable}) IS NOT TRUE")
-    scored = score_texts(unscored, lexicon)
-    table.upsert(derive(scored, sentiment="string(weighted_sentiment)", is_rescored="true"))
+    new_score = {"sentiment": "string(weighted_sentiment)", "is_rescored": "true"}
+    table.upsert(derive(score_texts(unscored, lexicon), **new_score))
     return table.read()

@@ -4,33 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
 from tickertone.functions.sql import derive
-from tickertone.functions.times import utc_date
 from tickertone.operators.posts import Enrichment
+from tickertone.operators.spam import flag_spam
 from tickertone.sources.feed import feed_rejects, feed_statuses, parse_feed_lines
 from tickertone.sources.readers import read_lines
-from tickertone.sources.tables import Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_day_of, read_table
 from tickertone.workspace import cached
 
 # ``file_name`` is the JSON-lines file that a post came from, if it came from one.
 POST_TABLE = TableSpec(
-    {**schemas.POST, "is_spam": "boolean", "file_name": "string", "ingest_date": "date"},
-    partition_by="ingest_date",
+    {**schemas.POST, "is_spam": "boolean", "file_name": "string"},
+    partitioning=by_day_of("ingested_at", "ingest_date"),
 )
 
 LINE_QUARANTINE = TableSpec({"file_name": "string", "raw_line": "string", "reason": "string"})
 
+LOADED_FILES = TableSpec({"file_name": "string"})
+
 
 def to_post_rows(statuses: DataFrame, enrichment: Enrichment) -> DataFrame:
     """The rows that a table or stream of statuses adds to the post table."""
     if "file_name" not in statuses.columns:
         statuses = derive(statuses, file_name="string(NULL)")
-    posts = enrichment.apply(statuses, keep=["file_name"])
-    return derive(posts, ingest_date=utc_date("ingested_at"))
+    return enrichment.apply(statuses, keep=["file_name"])
 
 
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored posts, without the columns that only serve loading."""
-    return Table(spark, path, POST_TABLE).read().drop("file_name", "ingest_date")
+    return read_table(spark, path, POST_TABLE).drop("file_name")
+
+
+def seed_posts(stored_posts: DataFrame, table: str) -> None:
+    """Append the stored collection to a post table, once. Its posts keep their scores."""
+    archive = derive(flag_spam(stored_posts), file_name="NULL")
+    Table(stored_posts.sparkSession, table, POST_TABLE).append(archive, Batch("archive", 0))
 
 
 def backfill_posts(
@@ -38,11 +46,13 @@ def backfill_posts(
 ) -> None:
     """Append the posts in the JSON-lines files under ``source``, and quarantine the bad lines.
 
-    Posts are written last, and a file that has some in the table isn't parsed again. So landed
-    files mustn't change.
+    A file is listed as loaded last, and then isn't parsed again, so landed files mustn't change.
+    If a stop came before that, its posts are found under the dates that it names.
     """
     posts, rejects = Table(spark, table, POST_TABLE), Table(spark, quarantine, LINE_QUARANTINE)
-    new_lines = posts.without_stored(read_lines(spark, source), ["file_name"])
+    loaded = Table(spark, f"{posts.path}/_loaded/files", LOADED_FILES)
+    new_lines = loaded.missing(read_lines(spark, source), ["file_name"])
     with cached(parse_feed_lines(new_lines)) as lines:
         rejects.insert_missing(feed_rejects(lines), ["file_name"])
-        posts.append(to_post_rows(feed_statuses(lines), enrichment))
+        posts.insert_missing(to_post_rows(feed_statuses(lines), enrichment), ["file_name"])
+        loaded.append(lines.select("file_name").distinct())

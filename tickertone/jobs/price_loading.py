@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from tickertone.functions.sql import derive
+from tickertone.functions.sql import derive, named
+from tickertone.functions.times import EXCHANGE_ZONE
 from tickertone.operators.charts import chart_bars, chart_rejects, parse_charts
-from tickertone.operators.prices import latest_fetched, latest_stored, timed_bars
-from tickertone.sources.tables import Table, TableSpec
-from tickertone.workspace import cached
+from tickertone.operators.prices import FETCH_ORDER, latest_stored, timed_bars
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_date, by_day_of
+from tickertone.workspace import cached, side_by_side
+
+_FETCH = {"fetched_at": "timestamp", "fetch_id": "bigint", "entry_no": "int"}
+
+# Stored bars come from no fetch, so every fetch is later.
+_NO_FETCH = dict.fromkeys(_FETCH, "NULL")
 
 # Every usable entry of every fetch, repeated minutes included.
 BAR_TABLE = TableSpec(
@@ -23,21 +30,22 @@ BAR_TABLE = TableSpec(
         "is_defaulted": "boolean",
         "fetched_at": "timestamp",
     },
-    partition_by="trade_date",
+    partitioning=by_date("trade_date"),
 )
 
-# One price per symbol and minute. Compared with the stored collection that the table started from,
-# its action is 'kept', 'updated' or 'inserted'.
+# One price per symbol and minute, with the fetch that it is from. Compared with the stored
+# collection that the table started from, its action is 'kept', 'updated' or 'inserted'.
 PRICE_TABLE = TableSpec(
     {
         "symbol": "string",
         "bar_time": "timestamp",
         "price_change": "double",
         "action": "string",
+        **_FETCH,
         "trade_date": "date",
     },
     key=("symbol", "bar_time"),
-    partition_by="trade_date",
+    partitioning=by_date("trade_date"),
 )
 
 # ``entry_no`` is null where a whole payload was rejected.
@@ -49,43 +57,69 @@ REJECT_TABLE = TableSpec(
         "entry_no": "int",
         "reason": "string",
         "content": "string",
-    }
+    },
+    partitioning=by_day_of("fetched_at"),
 )
 
+LOADED_FETCHES = TableSpec({"fetch_id": "bigint"})
 
-def ingest_prices(payloads: DataFrame, table: str, rejects: str) -> DataFrame:
+
+def ingest_prices(
+    payloads: DataFrame, table: str, rejects: str, zone: str = EXCHANGE_ZONE
+) -> DataFrame:
     """Append the bars of the fetches that the table doesn't have yet; return it as read back.
 
-    Bars are written last, so a fetch that has some is complete and isn't even parsed again.
+    A fetch is listed as loaded last, and then isn't even parsed again. If a stop came before that,
+    its bars are found under the dates that it names.
     """
     spark = payloads.sparkSession
-    bars = Table(spark, table, BAR_TABLE)
-    with cached(parse_charts(bars.without_stored(payloads, ["fetch_id"]))) as entries:
-        Table(spark, rejects, REJECT_TABLE).insert_missing(chart_rejects(entries), ["fetch_id"])
-        bars.append(chart_bars(entries))
+    bars, set_aside = Table(spark, table, BAR_TABLE), Table(spark, rejects, REJECT_TABLE)
+    loaded = Table(spark, f"{bars.path}/_loaded/fetches", LOADED_FETCHES)
+    new = loaded.missing(payloads, ["fetch_id"])
+    with cached(parse_charts(new, zone)) as entries:
+        side_by_side(
+            spark,
+            lambda: set_aside.insert_missing(chart_rejects(entries), ["fetch_id"]),
+            lambda: bars.insert_missing(chart_bars(entries), ["fetch_id"]),
+        )
+    loaded.append(new.select("fetch_id").hint("rebalance"))
     return bars.read()
 
 
+def seed_bars(stored_bars: DataFrame, table: str) -> None:
+    """Append the stored collection to a bar table, once."""
+    archive = derive(stored_bars, **_NO_FETCH, is_defaulted="NULL")
+    Table(stored_bars.sparkSession, table, BAR_TABLE).append(archive, Batch("archive", 0))
+
+
 def seed_prices(stored_bars: DataFrame, table: str) -> None:
-    """Fill a price table, if it is still empty, with the last stored bar of each minute."""
+    """Merge the last stored bar of each minute into a price table, once."""
+    stored = derive(latest_stored(timed_bars(stored_bars)), **_NO_FETCH, action="'kept'")
     prices = Table(stored_bars.sparkSession, table, PRICE_TABLE)
-    if prices.is_empty():
-        prices.upsert(derive(latest_stored(timed_bars(stored_bars)), action="'kept'"))
+    prices.merge(stored, _standing_prices, Batch("archive", 0))
 
 
-def upsert_prices(payloads: DataFrame, table: str, rejects: str) -> DataFrame:
-    """Let the latest fetch of each minute replace its stored price; return the table as read back.
+def upsert_prices(
+    payloads: DataFrame, table: str, rejects: str, zone: str = EXCHANGE_ZONE
+) -> DataFrame:
+    """Let the latest fetch of each minute stand, whenever it is loaded; return the table.
 
     Only the dates that the payloads cover are read or written.
     """
     spark = payloads.sparkSession
-    prices, key = Table(spark, table, PRICE_TABLE), list(PRICE_TABLE.key)
-    with (
-        cached(parse_charts(payloads)) as entries,
-        cached(latest_fetched(chart_bars(entries))) as updates,
-    ):
+    prices = Table(spark, table, PRICE_TABLE)
+    with cached(parse_charts(payloads, zone)) as entries:
         Table(spark, rejects, REJECT_TABLE).insert_missing(chart_rejects(entries), ["fetch_id"])
-        stored = prices.lookup(updates).select(*key, "action")
-        action = "if(action IN ('kept', 'updated'), 'updated', 'inserted')"
-        prices.upsert(derive(updates.join(stored, key, "left"), action=action))
+        fetched = derive(chart_bars(entries), action="'inserted'")
+        prices.merge(_standing_prices(fetched), _standing_prices)
     return prices.read()
+
+
+def _standing_prices(prices: DataFrame) -> DataFrame:
+    standing = prices.groupBy("symbol", "trade_date", "bar_time").agg(
+        *named(
+            latest=f"max(struct({FETCH_ORDER}, price_change))",
+            action="if(min(action) = max(action), min(action), 'updated')",
+        )
+    )
+    return standing.selectExpr("* EXCEPT (latest)", "latest.*")

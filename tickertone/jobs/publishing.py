@@ -8,8 +8,8 @@ from tickertone.models.pooled import PooledForecaster
 from tickertone.models.sentences import SentenceModel
 from tickertone.operators.errors import pair_predictions
 from tickertone.operators.samples import Lookback, next_inputs, symbol_samples
-from tickertone.operators.sentiment import IS_RATED
-from tickertone.sources.tables import Table, TableSpec
+from tickertone.operators.sentiment import IS_RATED, classify_sentences
+from tickertone.sources.tables import Table, TableSpec, by_day_of
 from tickertone.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -23,14 +23,15 @@ NEXT_MOVE_TABLE = TableSpec(
         "prediction": "double",
     },
     key=("symbol", "last_bucket"),
+    partitioning=by_day_of("last_bucket"),
 )
 
 
 def train_sentence_model(rated: DataFrame, model_path: str) -> DataFrame:
     """Fit and save a sentence model; return the held-out rows classified, and log the accuracy."""
     model = SentenceModel.fit(rated.where("NOT held_out"))
-    model.save(model_path)
-    classified = model.classify(rated.where("held_out"))
+    model.save(rated.sparkSession, model_path)
+    classified = classify_sentences(rated.where("held_out"), model)
     held_out = materialize(classified.select("sentence_id", "rating", "predicted"))
     n_rated, accuracy = (
         held_out.where(IS_RATED).selectExpr("count(*)", "avg(int(predicted = rating))").first()
@@ -39,6 +40,15 @@ def train_sentence_model(rated: DataFrame, model_path: str) -> DataFrame:
     return held_out
 
 
+def saved_sentence_model(rated: DataFrame, model_path: str) -> SentenceModel:
+    """The model at the path, which is first trained on the ratings if there is none."""
+    try:
+        return SentenceModel.load(rated.sparkSession, model_path)
+    except FileNotFoundError:
+        train_sentence_model(rated, model_path)
+        return SentenceModel.load(rated.sparkSession, model_path)
+
+
 def train_pooled_forecaster(
     series: DataFrame, model_path: str, lookback: Lookback = Lookback()
 ) -> DataFrame:
@@ -59,5 +69,5 @@ def publish_next_moves(
         train_pooled_forecaster(series, model_path, lookback)
     forecasts = Table(spark, table, NEXT_MOVE_TABLE)
     model = PooledForecaster.load(spark, model_path)
-    forecasts.upsert(model.predict(next_inputs(series, lookback)))
+    forecasts.upsert(materialize(model.predict(next_inputs(series, lookback))))
     return forecasts.read()

@@ -15,44 +15,41 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickertone.models.arrays import from_matrix, to_matrix
+from tickertone.models.inputs import input_columns
 from tickertone.workspace import materialize
 
-# What one task holds at a time, and the least that is worth a shard in a small training set.
+# What one task holds at a time. There are more shards than asked for where these take it.
 MAX_SHARD_VALUES = 8_000_000
 MAX_SHARD_SAMPLES = 100_000
-MIN_SHARD_SAMPLES = 100
-SMALL_SET_SHARDS = 8
 
-# No task, and no collect, receives many more parameter copies than this.
+# No task receives many more parameter copies than this. Their sum is the only one collected.
 FAN_IN = 16
 
 # Copies are added up as integers of this many parts per unit, because then order doesn't matter.
 _FIXED_POINT = 2.0**48
 _SUM = "total array<bigint>"
 
-# Takes a shard's number, inputs and labels, and returns its copy of the parameters.
-LocalTraining = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+# Takes a shard's number and its samples, and returns its copy of the parameters.
+LocalTraining = Callable[[int, pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Training samples saved as one partition per shard, each in a fixed order."""
+    """Each sample's ``label`` and inputs, saved as one partition per shard, in a fixed order."""
 
     samples: DataFrame
     n_samples: int
     n_shards: int
 
     @classmethod
-    def deal(cls, samples: DataFrame, key: Sequence[str], n_samples: int, width: int) -> "Shards":
-        """Spread samples of ``width`` inputs each by the hash of their unique key."""
-        n_shards = max(
-            math.ceil(n_samples * width / MAX_SHARD_VALUES),
-            math.ceil(n_samples / MAX_SHARD_SAMPLES),
-            min(SMALL_SET_SHARDS, n_samples // MIN_SHARD_SAMPLES),
-        )
+    def deal(
+        cls, samples: DataFrame, key: Sequence[str], n_samples: int, n_values: int, at_least: int
+    ) -> "Shards":
+        """Spread samples with ``n_values`` inputs in all by the hash of their unique key."""
+        needed = max(n_values / MAX_SHARD_VALUES, n_samples / MAX_SHARD_SAMPLES)
+        n_shards = max(at_least, math.ceil(needed))
         dealt = samples.repartition(n_shards, *key).sortWithinPartitions(*key)
-        packed = dealt.selectExpr("CAST(x AS array<float>) AS x", "float(label) AS label")
-        return cls(materialize(packed), n_samples, n_shards)
+        return cls(materialize(dealt.select("label", *input_columns(samples))), n_samples, n_shards)
 
     def mix(self, train: LocalTraining) -> np.ndarray:
         """Train on every shard and return the mean of the results, weighted by shard size."""
@@ -60,17 +57,16 @@ class Shards:
 
         def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := [batch for batch in batches if batch.num_rows]:
-                shard = pa.Table.from_batches(parts)
-                number = TaskContext.get().partitionId()
-                result = train(number, to_matrix(shard["x"]), shard["label"].to_numpy())
+                shard = pa.concat_batches(parts)
+                result = train(TaskContext.get().partitionId(), shard)
                 weighted = result.astype(np.float64) * (parts_per_sample * shard.num_rows)
                 yield _as_batch(np.rint(weighted).astype(np.int64))
 
         totals, n_copies = self.samples.mapInArrow(train_shard, _SUM), self.n_shards
-        while n_copies > FAN_IN:
+        while n_copies > 1:
             n_copies = math.ceil(n_copies / FAN_IN)
             totals = totals.repartition(n_copies).mapInArrow(_add_up, _SUM)
-        return to_matrix(totals.toArrow()["total"]).sum(axis=0) / _FIXED_POINT
+        return to_matrix(totals.toArrow()["total"])[0] / _FIXED_POINT
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

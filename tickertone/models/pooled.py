@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.functions.numbers import dot
 from tickertone.functions.sql import derive, named
 from tickertone.models.recurrent import Forecaster, Training, fit_forecaster
-from tickertone.sources.tables import Table, TableSpec
+from tickertone.sources.tables import Table, TableSpec, read_table
 from tickertone.workspace import materialize
 
-# The small network has learned what it can after seeing about this many samples.
-SAMPLES_TO_SEE = 50_000
-MIN_EPOCHS, MAX_EPOCHS = 2, 20
+TRAINING = Training(batch_size=64, epochs=6, epochs_per_mix=2, min_shards=8, learning_rate=0.005)
 
 # The network's parts have no symbol; each symbol has one row with its scale.
 MODEL_TABLE = TableSpec({"part": "string", "symbol": "string", "numbers": "array<double>"})
@@ -29,26 +27,24 @@ class PooledForecaster:
     scales: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, steps: int, seed: int = 0) -> "PooledForecaster":
+    def fit(cls, train: DataFrame, steps: int, training: Training = TRAINING) -> "PooledForecaster":
         """Fit to symbol samples, each divided by the root mean square of its symbol's labels."""
         scales = materialize(train.groupBy("symbol").agg(*named(scale="sqrt(avg(label * label))")))
         scaled = derive(
             train.join(scales, "symbol"), x=_SCALED_INPUTS, label="nvl(try_divide(label, scale), 0)"
         )
-        epochs = min(MAX_EPOCHS, max(MIN_EPOCHS, SAMPLES_TO_SEE // max(train.count(), 1)))
-        training = Training(batch_size=128, epochs=epochs, learning_rate=0.005, seed=seed)
-        return cls(fit_forecaster(scaled, ["symbol", "bucket"], steps, training), scales)
+        return cls(fit_forecaster(scaled, ["symbol", "bucket"], steps, 1, training), scales)
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add each sample's ``prediction``. A new symbol is scaled by the sample's own inputs."""
         own_size = f"sqrt({dot('x', 'x')} / size(x))"
         matched = samples.join(self.scales, "symbol", "left")
         scaled = derive(matched, scale=f"nvl(scale, {own_size})")
-        scored = self.forecaster.predict(scaled, _SCALED_INPUTS)
+        scored = scaled.withColumn("prediction", self.forecaster.prediction(_SCALED_INPUTS))
         return derive(scored, prediction="prediction * scale").drop("scale")
 
     def save(self, path: str) -> None:
-        """Replace the model at the path; network and scales change together or not at all."""
+        """Replace the model at the path, network and scales together."""
         spark, parts = self.scales.sparkSession, self.forecaster.to_parts()
         network = spark.createDataFrame(
             pa.table({"part": list(parts), "numbers": list(parts.values())})
@@ -59,11 +55,11 @@ class PooledForecaster:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledForecaster":
-        rows = Table(spark, path).read()
+        rows = read_table(spark, path, MODEL_TABLE)
         parts = dict(rows.where("symbol IS NULL").select("part", "numbers").collect())
         scales = rows.where("symbol IS NOT NULL").selectExpr("symbol", "numbers[0] AS scale")
         return cls(Forecaster.from_parts(parts), scales)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return not Table(spark, path, MODEL_TABLE).is_empty()
+        return bool(Table(spark, path, MODEL_TABLE).entries())

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.sentences import NEUTRAL, VERY_POSITIVE
-from tickertone.sources.files import read_bytes
+from tickertone.sources.files import qualify, read_bytes
 
 TOKENS_PER_CALL = 16_384
 
@@ -29,24 +29,26 @@ class PretrainedModel:
     folder: str
     max_tokens: int | None = 512
 
-    def classify(self, sentences: DataFrame) -> DataFrame:
-        """Add the class of each ``sentence`` as ``predicted``. A task loads the model once."""
+    def classes(self, sentences: str) -> Column:
+        """The class of each of an array of sentences. A task loads the model once."""
+        folder = qualify(SparkSession.active(), self.folder)
 
-        @F.arrow_udf("int")
-        def sentence_class(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, session = self._load()
-            for batch in batches:
-                coded = batch.dictionary_encode()
-                classes = classify_batch(coded.dictionary.to_pylist(), tokenizer, session)
-                yield pa.array(classes, pa.int32()).take(coded.indices)
+        @F.arrow_udf("array<int>")
+        def sentence_classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer, session = self._load(folder)
+            for lists in batches:
+                coded = lists.values.dictionary_encode()
+                distinct = classify_batch(coded.dictionary.to_pylist(), tokenizer, session)
+                classes = pa.array(distinct, pa.int32()).take(coded.indices)
+                yield pa.ListArray.from_arrays(lists.offsets, classes)
 
-        return sentences.withColumn("predicted", sentence_class("sentence"))
+        return sentence_classes(F.expr(sentences))
 
-    def _load(self):
+    def _load(self, folder: str):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_buffer(read_bytes(f"{self.folder}/tokenizer.json"))
+        tokenizer = Tokenizer.from_buffer(read_bytes(f"{folder}/tokenizer.json"))
         tokenizer.no_padding()
         tokenizer.no_truncation()
         if self.max_tokens:
@@ -54,7 +56,7 @@ class PretrainedModel:
             tokenizer.enable_truncation(self.max_tokens)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        model = read_bytes(f"{self.folder}/model.onnx")
+        model = read_bytes(f"{folder}/model.onnx")
         return tokenizer, onnxruntime.InferenceSession(model, options)
 
 

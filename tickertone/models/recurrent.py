@@ -1,44 +1,54 @@
 """The recurrent forecaster: an LSTM fitted with RMSprop across shards of samples."""
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import named
-from tickertone.models.arrays import to_matrix
+from tickertone.models.inputs import Inputs, input_columns
 from tickertone.models.lstm import Network
 from tickertone.models.mixing import Shards
 
+log = logging.getLogger(__name__)
+
 # RMSprop's memory of squared gradients, and the term that keeps it from dividing by zero.
 DECAY, EPSILON = 0.9, 1e-7
 
-# Shards are averaged after every epoch, or, if they are small, after about this many updates.
-UPDATES_BETWEEN_MIXES = 80
-
-# Few enough for the gates of all their steps to stay in the processor's cache.
-SAMPLES_PER_PREDICTION = 128
+# Samples are predicted in groups of about so many inputs and gates, which stay in the cache.
+VALUES_PER_PREDICTION = 200_000
 
-# Inputs are cut off at this many standard deviations. The output's range of -1 to 1 stands for
-# this many times the root mean square of the labels.
-INPUT_LIMIT, LABEL_RANGE = 10.0, 4.0
+# The output's range of -1 to 1 stands for this many times the root mean square of the labels.
+LABEL_RANGE = 4.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and how it is fitted."""
+    """The size of the network and how it is fitted, alike for any amount of data.
+
+    The copies of at least ``min_shards`` shards are averaged after every ``epochs_per_mix`` epochs.
+    There are more shards only where a task's memory requires it.
+    """
 
     units: int = 32
     batch_size: int = 15
     epochs: int = 50
+    epochs_per_mix: int = 10
+    min_shards: int = 4
     learning_rate: float = 0.001
     seed: int = 0
 
+    def schedule(self) -> list[range]:
+        """The epochs, from 1, between one averaging and the next."""
+        epochs, stride = range(1, self.epochs + 1), self.epochs_per_mix
+        return [epochs[first : first + stride] for first in range(0, self.epochs, stride)]
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -50,26 +60,33 @@ class Forecaster:
     input_gain: np.ndarray
     label_scale: float
 
-    def predict(self, samples: DataFrame, inputs: str = "x") -> DataFrame:
+    def predict(self, samples: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each sample, in the label's units."""
+        return samples.withColumn("prediction", self.prediction(*input_columns(samples)))
+
+    def prediction(self, *inputs: str) -> Column:
+        """The prediction from expressions for ``x`` and, for sparse samples, ``x_at``."""
 
         @F.arrow_udf("double")
-        def forecast(x: pa.Array) -> pa.Array:
-            weights = self.weights.astype(np.float64)
-            parts = np.array_split(to_matrix(x), math.ceil(len(x) / SAMPLES_PER_PREDICTION))
-            outputs = [self.network.predict(weights, self.scale(part)) for part in parts]
-            return pa.array(np.concatenate(outputs) * self.label_scale)
+        def forecast(*columns: pa.Array) -> pa.Array:
+            outputs = self.outputs(self.weights.astype(np.float64), self.inputs(*columns))
+            return pa.array(outputs * self.label_scale)
 
-        return samples.withColumn("prediction", forecast(F.expr(inputs)))
+        return forecast(*map(F.expr, inputs))
 
-    def scale(self, x: np.ndarray) -> np.ndarray:
-        """Flat inputs as the network takes them: standardised, samples by steps by features.
+    def inputs(self, *columns: pa.Array) -> Inputs:
+        return Inputs(self.network.steps * self.network.features, *columns)
+
+    def outputs(self, weights: np.ndarray, inputs: Inputs) -> np.ndarray:
+        n_values = len(inputs) * (inputs.width + self.network.steps * 4 * self.network.units)
+        n_groups = min(len(inputs), math.ceil(n_values / VALUES_PER_PREDICTION))
+        groups = map(inputs.dense, np.array_split(np.arange(len(inputs)), n_groups))
+        return np.concatenate([self.network.predict(weights, self.scale(x)) for x in groups])
 
-        Many features are damped together, so that their sum can't saturate the gates.
-        """
+    def scale(self, x: np.ndarray) -> np.ndarray:
+        """Flat inputs as the network takes them: samples by steps by scaled features."""
         steps = x.reshape(len(x), self.network.steps, self.network.features)
-        scores = np.clip((steps - self.input_mean) * self.input_gain, -INPUT_LIMIT, INPUT_LIMIT)
-        return scores * min(1.0, math.sqrt(self.network.units / self.network.features))
+        return (steps - self.input_mean) * self.input_gain
 
     def to_parts(self) -> dict[str, list[float]]:
         """The whole model as named lists of numbers, for saving."""
@@ -90,42 +107,64 @@ class Forecaster:
         )
 
 
+# Takes the forecasters as they stood after some epochs, by the number of the epoch.
+Monitor = Callable[[dict[int, Forecaster]], None]
+
+
 def fit_forecaster(
-    train: DataFrame, key: Sequence[str], steps: int, training: Training = Training()
+    train: DataFrame,
+    key: Sequence[str],
+    steps: int,
+    features: int,
+    training: Training = Training(),
+    monitor: Monitor | None = None,
 ) -> Forecaster:
-    """Fit a forecaster to the squared error of samples with a unique key, ``x`` and ``label``."""
-    start, n_samples = _untrained(train, steps, training)
+    """Fit to the squared error of samples with a unique key, inputs and a ``label``.
+
+    The loss is logged at each averaging. A ``monitor`` is then shown the mean of the shards' copies
+    after each of the epochs since the last one, which doesn't change the training.
+    """
+    network = Network(steps, features, training.units)
+    start, n_samples, n_values = _untrained(train, network, training.seed)
     if not n_samples:
         return start
-    shards = Shards.deal(train, key, n_samples, steps * start.network.features)
-    updates_per_epoch = math.ceil(n_samples / shards.n_shards / training.batch_size)
-    stride = max(1, UPDATES_BETWEEN_MIXES // updates_per_epoch)
-    state = np.concatenate([start.weights, np.zeros_like(start.weights)])
-    for first in range(0, training.epochs, stride):
-        epochs = range(first, min(first + stride, training.epochs))
-        state = np.float32(shards.mix(partial(_train_shard, start, training, epochs, state)))
-    return replace(start, weights=np.split(state, 2)[0])
-
-
-def _untrained(train: DataFrame, steps: int, training: Training) -> tuple[Forecaster, int]:
-    """A forecaster with initial weights, scaled by the samples' newest step; and their number."""
-    width = f"int(size(x) div {steps})"
-    newest = train.selectExpr("label", f"posexplode(slice(x, -{width}, {width})) AS (feature, v)")
-    moments = newest.groupBy("feature").agg(
-        *named(
-            n="count(*)",
-            mean="float(avg(v))",
-            gain="float(if(stddev_pop(v) > 1e-6 * abs(avg(v)), 1 / stddev_pop(v), 0))",
-            label_size="float(sqrt(avg(label * label)))",
-        )
-    )
-    features = sorted(moments.collect()) or [(0, 0, 0.0, 0.0, 0.0)]
-    _, counts, means, gains, label_sizes = zip(*features)
-    network = Network(steps, len(features), training.units)
-    weights = network.initial_weights(training.seed)
-    label_scale = LABEL_RANGE * label_sizes[0]
-    start = Forecaster(network, weights, np.float32(means), np.float32(gains), label_scale)
-    return start, counts[0]
+    shards = Shards.deal(train, key, n_samples, n_values, training.min_shards)
+    state = np.stack([start.weights, np.zeros_like(start.weights)])
+    for epochs in training.schedule():
+        mixed = shards.mix(partial(_train_shard, start, training, epochs, state, bool(monitor)))
+        rows = np.float32(mixed[1:]).reshape(-1, len(start.weights))
+        state, loss = rows[-2:], mixed[0] * start.label_scale**2
+        log.info("Epoch %d: the shards' train MSE is %g", epochs[-1], loss)
+        if monitor:
+            monitor({epoch: replace(start, weights=row) for epoch, row in zip(epochs, rows)})
+    return replace(start, weights=state[0])
+
+
+def _untrained(train: DataFrame, network: Network, seed: int) -> tuple[Forecaster, int, int]:
+    """A forecaster with initial weights; the number of samples, and of the inputs that they list.
+
+    Each feature is standardised over all steps, with 0 where it is absent. Features are damped as
+    their number grows, so that their sum can't saturate the gates. Nothing is cut off.
+    """
+    place = "x_at[place]" if "x_at" in train.columns else "place"
+    values = train.selectExpr("*", "posexplode(x) AS (place, value)")
+    by_feature = values.selectExpr(f"{place} % {max(network.features, 1)} AS feature", "value")
+    labels = train.selectExpr(f"{network.features} AS feature", "label AS value")
+    moments = named(n="count(*)", mean="avg(value)", variance="var_pop(value)")
+    found = by_feature.union(labels).groupBy("feature").agg(*moments).toArrow()
+    n, mean, variance = table = np.zeros((3, network.features + 1))
+    table[:, found["feature"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+
+    present = n[:-1] / max(n[-1] * network.steps, 1)
+    centre = present * mean[:-1]
+    spread = np.sqrt(present * (variance[:-1] + (1 - present) * mean[:-1] ** 2))
+    damping = math.sqrt(network.units / (network.units + network.features))
+    gain = damping / np.where(spread > 1e-6 * np.abs(centre), spread, np.inf)
+    # Single precision drops the last digits, which depend on the order of summation.
+    label_scale = LABEL_RANGE * float(np.float32(math.sqrt(variance[-1] + mean[-1] ** 2)))
+    weights = network.initial_weights(seed)
+    start = Forecaster(network, weights, np.float32(centre), np.float32(gain), label_scale)
+    return start, int(n[-1]), int(n[:-1].sum())
 
 
 def _train_shard(
@@ -133,19 +172,26 @@ def _train_shard(
     training: Training,
     epochs: range,
     state: np.ndarray,
+    every_epoch: bool,
     shard: int,
-    x: np.ndarray,
-    y: np.ndarray,
+    samples: pa.RecordBatch,
 ) -> np.ndarray:
-    """Run RMSprop on one shard. The state is the weights, then their recent gradient sizes."""
-    weights, gradient_size = np.split(state.copy(), 2)
-    mean_square = gradient_size**2
-    x, y = model.scale(x), y / (model.label_scale or 1.0)
+    """Run RMSprop on one shard, from a state of weights and their recent gradient sizes.
+
+    Returns, end to end: the loss, the weights after the last epoch or after each, and those sizes.
+    """
+    weights, mean_square, snapshots = state[0].copy(), state[1] ** 2, []
+    inputs = model.inputs(*samples.columns[1:])
+    y = np.float32(samples["label"].to_numpy() / (model.label_scale or 1.0))
     for epoch in epochs:
         order = np.random.default_rng([training.seed, shard, epoch]).permutation(len(y))
         for first in range(0, len(y), training.batch_size):
             batch = order[first : first + training.batch_size]
-            gradient = model.network.gradient(weights, x[batch], y[batch])
+            x = np.float32(model.scale(inputs.dense(batch)))
+            gradient = model.network.gradient(weights, x, y[batch])
             mean_square = DECAY * mean_square + (1 - DECAY) * gradient**2
             weights -= training.learning_rate * gradient / (np.sqrt(mean_square) + EPSILON)
-    return np.concatenate([weights, np.sqrt(mean_square)])
+        if every_epoch or epoch == epochs[-1]:
+            snapshots.append(weights.copy())
+    loss = np.mean((model.outputs(weights, inputs) - y) ** 2)
+    return np.concatenate([[loss], *snapshots, np.sqrt(mean_square)])

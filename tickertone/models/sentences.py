@@ -1,36 +1,45 @@
 """A five-class sentence model that is learned from people's ratings."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.functions.sentences import NEUTRAL, clamp_class
-from tickertone.functions.sql import derive, literal, named
+from tickertone.functions.sql import literal, named
 from tickertone.operators.sentiment import IS_RATED
+from tickertone.sources.tables import Table, TableSpec, read_table
 from tickertone.workspace import materialize
 
-# The most frequent terms get a weight. This bounds the model that every task receives.
-MAX_TERMS = 1 << 18
+# Every term counts, in one of so many slots by its hash. This bounds the model for any vocabulary.
+SLOTS = 1 << 18
 PENALTY = 0.001
 
 # A term is a word or an emoji, together with a negation right before it: 'not good' is one term.
 TERM = r"(?:(?:not|no|never|hardly|[a-z]+n['’]t) ++)?[\p{L}\p{N}]++|\p{So}"
 
-# Every sentence has this term, so that there is a vocabulary even if no sentence has a word.
-_ANY_SENTENCE = "."
+MODEL_TABLE = TableSpec({"intercept": "double", "weights": "map<int, double>"})
+
+# Every example has this slot, so that there is something to fit even if no sentence has a word.
+_ANY_SENTENCE = -1
+
+_SLOTS_PER_GROUP = 8
 
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Learns a weight per term, and gives a sentence the class nearest to its sum of weights.
+    """Gives a sentence the class nearest to the sum of the ``weights`` of its terms' slots.
 
     Regression uses the order of the classes, which separate classifiers would have to learn.
     """
 
-    stages: PipelineModel
+    intercept: float
+    weights: Mapping[int, float]
 
     @classmethod
     def fit(cls, rated: DataFrame) -> "SentenceModel":
@@ -39,35 +48,53 @@ class SentenceModel:
         The one thing known beforehand is that saying nothing is neutral.
         """
         silence = rated.sparkSession.sql(f"SELECT '' AS sentence, {NEUTRAL} AS rating")
-        examples = (
+        slots = f"CAST(array_append({_slots('sentence')}, {_ANY_SENTENCE}) AS array<string>)"
+        examples = materialize(
             rated.where(IS_RATED)
             .select("sentence", "rating")
             .unionByName(silence)
             .groupBy("sentence", "rating")
             .agg(*named(weight="count(*)"))
+            .select("rating", "weight", *named(slots=slots))
         )
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-        regression = LinearRegression(
-            labelCol="rating", weightCol="weight", predictionCol="score", regParam=PENALTY
+        # This only numbers the slots in use, so that the solver isn't given the empty ones.
+        counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS + 1)
+        used = counter.fit(examples)
+        regression = LinearRegression(labelCol="rating", weightCol="weight", regParam=PENALTY)
+        fitted = regression.fit(used.transform(examples))
+        weights = dict(zip(map(int, used.vocabulary), fitted.coefficients.toArray().tolist()))
+        return cls(fitted.intercept + weights.pop(_ANY_SENTENCE), weights)
+
+    def classes(self, sentences: str) -> Column:
+        """The class of each of an array of sentences, in the JVM and without a shuffle.
+
+        Spark searches a constant map entry by entry, so the weights are split into small groups.
+        """
+        groups = [[] for _ in range(len(self.weights) // _SLOTS_PER_GROUP + 1)]
+        for slot in sorted(self.weights):
+            groups[slot % len(groups)].append(slot)
+        weights = [[self.weights[slot] for slot in group] for group in groups]
+        slots, values = (
+            f"from_json('{json.dumps(lists)}', 'array<array<{kind}>>')[slot % {len(groups)}]"
+            for lists, kind in ((groups, "int"), (weights, "double"))
         )
-        terms = materialize(_with_terms(examples).drop("sentence"))
-        return cls(Pipeline(stages=[counter, regression]).fit(terms))
-
-    def classify(self, sentences: DataFrame) -> DataFrame:
-        """Add the class of each ``sentence`` as ``predicted``."""
-        scored = self.stages.transform(_with_terms(sentences))
-        classified = derive(scored, predicted=clamp_class("rint(score)"))
-        return classified.drop("terms", "features", "score")
+        weight = f"coalesce(get({values}, int(array_position({slots}, slot)) - 1), 0)"
+        score = f"aggregate({_slots('s')}, {self.intercept!r}D, (sum, slot) -> sum + {weight})"
+        return F.expr(f"transform({sentences}, s -> {clamp_class(f'rint({score})')})")
 
-    def save(self, path: str) -> None:
-        """Save the model to a new folder."""
-        self.stages.save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Create or replace the model at the path."""
+        weights = pa.array([list(self.weights.items())], pa.map_(pa.int32(), pa.float64()))
+        row = spark.createDataFrame(pa.table({"intercept": [self.intercept], "weights": weights}))
+        Table(spark, path, MODEL_TABLE).overwrite(row)
 
     @classmethod
-    def load(cls, path: str) -> "SentenceModel":
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "SentenceModel":
+        if (row := read_table(spark, path, MODEL_TABLE).first()) is None:
+            raise FileNotFoundError(f"There is no sentence model at {path}")
+        return cls(*row)
 
 
-def _with_terms(sentences: DataFrame) -> DataFrame:
-    terms = f"regexp_extract_all(lower(sentence), {literal(TERM)}, 0)"
-    return derive(sentences, terms=f"array_append({terms}, {literal(_ANY_SENTENCE)})")
+def _slots(sentence: str) -> str:
+    terms = f"regexp_extract_all(lower({sentence}), {literal(TERM)}, 0)"
+    return f"transform({terms}, term -> pmod(hash(term), {SLOTS}))"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickertone import schemas
-from tickertone.functions.json import lenient_number, parse_strictly
+from tickertone.functions.json import accept_repeated_keys, lenient_number, parse_strictly
 from tickertone.functions.sql import derive, derive_once, named
 from tickertone.functions.times import EXCHANGE_ZONE, bar_key, bar_timestamp, parse_trade_date
 
@@ -20,6 +20,7 @@ def explode_charts(payloads: DataFrame) -> DataFrame:
     ``status`` is 'ok' or 'empty' for a JSON array of objects, 'failed' for a null payload and
     'malformed' for anything else, whose text is kept as ``bad_payload``.
     """
+    accept_repeated_keys(payloads.sparkSession)
     entries = parse_strictly("payload", f"array<{schemas.sql_type(schemas.CHART_ENTRY)}>")
     checked = derive(derive_once(payloads, "entries", entries), status=_STATUS)
     trimmed = checked.selectExpr(

@@ -29,28 +29,24 @@ def page_rank(links: DataFrame, iterations: int, damping: float = DAMPING) -> Da
     Repeated links count once, and a null target only declares its source. A node without links
     shares its rank among all nodes, so the ranks sum to 1.
 
-    A rank is what came in over links plus a base that all nodes have alike. The base is held by
-    one more node, named null, whose links are the sum of everyone's. So an iteration is a single
-    join and sum, with no total over the graph to wait for.
+    A rank is what came in over links plus a base that all nodes have alike. The base is one number,
+    whatever the amounts that came in leave of the total.
     """
     links = materialize(links.distinct())
     ends = "stack(2, source, int(target IS NOT NULL), 0, target, 0, 1) AS (node, leaving, arriving)"
     degrees = named(out_degree="sum(leaving)", in_degree="sum(arriving)")
     nodes = materialize(links.selectExpr(ends).dropna().groupBy("node").agg(*degrees))
     n_nodes = max(nodes.count(), 1)
-    shares = materialize(_shares(links.dropna(), nodes, n_nodes, damping))
-    held = shares.where("source IS NULL AND target IS NULL").selectExpr(
-        "target AS node", f"1D / {n_nodes} AS amount"
-    )
-    shares = broadcast_if_small(shares)
-    for iteration in range(1, iterations + 1):
-        sent = held.join(shares, F.expr("node <=> source"))
-        held = sent.groupBy(*named(node="target")).agg(*named(amount="sum(amount * share)"))
-        if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
-            held = materialize(held)
-    base = held.where("node IS NULL").select("amount").scalar()
-    ranked = nodes.join(held, "node", "left").withColumn("base", base)
-    return ranked.selectExpr("node", "base + nvl(amount, 0) AS rank", "in_degree")
+    outgoing = links.dropna().selectExpr("source AS node", "target").join(nodes, "node")
+    shares = outgoing.selectExpr("node", "target", f"{damping}D / out_degree AS share")
+    shares = write_intermediate(shares)
+    base, received = 1 / n_nodes, nodes.selectExpr("node", "0D AS amount").limit(0)
+    for _ in range(iterations):
+        sent = shares.join(received, "node", "left").groupBy(*named(node="target"))
+        received = materialize(sent.agg(*named(amount=f"sum(({_rank(base)}) * share)")))
+        base = (1 - received.selectExpr("nvl(sum(amount), 0)").first()[0]) / n_nodes
+    ranked = nodes.join(received, "node", "left")
+    return ranked.selectExpr("node", f"{_rank(base)} AS rank", "in_degree")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -99,21 +95,8 @@ def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
     return reached
 
 
-def _shares(links: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
-    """The ``share`` of what a ``source`` holds that goes to a ``target``; null is the base."""
-    to_targets = (
-        links.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .selectExpr("node", "target", f"{damping}D / out_degree AS share")
-    )
-    kept_back = f"if(out_degree = 0, 1, 1 - {damping}D)"
-    to_base = nodes.selectExpr("node", "NULL AS target", f"{kept_back} / {n_nodes} AS share")
-    return (
-        to_targets.unionByName(to_base)
-        .selectExpr("explode(array(node, NULL)) AS source", "target", "share")
-        .groupBy("source", "target")
-        .agg(*named(share="sum(share)"))
-    )
+def _rank(base: float) -> str:
+    return f"{base!r}D + nvl(amount, 0)"
 
 
 def _join_up_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

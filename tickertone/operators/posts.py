@@ -1,7 +1,7 @@
 """From feed statuses to stored posts. Enrichment works alike on tables and on streams."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from tickertone.functions.numbers import follower_ratio
 from tickertone.functions.sentences import weighted_sentiment
 from tickertone.functions.sql import derive, derive_once, is_in, literal, named
 from tickertone.functions.text import contains_any, extract_hashtags, text_length, word_tokens
-from tickertone.operators.sentiment import score_sentences
+from tickertone.operators.sentiment import Scorer, score_sentences
 from tickertone.operators.spam import SpamThresholds, flag_spam
 
 LANGUAGE = "en"
@@ -65,15 +65,15 @@ def is_tracked(keywords: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Enrichment:
-    """What turns statuses into stored posts: the tracked keywords and the word polarities."""
+    """What turns statuses into stored posts: the tracked keywords, and a word list or model."""
 
     keywords: Sequence[str]
-    lexicon: Mapping[str, int]
+    scorer: Scorer
     spam: SpamThresholds = SpamThresholds()
 
     def apply(self, statuses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Filter, flatten, score and spam-flag statuses, carrying the ``keep`` columns along."""
-        scored = score_sentences(select_tracked(statuses, self.keywords), self.lexicon)
+        scored = score_sentences(select_tracked(statuses, self.keywords), self.scorer)
         posts = derive(scored, sentiment=weighted_sentiment("sentences"))
         return flag_spam(posts, thresholds=self.spam).selectExpr(*schemas.POST, "is_spam", *keep)
 

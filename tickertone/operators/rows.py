@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickertone.functions.sql import derive, named
+from tickertone.functions.sql import derive, identifier, named
 
 
 def filter_present(df: DataFrame, column: str) -> DataFrame:
@@ -28,9 +28,13 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return df.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def upsert_rows(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The updates, and the target's rows whose key they don't have."""
-    return target.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
+def upsert_rows(
+    target: DataFrame, updates: DataFrame, key: Sequence[str], delete: str = "false"
+) -> DataFrame:
+    """The target's rows whose key no update has, and the updates but those that ``delete``."""
+    untouched = target.join(updates.select(*key), list(key), "left_anti")
+    staying = updates.where(f"({delete}) IS NOT TRUE").selectExpr(*map(identifier, target.columns))
+    return untouched.unionByName(staying)
 
 
 def running_total(

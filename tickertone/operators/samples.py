@@ -2,6 +2,7 @@
 
 A sample has a ``bucket``, the ``label`` to predict there, its ``split``, and the inputs ``x``: an
 array of the earlier rows, oldest first, with all features of one row before those of the next.
+Panel samples are sparse: ``x`` has only the values that are present, and ``x_at`` their places.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,8 @@ from tickertone.operators.rows import top_per_key
 TRAIN_FRACTION = 0.9
 LOOKBACK_MINUTES = 360
 
-# Keeps one panel sample under 10 MB and the weights of a network for it near 50 MB.
-MAX_FEATURES = 100_000
+# Rows are windowed in blocks of so many look-backs. Each block borrows one from the block before.
+_LOOKBACKS_PER_BLOCK = 8
 
 _SERIES = "OVER (PARTITION BY symbol ORDER BY bucket)"
 
@@ -119,25 +120,52 @@ def lookback_cells(panel: Panel, labels: DataFrame, lookback: Lookback = Lookbac
 def lookback_sequences(
     panel: Panel, labels: DataFrame, lookback: Lookback = Lookback()
 ) -> DataFrame:
-    """Panel samples with one row each, as the models take them, with 0 for a gap."""
-    n_features = panel.features.count()
-    if n_features > MAX_FEATURES:
-        raise ValueError(
-            f"A sample can have {MAX_FEATURES} features, not {n_features}. Choose fewer symbols, "
-            "or use the pooled forecaster, whose samples don't grow with their number."
-        )
+    """Sparse panel samples with one row each, as the models take them, and their ``n_inputs``.
+
+    No gap is ever filled in, so the work follows the values and not rows times features.
+    """
+    n_features, block_rows = panel.features.count(), lookback.rows * _LOOKBACKS_PER_BLOCK
     vectors = (
-        panel.cells()
-        .groupBy("row_no")
-        .agg(*named(vector="sort_array(collect_list(struct(feature_no, nvl(value, 0) AS v))).v"))
+        panel.values.where("value IS NOT NULL")
+        .groupBy("bucket")
+        .agg(*named(cells="sort_array(collect_list(struct(feature_no, value)))"))
+    )
+    rows = panel.rows.join(vectors, "bucket").join(labels.drop("row_no"), "bucket", "left")
+    own_block, next_block = (f"(row_no + {ahead}) div {block_rows}" for ahead in (0, lookback.rows))
+    earlier = f"""
+        collect_list(struct(row_no, cells)) OVER (PARTITION BY block ORDER BY row_no
+        RANGE BETWEEN {lookback.rows} PRECEDING AND {lookback.gap + 1} PRECEDING)"""
+    blocked = derive(rows, block=f"explode(sequence({own_block}, {next_block}))")
+    samples = derive(blocked, steps=earlier).where(f"label IS NOT NULL AND block = {own_block}")
+    place = f"(step.row_no - row_no + {lookback.rows}) * {n_features} + cell.feature_no - 1"
+    inputs = named(
+        x="flatten(transform(steps, step -> step.cells.value))",
+        x_at=f"flatten(transform(steps, step -> transform(step.cells, cell -> {place})))",
+        n_inputs=str(lookback.steps * n_features),
     )
-    return (
-        vectors.join(_steps(labels, lookback), "row_no")
-        .groupBy("bucket", "label", "split")
-        .agg(*named(x="flatten(sort_array(collect_list(struct(step, vector))).vector)"))
+    return samples.select("bucket", "label", "split", *inputs)
+
+
+def without_first_features(samples: DataFrame, n_dropped: int, steps: int) -> DataFrame:
+    """Sparse samples as they would be if their panel lacked its first features."""
+    width = f"int(n_inputs div {steps})"
+    kept_places = f"filter(x_at, place -> place % {width} >= {n_dropped})"
+    return derive(
+        samples,
+        x=f"filter(x, (value, i) -> x_at[i] % {width} >= {n_dropped})",
+        x_at=f"transform({kept_places}, place -> place - int(place div {width} + 1) * {n_dropped})",
+        n_inputs=f"n_inputs - {steps * n_dropped}",
     )
 
 
+def with_dense_inputs(samples: DataFrame) -> DataFrame:
+    """Sparse samples with 0 filled into the gaps of ``x``."""
+    gap = "x_at[i] - nvl(get(x_at, i - 1), -1) - 1"
+    filled = f"flatten(transform(x, (value, i) -> array_append(array_repeat(0D, {gap}), value)))"
+    rest = "array_repeat(0D, n_inputs - nvl(try_element_at(x_at, -1), -1) - 1)"
+    return derive(samples, x=f"concat({filled}, {rest})").drop("x_at", "n_inputs")
+
+
 def _steps(labels: DataFrame, lookback: Lookback) -> DataFrame:
     """One row per sample and step, with the ``row_no`` that the step reads."""
     steps = labels.selectExpr("*", f"explode(sequence(1, {lookback.steps})) AS step")

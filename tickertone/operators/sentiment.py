@@ -1,8 +1,9 @@
 """Scoring texts sentence by sentence, with a word list or with a model."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tickertone.functions.sentences import (
     VERY_NEGATIVE,
@@ -15,23 +16,36 @@ from tickertone.functions.sentences import (
 from tickertone.functions.sql import derive, named
 from tickertone.functions.text import text_length, word_tokens
 
-# Takes rows with a ``sentence`` and adds its class, 0 to 4, as ``predicted``.
-SentenceClassifier = Callable[[DataFrame], DataFrame]
-
 IS_RATED = f"rating BETWEEN {VERY_NEGATIVE} AND {VERY_POSITIVE}"
 
 
-def score_sentences(df: DataFrame, lexicon: Mapping[str, int]) -> DataFrame:
-    """Add ``sentences``, the length and word-list class of each sentence of ``text``."""
-    scored = f"{text_length('sentence')} AS length, {lexicon_class('sentence', lexicon)} AS label"
-    sentences = f"transform({split_sentences('text')}, sentence -> struct({scored}))"
-    return derive(df, sentences=sentences)
+class SentenceClassifier(Protocol):
+    def classes(self, sentences: str) -> Column:
+        """Given an expression for an array of sentences, the array of their classes, 0 to 4."""
+
+
+# A model, or the polarity of each word of a list.
+Scorer = SentenceClassifier | Mapping[str, int]
 
 
-def score_texts(df: DataFrame, lexicon: Mapping[str, int]) -> DataFrame:
-    """Add ``n_sentences``, ``weighted_sentiment`` and ``dominant_sentiment``, without a shuffle."""
+def score_sentences(df: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add ``sentences``, the length and class of each sentence of ``text``.
+
+    Each text is scored where it is, so this needs no shuffle and works on a stream.
+    """
+    sentences, length = split_sentences("text"), f"{text_length('sentence')} AS length"
+    if isinstance(scorer, Mapping):
+        scored = f"struct({length}, {lexicon_class('sentence', scorer)} AS label)"
+        return derive(df, sentences=f"transform({sentences}, sentence -> {scored})")
+    labelled = derive(df, sentences=sentences).withColumn("_labels", scorer.classes("sentences"))
+    paired = f"zip_with(sentences, _labels, (sentence, label) -> struct({length}, label AS label))"
+    return derive(labelled, sentences=paired).drop("_labels")
+
+
+def score_texts(df: DataFrame, scorer: Scorer) -> DataFrame:
+    """Add ``n_sentences``, ``weighted_sentiment`` and ``dominant_sentiment``."""
     return derive(
-        score_sentences(df, lexicon),
+        score_sentences(df, scorer),
         n_sentences="array_size(sentences)",
         weighted_sentiment=weighted_sentiment("sentences"),
         dominant_sentiment=dominant_sentiment("sentences"),
@@ -51,25 +65,9 @@ def sentence_classes(df: DataFrame, key: Sequence[str], lexicon: Mapping[str, in
     )
 
 
-def score_texts_with_model(
-    df: DataFrame,
-    key: Sequence[str],
-    classify: SentenceClassifier,
-    lexicon: Mapping[str, int] | None = None,
-) -> DataFrame:
-    """One row per text, named by a unique key: ``n_sentences`` and ``model_sentiment``.
-
-    The score is the model's classes weighted by sentence length, null without sentences. Given a
-    word list, ``lexicon_sentiment`` is computed beside it from the same sentences.
-    """
-    exploded = df.selectExpr(*key, f"explode_outer({split_sentences('text')}) AS sentence")
-    sentences = derive(exploded, sentence="nvl(sentence, '')", length=text_length("sentence"))
-    classes = {"model_sentiment": "predicted"}
-    if lexicon is not None:
-        sentences = derive(sentences, listed=lexicon_class("sentence", lexicon))
-        classes = {"lexicon_sentiment": "listed", **classes}
-    scores = {name: f"sum({c} * bigint(length)) / sum(length)" for name, c in classes.items()}
-    return classify(sentences).groupBy(*key).agg(*named(n_sentences="int(count(length))", **scores))
+def classify_sentences(df: DataFrame, model: SentenceClassifier) -> DataFrame:
+    """Add the class of each ``sentence``, taken as a whole, as ``predicted``."""
+    return df.withColumn("predicted", model.classes("array(sentence)")[0])
 
 
 def lexicon_confusion(rated: DataFrame, lexicon: Mapping[str, int]) -> DataFrame:

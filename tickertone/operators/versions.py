@@ -1,11 +1,12 @@
 """Copies and versions of stored post documents."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.functions.sql import derive, named
 from tickertone.functions.times import parse_instant
-from tickertone.operators.rows import first_per_key
+from tickertone.operators.rows import first_per_key, upsert_rows
 from tickertone.workspace import broadcast_if_small, materialize
 
 _CONTENT = [name for name in schemas.POST_DOC if name != "doc_id"]
@@ -30,11 +31,23 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(known, ["doc_id"], "log_pos DESC, shard DESC")
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The deciding changes that are later than the one ``applied`` to their document."""
+    seen = applied.selectExpr("doc_id AS seen_id", "struct(log_pos, shard) AS seen_at")
+    is_stale = F.expr("doc_id = seen_id AND struct(log_pos, shard) <= seen_at")
+    return deciding_changes(changes).join(seen, is_stale, "left_anti")
+
+
 def as_initial_changes(docs: DataFrame) -> DataFrame:
     """An export as inserts without a log position, which every logged change outranks."""
     return derive(docs, log_pos="bigint(NULL)", shard="string(NULL)", op="'i'")
 
 
+def current_documents(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The collection as the change log leaves an export of it."""
+    return upsert_rows(docs, deciding_changes(changes), ["doc_id"], delete="op = 'd'")
+
+
 def replica_drift(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """The documents that the change log has 'added', 'removed' or 'changed' since an export.
 

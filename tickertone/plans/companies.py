@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.sql import literal
-from tickertone.operators import companies, reactions
+from tickertone.operators import companies, reactions, trading
+from tickertone.operators.prices import parse_bar_docs
 from tickertone.operators.series import fill_gaps
 from tickertone.plans.defaults import GUIDE_COMPANY, SPARSE_COMPANY
 from tickertone.sources.dataset import Dataset
@@ -89,3 +90,14 @@ def overnight_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     return reactions.overnight_sentiment(data.posts(), data.bars(), data.companies())
+
+
+def sentiment_trading_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What following each symbol's cashtag sentiment for the next half hour would have earned.
+
+    One row per symbol and session with a trade. Posts that were stored too late to act on don't
+    count, and nor do bars whose change is only the placeholder '0'.
+    """
+    data = Dataset(spark, folder)
+    quoted = parse_bar_docs(data.table("bar_docs").where("market_change <> '0'"), data.zone)
+    return trading.backtest(trading.sentiment_stakes(data.posts()), trading.next_returns(quoted))

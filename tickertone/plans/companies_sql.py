@@ -1,12 +1,17 @@
 """The results of the company and cashtag queries, in DuckDB's SQL."""
 
 from tickertone.plans.common_sql import TIMED_POSTS, company_posts, spam_tests
-from tickertone.plans.prices_sql import DAILY_PRICE_SUMMARY, PRICE_BUCKETS, PRICED_MINUTES
+from tickertone.plans.prices_sql import (
+    DAILY_PRICE_SUMMARY,
+    PRICE_BUCKETS,
+    PRICED_MINUTES,
+    TIMED_BARS,
+)
 
 _COMPANY_POSTS = company_posts(TIMED_POSTS)
 
 _CASHTAG_POSTS = rf"""(
-    SELECT DISTINCT doc_id, created_at, bucket, sentiment, upper(name) AS symbol
+    SELECT DISTINCT doc_id, created_at, ingested_at, bucket, sentiment, upper(name) AS symbol
     FROM (SELECT *, unnest(regexp_extract_all(text, '\$([A-Za-z]+(\.[A-Za-z]+)?)', 1)) AS name
           FROM {TIMED_POSTS}))"""
 
@@ -70,3 +75,24 @@ OVERNIGHT_SENTIMENT = f"""
     FROM nights n LEFT JOIN {_COMPANY_POSTS} p
       ON p.company = n.company AND created_at > closed_at AND created_at < first_time
     GROUP BY ALL"""
+
+SENTIMENT_TRADING_BACKTEST = f"""
+    WITH stakes AS (
+        SELECT symbol, bucket, avg(sentiment) - 2 AS stake FROM {_CASHTAG_POSTS}
+        WHERE sentiment IS NOT NULL AND ingested_at < bucket + INTERVAL 30 MINUTE GROUP BY ALL),
+    levels AS MATERIALIZED (
+        SELECT symbol, trade_date, bucket, 1 + last(price_change ORDER BY bar_time, doc_id) AS level
+        FROM {TIMED_BARS}
+        WHERE price_change IS NOT NULL
+          AND doc_id IN (SELECT doc_id FROM bar_docs WHERE market_change <> '0')
+        GROUP BY ALL),
+    trades AS (
+        SELECT now.symbol, now.trade_date, stake, later.level / now.level - 1 AS gain
+        FROM levels now JOIN stakes USING (symbol, bucket)
+        JOIN levels later ON later.symbol = now.symbol AND later.trade_date = now.trade_date
+                         AND later.bucket = now.bucket + INTERVAL 30 MINUTE
+        WHERE now.level > 0 AND later.level > 0)
+    SELECT *, sum(profit) OVER (PARTITION BY symbol ORDER BY trade_date) AS cumulative_profit
+    FROM (SELECT symbol, trade_date, count(*) AS n_trades, sum(abs(stake)) AS staked,
+                 sum(stake * gain) AS profit, sum(abs(stake) * gain) AS long_profit
+          FROM trades GROUP BY ALL)"""

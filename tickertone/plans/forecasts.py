@@ -1,22 +1,27 @@
 """Queries that fit and score forecasters."""
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs import forecasting, publishing
 from tickertone.jobs.analysis import run_analysis
+from tickertone.jobs.collection import Collections
 from tickertone.models import autoregression, direction, similarity
 from tickertone.models.ridge import ridge_predictions
 from tickertone.operators import errors
 from tickertone.operators.panel import price_panel
-from tickertone.operators.samples import symbol_samples
+from tickertone.operators.samples import symbol_samples, with_dense_inputs
 from tickertone.plans.companies import cashtag_sentiment_prices
 from tickertone.plans.defaults import STUDY
 from tickertone.plans.panels import labelled_sentiment_panel
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.tables import save_table
-from tickertone.workspace import materialize, new_folder
+from tickertone.workspace import materialize, new_folder, side_by_side
 
 SWEPT_WIDTHS = (15, 30, 60)
+FORECAST_WIDTHS = (30, 60)
 
 
 def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +29,7 @@ def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per sample of ``price_samples``, train and test. The test errors are logged.
     """
-    return forecasting.forecast(forecasting.price_samples(_series(spark, folder), STUDY), STUDY)
+    return forecasting.forecast(_price_samples(spark, folder), STUDY)
 
 
 def sentiment_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +50,47 @@ def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.compare_forecasters(_sentiment_samples(spark, folder), STUDY, predictions)
 
 
+def forecast_training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Both networks' train and test errors after every epoch, beside those of predicting 0.
+
+    A network overfits from where its test error turns up while its train error goes on falling.
+    """
+    feature_sets = {"price": _price_samples, "price_sentiment": _sentiment_samples}
+
+    def history(name: str) -> DataFrame:
+        epochs = forecasting.training_history(feature_sets[name](spark, folder), STUDY)
+        return epochs.selectExpr(f"'{name}' AS feature_set", "*")
+
+    histories = side_by_side(spark, *(partial(history, name) for name in feature_sets))
+    return reduce(DataFrame.unionByName, histories)
+
+
+def feeds_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Features and forecasts from the archive and both feeds together, for two bucket widths.
+
+    One row per width and row of its feature table. A row that is no sample has no prediction.
+    """
+    data, run = Dataset(spark, folder), new_folder(spark, "collections")
+    stored, companies = Collections(spark, run), data.companies()
+    stored.add_archive(data.posts(), data.bars())
+    payloads = data.table("chart_payloads", spread=True)
+    stored.catch_up(data.stream("statuses", spread=True), data.enrichment(), payloads)
+
+    def at_width(minutes: int) -> DataFrame:
+        study = replace(STUDY, bucket_minutes=minutes)
+        rows = stored.forecast(companies, study, f"{run}/{minutes}_minutes")
+        return rows.selectExpr(f"{minutes} AS width_minutes", "* EXCEPT (anchor_change)")
+
+    forecasts = side_by_side(spark, *(partial(at_width, minutes) for minutes in FORECAST_WIDTHS))
+    return reduce(DataFrame.unionByName, forecasts)
+
+
 def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The target's change as forecast by ridge regression from sentiment and prices.
 
     It takes the same samples as ``sentiment_forecast``, and shows what the network adds.
     """
-    scored = ridge_predictions(_sentiment_samples(spark, folder).sequences())
+    scored = ridge_predictions(with_dense_inputs(_sentiment_samples(spark, folder).sequences()))
     return errors.pair_predictions(scored, "bucket", "split")
 
 
@@ -144,5 +184,9 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(Dataset(spark, folder).price_series())
 
 
+def _price_samples(spark: SparkSession, folder: str) -> forecasting.PanelSamples:
+    return forecasting.price_samples(_series(spark, folder), STUDY)
+
+
 def _sentiment_samples(spark: SparkSession, folder: str) -> forecasting.PanelSamples:
     return labelled_sentiment_panel(Dataset(spark, folder))

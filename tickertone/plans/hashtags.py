@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs.hashtag_series import IS_LATE, HashtagSeries
+from tickertone.jobs.hashtag_series import IS_LATE, merge_documents, read_totals
 from tickertone.operators import cooccurrence, hashtags
 from tickertone.sources.dataset import Dataset
-from tickertone.sources.tables import Batch
 from tickertone.workspace import new_folder
 
 
@@ -90,9 +89,8 @@ def late_post_merge(spark: SparkSession, folder: str) -> DataFrame:
     The means equal those of ``hashtag_sentiment``. ``action`` says whether the late posts left a
     row alone, changed it or created it.
     """
-    posts = Dataset(spark, folder).posts().where("hashtags <> ''")
-    series = HashtagSeries(spark, new_folder(spark, "hashtag_series"))
-    series.add(posts.where(f"NOT ({IS_LATE})"), Batch("on-time posts", 0))
-    series.add(posts.where(IS_LATE), Batch("late posts", 0))
+    posts, series = Dataset(spark, folder).posts(), new_folder(spark, "hashtag_series")
+    merge_documents(posts.where(f"NOT ({IS_LATE})"), series)
+    merge_documents(posts.where(IS_LATE), series)
     action = "CASE n_late_uses WHEN 0 THEN 'kept' WHEN n_uses THEN 'inserted' ELSE 'updated' END"
-    return hashtags.totals_to_means(series.totals(), "n_late", f"{action} AS action")
+    return hashtags.totals_to_means(read_totals(spark, series), "n_late", f"{action} AS action")

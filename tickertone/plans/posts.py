@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators import post_reports, versions
+from tickertone.operators import post_reports, search, versions
+from tickertone.operators.companies import company_list
 from tickertone.operators.posts import filter_watchlist
 from tickertone.plans.defaults import WATCHLIST
 from tickertone.sources.dataset import Dataset
 from tickertone.sources.documents import audit_post_docs
+from tickertone.workspace import new_folder
 
 
 def post_table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +76,17 @@ def replica_drift(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     return versions.replica_drift(data.table("post_docs"), data.table("post_oplog"))
+
+
+def post_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most relevant current posts for each company's name together with each keyword.
+
+    The serving copy is indexed, and the searches are answered from the saved index by BM25.
+    """
+    data, index = Dataset(spark, folder), new_folder(spark, "search_index")
+    docs, changes = data.table("post_docs", spread=True), data.table("post_oplog")
+    search.write_search_index(versions.current_documents(docs, changes), index)
+    each_company = f"explode({company_list(data.companies())}.company) AS company"
+    pairs = data.table("track_terms").selectExpr(each_company, "term")
+    searches = pairs.selectExpr("*", "concat_ws(' ', company, term) AS query")
+    return search.search(index, searches, pairs.columns)

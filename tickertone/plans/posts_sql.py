@@ -1,7 +1,7 @@
 """The results of the queries on stored posts, in DuckDB's SQL."""
 
 from tickertone import schemas
-from tickertone.plans.common_sql import POSTS
+from tickertone.plans.common_sql import POSTS, tokens
 
 _UNREADABLE = ", ".join(
     f"if(d.{name} <> '' AND p.{name} IS NULL, '{name}', NULL)"
@@ -91,3 +91,23 @@ REPLICA_DRIFT = f"""
            if(drift = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_fields
     FROM post_docs o FULL JOIN ({CURRENT_DOCS}) c ON o.doc_id = c.doc_id
     WHERE changed_fields IS DISTINCT FROM ''"""
+
+POST_SEARCH = f"""
+    WITH docs AS MATERIALIZED (
+        SELECT doc_id, {tokens("coalesce(text, '')")} AS words FROM ({CURRENT_DOCS})),
+    totals AS (SELECT count(*) AS n_docs, avg(len(words)) AS mean_length FROM docs),
+    postings AS (
+        SELECT *, count(*) AS f, count(*) OVER (PARTITION BY word) AS n
+        FROM (SELECT doc_id, len(words) AS length, unnest(words) AS word FROM docs)
+        GROUP BY doc_id, length, word),
+    asked AS (
+        SELECT DISTINCT company, term, unnest({tokens("company || ' ' || term")}) AS word
+        FROM companies, track_terms),
+    hits AS (
+        SELECT company, term, doc_id,
+               list_sum(list_sort(list(ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * 2.2 * f
+                                       / (f + 1.2 * (0.25 + 0.75 * length / mean_length))))) score
+        FROM asked JOIN postings USING (word), totals GROUP BY ALL)
+    SELECT company, term, (row_number() OVER (own ORDER BY score DESC, doc_id))::INT AS rank,
+           doc_id, score, count(*) OVER own AS n_hits
+    FROM hits WINDOW own AS (PARTITION BY company, term) QUALIFY rank <= 10"""

@@ -29,7 +29,7 @@ def price_upsert(spark: SparkSession, folder: str) -> DataFrame:
     data, output = Dataset(spark, folder), new_folder(spark, "price_upsert")
     seed_prices(data.bars(), f"{output}/prices")
     merged = upsert_prices(_payloads(spark, folder), f"{output}/prices", f"{output}/rejects")
-    return merged.drop("trade_date")
+    return merged.select("symbol", "bar_time", "price_change", "action")
 
 
 def chart_load_audit(spark: SparkSession, folder: str) -> DataFrame:

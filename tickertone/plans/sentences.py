@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs.publishing import train_sentence_model
-from tickertone.models.sentences import SentenceModel
+from tickertone.jobs.publishing import saved_sentence_model, train_sentence_model
 from tickertone.operators import sentiment
 from tickertone.sources.dataset import Dataset
 from tickertone.workspace import new_folder
@@ -53,7 +52,10 @@ def learned_post_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per document. The model is first trained and saved as in ``sentence_classifier``.
     """
-    data, model_path = Dataset(spark, folder), new_folder(spark, "sentence_model")
-    SentenceModel.fit(data.table("rated_sentences").where("NOT held_out")).save(model_path)
-    docs, model = data.table("post_docs", spread=True), SentenceModel.load(model_path)
-    return sentiment.score_texts_with_model(docs, ["doc_id"], model.classify, data.lexicon())
+    data = Dataset(spark, folder)
+    model = saved_sentence_model(data.table("rated_sentences"), new_folder(spark, "sentence_model"))
+    listed = sentiment.score_texts(data.table("post_docs", spread=True), data.lexicon())
+    texts = listed.selectExpr("doc_id", "text", "weighted_sentiment AS lexicon_sentiment")
+    return sentiment.score_texts(texts, model).selectExpr(
+        "doc_id", "n_sentences", "lexicon_sentiment", "weighted_sentiment AS model_sentiment"
+    )

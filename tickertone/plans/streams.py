@@ -41,14 +41,6 @@ def stream_hashtag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(live_jobs.HASHTAG_SENTIMENT, Dataset(spark, folder))
 
 
-def stream_closed_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hashtag's half-hour sentiment, published once after an hour's grace.
-
-    Rows never change. In return, later posts are dropped and the newest buckets aren't there yet.
-    """
-    return _catch_up(live_jobs.CLOSED_BUCKETS, Dataset(spark, folder))
-
-
 def stream_popular_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """The top ten hashtags of every sliding hour of the feed.
 

@@ -41,13 +41,6 @@ _REPORT = "hashtag, bucket, avg(sentiment) AS mean_sentiment, count(sentiment) A
 
 STREAM_HASHTAG_SENTIMENT = f"SELECT {_REPORT} FROM {tag_uses(_LIVE_POSTS)} GROUP BY ALL"
 
-# Holds for a feed that fits one batch, in which no post can come too late.
-STREAM_CLOSED_BUCKETS = f"""
-    SELECT {_REPORT}
-    FROM (SELECT * FROM {tag_uses(_LIVE_POSTS)} WHERE created_at <= ingested_at + INTERVAL 1 HOUR
-          QUALIFY bucket + INTERVAL 90 MINUTE <= max(created_at) OVER ())
-    GROUP BY ALL"""
-
 STREAM_POPULAR_HASHTAGS = f"""
     SELECT window_start,
            (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, hashtag))::INT

@@ -1,13 +1,18 @@
 """Queries that copy, convert and lay out the collections. Each returns its table as read back."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.functions.numbers import to_double
+from tickertone.functions.sql import derive
 from tickertone.jobs import maintenance
+from tickertone.jobs.collection import Collections
 from tickertone.operators.versions import first_copies
+from tickertone.sources import documents
 from tickertone.sources.dataset import Dataset
-from tickertone.sources.documents import export_posts, parse_post_docs, read_posts
-from tickertone.sources.layout import write_bar_layout, write_post_layout
+from tickertone.sources.layout import look_up_ids, write_bar_layout, write_post_layout
+from tickertone.sources.readers import read_lines
 from tickertone.sources.tables import save_table
 from tickertone.workspace import new_folder
 
@@ -61,9 +66,31 @@ def post_document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns equal those of ``post_table_scan``, and ``document`` is the exported line.
     """
-    export = new_folder(spark, "post_export")
-    export_posts(parse_post_docs(Dataset(spark, folder).table("post_docs", spread=True)), export)
-    return read_posts(spark, export, "json")
+    data, export = Dataset(spark, folder), new_folder(spark, "post_export")
+    documents.export_posts(documents.parse_post_docs(data.table("post_docs", spread=True)), export)
+    return documents.read_posts(spark, export, "json")
+
+
+def ingest_document_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds, ingested and then exported as the store's JSON documents.
+
+    One row per exported line, with the id, the date and the score or change that it holds.
+    """
+    data, run = Dataset(spark, folder), new_folder(spark, "ingest_export")
+    ingested, payloads = Collections(spark, run), data.table("chart_payloads", spread=True)
+    ingested.catch_up(data.stream("statuses", spread=True), data.enrichment(), payloads)
+    documents.export_posts(ingested.posts(), f"{run}/export/posts")
+    documents.export_bars(ingested.bars(), f"{run}/export/bars")
+
+    def read_back(name: str, keys: Mapping[str, str], *shown: str) -> DataFrame:
+        lines = read_lines(spark, f"{run}/export/{name}").selectExpr("raw_line AS document")
+        columns = dict(zip(("record_id", "date_text", "value"), map(keys.get, shown)))
+        fields = documents.from_documents(lines, dict.fromkeys(columns, "string"), columns)
+        return derive(fields, value=to_double("value")).selectExpr(f"'{name}' collection", "*")
+
+    posts = read_back("posts", documents.POST_KEYS, "post_id", "ingested_at", "sentiment")
+    bars = read_back("bars", documents.BAR_KEYS, "bar_id", "trade_date", "market_change")
+    return posts.unionByName(bars)
 
 
 def post_table_layout(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +99,17 @@ def post_table_layout(spark: SparkSession, folder: str) -> DataFrame:
     return write_post_layout(docs, output).select("doc_id", "post_id", "ingest_date", "shard")
 
 
+def post_id_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents of the posts that the change log names, fetched from the sharded table.
+
+    A post that isn't stored gives one row with its id and ``found`` false.
+    """
+    data, table = Dataset(spark, folder), new_folder(spark, "post_layout")
+    write_post_layout(data.table("post_docs"), table)
+    requested = data.table("post_oplog").select("post_id")
+    return look_up_ids(table, requested).drop("ingest_date", "shard")
+
+
 def bar_table_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Where each bar lies in a table divided by trade date and sharded by bar id."""
     docs, output = Dataset(spark, folder).table("bar_docs"), new_folder(spark, "bar_layout")

@@ -20,3 +20,8 @@ POST_DEDUP = f"""
     SELECT *, count(*) OVER (PARTITION BY post_id) AS n_copies FROM post_docs
     QUALIFY row_number() OVER (PARTITION BY post_id
                                ORDER BY {instant("ingested_at")} NULLS LAST, doc_id) = 1"""
+
+POST_ID_LOOKUP = """
+    SELECT docs.* REPLACE (asked.post_id AS post_id), doc_id IS NOT NULL AS found
+    FROM (SELECT DISTINCT post_id FROM post_oplog WHERE post_id IS NOT NULL) asked
+    LEFT JOIN post_docs docs ON docs.post_id = asked.post_id"""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.sources.files import read_bytes
+from tickertone.sources.files import qualify, read_bytes
 
 TIMEOUT_SECONDS = 30
 RETRY_WAIT_SECONDS = (0.5, 2.0)
@@ -36,6 +36,7 @@ def read_charts(requests: DataFrame, url_template: str, tasks: int | None = None
     ``tasks`` limits the number of requests in flight. A failure is recorded, never raised. Every
     action on the result fetches anew, so write it once and work with what was written.
     """
+    url_template = qualify(requests.sparkSession, url_template)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

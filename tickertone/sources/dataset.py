@@ -1,13 +1,14 @@
 """A folder that holds the input tables under their usual names."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
-from tickertone.functions.times import BUCKET_MINUTES
+from tickertone.functions.times import BUCKET_MINUTES, EXCHANGE_ZONE
 from tickertone.operators.companies import Company
 from tickertone.operators.posts import Enrichment
+from tickertone.operators.sentiment import SentenceClassifier
 from tickertone.sources import documents, settings
 from tickertone.sources.readers import leaves_cores_idle, read_parquet, stream_parquet
 
@@ -32,10 +33,14 @@ _RAW_JSON = ("feed_lines", "chart_payloads")
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+
+    ``zone`` is that of the exchange's clock, which stamps the bars.
+    """
 
     spark: SparkSession
     folder: str
+    zone: str = field(default=EXCHANGE_ZONE, kw_only=True)
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -57,10 +62,11 @@ class Dataset:
         return documents.read_posts(self.spark, self.path("post_docs"))
 
     def bars(self) -> DataFrame:
-        return documents.read_bars(self.spark, self.path("bar_docs"))
+        return documents.read_bars(self.spark, self.path("bar_docs"), zone=self.zone)
 
     def price_series(self, minutes: int = BUCKET_MINUTES) -> DataFrame:
-        return documents.read_price_series(self.spark, self.path("bar_docs"), minutes=minutes)
+        path = self.path("bar_docs")
+        return documents.read_price_series(self.spark, path, minutes=minutes, zone=self.zone)
 
     def keywords(self) -> list[str]:
         return settings.read_keywords(self.spark, self.path("track_terms"))
@@ -68,8 +74,9 @@ class Dataset:
     def lexicon(self) -> dict[str, int]:
         return settings.read_lexicon(self.spark, self.path("lexicon"))
 
-    def enrichment(self) -> Enrichment:
-        return Enrichment(self.keywords(), self.lexicon())
+    def enrichment(self, model: SentenceClassifier | None = None) -> Enrichment:
+        """The tracked keywords, and the model or else the word list to score with."""
+        return Enrichment(self.keywords(), model or self.lexicon())
 
     def symbols(self) -> list[str]:
         return settings.read_symbols(self.spark, self.path("tickers"))

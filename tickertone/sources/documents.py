@@ -5,13 +5,14 @@ for a table that one of this library's jobs keeps.
 """
 
 from collections.abc import Mapping
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
 from tickertone.functions.numbers import to_double
 from tickertone.functions.sql import derive, literal
-from tickertone.functions.times import BUCKET_MINUTES, format_instant, parse_instant
+from tickertone.functions.times import BUCKET_MINUTES, EXCHANGE_ZONE, format_instant, parse_instant
 from tickertone.operators.prices import (
     latest_fetched,
     parse_bar_docs,
@@ -20,7 +21,7 @@ from tickertone.operators.prices import (
 )
 from tickertone.schemas import Schema
 from tickertone.sources.readers import read_lines, read_parquet
-from tickertone.sources.tables import Table
+from tickertone.sources.staging import OutputFolder
 
 # The key of each post column in the store's JSON documents.
 POST_KEYS = {
@@ -86,30 +87,37 @@ def audit_post_docs(docs: DataFrame) -> DataFrame:
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """All posts with proper types. Bad values never stop the read."""
     if fmt == "table":
-        return parse_post_docs(Table(spark, path).read())
+        return parse_post_docs(spark.read.parquet(path).drop("id_range"))
     return parse_post_docs(_read_collection(spark, path, fmt, schemas.POST_DOC, POST_KEYS))
 
 
-def read_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_bars(
+    spark: SparkSession, path: str, fmt: str = "parquet", zone: str = EXCHANGE_ZONE
+) -> DataFrame:
     """All minute bars with proper types. Bad values never stop the read."""
     if fmt == "table":
-        return Table(spark, path).read()
-    return parse_bar_docs(_read_collection(spark, path, fmt, schemas.BAR_DOC, BAR_KEYS))
+        return spark.read.parquet(path)
+    return parse_bar_docs(_read_collection(spark, path, fmt, schemas.BAR_DOC, BAR_KEYS), zone)
 
 
 def read_price_series(
-    spark: SparkSession, path: str, fmt: str = "parquet", minutes: int = BUCKET_MINUTES
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    minutes: int = BUCKET_MINUTES,
+    zone: str = EXCHANGE_ZONE,
 ) -> DataFrame:
     """Each symbol's summed change per bucket. In an ingested table, refetches replace minutes."""
     if fmt == "table":
         bars = read_bars(spark, path, fmt)
         has_refetches = "fetch_id" in bars.columns
         return resample_prices(latest_fetched(bars) if has_refetches else bars, minutes)
-    return resample_bar_docs(_read_collection(spark, path, fmt, schemas.BAR_DOC, BAR_KEYS), minutes)
+    docs = _read_collection(spark, path, fmt, schemas.BAR_DOC, BAR_KEYS)
+    return resample_bar_docs(docs, minutes, zone)
 
 
 def export_posts(posts: DataFrame, path: str) -> None:
-    """Write typed posts to a new folder as JSON lines, in the store's names and encodings."""
+    """Write typed posts, stored or freshly ingested, in the store's names and encodings."""
     times = [name for name, kind in schemas.TEXT_ENCODED.items() if kind == "timestamp"]
     encoded = derive(
         posts,
@@ -117,17 +125,34 @@ def export_posts(posts: DataFrame, path: str) -> None:
         **{name: format_instant(name) for name in times},
         **{name: f"nvl(CAST({name} AS VARIANT), CAST('' AS VARIANT))" for name in schemas.GEO},
     )
-    to_documents(encoded, POST_KEYS).write.text(path)
+    _export(to_documents(encoded, POST_KEYS), path)
 
 
 def export_bar_docs(docs: DataFrame, path: str) -> None:
-    """Write the price collection to a new folder as JSON lines, in the store's names."""
-    to_documents(docs, BAR_KEYS).write.text(path)
+    """Write the price collection in the store's names."""
+    _export(to_documents(docs, BAR_KEYS), path)
+
+
+def export_bars(bars: DataFrame, path: str) -> None:
+    """Write ingested bars in the store's names and encodings.
+
+    All values are text, 'null' for an unreadable change. Only a defaulted change is the number 0.
+    """
+    as_text = "CAST(nvl(string(price_change), 'null') AS VARIANT)"
+    encoded = derive(
+        bars,
+        trade_date="replace(string(trade_date), '-')",
+        bar_hour="lpad(bar_hour, 2, '0')",
+        bar_minute="lpad(bar_minute, 2, '0')",
+        market_change=f"if(is_defaulted, CAST(0 AS VARIANT), {as_text})",
+    )
+    export_bar_docs(encoded, path)
 
 
 def to_documents(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """Each row as a JSON ``document``; nulls are left out."""
-    fields = ", ".join(f"{column} AS `{key}`" for column, key in keys.items())
+    """Each row as a JSON ``document``. Nulls are left out, and the store's key if there is none."""
+    columns = [column for column in keys if column != "doc_id" or column in rows.columns]
+    fields = ", ".join(f"{column} AS `{keys[column]}`" for column in columns)
     return rows.selectExpr(f"to_json(struct({fields})) AS document")
 
 
@@ -140,6 +165,13 @@ def from_documents(documents: DataFrame, schema: Schema, keys: Mapping[str, str]
     )
 
 
+def _export(documents: DataFrame, path: str) -> None:
+    """JSON-lines files, which take the place of an earlier export in the same folder."""
+    output = OutputFolder(documents.sparkSession, path)
+    earlier = [name for name in output.entries() if fnmatch(name, "part-*.txt")]
+    output.change(documents.write.text, replacing=earlier)
+
+
 def _read_collection(
     spark: SparkSession, path: str, fmt: str, schema: Schema, keys: Mapping[str, str]
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
-from tickertone.functions.json import parse_strictly, typed_value
+from tickertone.functions.json import accept_repeated_keys, parse_strictly, typed_value
 from tickertone.functions.sql import derive, derive_once, named
 from tickertone.functions.text import matches
 from tickertone.functions.times import parse_instant
@@ -19,6 +19,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     'other' for an object without usable ids, text or times, such as a service notice. Optional
     fields that are missing or mistyped are null.
     """
+    accept_repeated_keys(lines.sparkSession)
     parsed = parse_strictly("raw_line", _untyped(schemas.STATUS_JSON))
     statuses = _with_status_columns(derive_once(lines, "object", parsed))
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)

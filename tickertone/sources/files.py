@@ -1,17 +1,21 @@
 """The few file operations that DataFrames don't offer."""
 
-import os
-import uuid
 from urllib.parse import quote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark would give it, so that it means the same in a task."""
+    return path if urlsplit(path).scheme else Files(spark, path).qualified(path)
+
+
 def locate(url: str) -> tuple[FileSystem, str]:
-    """The file system and path behind a path as Spark would take it, for use inside tasks."""
-    has_scheme = bool(urlsplit(url).scheme)
-    return FileSystem.from_uri(quote(url, safe=":/@") if has_scheme else os.path.abspath(url))
+    """The file system and path behind a qualified path, for use inside tasks."""
+    if not urlsplit(url).scheme:
+        raise ValueError(f"{url} has no scheme, so each machine would look on its own disk")
+    return FileSystem.from_uri(quote(url, safe=":/@"))
 
 
 def read_bytes(url: str) -> bytes:
@@ -28,20 +32,20 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        entries = self._matches(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder that Spark doesn't hide, in order; none if it is missing."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -50,16 +54,32 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a new file that readers see whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file, which mustn't exist yet."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"Another writer has created {path}")
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is free."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder. Only for one that the caller has just made under a name of its own."""
+        self._system.delete(self._path(folder), True)
+
+    def marker(self, folder: str) -> str | None:
+        """The value that ``set_marker`` last left in the folder."""
+        return next(iter(self.names(folder)), None)
+
+    def set_marker(self, folder: str, value: str) -> None:
+        """Keep a short value as the name of a folder's only file, which changes in one step."""
+        if (old := self.marker(folder)) is None:
+            self.write_text(f"{folder}/{value}", "")
+        elif old != value:
+            self.move(f"{folder}/{old}", f"{folder}/{value}")

@@ -1,14 +1,20 @@
 """Plain Parquet layouts for the collections: cheap to look up by date, spread evenly by id."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tickertone.functions.sql import derive
 from tickertone.functions.times import parse_instant, parse_trade_date, utc_date
+from tickertone.sources.files import Files
+from tickertone.workspace import broadcast_if_small, materialize
 
 SHARDS = 4
 
+# A file in the table that names its id column, number of shards and schema.
+_LAYOUT = "_layout.json"
+
 
 def write_clustered(
     rows: DataFrame,
@@ -25,9 +31,11 @@ def write_clustered(
     among several tasks and files, each sorted by ``order``.
     """
     folders = [date_column, "shard"]
-    sharded = derive(rows, shard=f"int(pmod(xxhash64({id_column}), {shards}))")
+    sharded = derive(rows, shard=_shard(id_column, shards))
     arranged = sharded.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
     arranged.write.parquet(path, partitionBy=folders)
+    files = Files(rows.sparkSession, path)
+    files.write_text(f"{path}/{_LAYOUT}", json.dumps([id_column, shards, sharded.schema.toDDL()]))
     return rows.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
@@ -45,3 +53,26 @@ def write_bar_layout(docs: DataFrame, path: str, shards: int = SHARDS) -> DataFr
     dated = derive(docs, trade_date_text="trade_date", trade_date=parse_trade_date("trade_date"))
     order = ["bar_hour", "bar_minute", "symbol"]
     return write_clustered(dated, path, "bar_id", "trade_date", order, shards)
+
+
+def look_up_ids(path: str, ids: DataFrame) -> DataFrame:
+    """The rows of a sharded table that have one of the ids, opening only those ids' shards.
+
+    ``ids`` has one column; nulls and repeats in it don't count. ``found`` is false in the one
+    otherwise empty row that stands for an id which the table lacks.
+    """
+    spark = ids.sparkSession
+    id_column, shards, schema = json.loads(Files(spark, path).read_text(f"{path}/{_LAYOUT}"))
+    table = spark.read.schema(schema).parquet(path)
+    typed = ids.select(ids[0].cast(table.schema[id_column].dataType).alias(id_column))
+    wanted = materialize(typed.dropna().distinct())
+    bounds = f"collect_set({_shard(id_column, shards)})", f"min({id_column})", f"max({id_column})"
+    needed, low, high = wanted.selectExpr(*bounds).first()
+    near = table.where(table["shard"].isin(needed) & table[id_column].between(low, high))
+    found = derive(near.join(broadcast_if_small(wanted), id_column, "left_semi"), found="true")
+    answers = wanted.join(found, id_column, "left")
+    return answers.selectExpr(*table.columns, "found IS NOT NULL AS found")
+
+
+def _shard(id_column: str, shards: int) -> str:
+    return f"int(pmod(xxhash64({id_column}), {shards}))"

@@ -1,312 +1,184 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
+"""Appending to and upserting into plain Parquet tables, which ``spark.read.parquet`` can read.
 
-Plain Parquet has no ``MERGE``, and overwriting it in place loses rows if the job stops halfway.
-So every write goes to a new folder, which counts only once a small manifest lists it. An upsert
-writes just the changed rows, and reading lets them take the place of older rows with their key.
-Nothing is ever deleted. A table has one writer at a time and any number of readers.
+Parquet has no ``MERGE``. So tables are partitioned, and an upsert rewrites the partitions that its
+rows fall in. The others aren't even listed, so the work follows the batch and not the history.
 """
 
-import datetime
-import json
-import math
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.functions.sql import derive, identifier, literal, named
-from tickertone.operators.rows import first_per_key
+from tickertone.functions.sql import identifier
+from tickertone.functions.times import utc_date
+from tickertone.operators.rows import upsert_rows
 from tickertone.schemas import Schema, ddl, sql_type
 from tickertone.sources.files import Files
-from tickertone.sources.manifest import Manifest, Manifests, partition_of
-from tickertone.workspace import broadcast_if_small, cached, materialize
-
-SMALL_FILE_BYTES = 16 << 20
-TARGET_FILE_BYTES = 128 << 20
-WRITES_PER_COMPACTION = 64
+from tickertone.sources.staging import Batch, OutputFolder
+from tickertone.workspace import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's columns, its unique key if it takes upserts, and the date that divides it.
+class Partitioning(NamedTuple):
+    """A partition column, its type, and the expression that gives its value for a row."""
 
-    Key columns are never null, and rows with equal keys have equal dates.
-    """
+    column: str
+    kind: str
+    value: str
 
-    schema: Schema
-    key: Sequence[str] = ()
-    partition_by: str | None = None
+    @property
+    def folder_name(self) -> str:
+        return f"concat('{self.column}=', nvl(string({self.value}), '{_NULL_PARTITION}'))"
 
 
-class Batch(NamedTuple):
-    """Names one write of a writer whose numbers only grow, so that a repeat can be skipped."""
+def by_date(column: str) -> Partitioning:
+    """By a date column of the table."""
+    return Partitioning(column, "date", column)
 
-    writer: str
-    number: int
 
+def by_day_of(instant: str, column: str = "day") -> Partitioning:
+    """By the UTC date of a time."""
+    return Partitioning(column, "date", utc_date(instant))
 
-class Table:
-    """A table at a path. Without a spec, the table must exist and brings its own."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = Files(spark, self.path)
-        self._manifests = Manifests(self._files, self.path)
-        stored = self._manifests.newest().spec
-        if spec is None and not stored:
-            raise FileNotFoundError(f"There is no table at {path}")
-        self.spec = spec or TableSpec(**stored)
-        if stored and json.dumps(asdict(self.spec)) != json.dumps(stored):
-            raise ValueError(f"{path} holds another kind of table: {stored}")
+def by_id_range(id_column: str, min_bits: int = 20, leading_bits: int = 10) -> Partitioning:
+    """By ranges of at least ``2 ** min_bits`` ids, so that new ids meet in few partitions.
 
-    def is_empty(self) -> bool:
-        """Whether the table has no files yet."""
-        return not self._manifests.newest().folders
+    Ranges widen with the ids, of which they tell apart only the leading bits. So sparse ids, such
+    as those made from a clock, don't get a folder each.
+    """
+    size = f"length(bin(if({id_column} < 0, ~{id_column}, {id_column})))"
+    width = f"greatest({min_bits}, {size} - {leading_bits})"
+    return Partitioning("id_range", "bigint", f"(bigint({id_column}) >> {width}) << {width}")
 
-    def last_batches(self) -> dict[str, int]:
-        """The number of the last batch that each writer has stored."""
-        return dict(self._manifests.newest().last_batches)
 
-    def has_batch(self, batch: Batch | None) -> bool:
-        """Whether this write, or a later one of its writer, is already in the table."""
-        return batch is not None and self.last_batches().get(batch.writer, -1) >= batch.number
+@dataclass(frozen=True)
+class TableSpec:
+    """A table's columns, its unique key if it takes upserts, and how it is partitioned.
 
-    def read(self) -> DataFrame:
-        """The current rows. A date's first write, usually its largest, is only filtered."""
-        if not self.spec.key:
-            return self._visible(self._scan(self._manifests.newest().folders))
-        histories = self._manifests.newest().histories().values()
-        rows = self._scan([folders[0] for folders in histories])
-        if later := [folder for folders in histories for folder in folders[1:]]:
-            changes = self._scan(later)
-            unchanged = rows.join(changes, list(self.spec.key), "left_anti")
-            rows = unchanged.unionByName(self._newest(changes, later))
-        return self._visible(rows)
-
-    def lookup(
-        self, wanted: DataFrame, on: Sequence[str] = (), since: datetime.date | None = None
-    ) -> DataFrame:
-        """The current rows that match a row of ``wanted``, by default on the whole key.
-
-        Only the dates that ``wanted`` names are opened, or those from ``since`` on, and the range
-        of its ids lets Parquet skip the rest of the history. ``wanted`` should be free of repeats
-        and cached: Spark then knows its true size, and broadcasts it only while it is small. In a
-        keyed table, match on key columns only.
-        """
-        if self.is_empty():
-            return self.read()
-        return self._visible(self._matching(wanted, list(on or self.spec.key), since))
+    Key columns are never null, and rows with equal keys lie in the same partition.
+    """
+
+    schema: Schema
+    key: Sequence[str] = ()
+    partitioning: Partitioning | None = None
+
+
+class Table(OutputFolder):
+    """A table as its one writer sees it. A write whose ``batch`` is already stored is skipped."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        super().__init__(spark, path)
+        self.spark, self.spec = spark, spec
+        own = f"{spec.partitioning.column}=" if spec.partitioning else "part-"
+        if strays := [name for name in self.entries() if not name.startswith(own)]:
+            raise ValueError(f"{path} holds something other than this table: {strays[0]}")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The entries that these rows belong in, stored or not."""
+        if not self.spec.partitioning:
+            return self.entries()
+        names = rows.selectExpr(self.spec.partitioning.folder_name).distinct()
+        return sorted(name for (name,) in names.collect())
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        if partitions is None:
+            return read_table(self.spark, self.path, self.spec)
+        stored = sorted(set(partitions).intersection(self.entries()))
+        return _scan(self.spark, self.path, [f"{self.path}/{name}" for name in stored], self.spec)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that these rows belong in."""
+        return self.read(self.partitions_of(rows) if self.entries() else [])
+
+    def lookup(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The rows beside ``wanted`` that match one of its rows, by default on the key."""
+        on = list(on or self.spec.key)
+        return self.beside(wanted).join(wanted.select(*on), on, "left_semi")
+
+    def missing(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose ``on`` values no row beside them has."""
+        if not self.entries():
+            return rows
+        return rows.join(self.beside(rows).select(*on).distinct(), list(on), "left_anti")
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
-    ) -> DataFrame:
-        """Add rows and return those that were stored, which are none for a repeated batch.
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.replace([], rows, batch)
 
-        ``rebalance`` gathers each date into few files and splits a date that is too large for one
-        task; without it, every task writes its own files.
-        """
-        return self._visible(self._scan(self._add(rows, batch, "false", rebalance)))
+    def append_and_count(self, rows: DataFrame, batch: Batch) -> int:
+        """``append``, and the number of rows. It comes from the footers of the new files."""
 
-    def without_stored(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows whose ``on`` values the table doesn't have yet."""
-        if self.is_empty():
-            return rows
-        stored = materialize(self.read().select(*on).distinct())
-        return rows.join(broadcast_if_small(stored), list(on), "left_anti")
+        def write(stage: str) -> int:
+            self._write(rows, stage)
+            return _scan(self.spark, stage, [stage], self.spec).count()
+
+        return rows.count() if self.has_batch(batch) else self.change(write, batch=batch)
 
     def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add the rows whose ``on`` values the table doesn't have yet."""
-        self._add(self.without_stored(rows, on))
+        self.append(self.missing(rows, on))
+
+    def replace(
+        self, partitions: Sequence[str], rows: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Store the rows in place of all that these partitions hold."""
+        if not self.has_batch(batch):
+            self.change(lambda stage: self._write(rows, stage), partitions, batch)
+
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.replace(self.entries(), rows, batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: str = "false") -> None:
         """Insert or replace rows by key, or remove their key where ``delete`` is true.
 
-        ``rows`` holds each key at most once.
+        ``rows`` holds each key at most once. It is read three times, so cache it if it is costly.
         """
         if not self.spec.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by")
-        self._add(rows, batch, delete)
+        if self.has_batch(batch):
+            return
+        if not self.entries():
+            self.append(rows.where(f"({delete}) IS NOT TRUE"), batch)
+            return
+        touched = self.partitions_of(rows)
+        self.replace(touched, upsert_rows(self.read(touched), rows, self.spec.key, delete), batch)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
-        delete: str = "false",
-        against: str = "true",
     ) -> None:
-        """Upsert rows after ``combine`` has reduced each and the stored row of its key to one.
-
-        ``combine`` also gets the row that deleted a key, so that it can overrule an older one.
-        Stored rows for which ``against`` doesn't hold are replaced without being read.
-        """
-        if self.is_empty():
-            self.upsert(rows, batch, delete)
+        """Add rows that hold each key once; ``combine`` makes one of a new and a stored row."""
+        if not self.entries():
+            self.append(rows, batch)
         elif not self.has_batch(batch):
-            with cached(rows):
-                stored = self._matching(rows, list(self.spec.key), condition=against)
-                both = stored.drop("is_deleted", "table_write").unionByName(rows)
-                self.upsert(combine(both), batch, delete)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. Readers see the old ones until the new ones are complete."""
-        before = self._manifests.newest()
-        self._commit(self._conform(rows), before, replaced=before.folders)
-
-    def compact(self) -> None:
-        """Rewrite the small files at the end of each date's history into few large ones.
-
-        Large files stay where they are, so the work follows the number of small files and not
-        the size of the table. Frequent writers do this on their own from time to time.
-        """
-        before = self._manifests.newest()
-        if not before.folders:
-            return
-        sizes = {row.folder: row for row in self.file_sizes().collect()}
-        replaced, files_wanted = [], {}
-        for partition, folders in before.histories().items():
-            n_files = sum(sizes[folder].n_files for folder in folders)
-            n_bytes = sum(sizes[folder].n_bytes for folder in folders)
-            while folders and n_bytes >= n_files * SMALL_FILE_BYTES:
-                oldest = sizes[folders.pop(0)]
-                n_files, n_bytes = n_files - oldest.n_files, n_bytes - oldest.n_bytes
-            if n_files > 1:
-                replaced += folders
-                files_wanted[partition] = math.ceil(n_bytes / TARGET_FILE_BYTES)
-        if replaced:
-            self._commit(self._regroup(replaced, files_wanted), before, replaced)
-
-    def file_sizes(self) -> DataFrame:
-        """One row per folder in use, with its ``n_files`` and ``n_bytes``. No file is opened."""
-        paths = [f"{self.path}/{folder}" for folder in self._manifests.newest().folders]
-        listing = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        folder = "regexp_extract(path, '.*/(table_write=.*)/', 1)"
-        return listing.groupBy(*named(folder=folder)).agg(
-            *named(n_files="count(*)", n_bytes="sum(length)")
-        )
-
-    def unused_folders(self) -> list[str]:
-        """The paths of replaced and abandoned writes, for a retention job to remove in due time."""
-        in_use = {folder.partition("/")[0] for folder in self._manifests.newest().folders}
-        written = self._files.names(f"{self.path}/table_write=*")
-        return [f"{self.path}/{name}" for name in written if name not in in_use]
-
-    def _add(
-        self,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        delete: str = "false",
-        rebalance: bool = True,
-    ) -> list[str]:
-        if self.has_batch(batch):
-            return []
-        before = self._manifests.newest()
-        folders = self._commit(self._conform(rows, delete, rebalance), before, batch=batch)
-        if (before.version + 1) % WRITES_PER_COMPACTION == 0:
-            self.compact()
-        return folders
-
-    def _conform(self, rows: DataFrame, delete: str = "false", rebalance: bool = True) -> DataFrame:
-        columns = [
-            f"CAST({identifier(name)} AS {sql_type(kind)}) AS {identifier(name)}"
-            for name, kind in self.spec.schema.items()
-        ]
-        if self.spec.key:
-            columns.append(f"({delete}) IS TRUE AS is_deleted")
-        rows = rows.selectExpr(*columns)
-        if self.spec.partition_by and rebalance:
-            return rows.hint("rebalance", self.spec.partition_by)
-        return rows
-
-    def _regroup(self, folders: list[str], files_wanted: dict[str, int]) -> DataFrame:
-        """The folders' rows, arranged so that each date is written as the wanted few files."""
-        rows = self._newest(self._scan(folders), folders)
-        identity = ", ".join(self.spec.key) or "_metadata.file_path, _metadata.row_index"
-        counts = ", ".join(f"{literal(name)}, {n}" for name, n in files_wanted.items())
-        partition = self._partition_folder()
-        slot = f"pmod(xxhash64({identity}), map({counts})[{partition}])"
-        placed = derive(rows, output_file=f"struct({partition}, {slot})")
-        return placed.repartition(sum(files_wanted.values()), "output_file").drop(
-            "output_file", "table_write"
+            with cached(rows.selectExpr(*map(identifier, self.spec.schema))) as new:
+                touched = self.partitions_of(new)
+                self.replace(touched, combine(self.read(touched).unionByName(new)), batch)
+
+    def _write(self, rows: DataFrame, stage: str) -> None:
+        """A partition's rows are gathered into few files, and split if too many for one task."""
+        typed = rows.selectExpr(
+            *(
+                f"CAST({identifier(name)} AS {sql_type(kind)}) AS {identifier(name)}"
+                for name, kind in self.spec.schema.items()
+            )
         )
+        if not self.spec.partitioning:
+            typed.write.parquet(stage)
+            return
+        column, _, value = self.spec.partitioning
+        if column not in self.spec.schema:
+            typed = typed.selectExpr("*", f"{value} AS {column}")
+        typed.hint("rebalance", column).write.parquet(stage, partitionBy=column)
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        before: Manifest,
-        replaced: Sequence[str] = (),
-        batch: Batch | None = None,
-    ) -> list[str]:
-        """Write rows under a name that sorts after all earlier ones; return the new folders."""
-        name = f"table_write={before.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        date = self.spec.partition_by
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=date)
-        added = [name]
-        if date:
-            added = [f"{name}/{part}" for part in self._files.names(f"{self.path}/{name}/{date}=*")]
-        after = Manifest(
-            version=before.version + 1,
-            spec=asdict(self.spec),
-            folders=sorted(set(before.folders).difference(replaced)) + added,
-            last_batches=before.last_batches | ({batch.writer: batch.number} if batch else {}),
-        )
-        self._manifests.publish(after)
-        return added
-
-    def _matching(
-        self,
-        wanted: DataFrame,
-        on: list[str],
-        since: datetime.date | None = None,
-        condition: str = "true",
-    ) -> DataFrame:
-        """The last versions of the rows that ``lookup`` asks for, deleted ones included."""
-        date = self.spec.partition_by
-        ids = [name for name in on if self.spec.schema[name] == "bigint"]
-        dates = f"collect_set({self._partition_folder()})" if date in wanted.columns else "count(*)"
-        ranges = (f"array(min({name}), max({name}))" for name in ids)
-        partitions, *id_ranges = wanted.selectExpr(dates, *ranges).first()
-
-        folders = self._manifests.newest().folders
-        if date in wanted.columns:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
-        if since:
-            folders = [folder for folder in folders if partition_of(folder) >= f"{date}={since}"]
-        rows = self._scan(folders).where(condition)
-        for name, (low, high) in zip(ids, id_ranges):
-            rows = rows.where("false" if low is None else f"{name} BETWEEN {low}L AND {high}L")
-        rows = rows.join(wanted.select(*on), on, "left_semi")
-        return self._newest(rows, folders)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = ddl({**self.spec.schema, "is_deleted": "boolean", "table_write": "string"})
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(
-            *(f"{self.path}/{folder}" for folder in folders)
-        )
-
-    def _newest(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        """Each key's last version among rows of the folders; a single write needs no shuffle."""
-        if not self.spec.key or len(set(map(partition_of, folders))) == len(folders):
-            return rows
-        return first_per_key(rows, self.spec.key, "table_write DESC")
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        if self.spec.key:
-            rows = rows.where("NOT is_deleted")
-        return rows.selectExpr(*map(identifier, self.spec.schema))
 
-    def _partition_folder(self) -> str:
-        """An expression for the name of the date folder that a row belongs in."""
-        date = self.spec.partition_by
-        return f"concat('{date}=', nvl(string({date}), '{_NULL_PARTITION}'))" if date else "''"
+def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The declared columns of a table, which has no rows before its first write."""
+    return _scan(spark, path, [path] if Files(spark, path).exists(path) else [], spec)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -314,3 +186,9 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, TableSpec(dict(rows.dtypes)))
     table.overwrite(rows)
     return table.read()
+
+
+def _scan(spark: SparkSession, root: str, paths: list[str], spec: TableSpec) -> DataFrame:
+    reader = spark.read.schema(ddl(spec.schema))
+    rows = reader.option("basePath", root).parquet(*paths) if paths else reader.parquet().limit(0)
+    return rows.selectExpr(*map(identifier, spec.schema))

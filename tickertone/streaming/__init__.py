@@ -4,5 +4,5 @@ Each takes a checkpoint and an ``interval``, and resumes after a stop without lo
 input. With ``interval=None`` it works off what has arrived and ends.
 
 State that stays small lives in Spark's state store. State that grows with history, because no
-limit is set on lateness, lives in tables: a batch reads back only the rows that it touches.
+limit is set on lateness, lives in tables: a batch rewrites only the partitions that it touches.
 """

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertone.functions.sql import derive, literal
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,7 @@ class Quarantine:
             try:
                 write(rows, batch)
             except Exception as error:
+                self._target.finish_interrupted()
                 if self._target.has_batch(batch):
                     raise
                 log.warning("Quarantining batch %d: %s", batch.number, error)

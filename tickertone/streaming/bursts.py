@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.sql import derive, named
 from tickertone.functions.times import plus_minutes, utc_date
 from tickertone.operators.rows import upsert_rows
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_day_of, read_table
 from tickertone.streaming.batches import INTERVAL, for_each_batch
 from tickertone.workspace import cached
 
@@ -14,8 +15,8 @@ GAP_MINUTES = 10
 MIN_BURST_POSTS = 5
 
 SEEN_TABLE = TableSpec(
-    {"user_id": "bigint", "post_id": "bigint", "created_at": "timestamp", "post_date": "date"},
-    partition_by="post_date",
+    {"user_id": "bigint", "post_id": "bigint", "created_at": "timestamp"},
+    partitioning=by_day_of("created_at"),
 )
 
 # Runs of every length are kept, since a late post can lengthen one or join two. They are filed by
@@ -26,10 +27,9 @@ RUN_TABLE = TableSpec(
         "burst_start": "timestamp",
         "burst_end": "timestamp",
         "n_posts": "bigint",
-        "end_date": "date",
     },
     key=("user_id", "burst_end"),
-    partition_by="end_date",
+    partitioning=by_day_of("burst_end"),
 )
 
 _POST = ["user_id", "post_id", "created_at"]
@@ -51,17 +51,18 @@ def run_author_bursts(
     def extend_runs(posts: DataFrame, batch: Batch) -> None:
         with cached(posts.groupBy("user_id").agg(*reach)) as authors:
             first_date = authors.selectExpr(utc_date("min(since)")).first()[0]
-            stored = runs.lookup(authors, ["user_id"], since=first_date).join(authors, "user_id")
+            reachable = [day for day in runs.entries() if day >= f"day={first_date}"]
+            stored = runs.read(reachable).join(authors, "user_id")
             old = stored.where("burst_end >= since").select("user_id", *_RUN)
             new = join_runs(old.unionByName(short_runs(posts, gap_minutes)), gap_minutes)
-            changes = upsert_rows(derive(old, n_posts="0L"), new, RUN_TABLE.key)
-            runs.upsert(derive(changes, end_date=utc_date("burst_end")), batch, "n_posts = 0")
+            with cached(upsert_rows(derive(old, n_posts="0L"), new, RUN_TABLE.key)) as changes:
+                runs.upsert(changes, batch, delete="n_posts = 0")
 
     def update(deliveries: DataFrame, batch: Batch) -> None:
         # Posts are marked as seen last, so that a batch that is run again finds the same new ones.
         with (
-            cached(derive(deliveries.distinct(), post_date=utc_date("created_at"))) as posts,
-            cached(posts.join(seen.lookup(posts, _POST), _POST, "left_anti")) as unseen,
+            cached(deliveries.distinct()) as posts,
+            cached(posts.join(seen.beside(posts), _POST, "left_anti")) as unseen,
         ):
             extend_runs(unseen, batch)
             seen.append(unseen, batch)
@@ -73,8 +74,7 @@ def read_author_bursts(
     spark: SparkSession, output: str, min_posts: int = MIN_BURST_POSTS
 ) -> DataFrame:
     """The runs that are long enough to be bursts, those still going on included."""
-    runs = Table(spark, f"{output}/runs", RUN_TABLE).read()
-    return runs.where(f"n_posts >= {min_posts}").drop("end_date")
+    return read_table(spark, f"{output}/runs", RUN_TABLE).where(f"n_posts >= {min_posts}")
 
 
 def short_runs(posts: DataFrame, gap_minutes: int) -> DataFrame:

@@ -1,16 +1,19 @@
 """Live hashtag reports from a stream of posts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.sql import derive, named
-from tickertone.functions.times import BUCKET_MINUTES, plus_minutes, utc_week
-from tickertone.jobs.hashtag_series import HashtagSeries
+from tickertone.functions.times import BUCKET_MINUTES, plus_minutes
+from tickertone.jobs.hashtag_series import SERIES_TABLE, add_deliveries, read_totals
 from tickertone.operators.hashtags import explode_hashtags, totals_to_means, with_bucket
 from tickertone.operators.rows import top_per_key
 from tickertone.sources.readers import read_parquet
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_day_of, read_table
 from tickertone.streaming.batches import INTERVAL, for_each_batch, scheduled
 from tickertone.workspace import cached
 
@@ -19,33 +22,35 @@ CLOSED_BUCKET = {
     "bucket": "timestamp",
     "mean_sentiment": "double",
     "n": "bigint",
+    "n_future_dated": "bigint",
 }
 
 WINDOW_COUNT_TABLE = TableSpec(
-    {"window_start": "timestamp", "hashtag": "string", "n_uses": "bigint", "week": "date"},
+    {"window_start": "timestamp", "hashtag": "string", "n_uses": "bigint"},
     key=("window_start", "hashtag"),
-    partition_by="week",
+    partitioning=by_day_of("window_start"),
 )
 
 RANKING_TABLE = TableSpec(
     {"window_start": "timestamp", "rank": "int", "hashtag": "string", "n_uses": "bigint"},
     key=("window_start", "rank"),
+    partitioning=by_day_of("window_start"),
 )
 
 
 def run_hashtag_sentiment(
     posts: DataFrame, table: str, checkpoint: str, interval: str | None = INTERVAL
 ) -> StreamingQuery:
-    """Keep a ``HashtagSeries`` current. A post counts in its own bucket, however late it is."""
-    series = HashtagSeries(posts.sparkSession, table)
+    """Keep a hashtag series current. A post counts in its own bucket, however late it is."""
+    series = Table(posts.sparkSession, table, SERIES_TABLE)
     narrow = posts.select("hashtags", "created_at", "ingested_at", "sentiment")
     tagged = narrow.where("hashtags <> ''")
-    return for_each_batch(tagged, series.add, checkpoint, interval)
+    return for_each_batch(tagged, partial(add_deliveries, series), checkpoint, interval)
 
 
 def read_hashtag_sentiment(spark: SparkSession, table: str) -> DataFrame:
     """The report that ``run_hashtag_sentiment`` keeps."""
-    return totals_to_means(HashtagSeries(spark, table).totals())
+    return totals_to_means(read_totals(spark, table))
 
 
 def run_closed_buckets(
@@ -57,16 +62,24 @@ def run_closed_buckets(
 ) -> StreamingQuery:
     """Publish each hashtag's bucket once, when the feed is ``grace_minutes`` past its end.
 
-    Posts that come later are dropped, so only the open buckets are held in memory. So are posts
-    dated more than the grace period after their own arrival, which would close buckets early.
+    Posts that come later are dropped, so only the open buckets are held in memory. A post dated
+    more than the grace period after its own arrival would close buckets early. Its uses are counted
+    apart, as ``n_future_dated`` of the bucket in which it arrived, and its score is left out.
     """
-    plausible = posts.where(f"created_at <= {plus_minutes('ingested_at', grace_minutes)}")
+    is_future = f"created_at > {plus_minutes('ingested_at', grace_minutes)}"
+    uses = explode_hashtags(derive(posts, is_future=is_future)).selectExpr(
+        "hashtag",
+        "is_future",
+        "if(is_future, ingested_at, created_at) AS used_at",
+        "if(is_future, NULL, sentiment) AS score",
+    )
+    totals = named(mean_sentiment="avg(score)", n="count(score)", n_future="count_if(is_future)")
     closed = (
-        explode_hashtags(plausible)
-        .withWatermark("created_at", f"{grace_minutes} minutes")
-        .groupBy("hashtag", F.window("created_at", f"{BUCKET_MINUTES} minutes"))
-        .agg(*named(mean_sentiment="avg(sentiment)", n="count(sentiment)"))
-        .selectExpr("hashtag", "window.start AS bucket", "mean_sentiment", "n")
+        uses.withWatermark("used_at", f"{grace_minutes} minutes")
+        .groupBy("hashtag", F.window("used_at", f"{BUCKET_MINUTES} minutes"))
+        .agg(*totals)
+        .select("hashtag", "window.start", "mean_sentiment", "n", "n_future")
+        .toDF(*CLOSED_BUCKET)
     )
     return scheduled(closed, checkpoint, interval).start(table, format="parquet")
 
@@ -87,7 +100,7 @@ def run_popular_hashtags(
     """Keep the most used tags of every window; a window of several buckets starts at each one.
 
     Counts only grow, so a window's new leaders are among its old leaders and the tags that the
-    batch has used. No other tag of the window is read.
+    batch has used. No other tag of the window is ranked.
     """
     spark = posts.sparkSession
     counts = Table(spark, f"{output}/counts", WINDOW_COUNT_TABLE)
@@ -98,14 +111,15 @@ def run_popular_hashtags(
         windowed = derive(uses, window_start=f"explode(array({starts}))", n_uses="1")
         with cached(_add_up_uses(windowed)) as used:
             counts.merge(used, _add_up_uses, batch)
-            leaders = ranking.lookup(used.select("window_start").distinct(), ["window_start"])
+            leaders = ranking.lookup(used, ["window_start"])
             contenders = (
                 leaders.unionByName(counts.lookup(used), allowMissingColumns=True)
                 .groupBy("window_start", "hashtag")
                 .agg(*named(n_uses="max(n_uses)"))
             )
             ranked = top_per_key(contenders, ["window_start"], "n_uses DESC, hashtag", limit)
-            ranking.upsert(ranked, batch)
+            with cached(ranked):
+                ranking.upsert(ranked, batch)
 
     uses = explode_hashtags(with_bucket(posts)).select("hashtag", "bucket")
     return for_each_batch(uses, update, checkpoint, interval)
@@ -113,9 +127,8 @@ def run_popular_hashtags(
 
 def read_popular_hashtags(spark: SparkSession, output: str) -> DataFrame:
     """The ranking that ``run_popular_hashtags`` keeps."""
-    return Table(spark, f"{output}/ranking", RANKING_TABLE).read()
+    return read_table(spark, f"{output}/ranking", RANKING_TABLE)
 
 
 def _add_up_uses(uses: DataFrame) -> DataFrame:
-    counts = uses.groupBy("window_start", "hashtag").agg(*named(n_uses="sum(n_uses)"))
-    return derive(counts, week=utc_week("window_start"))
+    return uses.groupBy("window_start", "hashtag").agg(*named(n_uses="sum(n_uses)"))

@@ -20,6 +20,7 @@ class LiveJob:
     run: Callable[..., StreamingQuery]
     inputs: Callable[[Dataset], Sequence]
     read: Callable[[SparkSession, str], DataFrame]
+    reads_charts: bool = False
 
     @property
     def name(self) -> str:
@@ -28,7 +29,8 @@ class LiveJob:
     def start(
         self, data: Dataset, output: str, checkpoint: str, interval: str | None = INTERVAL
     ) -> StreamingQuery:
-        return self.run(*self.inputs(data), output, checkpoint, interval)
+        options = {"zone": data.zone} if self.reads_charts else {}
+        return self.run(*self.inputs(data), output, checkpoint, interval, **options)
 
 
 def _scored_posts(data: Dataset) -> DataFrame:
@@ -79,12 +81,14 @@ PRICE_BUCKETS = LiveJob(
     prices.run_price_buckets,
     lambda data: [data.stream("chart_payloads", spread=True)],
     prices.read_price_buckets,
+    reads_charts=True,
 )
 
 SENTIMENT_PRICE_JOIN = LiveJob(
     prices.run_sentiment_price_join,
     lambda data: [_scored_posts(data), data.stream("chart_payloads"), data.companies()],
     prices.read_aligned_series,
+    reads_charts=True,
 )
 
 POST_REPLICATION = LiveJob(

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.sql import derive, named
-from tickertone.jobs.post_loading import LINE_QUARANTINE, POST_TABLE, to_post_rows
+from tickertone.jobs.post_loading import POST_TABLE, to_post_rows
 from tickertone.operators.posts import Enrichment, is_tracked
 from tickertone.sources.feed import feed_rejects, parse_feed_lines
-from tickertone.sources.tables import Batch, Table, TableSpec
-from tickertone.streaming.batches import INTERVAL, Quarantine, finish, for_each_batch
+from tickertone.sources.files import Files
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_id_range, read_table
+from tickertone.streaming.batches import INTERVAL, Quarantine, for_each_batch, scheduled
 from tickertone.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,7 @@ UNIQUE_POST_TABLE = TableSpec(
         "n_deliveries": "bigint",
     },
     key=("post_id",),
+    partitioning=by_id_range("post_id"),
 )
 
 
@@ -40,18 +43,19 @@ def run_post_ingest(
     interval: str | None = INTERVAL,
     quarantine: str | None = None,
 ) -> StreamingQuery:
-    """Append the feed's tracked posts to the post table, and log how many it holds.
+    """Append the feed's tracked posts to the post table, and log how many it has stored.
 
     A failed write stops the stream, unless there is a ``quarantine`` to set its batch aside in.
     """
     posts = Table(statuses.sparkSession, table, POST_TABLE)
-    n_stored = 0 if posts.is_empty() else posts.read().count()
+    files, counter = Files(statuses.sparkSession, checkpoint), f"{checkpoint}/n_stored"
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        nonlocal n_stored
-        if not rows.isEmpty():
-            n_stored += posts.append(rows, batch).count()
-            log.info("%d posts stored after batch %d", n_stored, batch.number)
+        n_batches, n_stored = map(int, (files.marker(counter) or "0-0").split("-"))
+        if batch.number >= n_batches:
+            n_stored += posts.append_and_count(rows, batch)
+            files.set_marker(counter, f"{batch.number + 1}-{n_stored}")
+        log.info("%d posts stored after batch %d", n_stored, batch.number)
 
     write = Quarantine(quarantine, posts).guard(store) if quarantine else store
     return for_each_batch(to_post_rows(statuses, enrichment), write, checkpoint, interval)
@@ -61,14 +65,8 @@ def run_line_quarantine(
     lines: DataFrame, table: str, checkpoint: str, interval: str | None = INTERVAL
 ) -> StreamingQuery:
     """Keep the lines of a JSON feed that the ingest can't use, each with the reason."""
-    quarantine = Table(lines.sparkSession, table, LINE_QUARANTINE)
-
-    def store(rejects: DataFrame, batch: Batch) -> None:
-        with cached(rejects):
-            if not rejects.isEmpty():
-                quarantine.append(rejects, batch)
-
-    return for_each_batch(feed_rejects(parse_feed_lines(lines)), store, checkpoint, interval)
+    rejects = feed_rejects(parse_feed_lines(lines))
+    return scheduled(rejects, checkpoint, interval).start(table, format="parquet")
 
 
 def run_running_count(
@@ -82,10 +80,9 @@ def run_running_count(
     history = Table(statuses.sparkSession, table, TOTALS_TABLE)
 
     def report(totals: DataFrame, batch: Batch) -> None:
-        if history.has_batch(batch):
-            finish(totals)
-        else:
-            log.info("%d posts received, %d stored", *history.append(totals, batch).first())
+        with cached(totals):
+            log.info("%d posts received, %d stored", *totals.collect()[0])
+            history.append(totals, batch)
 
     n_stored = f"count_if({is_tracked(keywords)})"
     counts = statuses.agg(*named(n_received="count(*)", n_stored=n_stored))
@@ -94,7 +91,7 @@ def run_running_count(
 
 def read_running_count(spark: SparkSession, table: str) -> DataFrame:
     """The latest totals as one row; zeros before the first batch."""
-    history = Table(spark, table, TOTALS_TABLE).read()
+    history = read_table(spark, table, TOTALS_TABLE)
     return history.selectExpr(*(f"nvl(max({name}), 0) AS {name}" for name in TOTALS_TABLE.schema))
 
 
@@ -114,7 +111,7 @@ def run_post_dedup(
 
 def read_unique_posts(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``run_post_dedup`` keeps."""
-    return Table(spark, table, UNIQUE_POST_TABLE).read()
+    return read_table(spark, table, UNIQUE_POST_TABLE)
 
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.sql import derive, named
-from tickertone.functions.times import BUCKET_MINUTES, time_bucket, utc_week
+from tickertone.functions.times import BUCKET_MINUTES, EXCHANGE_ZONE, time_bucket
 from tickertone.jobs.price_loading import BAR_TABLE, REJECT_TABLE
 from tickertone.models.autoregression import PREDICTION
 from tickertone.operators.charts import chart_bars, chart_rejects, parse_charts
@@ -14,26 +14,21 @@ from tickertone.operators.companies import Company, symbols_to_companies, tag_co
 from tickertone.operators.hashtags import with_bucket
 from tickertone.operators.prices import FETCH_ORDER, latest_fetched, resample_prices
 from tickertone.operators.samples import Lookback, with_history
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_day_of, read_table
 from tickertone.streaming.batches import INTERVAL, finish, for_each_batch
 from tickertone.workspace import cached
 
 BUCKET_TABLE = TableSpec(
-    {
-        "symbol": "string",
-        "bucket": "timestamp",
-        "price_change": "double",
-        "n_bars": "bigint",
-        "week": "date",
-    },
+    {"symbol": "string", "bucket": "timestamp", "price_change": "double", "n_bars": "bigint"},
     key=("symbol", "bucket"),
-    partition_by="week",
+    partitioning=by_day_of("bucket"),
 )
 
 PREDICTION_TABLE = TableSpec(
-    {"symbol": "string", "bucket": "timestamp", "prediction": "double", "week": "date"},
+    {"symbol": "string", "bucket": "timestamp", "prediction": "double"},
     key=("symbol", "bucket"),
-    partition_by="week",
+    partitioning=by_day_of("bucket"),
 )
 
 ALIGNED_TABLE = TableSpec(
@@ -45,6 +40,7 @@ ALIGNED_TABLE = TableSpec(
         "price_change": "double",
     },
     key=("company", "bucket"),
+    partitioning=by_day_of("bucket"),
 )
 
 
@@ -61,19 +57,40 @@ class LivePrices:
         bars = chart_bars(entries)
         self.rejects.append(chart_rejects(entries), batch)
         self.bars.append(bars, batch)
-        with cached(bars.select("symbol", "trade_date").distinct()) as sessions:
-            series = resample_prices(latest_fetched(self.bars.lookup(sessions, sessions.columns)))
-            self.buckets.upsert(derive(series, week=utc_week("bucket")), batch)
+        sessions = bars.select("symbol", "trade_date").distinct()
+        standing = latest_fetched(self.bars.lookup(sessions, sessions.columns))
+        with cached(resample_prices(standing)) as series:
+            self.buckets.upsert(series, batch)
+
+    def series_around(self, changes: DataFrame, n_before: int) -> DataFrame:
+        """Each ``symbol``'s rows from its ``bucket`` on, as ``since``, and enough earlier ones.
+
+        The search reaches further back only while a symbol lacks ``n_before`` earlier changes.
+        """
+        days, touched = self.buckets.entries(), self.buckets.partitions_of(changes)
+        first = days.index(touched[0]) if touched else len(days)
+        starts, n_earlier_days = changes.withColumnRenamed("bucket", "since"), 1
+        while True:
+            rows = self.buckets.read(days[max(0, first - n_earlier_days) :]).join(starts, "symbol")
+            earlier = named(n="count_if(bucket < since AND price_change IS NOT NULL)")
+            lacking = rows.groupBy("symbol").agg(*earlier).where(f"n < {n_before}")
+            if n_earlier_days >= first or lacking.isEmpty():
+                return rows
+            n_earlier_days *= 2
 
 
 def run_price_buckets(
-    payloads: DataFrame, output: str, checkpoint: str, interval: str | None = INTERVAL
+    payloads: DataFrame,
+    output: str,
+    checkpoint: str,
+    interval: str | None = INTERVAL,
+    zone: str = EXCHANGE_ZONE,
 ) -> StreamingQuery:
     """Keep ``LivePrices`` current; the latest fetch of a minute stands, whenever it lands."""
     prices = LivePrices(payloads.sparkSession, output)
 
     def update(landed: DataFrame, batch: Batch) -> None:
-        with cached(parse_charts(landed)) as entries:
+        with cached(parse_charts(landed, zone)) as entries:
             prices.add(entries, batch)
 
     return for_each_batch(payloads, update, checkpoint, interval)
@@ -81,7 +98,7 @@ def run_price_buckets(
 
 def read_price_buckets(spark: SparkSession, output: str) -> DataFrame:
     """The series that ``run_price_buckets`` keeps."""
-    return LivePrices(spark, output).buckets.read().drop("week")
+    return read_table(spark, f"{output}/buckets", BUCKET_TABLE)
 
 
 def run_forecast_scoring(
@@ -91,6 +108,7 @@ def run_forecast_scoring(
     checkpoint: str,
     interval: str | None = INTERVAL,
     lookback: Lookback = Lookback(),
+    zone: str = EXCHANGE_ZONE,
 ) -> StreamingQuery:
     """Keep ``LivePrices`` current, and each saved symbol model's forecast from every bucket.
 
@@ -98,28 +116,26 @@ def run_forecast_scoring(
     its change, or the history before it, loses its forecast.
     """
     spark = payloads.sparkSession
-    prices, models = LivePrices(spark, output), Table(spark, model_table)
+    prices = LivePrices(spark, output)
     predictions = Table(spark, f"{output}/predictions", PREDICTION_TABLE)
 
     def update(landed: DataFrame, batch: Batch) -> None:
-        with cached(parse_charts(landed)) as entries:
+        with cached(parse_charts(landed, zone)) as entries:
             prices.add(entries, batch)
-            earliest = named(since=f"min({time_bucket('bar_time')})")
-            with cached(chart_bars(entries).groupBy("symbol").agg(*earliest)) as touched:
-                series = prices.buckets.lookup(touched, ["symbol"])
-                inputs = with_history(series, lookback.steps - 1, 0).unionByName(
-                    series.where("price_change IS NULL"), allowMissingColumns=True
-                )
-                revised = inputs.join(touched, "symbol").where("bucket >= since")
-                scored = derive(revised.join(models.read(), "symbol"), prediction=PREDICTION)
-                predictions.upsert(scored, batch, delete="x IS NULL")
+            models = spark.read.parquet(model_table)
+            modelled = chart_bars(entries).join(models, "symbol", "left_semi")
+            earliest = named(bucket=f"min({time_bucket('bar_time')})")
+            with cached(modelled.groupBy("symbol").agg(*earliest)) as changes:
+                series = prices.series_around(changes, lookback.steps - 1)
+                with cached(_score_again(series, models, lookback)) as scored:
+                    predictions.upsert(scored, batch, delete="x IS NULL")
 
     return for_each_batch(payloads, update, checkpoint, interval)
 
 
 def read_live_forecasts(spark: SparkSession, output: str) -> DataFrame:
     """The forecasts that ``run_forecast_scoring`` keeps."""
-    return Table(spark, f"{output}/predictions", PREDICTION_TABLE).read().drop("week")
+    return read_table(spark, f"{output}/predictions", PREDICTION_TABLE)
 
 
 def run_sentiment_price_join(
@@ -129,6 +145,7 @@ def run_sentiment_price_join(
     table: str,
     checkpoint: str,
     interval: str | None = INTERVAL,
+    zone: str = EXCHANGE_ZONE,
 ) -> StreamingQuery:
     """Keep each company's sentiment and price change per bucket, whichever side arrives first.
 
@@ -137,7 +154,7 @@ def run_sentiment_price_join(
     """
     aligned = Table(posts.sparkSession, table, ALIGNED_TABLE)
     moods = tag_companies(with_bucket(posts), companies).select("company", "bucket", "sentiment")
-    bars = chart_bars(parse_charts(symbols_to_companies(payloads, companies))).selectExpr(
+    bars = chart_bars(parse_charts(symbols_to_companies(payloads, companies), zone)).selectExpr(
         "company",
         f"{time_bucket('bar_time')} AS bucket",
         f"bar_minute % {BUCKET_MINUTES} AS slot",
@@ -157,11 +174,18 @@ def run_sentiment_price_join(
         if aligned.has_batch(batch):
             finish(changed)
         else:
-            aligned.upsert(changed, batch)
+            with cached(changed):
+                aligned.upsert(changed, batch)
 
     return for_each_batch(both, store, checkpoint, interval, "update")
 
 
 def read_aligned_series(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``run_sentiment_price_join`` keeps."""
-    return Table(spark, table, ALIGNED_TABLE).read()
+    return read_table(spark, table, ALIGNED_TABLE)
+
+
+def _score_again(series: DataFrame, models: DataFrame, lookback: Lookback) -> DataFrame:
+    unpriced = series.where("price_change IS NULL")
+    inputs = with_history(series, lookback.steps - 1, 0).unionByName(unpriced, True)
+    return derive(inputs.where("bucket >= since").join(models, "symbol"), prediction=PREDICTION)

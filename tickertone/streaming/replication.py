@@ -5,46 +5,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone import schemas
 from tickertone.functions.sql import derive
-from tickertone.functions.times import utc_week
-from tickertone.operators.hashtags import (
-    explode_hashtags,
-    hashtag_means,
-    hashtag_sentiment,
-    with_bucket,
-)
-from tickertone.operators.rows import upsert_rows
-from tickertone.operators.versions import as_initial_changes, deciding_changes
+from tickertone.functions.times import time_bucket
+from tickertone.jobs.maintenance import BY_DOC_ID, COPY_TABLE
+from tickertone.operators.hashtags import explode_hashtags, hashtag_means
+from tickertone.operators.versions import as_initial_changes, newer_changes
 from tickertone.sources.documents import parse_post_docs
-from tickertone.sources.tables import Batch, Table, TableSpec
+from tickertone.sources.staging import Batch
+from tickertone.sources.tables import Table, TableSpec, by_day_of, read_table
 from tickertone.streaming.batches import INTERVAL, for_each_batch, scheduled
 from tickertone.workspace import cached
 
-# A replica keeps each document's deciding change, deletes too, so that no older one can undo it.
-_CHANGE = {"log_pos": "bigint", "shard": "string", "op": "string"}
+# The last change applied to each document, a delete too, so that no older one can undo it.
+_POSITION = {"doc_id": "bigint", "log_pos": "bigint", "shard": "string"}
+POSITION_TABLE = TableSpec(_POSITION, ("doc_id",), BY_DOC_ID)
 
-REPLICA_TABLE = TableSpec({**schemas.POST_DOC, **_CHANGE}, key=("doc_id",))
+# The same with the bucket that the document counts in, which says where to take it back.
+PLACE_TABLE = TableSpec({**_POSITION, "bucket": "timestamp"}, ("doc_id",), BY_DOC_ID)
 
-TAGGED_DOC_TABLE = TableSpec(
-    {
-        "doc_id": "bigint",
-        "created_at": "timestamp",
-        "hashtags": "string",
-        "sentiment": "double",
-        **_CHANGE,
-    },
-    key=("doc_id",),
+USE_TABLE = TableSpec(
+    {"doc_id": "bigint", "hashtag": "string", "bucket": "timestamp", "sentiment": "double"},
+    partitioning=by_day_of("bucket"),
 )
 
 REPORT_TABLE = TableSpec(
-    {
-        "hashtag": "string",
-        "bucket": "timestamp",
-        "mean_sentiment": "double",
-        "n": "bigint",
-        "week": "date",
-    },
-    key=("hashtag", "bucket"),
-    partition_by="week",
+    {"hashtag": "string", "bucket": "timestamp", "mean_sentiment": "double", "n": "bigint"},
+    partitioning=by_day_of("bucket"),
 )
 
 INITIAL_COPY = Batch("initial copy", 0)
@@ -64,21 +49,27 @@ def run_post_replication(
     checkpoint: str,
     interval: str | None = INTERVAL,
 ) -> StreamingQuery:
-    """Copy the collection on the first start, then apply its change log batch by batch."""
-    replica = Table(docs.sparkSession, destination, REPLICA_TABLE)
-    replica.upsert(as_initial_changes(docs), INITIAL_COPY)
+    """Copy the collection on the first start, then apply its change log batch by batch.
+
+    A batch rewrites the id ranges that it changes.
+    """
+    replica = Table(docs.sparkSession, destination, COPY_TABLE)
+    positions = Table(docs.sparkSession, f"{replica.path}/_loaded/positions", POSITION_TABLE)
+    if not positions.entries():
+        replica.overwrite(docs, INITIAL_COPY)
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        # Any change beats the initial copy, so Parquet's statistics let the merge skip all of it.
-        arrived, is_logged = deciding_changes(entries), "log_pos IS NOT NULL"
-        replica.merge(arrived, deciding_changes, batch, delete="op = 'd'", against=is_logged)
+        # Positions are written last, so that a batch that is run again finds the same changes new.
+        with cached(newer_changes(entries, positions.beside(entries))) as newer:
+            replica.upsert(newer, batch, delete="op = 'd'")
+            positions.upsert(newer, batch)
 
     return for_each_batch(changes.drop("logged_at"), apply, checkpoint, interval)
 
 
 def read_replica(spark: SparkSession, destination: str) -> DataFrame:
-    """The surviving documents of the copy that ``run_post_replication`` keeps."""
-    return Table(spark, destination, REPLICA_TABLE).read().drop(*_CHANGE)
+    """The documents of the copy that ``run_post_replication`` keeps."""
+    return read_table(spark, destination, COPY_TABLE)
 
 
 def run_replica_hashtag_sentiment(
@@ -90,38 +81,42 @@ def run_replica_hashtag_sentiment(
 ) -> StreamingQuery:
     """Keep the hashtag report equal to that of the collection as the change log leaves it.
 
-    The rows that a batch's documents counted in before or count in now are computed anew, from a
-    narrow replica. Unlike subtraction, that leaves no rounding trace of a replaced score.
+    The days that a batch's documents counted in before or count in now are computed anew, from a
+    table of tag uses. Unlike subtraction, that leaves no rounding trace of a replaced score.
     """
-    spark, key = docs.sparkSession, list(REPORT_TABLE.key)
-    replica = Table(spark, f"{output}/docs", TAGGED_DOC_TABLE)
+    spark, exported = docs.sparkSession, _placed(as_initial_changes(docs))
+    places = Table(spark, f"{output}/places", PLACE_TABLE)
+    uses = Table(spark, f"{output}/uses", USE_TABLE)
     report = Table(spark, f"{output}/report", REPORT_TABLE)
-    replica.upsert(as_initial_changes(parse_post_docs(docs)), INITIAL_COPY)
-    report.upsert(derive(hashtag_sentiment(replica.read()), week=utc_week("bucket")), INITIAL_COPY)
-
-    def uses(versions: DataFrame) -> DataFrame:
-        return explode_hashtags(with_bucket(versions.where("op <> 'd'")))
+    if not places.entries():
+        uses.overwrite(_uses(exported), INITIAL_COPY)
+        report.overwrite(hashtag_means(uses.read()), INITIAL_COPY)
+        places.overwrite(exported)
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        # The replica is written last, so that a batch that is run again finds the same old rows.
-        with (
-            cached(deciding_changes(entries)) as arrived,
-            cached(replica.lookup(arrived)) as old,
-            cached(deciding_changes(old.unionByName(arrived))) as new,
-            cached(uses(old.unionByName(new)).select(*key).distinct()) as affected,
-        ):
-            earliest = affected.selectExpr("nvl(unix_seconds(min(bucket)), 0)").first()[0]
-            recent = replica.read().where(f"created_at >= timestamp_seconds({earliest})")
-            current = uses(upsert_rows(recent, new, ["doc_id"]))
-            rows = hashtag_means(current.join(affected, key, "left_semi"))
-            revised = derive(affected.join(rows, key, "left"), week=utc_week("bucket"))
-            report.upsert(revised, batch, delete="n IS NULL")
-            replica.upsert(new, batch)
-
-    narrow = parse_post_docs(changes).selectExpr(*TAGGED_DOC_TABLE.schema)
-    return for_each_batch(narrow, apply, checkpoint, interval)
+        # Places are written last, so that a batch that is run again finds the same days.
+        with cached(places.lookup(entries)) as old, cached(newer_changes(entries, old)) as newer:
+            left = old.join(newer, "doc_id", "left_semi")
+            days = uses.partitions_of(left.select("bucket").union(newer.select("bucket")))
+            others = uses.read(days).join(newer, "doc_id", "left_anti")
+            uses.replace(days, others.unionByName(_uses(newer)), batch)
+            report.replace(days, hashtag_means(uses.read(days)), batch)
+            places.upsert(newer, batch)
+
+    return for_each_batch(_placed(changes), apply, checkpoint, interval)
 
 
 def read_replica_report(spark: SparkSession, output: str) -> DataFrame:
     """The report that ``run_replica_hashtag_sentiment`` keeps."""
-    return Table(spark, f"{output}/report", REPORT_TABLE).read().drop("week")
+    return read_table(spark, f"{output}/report", REPORT_TABLE)
+
+
+def _placed(changes: DataFrame) -> DataFrame:
+    """What the report needs of each change. A version without tags or a time has no bucket."""
+    bucket = f"if(op <> 'd' AND hashtags <> '', {time_bucket('created_at')}, NULL)"
+    versions = derive(parse_post_docs(changes), bucket=bucket)
+    return versions.select(*PLACE_TABLE.schema, "op", "hashtags", "sentiment")
+
+
+def _uses(versions: DataFrame) -> DataFrame:
+    return explode_hashtags(versions.where("bucket IS NOT NULL")).select(*USE_TABLE.schema)

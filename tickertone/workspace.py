@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.sources.files import qualify
+
 MAX_BROADCAST_BYTES = 16 << 20
 
 Result = TypeVar("Result")
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="tickertone-")
     if in_use is None:
         context.setCheckpointDir(folder)
-    return folder
+    return qualify(spark, folder)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
