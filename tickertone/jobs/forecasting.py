@@ -51,8 +51,8 @@ class Study:
     """What to forecast, and from what.
 
     ``anchor`` is the symbol whose change marks a bucket as usable, and ``companies`` name the
-    sentiment features in order. Neither matters for a forecast from prices alone. The series have to
-    be built with the same ``bucket_minutes``, which set how many rows six hours are.
+    sentiment features in order. Neither matters for a forecast from prices alone. The series have
+    to be built with the same ``bucket_minutes``, which set how many rows six hours are.
     """
 
     target: str

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone import schemas
 from tickertone.functions.sql import derive
 from tickertone.functions.times import time_bucket
 from tickertone.jobs.maintenance import BY_DOC_ID, COPY_TABLE
