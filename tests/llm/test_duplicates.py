@@ -110,7 +110,7 @@ def test_a_hot_fingerprint_and_its_cloud_are_grouped_as_by_brute_force(spark):
 
 
 @pytest.mark.parametrize(("max_distance", "n_parts"), [(3, 2), (3, 3), (3, 6), (1, None), (5, 4)])
-def test_no_link_is_lost_with_other_parts_and_small_tiles(spark, monkeypatch, max_distance, n_parts):
+def test_no_link_is_lost_with_any_parts_and_small_tiles(spark, monkeypatch, max_distance, n_parts):
     monkeypatch.setattr(pigeonhole, "PROBE_COST", 1)
     prints = sorted(set(clustered_prints(random.Random(3))))
     table = frame(spark, {"fingerprint": "bigint"}, zip(prints)).coalesce(2)

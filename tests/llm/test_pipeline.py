@@ -13,7 +13,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_only_clean_first_copies_reach_the_sequences(spark, tmp_path, monkeypatch, library_ids):
     chance, languages = random.Random(0), list(SYLLABLES) * 30
-    clean = [(i, prose(chance, 1500 if i < 3 else 80, lang), lang) for i, lang in enumerate(languages)]
+    sizes = [1500] * 3 + [80] * 87
+    clean = [(i, prose(chance, sizes[i], lang), lang) for i, lang in enumerate(languages)]
     clean[9] = (*clean[9][:2], None)
     unwanted = [
         *((100 + i, junk(chance, 100), "north") for i in range(15)),
@@ -43,3 +44,8 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, no_docs, name)
     else:
         assert result.columns == odd_docs.columns
         assert Counter() < Counter(result.collect()) < Counter(odd_docs.collect())
+
+
+def test_without_any_language_given_only_letterless_texts_go(spark):
+    docs = documents(spark, [(1, "Some text."), (2, "1 + 1"), (3, None)])
+    assert [row.doc_id for row in STAGES["language"](spark, docs, "unused").collect()] == [1]

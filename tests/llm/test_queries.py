@@ -41,7 +41,10 @@ def test_token_counts(spark, small_folder, texts, library_ids):
 
 def test_token_round_trip(spark, small_folder, texts, tiktoken_ids):
     ids = {doc_id: tiktoken_ids(text) for doc_id, text in texts.items()}
-    expected = [(i, len(own), sha256(" ".join(map(str, own))), sha256(texts[i])) for i, own in ids.items()]
+    expected = [
+        (doc_id, len(own), sha256(" ".join(map(str, own))), sha256(texts[doc_id]))
+        for doc_id, own in ids.items()
+    ]
     assert_rows(queries.token_round_trip(spark, small_folder), expected)
 
 

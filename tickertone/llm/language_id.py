@@ -21,6 +21,8 @@ from tickertone.llm.texts import per_text, whole_text
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
 
+_LETTER = r"\p{L}"
+
 # So many windows advance together; their gates fit the processor's cache.
 _WINDOWS_AT_ONCE = 512
 
@@ -67,7 +69,7 @@ class LanguageIdentifier:
         totals = np.zeros((len(data), len(self.languages)))
         for rows, probabilities in self._label(data):
             np.add.at(totals, rows, probabilities.sum(axis=0).T)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         names = pa.array([*self.languages, UNDETERMINED])
         return structs_of(
             lang_pred=names.take(np.where(has_letter, totals.argmax(axis=1), len(self.languages))),
@@ -107,7 +109,7 @@ def fit_language_identifier(
     If that leaves nothing, the identifier calls every text undetermined.
     """
     usable = labelled.select(F.expr("string(lang) AS stratum"), whole_text().alias("text"))
-    usable = usable.where(F.col("stratum").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.where(F.col("stratum").isNotNull() & F.col("text").rlike(_LETTER))
     counts = usable.groupBy("stratum").agg(F.approx_count_distinct("text", 0.02))
     sizes = dict(counts.take(training.max_languages + 1))
     if len(sizes) > training.max_languages:
@@ -140,7 +142,12 @@ def keep_identified(
     languages: list[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, unchanged, that are likely enough in one of the languages, by default any."""
+    """The rows, unchanged, that are likely enough in one of the languages, by default any.
+
+    An identifier that has learned nothing can't tell, so it keeps every text with a letter.
+    """
+    if languages is None and not identifier.languages:
+        return docs.where(whole_text().rlike(_LETTER))
     found = identifier.predict()
     wanted = list(identifier.languages) if languages is None else languages
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

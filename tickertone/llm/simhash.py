@@ -54,7 +54,7 @@ def near_duplicates(
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``near_duplicates`` from each ``doc_id`` and its ``fingerprint``. Copies are searched once."""
+    """``near_duplicates`` from ``doc_id`` and ``fingerprint``. Copies are searched once."""
     prints = write_intermediate(prints.select("doc_id", "fingerprint"))
     distinct = write_intermediate(prints.groupBy("fingerprint").agg(*named(first="min(doc_id)")))
     roots = connected_components(link_fingerprints(distinct, max_distance))
