@@ -30,7 +30,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop texts that have no letter or are in none of the languages that ``lang`` names.
 
     A row whose ``lang`` is null teaches nothing, but is judged by its text like any other. If no
-    row names a language, no text can be identified and all go.
+    row names a language, only the texts without a letter go.
     """
     return keep_identified(docs, fit_language_identifier(docs))
 
