@@ -1,7 +1,7 @@
 """Operators that turn a table of documents into training data for a language model.
 
 Each takes a DataFrame with ``doc_id``, of any type that can be ordered, and ``text``. Other columns
-are ignored whatever their names, a null text counts as empty, and bytes that aren't UTF-8 count as
-the replacement character. Texts are always read whole. Tasks work on a few megabytes of text at a
-time, or on one document if that is larger.
+are ignored whatever their names, and a null text counts as empty. Where a text is cut into tokens
+or words, bytes that aren't UTF-8 count as the replacement character. Texts are always read whole.
+Tasks work on a few megabytes of text at a time, or on one document if that is larger.
 """

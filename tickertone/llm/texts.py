@@ -33,9 +33,9 @@ class Units:
 
 
 def whole_text(text: Column | str = "text") -> Column:
-    """A text as valid UTF-8, empty for null."""
+    """A text, empty for null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+    return F.coalesce(text.cast("string"), F.lit(""))
 
 
 def per_text(
@@ -70,7 +70,7 @@ def map_texts(
 def text_blocks(batches: Iterable[pa.Array], block_bytes: int) -> Iterator[pa.Array]:
     for texts in batches:
         for rows in blocks(pc.binary_length(texts).to_numpy(), block_bytes):
-            yield texts[rows]
+            yield valid_utf8(texts[rows])
 
 
 def spaced_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -95,3 +95,12 @@ def split_words(texts: pa.Array) -> Units:
     spaced = Units.of(words.to_binary(), text_offsets)
     bare = pc.binary_replace_slice(spaced.distinct, 0, 1, b"")
     return Units(bare.cast(pa.string()), spaced.codes)
+
+
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """Spark passes on whatever bytes a file holds. Checking them here is far cheaper than there."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast("binary").to_pylist()])
+    return texts
