@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.texts import whole_text
+from tickertone.llm.texts import limit_batch_size, whole_text
 from tickertone.workspace import write_intermediate
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -37,6 +37,7 @@ def exact_duplicates(
     null last. ``keep_id`` is its id, and the digest is that of the normalised text. An empty table
     gives no rows.
     """
+    limit_batch_size(docs.sparkSession)
     content = whole_text()
     for character in ignored:
         content = F.replace(content, F.lit(character))

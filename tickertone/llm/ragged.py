@@ -105,9 +105,9 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 
 def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive rows whose sizes add up to the limit at most; a larger row stands alone."""
+    """Consecutive rows whose sizes just reach the limit, and then those that are left."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = min(len(sizes), int(np.searchsorted(offsets, offsets[start] + limit)))
         yield slice(start, stop)
         start = stop

@@ -1,12 +1,14 @@
 """Handing whole texts to NumPy in blocks of bounded size, and cutting them into words there."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.ragged import Ragged, blocks
@@ -14,6 +16,9 @@ from tickertone.llm.ragged import Ragged, blocks
 BLOCK_BYTES = 4 << 20
 SPACE = 0x20
 
+# Spark holds several copies of each batch that it sends to Python, outside its heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 @dataclass(frozen=True)
 class Units:
@@ -38,6 +43,12 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     returns: str,
@@ -49,6 +60,7 @@ def per_text(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(compute, text_blocks(batches, block_bytes))
 
+    limit_batch_size(SparkSession.active())
     run.__name__ = compute.__name__
     return F.arrow_udf(run, returns)(whole_text(text))
 
@@ -64,6 +76,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(text_blocks((batch["text"] for batch in batches), block_bytes))
 
+    limit_batch_size(docs.sparkSession)
     return docs.select(whole_text().alias("text")).mapInArrow(run, schema)
 
 
@@ -71,6 +84,7 @@ def text_blocks(batches: Iterable[pa.Array], block_bytes: int) -> Iterator[pa.Ar
     for texts in batches:
         for rows in blocks(pc.binary_length(texts).to_numpy(), block_bytes):
             yield valid_utf8(texts[rows])
+    _return_free_memory()
 
 
 def spaced_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -104,3 +118,10 @@ def valid_utf8(texts: pa.Array) -> pa.Array:
     except pa.ArrowInvalid:
         return pa.array([raw.decode(errors="replace") for raw in texts.cast("binary").to_pylist()])
     return texts
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and idle ones would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
