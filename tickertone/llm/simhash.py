@@ -57,7 +57,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     """``near_duplicates`` from ``doc_id`` and ``fingerprint``. Copies are searched once."""
     prints = write_intermediate(prints.select("doc_id", "fingerprint"))
     distinct = write_intermediate(prints.groupBy("fingerprint").agg(*named(first="min(doc_id)")))
-    roots = connected_components(link_fingerprints(distinct, max_distance))
+    # Saved first, so that no task needs a Python worker for each of the two steps.
+    roots = connected_components(write_intermediate(link_fingerprints(distinct, max_distance)))
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").select(
         "fingerprint", "first", *named(root="nvl(root, fingerprint)")
     )
