@@ -66,6 +66,8 @@ MENTIONS = (
     "This work is published in version 3",
     "The software is distributed over many machines",
     "The domain is public",
+    "The boat passed under the bridge",
+    "Under the terms of the treaty, the island is governed by a council",
 )
 
 RESERVED = "All-Rights-Reserved"

@@ -56,8 +56,8 @@ def find_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row per notice: ``doc_id``, ``paragraph_no`` from 0, and what was found there.
 
     That is a ``family`` with its calibrated ``probability``, and the ``similarity``: the greatest
-    share of a template's word pairs that the paragraph has. A notice in which no family is
-    confirmed is ``unknown``, with the probability that it is a notice and no similarity.
+    share of a template's word pairs that the paragraph has. A notice that speaks of a licence, but
+    in which no family is confirmed, is ``unknown``. It has the probability of being a notice.
     """
     return _scan(docs, model).selectExpr("doc_id", "paragraph_no", "inline(notices)")
 
@@ -105,7 +105,8 @@ def _scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
         rows = derive_once(rows, name, expression)
     is_notice = _probability("element_at(logits, -1)")
     unknown = f"struct('{UNKNOWN}' AS family, {is_notice} AS probability, NULL AS similarity)"
-    is_unknown = f"size(confirmed) = 0 AND {is_notice} >= {MIN_PROBABILITY}"
+    says_so = "exists(words, word -> startswith(word, 'licens'))"
+    is_unknown = f"size(confirmed) = 0 AND {is_notice} >= {MIN_PROBABILITY} AND {says_so}"
     notices = named(notices=f"if({is_unknown}, array({unknown}), confirmed)")
     return rows.select("doc_id", "paragraph_no", *notices)
 
