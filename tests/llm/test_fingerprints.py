@@ -3,10 +3,17 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, frame
 from tests.llm.corpora import odd_rows, prose
-from tickertone.llm.fingerprints import fingerprint, fingerprint_documents, likeness, phrases
+from tickertone.llm.fingerprints import (
+    fingerprint,
+    fingerprint_documents,
+    likeness,
+    phrases,
+    version_fingerprints,
+)
 
 PAIR = {"id": "int", "one": "string", "other": "string"}
 
@@ -18,7 +25,7 @@ def likenesses(spark, pairs: list[tuple]) -> list[float]:
 
 
 def test_each_phrase_is_the_shortest_new_piece():
-    assert sorted(phrases("abababéab")) == [b"a", b"ab", "abé".encode(), b"b"]
+    assert list(phrases("abababéab")) == ["a", "b", "ab", "abé"]
 
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
@@ -34,6 +41,14 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     assert found[0] == 1 > found[1]
 
 
+def test_sharing_the_parse_of_an_opening_changes_no_fingerprint(spark):
+    text = prose(random.Random(1), 40)
+    edits = [(cut, text, text[:cut] + ending) for cut in range(300) for ending in ("", "é", text)]
+    table = frame(spark, PAIR, [*edits, (0, None, text)]).coalesce(1)
+    apart = F.array(fingerprint("one"), fingerprint("other"))
+    assert table.where(version_fingerprints(["one", "other"]) != apart).isEmpty()
+
+
 def test_empty_texts_are_like_each_other_only(spark):
     assert likenesses(spark, [(None, ""), ("", "a"), ("a", "b")]) == [1, 0, 0]
 

@@ -7,18 +7,22 @@ signature of the set: hashes are dealt into bins, and each bin keeps 16 bits of
 Owen and Zhang 2012).
 """
 
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm.ragged import Ragged
-from tickertone.llm.texts import per_text
+from tickertone.llm.ragged import Ragged, offsets_of, ranges
+from tickertone.llm.texts import limit_batch_size, valid_utf8, whole_text
 
 N_BINS = 256
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _NO_HASH = np.iinfo(np.uint64).max
 
 
@@ -32,17 +36,21 @@ def fingerprint_documents(docs: DataFrame, n_bins: int = N_BINS) -> DataFrame:
 
 def fingerprint(text: Column | str, n_bins: int = N_BINS) -> Column:
     """Two bytes per bin, zero for an empty bin. So a null or empty text gives only zeros."""
+    return version_fingerprints([text], n_bins)[0]
+
 
-    def signatures(texts: pa.Array) -> pa.Array:
-        smallest = np.full((len(texts), n_bins), _NO_HASH)
-        for bins, whole in zip(smallest, texts.to_pylist()):
-            found = phrases(whole)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-            np.minimum.at(bins, (hashes >> 16) % n_bins, hashes)
-        short = np.where(smallest == _NO_HASH, 0, np.maximum(smallest & 0xFFFF, 1)).astype(">u2")
-        return Ragged(short.ravel(), np.arange(len(texts) + 1) * n_bins).to_binary()
+def version_fingerprints(versions: Sequence[Column | str], n_bins: int = N_BINS) -> Column:
+    """An array with the ``fingerprint`` of each version of a text.
+
+    The opening that a version shares with the one before it isn't parsed again.
+    """
 
-    return per_text(signatures, "binary", text)
+    def signatures(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(map(pa.StringScalar.as_py, valid_utf8(column)) for column in columns))
+        return pa.array([list(_signatures(row, n_bins)) for row in rows], pa.list_(pa.binary()))
+
+    limit_batch_size(SparkSession.active())
+    return F.arrow_udf(signatures, "array<binary>")(*map(whole_text, versions))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -62,12 +70,43 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.arrow_udf(estimate, "double")(one, other)
 
 
-def phrases(text: str) -> list[bytes]:
-    """The LZ78 dictionary of a text, in UTF-8 and in no particular order."""
-    dictionary, phrase = set(), ""
+def phrases(text: str, dictionary: dict[str, None] | None = None) -> Collection[str]:
+    """The LZ78 dictionary of a text, in order, added to that of whatever came before the text.
+
+    What is left over at the end is in it already.
+    """
+    dictionary, phrase = dictionary or {}, ""
     for character in text:
         phrase += character
         if phrase not in dictionary:
-            dictionary.add(phrase)
+            dictionary[phrase] = None
             phrase = ""
-    return list(map(str.encode, dictionary))
+    return dictionary
+
+
+def _signatures(versions: Sequence[str], n_bins: int) -> Iterator[bytes]:
+    earlier, found, ends = "", (), [0]
+    for text in versions:
+        n_shared = bisect_left(ends, True, key=lambda end: not text.startswith(earlier[:end])) - 1
+        found = phrases(text[ends[n_shared] :], dict.fromkeys(islice(found, n_shared)))
+        earlier, ends = text, offsets_of(np.fromiter(map(len, found), np.int64, len(found)))
+        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        yield _min_hashes(Ragged(code_points[: ends[-1]], ends), n_bins)
+
+
+def _min_hashes(spelled: Ragged, n_bins: int) -> bytes:
+    """Phrases are hashed as polynomials in their code points, and then scrambled."""
+    lengths, smallest = spelled.lengths, np.full(n_bins, _NO_HASH)
+    terms = np.full(lengths.max(initial=0), _BASE).cumprod().take(ranges(0, lengths))
+    terms *= spelled.values + 1
+    hashes = _scramble(np.add.reduceat(terms, spelled.offsets[:-1]))
+    np.minimum.at(smallest, ((hashes >> 32) * n_bins >> 32).view(np.int64), hashes)
+    short = np.where(smallest == _NO_HASH, 0, np.maximum(smallest & 0xFFFF, 1))
+    return short.astype(">u2").tobytes()
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64 (Steele, Lea and Flood 2014)."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
