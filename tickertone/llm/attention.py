@@ -25,6 +25,7 @@ _SCORE_LIMIT = 30.0
 # Batches are worked through in pieces of these sizes, whose arrays fit the processor's cache.
 _WINDOWS_PER_PASS, _MAX_ODDS = 64, 60_000
 
+_VECTOR_FLOATS = 16
 _DENSE_LAYERS = ("query", "mix", "expand", "contract")
 
 
@@ -166,15 +167,14 @@ class _Layers:
         context /= totals
         mixed = context @ weights["mix"]
         mixed += own
-        # Twice the rectified values, which takes fewer passes to compute.
         active = mixed @ weights["expand"]
-        active += np.abs(active)
-        hidden = active @ (0.5 * weights["contract"])
+        active.clip(0, np.inf, out=active)
+        hidden = active @ weights["contract"]
         hidden += mixed
 
         def way_back(d_hidden: np.ndarray, gradients: Weights) -> np.ndarray:
             d_hidden = d_hidden.reshape(flat)
-            gradients["contract"] += 0.5 * (active.T @ d_hidden)
+            gradients["contract"] += active.T @ d_hidden
             d_active = d_hidden @ turned["contract"]
             d_active *= active > 0
             gradients["expand"] += mixed.T @ d_active
@@ -225,8 +225,11 @@ def _sum_by_token(d_seen: np.ndarray, inputs: np.ndarray, sums: np.ndarray) -> N
 
 
 def _class_offsets(shares: np.ndarray) -> np.ndarray:
-    """Classes with equal sums of root frequency, which is fastest (Zweig and Makarychev 2013)."""
+    """Classes with equal sums of root frequency, which is fastest (Zweig and Makarychev 2013).
+
+    Their sizes are rounded to fill the processor's vector registers.
+    """
     roots = np.cumsum(np.sqrt(shares))
     n_classes = min(255, int(np.ceil(roots[-1] / 2)))
     starts = np.searchsorted(roots, np.arange(n_classes) * roots[-1] / n_classes, "right")
-    return np.unique([*starts, len(shares)])
+    return np.unique([*(starts // _VECTOR_FLOATS * _VECTOR_FLOATS), len(shares)])
