@@ -8,8 +8,7 @@ edit have to be found again.
 """
 
 import base64
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import ahocorasick
@@ -19,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.pretokens import PreTokenizer, tokenizer_file
-from tickertone.llm.ragged import Ragged, blocks, structs_of
+from tickertone.llm.ragged import Ragged, blocks, ranges, structs_of
 from tickertone.llm.texts import per_text, whole_text
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 _BLOCK_BYTES = 8 << 20
-_BLOCK_IDS = 1 << 19
+_BLOCK_IDS = 1 << 17
 _MAX_REMEMBERED_PAIRS = 1 << 19
 
 
@@ -115,9 +114,9 @@ class PrefixEncoder:
         return cls([tokens[rank] for rank in range(len(tokens))])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pretokens = self._splitter.split(texts)
-        ids = [self._read_back(table) for table in self._tables(pretokens.distinct)]
-        return _ragged(ids).expand(pretokens.codes).to_lists()
+        pretokens = self._splitter.split(texts).sorted()
+        ids = _ragged(map(self._read_back, self._tables(pretokens.distinct)))
+        return ids.expand(pretokens.codes).to_lists()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = Ragged.of_lists(lists)
@@ -126,8 +125,8 @@ class PrefixEncoder:
         return self._spellings.expand(ids).to_binary()
 
     def tabulate(self, texts: pa.Array) -> pa.Array:
-        pretokens = self._splitter.split(texts)
-        return _ragged(list(self._tables(pretokens.distinct))).expand(pretokens.codes).to_lists()
+        pretokens = self._splitter.split(texts).sorted()
+        return _ragged(self._tables(pretokens.distinct)).expand(pretokens.codes).to_lists()
 
     def edit(
         self, last_tokens: pa.Array, starts: pa.Array, stops: pa.Array, replacements: pa.Array
@@ -144,8 +143,10 @@ class PrefixEncoder:
         )
 
     def _tables(self, pretokens: pa.Array) -> Iterator[list[int]]:
-        for pretoken in pretokens.to_numpy(zero_copy_only=False):
-            yield self._extend([], pretoken)
+        """Each table starts as that of the pre-token before, as far as their bytes agree."""
+        table, shared = [], _shared_with_previous(Ragged.of_bytes(pretokens)).tolist()
+        for pretoken, n_shared in zip(pretokens.to_numpy(zero_copy_only=False), shared):
+            yield (table := self._extend(table[:n_shared], pretoken))
 
     def _extend(self, table: list[int], data: bytes) -> list[int]:
         """Go on with the table of the first bytes of a pre-token until it covers all of them."""
@@ -231,6 +232,15 @@ class PrefixEncoder:
         return self._splitter.cuts(Ragged(text, np.array([0, len(text)])))
 
 
+def _shared_with_previous(rows: Ragged) -> np.ndarray:
+    """How many leading bytes each row, none of them empty, has in common with the one before."""
+    before = np.repeat(np.append(0, rows.lengths)[:-1], rows.lengths)
+    place = ranges(0, rows.lengths)
+    agrees = (place < before) & (rows.values == rows.values[np.arange(len(place)) - before])
+    ends = np.where(agrees, np.repeat(rows.lengths, rows.lengths), place)
+    return np.minimum.reduceat(ends, rows.offsets[:-1])
+
+
 def _character_start(text: np.ndarray, position: int) -> int:
     position = min(max(position, 0), len(text))
     while position < len(text) and text[position] & 0xC0 == 0x80:
@@ -238,6 +248,9 @@ def _character_start(text: np.ndarray, position: int) -> int:
     return position
 
 
-def _ragged(rows: list[list[int]]) -> Ragged:
-    values = np.fromiter(chain.from_iterable(rows), np.int32)
-    return Ragged.of_lengths(values, np.fromiter(map(len, rows), np.int64))
+def _ragged(rows: Iterable[list[int]]) -> Ragged:
+    values, offsets = [], [0]
+    for row in rows:
+        values += row
+        offsets.append(len(values))
+    return Ragged(np.array(values, np.int32), np.array(offsets))

@@ -32,6 +32,11 @@ class Units:
         encoded = units.dictionary_encode()
         return cls(encoded.dictionary, Ragged(encoded.indices.to_numpy(), text_offsets))
 
+    def sorted(self) -> "Units":
+        """The same units, with the distinct ones in byte order."""
+        order = pc.sort_indices(self.distinct).to_numpy()
+        return Units(self.distinct.take(order), self.look_up(order.argsort().astype(np.int32)))
+
     def look_up(self, of_distinct: np.ndarray) -> Ragged:
         """Given a value for each distinct unit, those of each text's units in order."""
         return self.codes.with_values(of_distinct[self.codes.values])
