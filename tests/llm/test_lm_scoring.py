@@ -41,7 +41,7 @@ def next_token_odds(network: Network, context: list[int]) -> np.ndarray:
     def softmax(logits: np.ndarray) -> np.ndarray:
         return np.exp(logits) / np.exp(logits).sum()
 
-    weights = {name: np.float64(array) for name, array in network.weights.items()}
+    weights = {name: array.astype(np.float64) for name, array in network.weights.items()}
     seen = weights["embedding"][context[::-1]]
     attention = softmax(seen @ (seen[0] @ weights["query"]) + weights["distance"][: len(seen), 0])
     mixed = seen[0] + attention @ seen @ weights["mix"]
