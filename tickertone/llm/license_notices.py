@@ -57,7 +57,7 @@ MENTIONS = (
     "She wrote an essay about the {}",
     "Is {} better for business",
     "They compared {} with two others",
-    "The driver lost his license",
+    "The pilot lost a license",
     "The bar is licensed to sell wine",
     "All people have equal rights",
     "All seats are reserved",

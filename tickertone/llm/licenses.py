@@ -40,15 +40,13 @@ def fit_license_scanner(
     training: LicenseTraining = LicenseTraining(),
 ) -> LicenseModel:
     """Learn to tell the families from each other and from this corpus, which may be empty."""
-    paragraphs = docs.select(whole_text().alias("text")).select(
-        *named(paragraphs=_PARAGRAPHS, draw="hash(text)")
-    )
-    one_each = paragraphs.select(
-        *named(stratum="'all'", paragraph="paragraphs[pmod(draw, size(paragraphs))]")
+    texts = docs.select(whole_text().alias("text"), *named(stratum="'all'"))
+    sample = bounded_sample(texts, training.max_paragraphs, {"all": docs.count()})
+    one_each = sample.select(*named(paragraphs=_PARAGRAPHS, draw="hash(text)")).selectExpr(
+        "paragraphs[pmod(draw, size(paragraphs))] AS paragraph"
     )
     short = one_each.where(f"length(paragraph) <= {training.max_paragraph_chars}")
-    sample = bounded_sample(short, training.max_paragraphs, {"all": docs.count()})
-    ordinary = sample.where(f"NOT paragraph RLIKE {literal(_LEGAL_STEMS)}").collect()
+    ordinary = short.where(f"NOT paragraph RLIKE {literal(_LEGAL_STEMS)}").collect()
     return train_license_model(sorted(row.paragraph for row in ordinary), families, training)
 
 
