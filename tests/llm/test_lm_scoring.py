@@ -1,6 +1,7 @@
 """The attention network against a token-by-token version, and the scores against plain counting."""
 
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -39,7 +40,7 @@ def next_token_odds(network: Network, context: list[int]) -> np.ndarray:
     """The probability of every token after the context, written out plainly."""
 
     def softmax(logits: np.ndarray) -> np.ndarray:
-        return np.exp(logits) / np.exp(logits).sum()
+        return np.exp(logits - np.logaddexp.reduce(logits))
 
     weights = {name: array.astype(np.float64) for name, array in network.weights.items()}
     seen = weights["embedding"][context[::-1]]
@@ -69,6 +70,40 @@ def test_the_gradient_matches_finite_differences():
         assert (gradients[name] * step).sum() == pytest.approx(slope, rel=1e-5), name
 
 
+@pytest.mark.parametrize("huge", ["query", "class", "token"])
+def test_scores_that_overflow_are_still_exact(huge):
+    chance, start = np.random.default_rng(1), Network.initial(1 / np.arange(1.0, 60), 4, 6, seed=0)
+    weights = {name: chance.normal(array, 0.7) for name, array in start.weights.items()}
+    weights[huge] *= 100 if huge == "query" else 10
+    exact = Network(weights, start.class_offsets)
+    network = start.with_vector(exact.as_vector())
+    inputs, targets = chance.integers(0, 59, (9, 6)), chance.integers(0, 59, (9, 4))
+    expected = [
+        math.log(next_token_odds(exact, window[: 3 + place].tolist())[token])
+        for window, tokens in zip(inputs, targets)
+        for place, token in enumerate(tokens)
+    ]
+    found = network.log_probabilities(inputs, targets).ravel()
+    assert found == pytest.approx(expected, rel=1e-3, abs=1e-3)
+    gradients = network.gradients(inputs, targets)
+    for name, gradient in exact.gradients(inputs, targets).items():
+        assert gradients[name] == pytest.approx(gradient, abs=1e-3 * np.abs(gradient).max()), name
+
+
+def test_a_batch_leaves_no_trace_in_the_next_or_in_a_task():
+    chance, network = np.random.default_rng(2), Network.initial(1 / np.arange(1.0, 900), 16, 32, 0)
+    inputs, targets = chance.integers(0, 899, (150, 32)), chance.integers(-1, 899, (150, 24))
+    unused_size = len(pickle.dumps(network))
+    whole, scores = network.gradients(inputs, targets), network.log_probabilities(inputs, targets)
+    parts = [slice(0, 1), slice(1, 131), slice(131, 150)]
+    gradients = [network.gradients(inputs[some], targets[some]) for some in parts]
+    for name, gradient in whole.items():
+        assert sum(own[name] for own in gradients) == pytest.approx(gradient, abs=1e-2), name
+    in_parts = [network.log_probabilities(inputs[some], targets[some]) for some in parts]
+    assert np.concatenate(in_parts) == pytest.approx(scores, rel=1e-5)
+    assert len(pickle.dumps(network)) < unused_size + 1000
+
+
 def test_windows_score_each_token_once_from_earlier_tokens_only(model):
     subwords, chance = model.subwords, random.Random(1)
     texts = ["", "cat " * 22 + "dog", "cat " * 24, echoes(chance, 30), "Cat zebra"]

@@ -9,29 +9,35 @@ Tokens are numbered by falling frequency and cut into classes. The network predi
 the token within it (Goodman 2001), which is exactly normalised at a fraction of the cost.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
 from tickertone.llm.fitting import Weights
+from tickertone.llm.scratch import Scratch
 
 NO_TARGET = -1
 
-# Scores stay within this range, so that their exponentials need no other guard.
-_SCORE_LIMIT = 30.0
-
 # Batches are worked through in pieces of these sizes, whose arrays fit the processor's cache.
-_WINDOWS_PER_PASS, _MAX_ODDS = 64, 60_000
+_WINDOWS_PER_PASS, _MAX_ODDS = 64, 56_000
 
 _VECTOR_FLOATS = 16
 _DENSE_LAYERS = ("query", "mix", "expand", "contract")
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Network:
-    """Class ``c`` holds the tokens from ``class_offsets[c]`` up to ``class_offsets[c + 1]``."""
+    """Class ``c`` holds the tokens from ``class_offsets[c]`` up to ``class_offsets[c + 1]``.
+
+    A network keeps its work arrays between batches, so only one thread may use it at a time.
+    """
 
     weights: Weights
     class_offsets: np.ndarray
@@ -71,155 +77,257 @@ class Network:
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, 0 for ``NO_TARGET``."""
-        layers = _Layers(self.weights, targets.shape[1])
-        hidden = np.concatenate([layers.run(some)[0] for some in _in_passes(inputs)])
-        return self._predict(hidden, targets.ravel(), None).reshape(targets.shape)
+
+        def compute(layers: _Layers, choices: _Choices) -> np.ndarray:
+            hidden = layers.vectors("hidden", targets)
+            for some in _passes(len(inputs)):
+                layers.run(inputs[some], hidden[some], self._scratch.part(0))
+            return choices.log_probabilities(hidden)
+
+        return self._without_overflow(compute, targets)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the negative sum of ``log_probabilities``."""
-        layers = _Layers(self.weights, targets.shape[1])
-        gradients = {name: np.zeros_like(array) for name, array in self.weights.items()}
-        hidden, ways_back = zip(*map(layers.run, _in_passes(inputs)))
-        d_hidden = self._predict(np.concatenate(hidden), targets.ravel(), gradients)
-        by_pass = _in_passes(d_hidden.reshape(*targets.shape, -1))
-        d_seen = np.concatenate([back(own, gradients) for back, own in zip(ways_back, by_pass)])
-        _sum_by_token(d_seen, inputs, gradients["embedding"])
-        return gradients
-
-    def _predict(
-        self, hidden: np.ndarray, targets: np.ndarray, gradients: Weights | None
-    ) -> np.ndarray:
-        """Per position, the sum over both choices of what ``_choose`` returns."""
-        offsets = self.class_offsets.tolist()
-        n_classes = len(offsets) - 1
-        class_of = np.repeat(np.arange(n_classes + 1, dtype=np.uint8), [*np.diff(offsets), 1])
-        order = np.argsort(class_of.take(targets), kind="stable")[: np.count_nonzero(targets >= 0)]
-        results = np.zeros(len(hidden) if gradients is None else hidden.shape, hidden.dtype)
-        targets, hidden = targets.take(order), hidden.take(order, axis=0)
-        classes = class_of.take(targets)
-        starts = np.searchsorted(classes, np.arange(n_classes + 1, dtype=np.uint8)).tolist()
-        both = self._choose("class", [0, len(order)], [0, n_classes], hidden, classes, gradients)
-        both += self._choose("token", starts, offsets, hidden, targets, gradients)
-        results[order] = both
-        return results
-
-    def _choose(
-        self,
-        name: str,
-        starts: list[int],
-        offsets: list[int],
-        hidden: np.ndarray,
-        choices: np.ndarray,
-        gradients: Weights | None,
-    ) -> np.ndarray:
-        """Softmaxes: positions between two ``starts`` choose among rows between two ``offsets``.
-
-        Returns the log probabilities of the choices. Given ``gradients``, it fills in those of the
-        rows instead, and returns that of ``hidden``. Biases and totals are applied as factors
-        outside the matrix of odds, which is by far the largest array.
-        """
-        rows, bias = self.weights[name], self.weights[f"{name}_bias"][:, 0]
-        columns, priors = np.ascontiguousarray(rows.T), np.exp(bias)
-        results = np.empty(len(hidden) if gradients is None else hidden.shape, hidden.dtype)
-        for own, options in _small_products(starts, offsets):
-            odds = _exp(hidden[own] @ columns[:, options])
-            totals, chosen = odds @ priors[options], choices[own]
-            cells = np.arange(-options.start, odds.size - options.start, odds.shape[1]) + chosen
-            if gradients is None:
-                results[own] = np.log(odds.take(cells) / totals) + bias.take(chosen)
-                continue
-            odds.ravel()[cells] -= totals / priors.take(chosen)
-            shares, factors = 1 / totals[:, None], priors[options, None]
-            spread = shares.repeat(hidden.shape[1], axis=1)
-            gradients[name][options] += factors * (odds.T @ (hidden[own] * spread))
-            gradients[f"{name}_bias"][options] += factors * (odds.T @ shares)
-            np.multiply(odds @ (factors * rows[options]), spread, out=results[own])
-        return results
+
+        def compute(layers: _Layers, choices: _Choices) -> Weights:
+            gradients = {name: np.zeros_like(array) for name, array in self.weights.items()}
+            hidden, d_seen = layers.vectors("hidden", targets), layers.vectors("d_seen", inputs)
+            ways_back = [
+                (some, layers.run(inputs[some], hidden[some], self._scratch.part(number)))
+                for number, some in enumerate(_passes(len(inputs)))
+            ]
+            d_hidden = choices.way_back(hidden, gradients)
+            for some, way_back in reversed(ways_back):
+                way_back(d_hidden(some), d_seen[some], gradients)
+            _sum_by_token(d_seen, inputs, gradients["embedding"], self._scratch)
+            return gradients
+
+        return self._without_overflow(compute, targets)
+
+    def _without_overflow(
+        self, compute: Callable[["_Layers", "_Choices"], Result], targets: np.ndarray
+    ) -> Result:
+        """Shifting each softmax by its top score is slow, so only a batch that needs it gets it."""
+
+        def attempt(powers: _Powers) -> Result:
+            layers = _Layers(self.weights, targets.shape[1], powers, self._scratch)
+            return compute(layers, _Choices(self, targets, powers, self._scratch))
+
+        try:
+            with np.errstate(all="raise", under="ignore"):
+                return attempt(self._powers)
+        except FloatingPointError:
+            return attempt(self._powers._replace(shifted=True))
+
+    @cached_property
+    def _scratch(self) -> Scratch:
+        return Scratch(self.weights["embedding"].dtype)
+
+    @cached_property
+    def _powers(self) -> "_Powers":
+        """Powers of two take half the time of those of e where NumPy has vector code for them."""
+        dispatch = np.lib.introspect.opt_func_info("^exp2$", "float32").get("exp2", {})
+        if any(not loop["current"].startswith("baseline") for loop in dispatch.values()):
+            return _Powers(np.exp2, math.log2(math.e))
+        return _Powers(np.exp, 1.0)
+
+
+class _Powers(NamedTuple):
+    """How scores become odds. They are first multiplied by ``scale``, within the weights."""
+
+    of: np.ufunc
+    scale: float
+    shifted: bool = False
 
 
 class _Layers:
     """The way from input tokens to hidden vectors."""
 
-    def __init__(self, weights: Weights, n_targets: int):
+    def __init__(self, weights: Weights, n_targets: int, powers: _Powers, scratch: Scratch):
         window, width = len(weights["distance"]), len(weights["query"])
-        self._weights, self._n_targets = weights, n_targets
-        self._turned = {name: weights[name].T.copy() for name in _DENSE_LAYERS}
+        self._embedding, self._powers, self._scratch = weights["embedding"], powers, scratch
+        dense = weights | {"query": weights["query"] * powers.scale}
+        self._dense = {name: scratch.copy(name, dense[name]) for name in _DENSE_LAYERS}
+        self._turned = {name: scratch.copy(f"{name}.T", dense[name].T) for name in _DENSE_LAYERS}
         distances = np.arange(window - n_targets, window)[:, None] - np.arange(window)
-        self._distances = np.maximum(distances, 0)
-        self._nearness = np.exp(weights["distance"][self._distances, 0]) * (distances >= 0)
+        self._distances, self._is_later = np.maximum(distances, 0), distances < 0
+        nearness = np.exp(weights["distance"]).take(self._distances) * ~self._is_later
+        self._nearness = scratch.copy("nearness", nearness)
         # A product with ones adds up short rows, and spreads their sums, faster than a reduction.
-        self._ones = np.ones((window, width), self._nearness.dtype)
+        self._ones = scratch.copy("ones", np.ones((window, width)))
+
+    def vectors(self, name: str, tokens: np.ndarray) -> np.ndarray:
+        """Room for one vector per token."""
+        return self._scratch.empty(name, (*tokens.shape, self._embedding.shape[1]))
 
-    def run(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
-        """The hidden vector of each target, and the way back from their gradient.
+    def run(self, inputs: np.ndarray, hidden: np.ndarray, kept: Scratch) -> Callable:
+        """Fill in the hidden vector of each target, and return the way back from their gradient.
 
-        That adds to the gradients of the weights, and returns that of the inputs' embeddings.
+        That fills in the gradient of the inputs' embeddings and adds to those of the weights, from
+        what this leaves in ``kept``.
         """
-        weights, turned, (window, width) = self._weights, self._turned, self._ones.shape
-        by_window, flat = (len(inputs), self._n_targets, -1), (-1, width)
-        seen = weights["embedding"].take(inputs, axis=0)
-        own, keys = seen[:, -self._n_targets :].reshape(flat), seen.swapaxes(1, 2).copy()
-        queries = (own @ weights["query"]).reshape(by_window)
-        odds = _exp(queries @ keys)
+        dense, turned, powers, work = self._dense, self._turned, self._powers, self._scratch
+        (window, width), n_targets = self._ones.shape, hidden.shape[1]
+        by_window, flat = (len(inputs), n_targets, -1), (-1, width)
+        seen = kept.rows_at("seen", self._embedding, inputs)
+        own = kept.copy("own", seen[:, -n_targets:]).reshape(flat)
+        keys = kept.copy("keys", seen.swapaxes(1, 2))
+        queries = kept.product("queries", own, dense["query"]).reshape(by_window)
+        scores = kept.product("scores", queries, keys)
+        if powers.shifted:
+            scores[:, self._is_later] = -np.inf
+            scores -= scores.max(axis=2, keepdims=True)
+        odds = powers.of(scores, scores)
         odds *= self._nearness
-        totals = odds.reshape(-1, window) @ self._ones
-        context = (odds @ seen).reshape(flat)
+        totals = kept.product("totals", odds.reshape(-1, window), self._ones)
+        context = kept.product("context", odds, seen).reshape(flat)
         context /= totals
-        mixed = context @ weights["mix"]
+        mixed = kept.product("mixed", context, dense["mix"])
         mixed += own
-        active = mixed @ weights["expand"]
+        active = kept.product("active", mixed, dense["expand"])
         active.clip(0, np.inf, out=active)
-        hidden = active @ weights["contract"]
+        hidden = np.matmul(active, dense["contract"], hidden.reshape(flat))
         hidden += mixed
 
-        def way_back(d_hidden: np.ndarray, gradients: Weights) -> np.ndarray:
+        def way_back(d_hidden: np.ndarray, d_seen: np.ndarray, gradients: Weights) -> None:
             d_hidden = d_hidden.reshape(flat)
-            gradients["contract"] += active.T @ d_hidden
-            d_active = d_hidden @ turned["contract"]
-            d_active *= active > 0
+            is_active = active > 0
+            gradients["contract"] += (d_hidden.T @ active).T
+            d_active = np.matmul(d_hidden, turned["contract"], active)
+            d_active *= is_active
             gradients["expand"] += mixed.T @ d_active
-            d_mixed = d_active @ turned["expand"]
+            d_mixed = np.matmul(d_active, turned["expand"], mixed)
             d_mixed += d_hidden
             gradients["mix"] += context.T @ d_mixed
 
-            d_weighted = d_mixed @ turned["mix"]
+            d_weighted = np.matmul(d_mixed, turned["mix"], d_hidden)
             d_weighted /= totals
-            d_scores = d_weighted.reshape(by_window) @ keys
-            d_scores -= (d_weighted * context @ self._ones.reshape(width, -1)).reshape(by_window)
+            np.matmul(odds.swapaxes(1, 2), d_weighted.reshape(by_window), d_seen)
+            d_weighted *= 1 / powers.scale
+            d_scores = work.product("d_scores", d_weighted.reshape(by_window), keys)
+            d_weighted *= context
+            expected = work.product("term", d_weighted, self._ones.reshape(width, -1))
+            d_scores -= expected.reshape(by_window)
             d_scores *= odds
-            by_place = d_scores.sum(axis=0).ravel()
+            by_place = powers.scale * d_scores.sum(axis=0).ravel()
             gradients["distance"][:, 0] += np.bincount(self._distances.ravel(), by_place, window)
-            d_queries = (d_scores @ seen).reshape(flat)
-            gradients["query"] += own.T @ d_queries
-            d_seen = odds.swapaxes(1, 2) @ d_weighted.reshape(by_window)
-            d_seen += d_scores.swapaxes(1, 2) @ queries
-            d_mixed += d_queries @ turned["query"]
-            d_seen[:, -self._n_targets :] += d_mixed.reshape(by_window)
-            return d_seen
-
-        return hidden, way_back
-
+            d_seen += work.product("term", d_scores.swapaxes(1, 2), queries)
+            d_queries = np.matmul(d_scores, seen, queries).reshape(flat)
+            gradients["query"] += powers.scale * (own.T @ d_queries)
+            d_mixed += work.product("term", d_queries, turned["query"])
+            d_seen[:, -n_targets:] += d_mixed.reshape(by_window)
 
-def _exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+        return way_back
 
 
-def _in_passes(by_window: np.ndarray) -> list[np.ndarray]:
-    return np.split(by_window, range(_WINDOWS_PER_PASS, len(by_window), _WINDOWS_PER_PASS))
-
-
-def _small_products(starts: list[int], offsets: list[int]) -> Iterator[tuple[slice, slice]]:
-    """Positions and their options, cut so that their odds stay within ``_MAX_ODDS`` numbers."""
-    for (start, stop), (first, last) in zip(pairwise(starts), pairwise(offsets)):
-        step = max(1, _MAX_ODDS // (last - first))
-        for position in range(start, stop, step):
-            yield slice(position, min(position + step, stop)), slice(first, last)
+class _Piece(NamedTuple):
+    """Some targets of class ``number``: their ``places`` in class order, and hidden ``vectors``.
 
+    ``scores`` has a column per target, and spare ones that fill the last vector register. It has a
+    row per class and then one per token of this class. The target tokens lie at ``cells``.
+    """
 
-def _sum_by_token(d_seen: np.ndarray, inputs: np.ndarray, sums: np.ndarray) -> None:
+    number: int
+    places: slice
+    vectors: np.ndarray
+    scores: np.ndarray
+    cells: np.ndarray
+
+
+class _Choices:
+    """The way from hidden vectors to targets: a softmax over classes, and one within the class."""
+
+    def __init__(self, network: Network, targets: np.ndarray, powers: _Powers, scratch: Scratch):
+        self._weights, self._powers, self._scratch = network.weights, powers, scratch
+        self._tokens = [slice(*ends) for ends in pairwise(network.class_offsets.tolist())]
+        self._n_classes = len(self._tokens)
+        # ``NO_TARGET`` gets a class after all others.
+        numbers = np.arange(self._n_classes + 1, dtype=np.uint8)
+        classes = numbers.repeat(np.append(np.diff(network.class_offsets), 1)).take(targets.ravel())
+        order = classes.argsort(kind="stable")
+        self._starts = classes.searchsorted(numbers, sorter=order).tolist()
+        self._targets, self._counting = targets.take(order), np.arange(len(order))
+        self._order = np.append(order, np.zeros(_VECTOR_FLOATS, order.dtype))
+        self._places = np.empty(targets.shape, order.dtype)
+        self._places.ravel()[order] = self._counting
+        n_summands = max(len(order), network.class_offsets[-1])
+        self._ones = np.ones(n_summands, self._weights["token"].dtype)
+
+    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
+        results = np.zeros(len(self._targets), hidden.dtype)
+        for number, places, _, scores, cells in self._pieces(hidden):
+            chosen = (scores[number, : len(cells)] + scores.take(cells)) / self._powers.scale
+            (_, of_classes), (_, of_tokens) = self._odds_and_totals(scores)
+            results[places] = chosen - np.log(of_classes * of_tokens)[: len(cells)]
+        return results.take(self._places)
+
+    def way_back(self, hidden: np.ndarray, gradients: Weights) -> Callable[[slice], np.ndarray]:
+        """Add to the gradients of the weights. The result gives that of some windows' vectors."""
+        weights, n_classes = self._weights, self._n_classes
+        d_hidden = self._scratch.empty("sorted", (len(self._targets), hidden.shape[-1]))
+        d_hidden[self._starts[-1] :] = 0
+        for number, places, vectors, scores, cells in self._pieces(hidden):
+            for odds, totals in self._odds_and_totals(scores):
+                odds /= totals
+            scores[number] -= 1
+            scores.ravel()[cells] -= 1
+            errors, tokens = scores[:, : len(cells)], self._tokens[number]
+            rows = np.concatenate([weights["class"], weights["token"][tokens]])
+            np.matmul(errors.T, rows, d_hidden[places])
+            d_rows, d_biases = errors @ vectors, errors @ self._ones[: len(cells)]
+            gradients["class"] += d_rows[:n_classes]
+            gradients["class_bias"][:, 0] += d_biases[:n_classes]
+            gradients["token"][tokens] += d_rows[n_classes:]
+            gradients["token_bias"][tokens, 0] += d_biases[n_classes:]
+        return lambda some: self._scratch.rows_at("d_hidden", d_hidden, self._places[some])
+
+    def _pieces(self, hidden: np.ndarray) -> Iterator[_Piece]:
+        """All targets, so few at a time that their scores stay within ``_MAX_ODDS`` numbers."""
+        scratch, hidden = self._scratch, hidden.reshape(-1, hidden.shape[-1])
+        class_rows, token_rows = (
+            np.hstack([self._weights[name], self._weights[f"{name}_bias"]]) * self._powers.scale
+            for name in ("class", "token")
+        )
+        for number, tokens in enumerate(self._tokens):
+            rows = np.concatenate([class_rows, token_rows[tokens]])
+            first, end = self._starts[number : number + 2]
+            step = max(1, _MAX_ODDS // (len(rows) * _VECTOR_FLOATS)) * _VECTOR_FLOATS
+            for start in range(first, end, step):
+                n_targets = min(step, end - start)
+                n_columns = n_targets + -n_targets % _VECTOR_FLOATS
+                vectors = scratch.rows_at("vectors", hidden, self._order[start : start + n_columns])
+                columns = scratch.empty("columns", (rows.shape[1], n_columns))
+                columns[:-1], columns[-1] = vectors.T, 1
+                places = slice(start, start + n_targets)
+                own_rows = self._targets[places] + (self._n_classes - tokens.start)
+                cells = own_rows * n_columns + self._counting[:n_targets]
+                scores = scratch.product("scores", rows, columns)
+                if self._powers.shifted:
+                    for softmax in self._softmaxes(scores):
+                        softmax -= softmax.max(axis=0)
+                yield _Piece(number, places, vectors[:n_targets], scores, cells)
+
+    def _odds_and_totals(self, scores: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Turn the scores into odds, and return the rows and column totals of both softmaxes."""
+        self._powers.of(scores, scores)
+        return [(odds, self._ones[: len(odds)] @ odds) for odds in self._softmaxes(scores)]
+
+    def _softmaxes(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return scores[: self._n_classes], scores[self._n_classes :]
+
+
+def _passes(n_windows: int) -> list[slice]:
+    starts = range(0, n_windows, _WINDOWS_PER_PASS)
+    return [slice(start, start + _WINDOWS_PER_PASS) for start in starts]
+
+
+def _sum_by_token(
+    d_seen: np.ndarray, inputs: np.ndarray, sums: np.ndarray, scratch: Scratch
+) -> None:
     tokens = inputs.ravel().astype(np.min_scalar_type(len(sums)))
-    order = np.argsort(tokens, kind="stable")
-    tokens, rows = tokens.take(order), d_seen.reshape(len(order), -1).take(order, axis=0)
+    order = tokens.argsort(kind="stable")
+    tokens = tokens.take(order)
+    rows = scratch.rows_at("sorted", d_seen.reshape(len(order), -1), order)
     starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
     sums[tokens[starts]] = np.add.reduceat(rows, starts)
 
