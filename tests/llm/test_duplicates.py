@@ -12,7 +12,7 @@ import xxhash
 from tests.comparing import assert_rows, frame
 from tests.llm.corpora import documents, odd_rows, prose
 from tickertone.llm import pigeonhole
-from tickertone.llm.exact_dedup import exact_duplicates
+from tickertone.llm.exact_dedup import exact_duplicates, sort_by_content
 from tickertone.llm.simhash import group_fingerprints, near_duplicates
 from tickertone.llm.survivors import drop_exact_duplicates, drop_near_duplicates
 from tickertone.operators.graphs import connected_components
@@ -84,6 +84,16 @@ def test_groups_may_span_batches_and_ranges(spark, configured):
     assert max(size for _, size in ranges.collect()) < 150
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_with_one_id_are_split_over_ranges(spark, configured, doc_id):
+    configured("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(doc_id, "the same") if number % 2 else (number, str(number)) for number in range(1600)]
+    docs = documents(spark, rows).repartition(16)
+    sizes = sort_by_content(docs).selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert max(n_rows for _, n_rows in sizes.collect()) < 400
+    assert_rows(exact_duplicates(docs), exact_groups(rows))
+
+
 def test_the_smallest_id_can_be_preferred_to_the_longest_text(spark):
     found = exact_duplicates(documents(spark, [(1, "ab"), (2, "a b")]), prefer_longest=False)
     assert_rows(found.select("doc_id", "keep_id"), [(1, 1), (2, 1)])

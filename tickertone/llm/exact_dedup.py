@@ -4,10 +4,11 @@ Splitters drawn from a sample cut the normalised texts into ranges, Spark's exte
 each range by the whole text, and a text that equals its neighbour byte for byte joins its run. The
 row that is to stay sorts first in its run.
 
-A splitter holds the first bytes of a text, a digest and an id. So the sample is small however long
-the texts are, and neither a common opening nor a huge group of copies overfills a range. A group
-that is spread over several ranges lies at their edges, and the edge runs are joined up afterwards,
-again by their whole text.
+A splitter holds the first bytes of a text, a digest, an id and the number of the task that read the
+row. So the sample is small however long the texts are, and neither a common opening nor a huge
+group of copies overfills a range, even if they share one id or have none. A group that is spread
+over several ranges lies at their edges, and the edge runs are joined up afterwards, again by their
+whole text.
 """
 
 from collections.abc import Iterator
@@ -38,18 +39,7 @@ def exact_duplicates(
     gives no rows.
     """
     limit_batch_size(docs.sparkSession)
-    content = whole_text()
-    for character in ignored:
-        content = F.replace(content, F.lit(character))
-    priority = -F.length(whole_text()) if prefer_longest else F.lit(0)
-    place = f"concat(substring(content, 1, {_SPLITTER_BYTES}), unhex(sha2(content, 256)))"
-    ordered = (
-        docs.select(content.cast("binary").alias("content"), priority.alias("priority"), "doc_id")
-        .withColumn("place", F.expr(place))
-        .repartitionByRange("place", "doc_id")
-        .sortWithinPartitions("content", "priority", F.asc_nulls_last("doc_id"))
-        .withColumn("position", F.monotonically_increasing_id())
-    )
+    ordered = sort_by_content(docs, ignored, prefer_longest)
     schema = ordered.schema.toNullable()
     schema.add("run", "long").add("keep_id", schema["doc_id"].dataType).add("group_size", "long")
     compared = write_intermediate(ordered.mapInArrow(_label_runs, schema))
@@ -68,6 +58,25 @@ def exact_duplicates(
     )
 
 
+def sort_by_content(
+    docs: DataFrame, ignored: str = BLANKS, prefer_longest: bool = True
+) -> DataFrame:
+    """The rows' normalised ``content`` in sorted ranges of about equally many rows."""
+    content = whole_text()
+    for character in ignored:
+        content = F.replace(content, F.lit(character))
+    priority = -F.length(whole_text()) if prefer_longest else F.lit(0)
+    place = f"concat(substring(content, 1, {_SPLITTER_BYTES}), unhex(sha2(content, 256)))"
+    return (
+        docs.select(content.cast("binary").alias("content"), priority.alias("priority"), "doc_id")
+        .withColumns({"place": F.expr(place), "origin": F.spark_partition_id()})
+        .repartitionByRange("place", "doc_id", "origin")
+        .drop("origin")
+        .sortWithinPartitions("content", "priority", F.asc_nulls_last("doc_id"))
+        .withColumn("position", F.monotonically_increasing_id())
+    )
+
+
 def _label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every row of a sorted range without its content, then the edge runs' first rows with it."""
     edges: list[pa.RecordBatch] = []
