@@ -43,6 +43,16 @@ def is_stopped(write, n_moves: int) -> bool:
     return False
 
 
+def test_a_batch_does_not_list_the_other_partitions(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, str(tmp_path), KEYED)
+    table.upsert(rows((1, "a", MONDAY), (2, "b", TUESDAY)))
+    monkeypatch.setattr(table, "entries", lambda: pytest.fail("the whole table was listed"))
+    table.upsert(rows((2, "c", TUESDAY)))
+    table.insert_missing(rows((2, "d", TUESDAY), (3, "e", None)), ["id"])
+    table.merge(rows((3, "e", None)), lambda both: both.distinct())
+    assert_rows(table.read(), [(1, "a", MONDAY), (2, "c", TUESDAY), (3, "e", None)])
+
+
 def test_upserts_leave_plain_parquet(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), KEYED)
     assert_rows(table.read(), [])

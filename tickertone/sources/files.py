@@ -1,5 +1,6 @@
 """The few file operations that DataFrames don't offer."""
 
+from collections.abc import Iterator
 from urllib.parse import quote, urlsplit
 
 from pyarrow.fs import FileSystem
@@ -43,9 +44,11 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark doesn't hide, in order; none if it is missing."""
-        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible(folder))
+
+    def is_empty(self, folder: str) -> bool:
+        """Whether there are no ``names``. The listing stops at the first."""
+        return not any(self._visible(folder))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -83,3 +86,10 @@ class Files:
             self.write_text(f"{folder}/{value}", "")
         elif old != value:
             self.move(f"{folder}/{old}", f"{folder}/{value}")
+
+    def _visible(self, folder: str) -> Iterator[str]:
+        if self.exists(folder):
+            entries = self._system.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                    yield name

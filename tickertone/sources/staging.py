@@ -38,6 +38,13 @@ class OutputFolder:
         """The names of the data files, or of the partition folders if there are any."""
         return self._files.names(self.path)
 
+    def is_empty(self) -> bool:
+        return self._files.is_empty(self.path)
+
+    def stored(self, entries: Sequence[str]) -> list[str]:
+        """Those of these entries that exist, found without listing the others."""
+        return sorted(name for name in set(entries) if self._files.exists(f"{self.path}/{name}"))
+
     def last_batches(self) -> dict[str, int]:
         """The number of the last batch that each writer has stored."""
         writers = map(unquote, self._files.names(f"{self.path}/_last_batch"))
@@ -57,8 +64,8 @@ class OutputFolder:
         name = uuid.uuid4().hex
         stage = f"{self.path}/_staged/{name}"
         result = write(stage)
-        replaced = [entry for entry in replacing if self._files.exists(f"{self.path}/{entry}")]
-        if replaced or self._files.names(stage):
+        replaced = self.stored(replacing)
+        if replaced or not self._files.is_empty(stage):
             self._files.write_text(f"{stage}/_DRAFT", json.dumps([replaced, batch]))
             self._files.move(f"{stage}/_DRAFT", f"{stage}/_READY")
             self._move_in(name, replaced, batch)
@@ -73,10 +80,10 @@ class OutputFolder:
     def _move_in(self, name: str, replaced: list[str], batch: Batch | None) -> None:
         """Every step can be repeated."""
         files, stage = self._files, f"{self.path}/_staged/{name}"
-        arriving = set(files.names(stage))
-        for entry in sorted(arriving.union(replaced)):
+        arriving, leaving = set(files.names(stage)), set(replaced)
+        for entry in sorted(arriving | leaving):
             place, aside = f"{self.path}/{entry}", f"{self.path}/_replaced/{name}/{entry}"
-            if entry in replaced and not files.exists(aside):
+            if entry in leaving and not files.exists(aside):
                 files.move(place, aside)
             if entry in arriving and not files.exists(place):
                 files.move(f"{stage}/{entry}", place)

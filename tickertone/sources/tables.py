@@ -87,12 +87,12 @@ class Table(OutputFolder):
         """The rows of the table, or of some of its partitions."""
         if partitions is None:
             return read_table(self.spark, self.path, self.spec)
-        stored = sorted(set(partitions).intersection(self.entries()))
-        return _scan(self.spark, self.path, [f"{self.path}/{name}" for name in stored], self.spec)
+        paths = [f"{self.path}/{name}" for name in self.stored(partitions)]
+        return _scan(self.spark, self.path, paths, self.spec)
 
     def beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that these rows belong in."""
-        return self.read(self.partitions_of(rows) if self.entries() else [])
+        return self.read([] if self.is_empty() else self.partitions_of(rows))
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The rows beside ``wanted`` that match one of its rows, by default on the key."""
@@ -101,7 +101,7 @@ class Table(OutputFolder):
 
     def missing(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows whose ``on`` values no row beside them has."""
-        if not self.entries():
+        if self.is_empty():
             return rows
         return rows.join(self.beside(rows).select(*on).distinct(), list(on), "left_anti")
 
@@ -139,7 +139,7 @@ class Table(OutputFolder):
             raise ValueError(f"The table at {self.path} has no key to upsert by")
         if self.has_batch(batch):
             return
-        if not self.entries():
+        if self.is_empty():
             self.append(rows.where(f"({delete}) IS NOT TRUE"), batch)
             return
         touched = self.partitions_of(rows)
@@ -152,7 +152,7 @@ class Table(OutputFolder):
         batch: Batch | None = None,
     ) -> None:
         """Add rows that hold each key once; ``combine`` makes one of a new and a stored row."""
-        if not self.entries():
+        if self.is_empty():
             self.append(rows, batch)
         elif not self.has_batch(batch):
             with cached(rows.selectExpr(*map(identifier, self.spec.schema))) as new:

@@ -54,7 +54,7 @@ def run_post_replication(
     """
     replica = Table(docs.sparkSession, destination, COPY_TABLE)
     positions = Table(docs.sparkSession, f"{replica.path}/_loaded/positions", POSITION_TABLE)
-    if not positions.entries():
+    if positions.is_empty():
         replica.overwrite(docs, INITIAL_COPY)
 
     def apply(entries: DataFrame, batch: Batch) -> None:
@@ -87,7 +87,7 @@ def run_replica_hashtag_sentiment(
     places = Table(spark, f"{output}/places", PLACE_TABLE)
     uses = Table(spark, f"{output}/uses", USE_TABLE)
     report = Table(spark, f"{output}/report", REPORT_TABLE)
-    if not places.entries():
+    if places.is_empty():
         uses.overwrite(_uses(exported), INITIAL_COPY)
         report.overwrite(hashtag_means(uses.read()), INITIAL_COPY)
         places.overwrite(exported)
