@@ -113,6 +113,20 @@ def test_scoring_a_new_session(spark, landing):
     assert_rows(newest.select("prediction"), [(15.0,)])
 
 
+def test_scoring_a_newly_listed_symbol(spark, landing):
+    def run(landed: dict) -> None:
+        landing.land("chart_payloads", [landed])
+        landing.run(run_forecast_scoring, landing.stream("chart_payloads"), models)
+
+    models = str(landing.root / "models")
+    save_table(spark.sql("SELECT 'NEW' symbol, 0D intercept, array_repeat(1D, 11) weights"), models)
+    run(fetch(1, [20, 21, 22, 23]))
+    spoil(landing.root, "2023-11-23")
+    run(fetch(2, [24], hours=11) | {"symbol": "NEW"})
+    scored = spark.read.parquet(f"{landing.output}/predictions")
+    assert_rows(scored.select("symbol", "prediction"), [("NEW", 11.0)])
+
+
 @pytest.mark.parametrize(
     ("name", "write", "id_column", "early"),
     [

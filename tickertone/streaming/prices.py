@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.sql import derive, named
@@ -25,6 +26,9 @@ BUCKET_TABLE = TableSpec(
     partitioning=by_day_of("bucket"),
 )
 
+# A symbol gets a row when it first appears, and another whenever an earlier bucket of it lands.
+DEBUT_TABLE = TableSpec({"symbol": "string", "debut": "timestamp"})
+
 PREDICTION_TABLE = TableSpec(
     {"symbol": "string", "bucket": "timestamp", "prediction": "double"},
     key=("symbol", "bucket"),
@@ -51,6 +55,7 @@ class LivePrices:
         self.rejects = Table(spark, f"{output}/rejects", REJECT_TABLE)
         self.bars = Table(spark, f"{output}/bars", BAR_TABLE)
         self.buckets = Table(spark, f"{output}/buckets", BUCKET_TABLE)
+        self._debuts = Table(spark, f"{output}/debuts", DEBUT_TABLE)
 
     def add(self, entries: DataFrame, batch: Batch) -> None:
         """Store cached, parsed charts, and sum up anew the sessions that they touch."""
@@ -61,23 +66,35 @@ class LivePrices:
         standing = latest_fetched(self.bars.lookup(sessions, sessions.columns))
         with cached(resample_prices(standing)) as series:
             self.buckets.upsert(series, batch)
+            self._note_debuts(self.buckets.read() if self._debuts.is_empty() else series)
 
     def series_around(self, changes: DataFrame, n_before: int) -> DataFrame:
         """Each ``symbol``'s rows from its ``bucket`` on, as ``since``, and enough earlier ones.
 
-        The search reaches further back only while a symbol lacks ``n_before`` earlier changes.
+        The search reaches further back only while a symbol lacks ``n_before`` earlier changes and
+        has older rows, so a newly listed symbol costs no read of the history.
         """
         days, touched = self.buckets.entries(), self.buckets.partitions_of(changes)
         first = days.index(touched[0]) if touched else len(days)
-        starts, n_earlier_days = changes.withColumnRenamed("bucket", "since"), 1
+        debuts = self._debuts.read().groupBy("symbol").agg(*named(debut="min(debut)"))
+        starts = changes.withColumnRenamed("bucket", "since").join(debuts, "symbol")
+        n_earlier = "count_if(bucket < since AND price_change IS NOT NULL)"
+        lacks_rows = named(lacks_rows=f"{n_earlier} < {n_before} AND min(bucket) > min(debut)")
+        n_earlier_days = 1
         while True:
             rows = self.buckets.read(days[max(0, first - n_earlier_days) :]).join(starts, "symbol")
-            earlier = named(n="count_if(bucket < since AND price_change IS NOT NULL)")
-            lacking = rows.groupBy("symbol").agg(*earlier).where(f"n < {n_before}")
+            lacking = rows.groupBy("symbol").agg(*lacks_rows).where("lacks_rows")
             if n_earlier_days >= first or lacking.isEmpty():
-                return rows
+                return rows.drop("debut")
             n_earlier_days *= 2
 
+    def _note_debuts(self, series: DataFrame) -> None:
+        found = series.groupBy("symbol").agg(*named(debut="min(bucket)"))
+        known = self._debuts.read().toDF("known_symbol", "known_debut")
+        is_known = F.expr("symbol <=> known_symbol AND debut >= known_debut")
+        if not (new := found.join(known, is_known, "left_anti")).isEmpty():
+            self._debuts.append(new.hint("rebalance"))
+
 
 def run_price_buckets(
     payloads: DataFrame,
