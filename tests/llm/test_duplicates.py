@@ -119,6 +119,17 @@ def test_a_hot_fingerprint_and_its_cloud_are_grouped_as_by_brute_force(spark):
     assert_rows(group_fingerprints(table), expected)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_near_copies_with_one_id_are_split_over_tasks(spark, configured, doc_id):
+    configured("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(doc_id, 0)] * 1600 + [(3, 1), (4, -1)]
+    found = group_fingerprints(frame(spark, {"doc_id": "bigint", "fingerprint": "bigint"}, rows))
+    placed = found.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in placed).values()) < 800
+    assert Counter(row[:3] for row in placed) == {(doc_id, 0, 3): 1600, (3, 1, 3): 1, (4, -1, 4): 1}
+
+
 @pytest.mark.parametrize(("max_distance", "n_parts"), [(3, 2), (3, 3), (3, 6), (1, None), (5, 4)])
 def test_no_link_is_lost_with_any_parts_and_small_tiles(spark, monkeypatch, max_distance, n_parts):
     monkeypatch.setattr(pigeonhole, "PROBE_COST", 1)

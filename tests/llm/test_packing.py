@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import odd_rows
-from tickertone.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_packing
+from tickertone.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    deal_into_parts,
+    pack_pieces,
+    plan_packing,
+)
+from tickertone.workspace import write_intermediate
 
 
 def loads_piece_by_piece(lengths: list[int], capacity: int) -> list[int]:
@@ -65,6 +72,22 @@ def test_a_hot_length_is_packed_like_any_other(spark):
     assert loads == loads_piece_by_piece([row.length for row in rows], 100)
 
 
+@pytest.mark.parametrize("doc_id", ["7L", "bigint(NULL)"])
+def test_a_flood_of_one_row_is_split_and_packed_alike_in_any_order(spark, doc_id):
+    pieces = spark.range(3000).selectExpr(
+        f"if(id % 3 = 0, {doc_id}, id) AS doc_id",
+        "if(id % 3 = 0, 3, id * 7 % 100 + 1) AS length",
+        *(f"0 AS {name}" for name in ("_metadata", "flood", "salt", "key", "count")),
+    )
+    parts = deal_into_parts(write_intermediate(pieces), 3000).groupBy("length", "flood", "salt")
+    assert max(part["count"] for part in parts.count().collect()) < 250
+    rows = pack_pieces(pieces, 100).collect()
+    assert Counter(row[:-2] for row in rows) == Counter(map(tuple, pieces.collect()))
+    loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in rows)
+    assert loads == loads_piece_by_piece([row.length for row in rows], 100)
+    assert Counter(pack_pieces(pieces.repartition(5), 100).collect()) == Counter(rows)
+
+
 def test_odd_rows_are_cut_and_come_back_from_their_sequences(odd_docs, library_ids):
     expected = []
     for doc_id, text in odd_rows():

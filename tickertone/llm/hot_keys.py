@@ -1,25 +1,38 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins and windows that stay even when one key holds a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import identifier
 
+def salt(rows: DataFrame, varied: Column) -> Column:
+    """A column ``salt`` that spreads a key over all shuffle partitions, by a hash that varies.
 
-def salt(rows: DataFrame, *varied: str) -> Column:
-    """A column ``salt`` that spreads a key over all shuffle partitions, by other columns' values.
-
-    It is a hash and not a random number, so a task that runs again deals its rows the same way.
+    It is not a random number, so a task that runs again deals its rows the same way.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*map(identifier, varied)), F.lit(n_salts)).alias("salt")
+    return F.pmod(varied, F.lit(_n_partitions(rows))).alias("salt")
+
+
+def place_hash(saved: DataFrame) -> Column:
+    """A hash of where each row of a Parquet scan is stored, which tells identical rows apart."""
+    source = saved.metadataColumn("_metadata")
+    return F.xxhash64(source["file_name"], source["row_index"])
+
 
+def hot_values(rows: DataFrame, key: Column, n_rows: int) -> list:
+    """The keys with more than a shuffle partition's share of the rows, so fewer than partitions."""
+    counts = rows.groupBy(key.alias("key")).count()
+    return [row.key for row in counts.where(f"count > {n_rows // _n_partitions(rows)}").collect()]
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, varied: str) -> DataFrame:
-    """Left-join a table with one row per key, of any size, to rows in which keys may be hot.
+
+def look_up(saved: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table with one row per key, of any size, to a Parquet scan with hot keys.
 
     A table row is copied only for the salts that its key really has, so rare keys cost nothing.
     """
-    salted = rows.select("*", salt(rows, varied))
+    salted = saved.select("*", salt(saved, place_hash(saved)))
     answers = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(answers, [key, "salt"], "left").drop("salt")
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.sql import named
-from tickertone.llm.hot_keys import salt
+from tickertone.functions.sql import identifier, named
+from tickertone.llm.hot_keys import hot_values, place_hash, salt
 from tickertone.llm.ragged import Ragged, lists_of, offsets_of, ranges, structs_of
 from tickertone.llm.texts import per_text
 from tickertone.llm.token_counts import MergeEncoder
@@ -27,6 +27,9 @@ END_ID = 0
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
+# The pieces that agree in these columns are numbered by one task.
+_PART = ["length", "flood", "salt"]
+
 
 class Placement(NamedTuple):
     """Consecutive pieces of one length, dealt ``per_sequence`` to each of consecutive sequences."""
@@ -82,10 +85,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"The length of a piece must be from 1 to {capacity}")
     plan = np.array(plan_packing(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     placements = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), Placement._fields))
+    parted = deal_into_parts(pieces, sum(histogram.values()))
+    in_part = Window.partitionBy(*_PART).orderBy(F.xxhash64("row"))
     return (
-        _rank_within_length(pieces)
-        .join(F.broadcast(placements), "length")
-        .withColumn("nth", F.expr("rank - first_rank"))
+        parted.withColumn("number", F.row_number().over(in_part))
+        .join(_placements_by_part(parted, placements), _PART)
+        .withColumn("nth", F.expr("before + number - 1 - first_rank"))
         .where("nth >= 0 AND nth < n_pieces")
         .selectExpr(
             "row.*",
@@ -186,17 +191,33 @@ class _Sequences:
         return gap - per_sequence * length
 
 
-def _rank_within_length(pieces: DataFrame) -> DataFrame:
-    """Each piece as ``row``, with its ``length`` and its ``rank`` from 0 among those as long.
+def deal_into_parts(saved: DataFrame, n_pieces: int) -> DataFrame:
+    """Each piece of a Parquet scan as ``row``, with its ``length``, ``flood`` and ``salt``.
+
+    Very many pieces may be equally long, so each length is salted by a hash of the row. A row that
+    is repeated too often for one task is a flood, and is salted by where it is stored. A flood gets
+    consecutive ranks, so the order of storage moves no other piece.
+    """
+    narrow = [name for name, kind in saved.dtypes if not kind.startswith(("binary", "array"))]
+    digest = F.xxhash64(*map(identifier, narrow))
+    floods = digest.isin(hot_values(saved, digest, n_pieces))
+    return saved.select(
+        F.struct("*").alias("row"),
+        "length",
+        F.when(floods, digest).otherwise(0).alias("flood"),
+        salt(saved, F.when(floods, place_hash(saved)).otherwise(digest)),
+    )
+
+
+def _placements_by_part(parted: DataFrame, placements: DataFrame) -> DataFrame:
+    """How many pieces of its length come ``before`` each part, and the placements that it reaches.
 
-    Very many pieces may be equally long, so each length is numbered in salted parts.
+    A short length may have thousands of placements, and a piece meets only those of its part.
     """
-    narrow = [name for name, kind in pieces.dtypes if not kind.startswith(("binary", "array"))]
-    salted = pieces.select(F.struct("*").alias("row"), "length", salt(pieces, *narrow))
-    earlier_parts = Window.partitionBy("length").orderBy("salt")
-    parts = salted.groupBy("length", "salt").count()
-    parts = parts.withColumn("before", F.sum("count").over(earlier_parts) - F.col("count"))
-    in_part = Window.partitionBy("length", "salt").orderBy(F.xxhash64("row"))
-    numbered = salted.withColumn("number", F.row_number().over(in_part))
-    joined = numbered.join(parts, ["length", "salt"])
-    return joined.selectExpr("row", "length", "before + number - 1 AS rank")
+    earlier_parts = Window.partitionBy("length").orderBy("flood", "salt")
+    parts = parted.groupBy(*_PART).count()
+    return (
+        parts.withColumn("before", F.sum("count").over(earlier_parts) - F.col("count"))
+        .join(F.broadcast(placements), "length")
+        .where("first_rank < before + count AND before < first_rank + n_pieces")
+    )

@@ -64,8 +64,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     )
     rooted = write_intermediate(rooted)
     smallest = rooted.groupBy("root").agg(*named(component_id="min(first)"))
-    components = look_up(rooted, smallest, "root", "fingerprint").drop("root", "first")
-    grouped = look_up(prints, components, "fingerprint", "doc_id")
+    components = look_up(rooted, smallest, "root").drop("root", "first")
+    grouped = look_up(prints, components, "fingerprint")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
