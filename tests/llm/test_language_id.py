@@ -46,6 +46,15 @@ def test_backpropagation_matches_finite_differences():
         assert (gradients[name] * step).sum() == pytest.approx((up - down) / 2, rel=1e-5), name
 
 
+def test_saturated_gates_give_finite_gradients():
+    chance = np.random.default_rng(1)
+    weights = gru.initial_weights(8, 3, chance)
+    weights["inputs"] *= 10 ** chance.uniform(0, 8, weights["inputs"].shape)
+    windows, labels = chance.integers(0, 256, (16, 200)), chance.integers(0, 3, 200)
+    loss, gradients = gru.loss_and_gradients(weights, windows, labels)
+    assert np.isfinite(loss) and all(np.isfinite(array).all() for array in gradients.values())
+
+
 def test_both_directions_are_read_and_padding_is_not():
     weights = gru.initial_weights(8, 3, np.random.default_rng(0))
     windows = np.array([[1, 2, 3], [9, 2, 3], [1, 2, 9]]).T

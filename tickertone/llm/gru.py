@@ -4,6 +4,9 @@ Windows are the columns of a matrix of byte values, filled up with ``PADDING``.
 advance in the same array operations, so states have the axes direction, window and unit. Padding
 has no input weights and there is no other bias, so a state of zero stays zero through it and the
 backward direction starts at a window's true end.
+
+Values are squashed by ``x / sqrt(1 + x * x)`` (Carlile et al. 2017). It has the range and shape of
+the usual tanh, which takes NumPy three times as long on ARM processors.
 """
 
 import numpy as np
@@ -53,9 +56,9 @@ def loss_and_gradients(
     for step in reversed(range(len(windows))):
         (keep, reset, candidate), carried = trace[step]
         d_state += from_outputs[step]
-        d_candidate = d_state * (1 - keep) * (1 - candidate * candidate)
-        d_keep = d_state * (states[step] - candidate) * 2 * keep * (1 - keep)
-        d_reset = d_candidate * carried * 2 * reset * (1 - reset)
+        d_candidate = d_state * (1 - keep) * _slope(candidate)
+        d_keep = d_state * (states[step] - candidate) * _slope(2 * keep - 1) / 2
+        d_reset = d_candidate * carried * _slope(2 * reset - 1) / 2
         d_inputs[step] = d_carried = np.stack([d_keep, d_reset, d_candidate])
         d_carried[2] *= reset
         d_recurrent += states[step].swapaxes(1, 2) @ d_carried
@@ -75,7 +78,7 @@ def _symbols(windows: np.ndarray) -> np.ndarray:
 
 
 def _run(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The states before each step and after the last. A gate is ``(1 + tanh(x)) / 2``."""
+    """The states before each step and after the last. A gate is ``(1 + squashed) / 2``."""
     recurrent, n_units = weights["recurrent"], weights["recurrent"].shape[-1]
     inputs = np.pad(weights["inputs"], [(0, 0), (0, 0), (0, 1), (0, 0)])
     inputs = inputs.reshape(_N_GATES, -1, n_units)
@@ -85,12 +88,12 @@ def _run(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np
         gates, carried = inputs.take(read, axis=1), state @ recurrent
         switches = gates[:2]
         switches += carried[:2]
-        np.tanh(switches, out=switches)
+        _squash(switches, spare=carried[:2])
         switches += 1
         switches *= 0.5
         keep, reset, candidate = gates
-        candidate += reset * carried[2]
-        np.tanh(candidate, out=candidate)
+        candidate += np.multiply(reset, carried[2], out=carried[0])
+        _squash(candidate, spare=carried[0])
         np.subtract(state, candidate, out=following)
         following *= keep
         following += candidate
@@ -99,6 +102,19 @@ def _run(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np
     return states
 
 
+def _squash(values: np.ndarray, spare: np.ndarray) -> None:
+    """Bring the values between -1 and 1 in place, overwriting ``spare``."""
+    np.square(values, out=spare)
+    spare += 1
+    values /= np.sqrt(spare, out=spare)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash``, from its result."""
+    room = 1 - squashed * squashed
+    return room * np.sqrt(room)
+
+
 def _probabilities(weights: Weights, states: np.ndarray, windows: np.ndarray) -> np.ndarray:
     by_direction = weights["outputs"] @ states[1:].swapaxes(2, 3)
     logits = by_direction[:, 0] + by_direction[::-1, 1] + weights["bias"]
