@@ -28,6 +28,32 @@ def planted(spark):
     return spark.createDataFrame(samples)
 
 
+@pytest.fixture(scope="module")
+def wide_samples(spark):
+    """The samples of a made-up panel of 40 half hours by 500 symbols."""
+    series = spark.range(40 * 500).selectExpr(
+        "if(id < 40, 'QV', string(id div 40)) AS symbol",
+        "timestamp_seconds(id % 40 * 1800) AS bucket",
+        "sin(id) AS price_change",
+    )
+    return forecasting.price_samples(series, STUDY)
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch):
+    """The size of each table that is fetched from the cluster."""
+    frame_type, sizes = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def measured(df):
+        table = to_arrow(df)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes
+
+
 def test_the_gradient_matches_finite_differences():
     network, chance = Network(steps=4, features=3, units=5), np.random.default_rng(6)
     weights = network.initial_weights(0) + chance.normal(0, 0.3, len(network.initial_weights(0)))
@@ -66,6 +92,25 @@ def test_the_schedule_is_the_same_at_any_size(planted, monkeypatch, caplog, n_sa
     assert (epochs, shard_counts) == ((10, 20, 25), [4, 4, 4]) and losses[-1] < losses[0]
 
 
+def test_only_the_final_weights_leave_the_cluster(wide_samples, fetched_bytes):
+    study = replace(STUDY, training=Training(epochs=3, epochs_per_mix=1))
+    assert forecasting.forecast(wide_samples, study).count() == 28
+    assert sum(fetched_bytes) < 1.5 * Network(11, 500, 32).initial_weights(0).nbytes
+
+
+def test_sliced_copies_are_averaged_by_shard_size_and_handed_on_whole(planted, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_VALUES", 3)
+    monkeypatch.setattr(mixing, "FAN_IN", 2)
+
+    def add_mean_id(shard, samples, given):
+        step = np.float32(np.arange(10) * samples["id"].to_numpy().mean())
+        return {"sum": given.get("sum", 0) + step}
+
+    with mixing.Shards.deal(planted.where("id < 5"), ["id"], 5, 30, at_least=7) as shards:
+        twice = shards.with_parameters(shards.mix(add_mean_id)).mix(add_mean_id)
+    assert twice.fetch("sum") == pytest.approx(4 * np.arange(10))
+
+
 def test_an_extreme_input_is_scaled_and_not_cut_off(planted):
     model = fit_forecaster(planted, ["id"], 3, 2, Training(epochs=0))
     zero, one, many = model.scale(np.array([[0.0] * 6, [1.0] * 6, [1000.0] * 6]))

@@ -18,6 +18,10 @@ def input_columns(samples: DataFrame) -> list[str]:
     return ["x", "x_at"] if "x_at" in samples.columns else ["x"]
 
 
+def input_arrays(samples: pa.RecordBatch) -> list[pa.Array]:
+    return [samples[name] for name in ("x", "x_at") if name in samples.column_names]
+
+
 @dataclass(frozen=True)
 class Inputs:
     width: int

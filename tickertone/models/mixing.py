@@ -3,77 +3,153 @@
 The samples are dealt into shards once. In each pass, every shard improves its own copy of the
 parameters, and the copies are averaged. The result depends on the samples and the seed only: not
 on how the input is partitioned, on the size of the cluster, or on tasks that ran twice.
+
+The parameters grow with the features. So they are averaged slice by slice, and the means reach the
+next pass by a shuffle, not by way of the process that submits the job.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tickertone.functions.sql import derive, identifier, is_in
 from tickertone.models.arrays import from_matrix, to_matrix
 from tickertone.models.inputs import input_columns
-from tickertone.workspace import materialize
+from tickertone.workspace import cached, materialize
 
 # What one task holds at a time. There are more shards than asked for where these take it.
 MAX_SHARD_VALUES = 8_000_000
 MAX_SHARD_SAMPLES = 100_000
 
-# No task receives many more parameter copies than this. Their sum is the only one collected.
+# Parameters travel in slices of so many numbers. No group adds up more copies of one than FAN_IN.
+SLICE_VALUES = 32_768
 FAN_IN = 16
 
 # Copies are added up as integers of this many parts per unit, because then order doesn't matter.
 _FIXED_POINT = 2.0**48
-_SUM = "total array<bigint>"
+_SLICE_KEY = ["name", "start", "shard"]
+_COPY = "name string, start bigint, shard bigint, n_samples bigint, numbers array<float>"
+_SUM = "name string, start bigint, shard bigint, total array<bigint>"
+
+Arrays = dict[str, np.ndarray]
+
+# Takes a shard's number, its samples and the parameters that it was given, and returns its copy.
+LocalTraining = Callable[[int, pa.RecordBatch, Arrays], Arrays]
+
+
+@dataclass(frozen=True)
+class Parameters:
+    """Single-precision vectors in slices: the vector's ``name``, a ``start`` and ``numbers``."""
+
+    slices: DataFrame
+
+    def only(self, *names: str) -> "Parameters":
+        return Parameters(self.slices.where(is_in("name", names)))
 
-# Takes a shard's number and its samples, and returns its copy of the parameters.
-LocalTraining = Callable[[int, pa.RecordBatch], np.ndarray]
+    def fetch(self, name: str) -> np.ndarray:
+        return _joined(self.only(name).slices.toArrow())[name]
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Each sample's ``label`` and inputs, saved as one partition per shard, in a fixed order."""
+    """Each sample's key, ``label`` and inputs by ``shard``, and what every shard is ``given``."""
 
     samples: DataFrame
+    key: Sequence[str]
     n_samples: int
     n_shards: int
+    given: Parameters | None = None
 
     @classmethod
+    @contextmanager
     def deal(
         cls, samples: DataFrame, key: Sequence[str], n_samples: int, n_values: int, at_least: int
-    ) -> "Shards":
-        """Spread samples with ``n_values`` inputs in all by the hash of their unique key."""
+    ) -> Iterator["Shards"]:
+        """Spread samples with ``n_values`` inputs in all by the hash of their unique key.
+
+        Within the block they are cached as one partition per shard, so no pass shuffles them again.
+        """
         needed = max(n_values / MAX_SHARD_VALUES, n_samples / MAX_SHARD_SAMPLES)
         n_shards = max(at_least, math.ceil(needed))
-        dealt = samples.repartition(n_shards, *key).sortWithinPartitions(*key)
-        return cls(materialize(dealt.select("label", *input_columns(samples))), n_samples, n_shards)
-
-    def mix(self, train: LocalTraining) -> np.ndarray:
-        """Train on every shard and return the mean of the results, weighted by shard size."""
-        parts_per_sample = _FIXED_POINT / self.n_samples
-
-        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parts := [batch for batch in batches if batch.num_rows]:
-                shard = pa.concat_batches(parts)
-                result = train(TaskContext.get().partitionId(), shard)
-                weighted = result.astype(np.float64) * (parts_per_sample * shard.num_rows)
-                yield _as_batch(np.rint(weighted).astype(np.int64))
-
-        totals, n_copies = self.samples.mapInArrow(train_shard, _SUM), self.n_shards
-        while n_copies > 1:
-            n_copies = math.ceil(n_copies / FAN_IN)
-            totals = totals.repartition(n_copies).mapInArrow(_add_up, _SUM)
-        return to_matrix(totals.toArrow()["total"])[0] / _FIXED_POINT
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(to_matrix(batch["total"]).sum(axis=0) for batch in batches if batch.num_rows)
-    if isinstance(total, np.ndarray):
-        yield _as_batch(total)
-
-
-def _as_batch(total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"total": from_matrix(total[None])})
+        shard = f"pmod(hash({', '.join(map(identifier, key))}), {n_shards})"
+        numbered = derive(samples.select(*key, "label", *input_columns(samples)), shard=shard)
+        with cached(numbered.repartitionById(n_shards, "shard")) as dealt:
+            # Spark knows the partitioning of a cache only once it is filled.
+            dealt.count()
+            yield cls(dealt, key, n_samples, n_shards)
+
+    def with_parameters(self, given: Parameters) -> "Shards":
+        return replace(self, given=given)
+
+    def apply(
+        self, compute: Callable[[int, pa.RecordBatch, Arrays], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows made of each shard's number, samples in key order, and given parameters."""
+        order = [(column, "ascending") for column in self.key]
+
+        def on_shard(shard: tuple, samples: pa.Table, slices: pa.Table | None) -> pa.Table:
+            if not samples.num_rows:
+                return pa.table({})
+            ordered = pa.concat_batches(samples.sort_by(order).to_batches())
+            return compute(shard[0].as_py(), ordered, _joined(slices) if slices else {})
+
+        shards = self.samples.groupBy("shard")
+        if self.given is None:
+            return shards.applyInArrow(lambda shard, rows: on_shard(shard, rows, None), schema)
+        copies = derive(self.given.slices, shard=f"explode(sequence(0, {self.n_shards - 1}))")
+        delivered = copies.repartitionById(self.n_shards, "shard").groupBy("shard")
+        return shards.cogroup(delivered).applyInArrow(on_shard, schema)
+
+    def mix(self, train: LocalTraining) -> Parameters:
+        """Train on every shard and save the mean of the results, weighted by shard size."""
+        parts_per_sample, slice_values = _FIXED_POINT / self.n_samples, SLICE_VALUES
+
+        def train_shard(shard: int, samples: pa.RecordBatch, given: Arrays) -> pa.Table:
+            return pa.Table.from_batches(
+                pa.record_batch(
+                    {
+                        "name": [name],
+                        "start": [start],
+                        "shard": [shard],
+                        "n_samples": [samples.num_rows],
+                        "numbers": from_matrix(vector[None, start : start + slice_values]),
+                    }
+                )
+                for name, vector in train(shard, samples, given).items()
+                for start in range(0, len(vector), slice_values)
+            )
+
+        def weighted(copies: pa.Table) -> np.ndarray:
+            parts = parts_per_sample * copies["n_samples"].to_numpy()
+            return np.rint(to_matrix(copies["numbers"]) * parts[:, None]).astype(np.int64)
+
+        totals, n_added = _add_up(self.apply(train_shard, _COPY), weighted), FAN_IN
+        while n_added < self.n_shards:
+            totals = _add_up(totals, lambda sums: to_matrix(sums["total"]))
+            n_added *= FAN_IN
+        mean = f"transform(total, parts -> float(parts / {_FIXED_POINT!r}D)) AS numbers"
+        return Parameters(materialize(totals.selectExpr("name", "start", mean)))
+
+
+def _add_up(copies: DataFrame, as_integers: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Each slice's sum over every ``FAN_IN`` shards, which then count as one shard."""
+
+    def add(group: pa.Table) -> pa.Table:
+        total = from_matrix(as_integers(group).sum(axis=0, keepdims=True))
+        return group.select(_SLICE_KEY).slice(0, 1).append_column("total", total)
+
+    merged = derive(copies, shard=f"shard div {FAN_IN}")
+    return merged.groupBy(*_SLICE_KEY).applyInArrow(add, _SUM)
+
+
+def _joined(slices: pa.Table) -> Arrays:
+    pieces: dict[str, list[np.ndarray]] = {}
+    for row in np.argsort(slices["start"].to_numpy()).tolist():
+        numbers = slices["numbers"][row].values.to_numpy()
+        pieces.setdefault(slices["name"][row].as_py(), []).append(numbers)
+    return {name: np.concatenate(numbers) for name, numbers in pieces.items()}

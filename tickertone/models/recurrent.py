@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sql import named
-from tickertone.models.inputs import Inputs, input_columns
+from tickertone.models.inputs import Inputs, input_arrays, input_columns
 from tickertone.models.lstm import Network
-from tickertone.models.mixing import Shards
+from tickertone.models.mixing import Arrays, Shards
 
 log = logging.getLogger(__name__)
 
@@ -122,26 +122,30 @@ def fit_forecaster(
     """Fit to the squared error of samples with a unique key, inputs and a ``label``.
 
     The loss is logged at each averaging. A ``monitor`` is then shown the mean of the shards' copies
-    after each of the epochs since the last one, which doesn't change the training.
+    after each of the epochs since the last one, which doesn't change the training. The state of the
+    training stays on the cluster until the final weights are fetched.
     """
     network = Network(steps, features, training.units)
-    start, n_samples, n_values = _untrained(train, network, training.seed)
-    if not n_samples:
-        return start
-    shards = Shards.deal(train, key, n_samples, n_values, training.min_shards)
-    state = np.stack([start.weights, np.zeros_like(start.weights)])
-    for epochs in training.schedule():
-        mixed = shards.mix(partial(_train_shard, start, training, epochs, state, bool(monitor)))
-        rows = np.float32(mixed[1:]).reshape(-1, len(start.weights))
-        state, loss = rows[-2:], mixed[0] * start.label_scale**2
-        log.info("Epoch %d: the shards' train MSE is %g", epochs[-1], loss)
-        if monitor:
-            monitor({epoch: replace(start, weights=row) for epoch, row in zip(epochs, rows)})
-    return replace(start, weights=state[0])
-
-
-def _untrained(train: DataFrame, network: Network, seed: int) -> tuple[Forecaster, int, int]:
-    """A forecaster with initial weights; the number of samples, and of the inputs that they list.
+    model, n_samples, n_values = _untrained(train, network)
+    if not n_samples or not training.schedule():
+        return replace(model, weights=network.initial_weights(training.seed))
+    with Shards.deal(train, key, n_samples, n_values, training.min_shards) as shards:
+        for epochs in training.schedule():
+            mixed = shards.mix(partial(_train_shard, model, training, epochs, bool(monitor)))
+            loss = float(mixed.fetch("loss")[0]) * model.label_scale**2
+            log.info("Epoch %d: the shards' train MSE is %g", epochs[-1], loss)
+            if monitor:
+                monitor({n: replace(model, weights=mixed.fetch(_weights_after(n))) for n in epochs})
+            shards = shards.with_parameters(mixed.only(_weights_after(epochs[-1]), "sizes"))
+    return replace(model, weights=mixed.fetch(_weights_after(training.epochs)))
+
+
+def _weights_after(epoch: int) -> str:
+    return f"weights_{epoch}"
+
+
+def _untrained(train: DataFrame, network: Network) -> tuple[Forecaster, int, int]:
+    """A forecaster without weights; the number of samples, and of the inputs that they list.
 
     Each feature is standardised over all steps, with 0 where it is absent. Features are damped as
     their number grows, so that their sum can't saturate the gates. Nothing is cut off.
@@ -162,26 +166,30 @@ def _untrained(train: DataFrame, network: Network, seed: int) -> tuple[Forecaste
     gain = damping / np.where(spread > 1e-6 * np.abs(centre), spread, np.inf)
     # Single precision drops the last digits, which depend on the order of summation.
     label_scale = LABEL_RANGE * float(np.float32(math.sqrt(variance[-1] + mean[-1] ** 2)))
-    weights = network.initial_weights(seed)
-    start = Forecaster(network, weights, np.float32(centre), np.float32(gain), label_scale)
-    return start, int(n[-1]), int(n[:-1].sum())
+    model = Forecaster(network, np.float32([]), np.float32(centre), np.float32(gain), label_scale)
+    return model, int(n[-1]), int(n[:-1].sum())
 
 
 def _train_shard(
     model: Forecaster,
     training: Training,
     epochs: range,
-    state: np.ndarray,
     every_epoch: bool,
     shard: int,
     samples: pa.RecordBatch,
-) -> np.ndarray:
+    state: Arrays,
+) -> Arrays:
     """Run RMSprop on one shard, from a state of weights and their recent gradient sizes.
 
-    Returns, end to end: the loss, the weights after the last epoch or after each, and those sizes.
+    Without a state it starts from the seed. Returns the loss, the weights after the last epoch or
+    after each, and those sizes.
     """
-    weights, mean_square, snapshots = state[0].copy(), state[1] ** 2, []
-    inputs = model.inputs(*samples.columns[1:])
+    if state:
+        weights, mean_square = state[_weights_after(epochs[0] - 1)], state["sizes"] ** 2
+    else:
+        weights = model.network.initial_weights(training.seed)
+        mean_square = np.zeros_like(weights)
+    inputs, snapshots = model.inputs(*input_arrays(samples)), {}
     y = np.float32(samples["label"].to_numpy() / (model.label_scale or 1.0))
     for epoch in epochs:
         order = np.random.default_rng([training.seed, shard, epoch]).permutation(len(y))
@@ -192,6 +200,6 @@ def _train_shard(
             mean_square = DECAY * mean_square + (1 - DECAY) * gradient**2
             weights -= training.learning_rate * gradient / (np.sqrt(mean_square) + EPSILON)
         if every_epoch or epoch == epochs[-1]:
-            snapshots.append(weights.copy())
+            snapshots[_weights_after(epoch)] = weights.copy()
     loss = np.mean((model.outputs(weights, inputs) - y) ** 2)
-    return np.concatenate([[loss], *snapshots, np.sqrt(mean_square)])
+    return {"loss": np.float32([loss]), **snapshots, "sizes": np.sqrt(mean_square)}
