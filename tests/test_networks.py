@@ -173,6 +173,18 @@ def test_the_training_history_ends_with_the_errors_of_the_forecast(spark, market
         assert [getattr(last, name) for name in names] == pytest.approx(expected)
 
 
+def test_each_epoch_is_measured_without_fetching_its_weights(wide_samples, fetched_bytes):
+    study = replace(STUDY, training=Training(epochs=4, epochs_per_mix=2))
+    history = forecasting.training_history(wide_samples, study).sort("epoch").collect()
+    assert [row.epoch for row in history] == [1, 2, 3, 4]
+    assert sum(fetched_bytes) < 1.5 * Network(11, 500, 32).initial_weights(0).nbytes
+
+    stopped_early = replace(study, training=replace(study.training, epochs=3))
+    found = forecasting.forecast(wide_samples, stopped_early).toArrow().to_pandas()
+    errors = ((found.prediction - found.actual) ** 2).groupby(found.split).mean()
+    assert (history[2].train_mse, history[2].test_mse) == pytest.approx((errors.train, errors.test))
+
+
 def test_archive_and_feeds_are_forecast_together_also_on_a_rerun(
     spark, folder, tmp_path, monkeypatch
 ):

@@ -7,15 +7,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickertone.functions.sql import derive, literal, named
 from tickertone.functions.times import BUCKET_MINUTES
-from tickertone.models.recurrent import Forecaster, Monitor, Training, fit_forecaster
+from tickertone.models.mixing import Shards
+from tickertone.models.recurrent import Forecaster, Monitor, Snapshots, Training, fit_forecaster
 from tickertone.operators.errors import forecast_error, pair_predictions
 from tickertone.operators.panel import (
     Panel,
@@ -145,26 +144,26 @@ def compare_forecasters(samples: PanelSamples, study: Study, predictions_table:
 def training_history(samples: PanelSamples, study: Study) -> DataFrame:
     """Train as ``forecast`` does, and log and return the errors on all samples after each epoch."""
     sequences, epochs = samples.sequences(), []
+    sizes = sequences.selectExpr("count(*)", "nvl(sum(size(x)), 0)").first()
 
-    def errors(predictions: Column) -> DataFrame:
-        scored = sequences.select("split", "label", predictions.alias("predictions"))
-        by_epoch = scored.selectExpr("*", "explode(predictions) AS (epoch, prediction)")
+    def errors(scored: DataFrame) -> DataFrame:
         measures = {
             name.format(split): f"{measure} FILTER (WHERE split = '{split}')"
             for name, measure in _HISTORY.items()
             for split in ("train", "test")
         }
-        return by_epoch.groupBy("epoch").agg(*named(**measures))
+        return scored.groupBy("epoch").agg(*named(**measures))
 
-    def measure(models: dict[int, Forecaster]) -> None:
-        pairs = ((F.lit(epoch), model.prediction("x", "x_at")) for epoch, model in models.items())
-        epochs.append(errors(F.create_map(*chain(*pairs))).toArrow().sort_by("epoch"))
+    def measure(shards: Shards, snapshots: Snapshots) -> None:
+        scored = snapshots.predict(shards, "split", "label")
+        epochs.append(errors(scored).toArrow().sort_by("epoch"))
         for row in epochs[-1].to_pylist():
             log.info("Epoch %(epoch)d: train MSE %(train_mse)s, test MSE %(test_mse)s", row)
 
-    _fit(sequences, study, measure)
+    with Shards.deal(sequences, ["split", "bucket"], *sizes, study.training.min_shards) as shards:
+        _fit(sequences, study, partial(measure, shards))
     if not epochs:
-        return errors(F.create_map().cast("map<int, double>"))
+        return errors(derive(sequences.limit(0), epoch="0", prediction="0D"))
     return sequences.sparkSession.createDataFrame(pa.concat_tables(epochs))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sql import named
 from tickertone.models.inputs import Inputs, input_arrays, input_columns
 from tickertone.models.lstm import Network
-from tickertone.models.mixing import Arrays, Shards
+from tickertone.models.mixing import Arrays, Parameters, Shards
 
 log = logging.getLogger(__name__)
 
@@ -107,8 +107,34 @@ class Forecaster:
         )
 
 
-# Takes the forecasters as they stood after some epochs, by the number of the epoch.
-Monitor = Callable[[dict[int, Forecaster]], None]
+@dataclass(frozen=True)
+class Snapshots:
+    """A forecaster as it stood after each of some epochs. The weights stay on the cluster."""
+
+    model: Forecaster
+    epochs: range
+    parameters: Parameters
+
+    def predict(self, shards: Shards, *columns: str) -> DataFrame:
+        """These columns of every sample, once for each ``epoch`` with its ``prediction``."""
+        model, epochs = self.model, self.epochs
+
+        def predict_shard(_: int, samples: pa.RecordBatch, weights: Arrays) -> pa.Table:
+            inputs, batches = model.inputs(*input_arrays(samples)), []
+            for epoch in epochs:
+                outputs = model.outputs(weights[_weights_after(epoch)].astype(np.float64), inputs)
+                batch = {name: samples[name] for name in columns}
+                batch["epoch"] = np.full(len(outputs), epoch, np.int32)
+                batch["prediction"] = outputs * model.label_scale
+                batches.append(pa.record_batch(batch))
+            return pa.Table.from_batches(batches)
+
+        schema = f"{shards.samples.select(*columns).schema.toDDL()}, epoch int, prediction double"
+        weights = self.parameters.only(*map(_weights_after, epochs))
+        return shards.with_parameters(weights).apply(predict_shard, schema)
+
+
+Monitor = Callable[[Snapshots], None]
 
 
 def fit_forecaster(
@@ -135,7 +161,7 @@ def fit_forecaster(
             loss = float(mixed.fetch("loss")[0]) * model.label_scale**2
             log.info("Epoch %d: the shards' train MSE is %g", epochs[-1], loss)
             if monitor:
-                monitor({n: replace(model, weights=mixed.fetch(_weights_after(n))) for n in epochs})
+                monitor(Snapshots(model, epochs, mixed))
             shards = shards.with_parameters(mixed.only(_weights_after(epochs[-1]), "sizes"))
     return replace(model, weights=mixed.fetch(_weights_after(training.epochs)))
 
