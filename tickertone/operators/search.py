@@ -4,16 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickertone.functions.sql import derive, named
+from tickertone.functions.sql import derive, derive_once, named
 from tickertone.functions.text import string_or_empty, word_tokens
 from tickertone.operators.rows import top_per_key
-from tickertone.workspace import broadcast_if_small, materialize
+from tickertone.workspace import broadcast_if_small, materialize, write_intermediate
 
 # How soon a word's repeats stop counting, and how much a document's length counts against it.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 SHARDS = 16
 
+# The sum of the gains ``found`` for a search's ``terms``. Adding in a fixed order gives equal
+# documents exactly equal scores.
+_GAINS = "flatten(transform(terms, one -> filter(found, posting -> posting.word = one).gain))"
+_SCORE = f"aggregate(sort_array({_GAINS}), 0D, (total, gain) -> total + gain)"
+
 
 def write_search_index(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
     """Index each ``doc_id`` by the lower-cased tokens of its ``text``, in a new folder.
@@ -40,6 +45,10 @@ def search(path: str, searches: DataFrame, key: Sequence[str], limit: int = 10)
 
     A document with any of the words is a hit. Returns the key, ``rank``, ``doc_id``, ``score`` and
     ``n_hits``, the number of all hits. A tie goes to the smaller id.
+
+    Ranks and counts are exact, but there is no row per search and hit. A document with just one of
+    a search's words can only be among its best if it is among that word's best, which all searches
+    share. So only those and the documents with several of the words are scored.
     """
     spark = searches.sparkSession
     n_docs, mean_length, shards = spark.read.parquet(f"{path}/totals").first()
@@ -51,20 +60,71 @@ def search(path: str, searches: DataFrame, key: Sequence[str], limit: int = 10)
     postings = spark.read.schema(schema).parquet(f"{path}/postings")
     postings = postings.where(postings.shard.isin(needed))
 
-    rarity = named(rarity=f"ln(1 + ({n_docs} - count(*) + 0.5D) / (count(*) + 0.5D))")
-    rarities = postings.join(words, "word").groupBy("word").agg(*rarity)
-    weighted = materialize(rarities.join(asked, "word"))
+    rarity = f"ln(1 + ({n_docs} - count(*) + 0.5D) / (count(*) + 0.5D))"
+    frequencies = named(n_postings="count(*)", rarity=rarity)
+    rarities = write_intermediate(postings.join(words, "word").groupBy("word").agg(*frequencies))
     size = f"1 - {LENGTH_WEIGHT}D + {LENGTH_WEIGHT}D * length / {mean_length!r}D"
     gain = f"rarity * {SATURATION + 1}D * n_uses / (n_uses + {SATURATION}D * ({size}))"
-    # Adding in a fixed order gives equal documents exactly equal scores.
-    score = f"aggregate(sort_array(collect_list({gain})), 0D, (total, gain) -> total + gain)"
-    matches = postings.join(broadcast_if_small(weighted), "word")
-    hits = matches.groupBy(*key, "doc_id").agg(*named(score=score))
-    counts = hits.groupBy(*key).agg(*named(n_hits="count(*)"))
-    best = top_per_key(hits, key, "score DESC, doc_id", limit)
+    gains = postings.join(broadcast_if_small(rarities), "word").selectExpr(
+        "doc_id", "n_postings", "word", f"{gain} AS gain"
+    )
+    wanted = _with_search_words(asked.join(rarities, "word"), key)
+
+    leaders = derive(
+        top_per_key(gains, ["word"], "gain DESC, doc_id", limit), found="array(struct(word, gain))"
+    )
+    alone = leaders.join(_with_terms(wanted), "word").select(*key, "doc_id", *named(score=_SCORE))
+    together = write_intermediate(_hits_with_several_words(gains, wanted, key))
+    order = "score DESC, doc_id"
+    candidates = alone.unionByName(top_per_key(together, key, order, limit).select(alone.columns))
+    # A word's leader may hold more of the words. Its whole score is then here too, or too low.
+    scores = candidates.groupBy(*key, "doc_id").agg(*named(score="max(score)"))
+
+    surplus = together.selectExpr(*key, "1 - n_found AS n_postings")
+    tallies = wanted.select(*key, "n_postings").unionByName(surplus)
+    counts = tallies.groupBy(*key).agg(*named(n_hits="sum(n_postings)"))
+    best = top_per_key(scores, key, order, limit)
     return best.join(counts, list(key)).select(*key, "rank", "doc_id", "score", "n_hits")
 
 
+def _with_search_words(asked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``word`` of a search beside all its ``words``, rarest first and joined by spaces."""
+    listed = asked.groupBy(*key).agg(
+        *named(terms="sort_array(collect_list(struct(n_postings, word)))")
+    )
+    words = "array_join(terms.word, ' ') AS words"
+    return write_intermediate(listed.selectExpr(*key, words, "inline(array_distinct(terms))"))
+
+
+def _with_terms(wanted: DataFrame) -> DataFrame:
+    """The words are kept as text until here, so that their size can be measured for a broadcast."""
+    return derive(wanted, terms="split(words, ' ')")
+
+
+def _hits_with_several_words(gains: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``score`` of each search and document that share ``n_found`` postings, two or more.
+
+    They meet by the rarest word that they share. That is never the search's commonest word, unless
+    the word ``repeats`` because several texts were indexed under one id.
+    """
+    by_doc = gains.groupBy("doc_id").agg(
+        *named(held="sort_array(collect_list(struct(n_postings, word, gain)))")
+    )
+    each_word = by_doc.where("size(held) > 1").selectExpr(
+        "*", "posexplode(held.word) AS (place, word)"
+    )
+    is_first = "place < size(held) - 1 AND NOT word <=> get(held, place - 1).word"
+    offered = derive(each_word.where(is_first), repeats="word <=> get(held, place + 1).word")
+    repeats = "if(word = substring_index(words, ' ', -1), array(true), array(true, false))"
+    sought = broadcast_if_small(derive(wanted.drop("n_postings"), repeats=f"explode({repeats})"))
+    met = offered.join(_with_terms(sought), ["word", "repeats"])
+    found = "filter(held, posting -> array_contains(terms, posting.word))"
+    shared = derive_once(met, "found", found)
+    return shared.where("size(found) > 1 AND found[0].word = word").selectExpr(
+        *key, "doc_id", f"{_SCORE} AS score", "size(found) AS n_found"
+    )
+
+
 def _words(text: str) -> str:
     return f"transform({word_tokens(string_or_empty(text))}, token -> lower(token))"
 
