@@ -14,6 +14,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tickertone.llm.attention import NO_TARGET, Network
 from tickertone.llm.lm_scoring import LanguageModel, fit_language_model, score_documents
 from tickertone.llm.word_counts import count_words, lower_case_words
+from tickertone.llm.word_list import WordList
 
 ANIMALS = "cat dog fox hen owl pig rat bee".split()
 
@@ -122,6 +123,29 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(model):
     assert unseen in tokens.row(4)
 
 
+def test_frequent_words_are_not_encoded_again(model, monkeypatch):
+    subwords, encode, encoded = model.subwords, model.subwords.encoder.encode, []
+
+    def recorded(words: pa.Array):
+        encoded.extend(words.to_pylist())
+        return encode(words)
+
+    monkeypatch.setattr(type(subwords.encoder), "encode", staticmethod(recorded))
+    tokens = subwords.tokens(lower_case_words(pa.array(["Cat sees zebra sees dog"])))
+    ids = encode(pa.array([" cat sees zebra sees dog"])).values
+    assert tokens.values.tolist() == subwords.numbers[[*ids, -1]].tolist()
+    assert encoded == [" zebra"]
+
+
+def test_listed_words_that_start_and_end_alike_are_told_apart():
+    alike = [f"same-start-{middle}-same-end" for middle in "abcd"]
+    listed = ["", "a", "a\0", "né", *alike[:3]]
+    asked = pa.array(["skipped", *listed, alike[3], "b"])[1:]
+    assert WordList(pa.array(listed)).places(asked).tolist() == [*range(7), -1, -1]
+    assert WordList(asked[:0]).places(asked).tolist() == [-1] * 9
+    assert WordList(asked).places(asked[:0]).tolist() == []
+
+
 def test_the_model_learns_what_word_counts_cannot(spark, model):
     chance = random.Random(2)
     docs = documents(spark, [(1, echoes(chance, 300)), (2, echoes(chance, 300, faithful=False))])

@@ -25,6 +25,7 @@ from tickertone.llm.ragged import Ragged, offsets_of, ranges, structs_of
 from tickertone.llm.texts import Units, map_texts, per_text
 from tickertone.llm.token_counts import MergeEncoder
 from tickertone.llm.word_counts import PARTIAL_SCORES, WordCounts, count_words, lower_case_words
+from tickertone.llm.word_list import WordList
 from tickertone.models.arrays import from_matrix, to_matrix
 
 # So many windows are scored together, which bounds the memory that a long text takes.
@@ -57,7 +58,8 @@ class ModelTraining:
 class SubwordModel:
     """The network, and the ``numbers`` that it knows the subword ids and the end by.
 
-    The ids that training never saw share the last number, and its probability in equal parts.
+    The ids that training never saw share the last number, and its probability in equal parts. The
+    ``frequent`` words recur in every block of texts, so their numbers are kept as ``spellings``.
     """
 
     encoder: MergeEncoder
@@ -65,6 +67,8 @@ class SubwordModel:
     network: Network
     window: int
     stride: int
+    frequent: WordList
+    spellings: Ragged
 
     def score(self, words: Units) -> dict[str, np.ndarray]:
         """Each text's log10 probability ``score``, and ``n_subwords``, which counts the end."""
@@ -81,8 +85,11 @@ class SubwordModel:
         return {"score": score, "n_subwords": tokens.lengths}
 
     def tokens(self, words: Units) -> Ragged:
-        ids = _subword_ids(self.encoder, words.distinct)
-        numbered = ids.with_values(self.numbers[ids.values])
+        rows = self.frequent.places(words.distinct)
+        others = np.flatnonzero(rows < 0)
+        rows[others] = len(self.spellings) + np.arange(len(others))
+        spelled = _spell(self.encoder, self.numbers, words.distinct.take(others))
+        numbered = self.spellings.extended(spelled).take(rows)
         return numbered.expand(words.codes).followed_by(self.numbers[-1])
 
     def windows(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,9 +103,10 @@ class SubwordModel:
         line = np.full(origins[-1], NO_TARGET, np.int32)
         line[ranges(origins[:-1] + lead, tokens.lengths)] = tokens.values
         starts = np.repeat(origins[:-1], n_windows) + ranges(0, n_windows) * self.stride
-        spans = np.lib.stride_tricks.sliding_window_view(line, self.window + 1)[starts]
-        inputs = np.where(spans[:, :-1] == NO_TARGET, self.numbers[-1], spans[:, :-1])
-        return inputs, spans[:, lead:], n_windows
+        spans = np.lib.stride_tricks.sliding_window_view(line, self.window + 1)
+        targets = spans[starts, lead:]
+        line[line == NO_TARGET] = self.numbers[-1]
+        return spans[starts, :-1], targets, n_windows
 
 
 @dataclass(frozen=True)
@@ -123,7 +131,11 @@ def fit_language_model(
     # As many tokens are expected to be new as were seen just once (Good 1953).
     expected = np.append(counts[seen], max(1, np.count_nonzero(counts == 1)))
     network = Network.initial(expected, training.width, training.window, training.seed)
-    model = SubwordModel(encoder, numbers, network, training.window, training.stride)
+    frequent = word_counts.frequent.words
+    spellings = _spell(encoder, numbers, frequent.words)
+    model = SubwordModel(
+        encoder, numbers, network, training.window, training.stride, frequent, spellings
+    )
 
     bounds = [0, *accumulate(share for share, _ in training.phases)]
     lot = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(bounds[-1]))
@@ -164,6 +176,12 @@ def _subword_ids(encoder: MergeEncoder, words: pa.Array) -> Ragged:
     return encoder.encode(pc.binary_replace_slice(words, 0, 0, " "))
 
 
+def _spell(encoder: MergeEncoder, numbers: np.ndarray, words: pa.Array) -> Ragged:
+    """The network's numbers for the subwords of each word."""
+    ids = _subword_ids(encoder, words)
+    return ids.with_values(numbers[ids.values])
+
+
 def _count_subwords(word_counts: WordCounts, encoder: MergeEncoder) -> np.ndarray:
     """How often each id occurs, and last the end. Each distinct word is encoded once."""
 

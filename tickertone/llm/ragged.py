@@ -56,6 +56,11 @@ class Ragged:
         taken = self.take(codes.values)
         return Ragged(taken.values, taken.offsets[codes.offsets])
 
+    def extended(self, other: "Ragged") -> "Ragged":
+        """These rows and then those of the other."""
+        offsets = np.append(self.offsets[:-1], other.offsets + len(self.values))
+        return Ragged(np.append(self.values, other.values), offsets)
+
     def with_values(self, values: np.ndarray) -> "Ragged":
         return Ragged(values, self.offsets)
 

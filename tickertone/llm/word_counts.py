@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sql import named
 from tickertone.llm.ragged import lists_of
 from tickertone.llm.texts import Units, map_texts, split_words
+from tickertone.llm.word_list import WordList
 from tickertone.workspace import write_intermediate
 
 SMOOTHING = 0.1
@@ -39,14 +40,13 @@ def lower_case_words(texts: pa.Array) -> Units:
 class FrequentWords:
     """The part of the counts that tasks hold."""
 
-    words: pa.Array
+    words: WordList
     counts: np.ndarray
     n_documents: int
 
     def score(self, words: Units) -> dict[str, np.ndarray | pa.Array]:
         """The ``PARTIAL_SCORES`` of each text: its end and frequent words, and the other words."""
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        counts = np.append(self.counts, 0)[places]
+        counts = np.append(self.counts, 0)[self.words.places(words.distinct)]
         is_frequent = words.look_up(counts > 0)
         others = np.flatnonzero(~is_frequent.values)
         other_words = words.distinct.take(words.codes.values[others])
@@ -95,7 +95,7 @@ def count_words(docs: DataFrame, max_frequent: int = MAX_FREQUENT_WORDS) -> Word
     totals = ("sum(count)", "count(*)", "sum(count) FILTER (WHERE word = '')")
     n_tokens, n_distinct, n_documents = (n or 0 for n in table.selectExpr(*totals).first())
     frequent = _most_frequent(table, max_frequent)
-    words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
+    words, counts = WordList(frequent["word"].combine_chunks()), frequent["count"].to_numpy()
     return WordCounts(table, FrequentWords(words, counts, n_documents), n_tokens, n_distinct)
 
 
